@@ -1 +1,9 @@
 """Column expressions and per-value helpers: text, keywords, search patterns, times, CSV, markup."""
+
+from pyspark import cloudpickle
+
+from jobsieve.functions import markup, vectorized
+
+# The only modules that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(vectorized)

@@ -1,7 +1,5 @@
 """Whole-word keyword matching, which decides whether a crawled title is worth storing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,11 +7,11 @@ from jobsieve.functions.text import NON_WORD_CHAR, WORD_CHAR, trimmed
 
 SHORT_KEYWORD_LENGTH = 2
 
-
-def keyword_list(keywords: str | Sequence[str]) -> Column:
-    """Keywords given in Python as an array column. A lone keyword is a list of one."""
-    entries = [keywords] if isinstance(keywords, str) else list(keywords)
-    return F.array(*map(F.lit, entries)).cast("array<string>")
+# Keywords differ from row to row, and a pattern made from one would be compiled for each row. These
+# fixed patterns read '<keyword><tab><title>' instead and find the keyword again by back-reference.
+_CHAR_BEFORE_BOUNDARY = f"(?:{NON_WORD_CHAR}(?={WORD_CHAR})|{WORD_CHAR}(?!{WORD_CHAR}))"
+_UNTOUCHED = rf"(?s)\A([^\t]++).*?(?=.\1){NON_WORD_CHAR}\1(?!{WORD_CHAR})"
+_BETWEEN_BOUNDARIES = rf"(?s)\A((.?).)(?=\t).*?(?=.\1){_CHAR_BEFORE_BOUNDARY}\2{_CHAR_BEFORE_BOUNDARY}"
 
 
 def usable_keywords(keywords: Column | str) -> Column:
@@ -38,18 +36,12 @@ def matches(title: Column, keyword: Column, short_rule: bool = True) -> Column:
     symbol, which then has to touch a word character: 'c#' misses 'c# pleno' and matches 'c#7'.
     Existing stores were filled that way; `short_rule=False` treats all keywords alike.
     """
-    short = is_short(keyword) & F.lit(short_rule)
-    word_before = short & keyword.rlike(rf"\A{NON_WORD_CHAR}")
-    word_after = short & keyword.rlike(rf"{NON_WORD_CHAR}\z")
-    pattern = F.concat(
-        F.when(word_before, WORD_CHAR).otherwise(rf"(?:\A|{NON_WORD_CHAR})"),
-        F.regexp_replace(keyword, r"\p{Punct}", r"\\$0"),
-        F.when(word_after, WORD_CHAR).otherwise(f"(?!{WORD_CHAR})"),
-    )
-    # The pattern changes from row to row and is compiled each time, so two substring tests first
-    # settle the common cases: the keyword is absent, or it stands between spaces.
-    between_spaces = _padded(title).contains(_padded(keyword)) & ~word_before & ~word_after
-    return title.contains(keyword) & (between_spaces | F.regexp_like(title, pattern))
+    just_before_first = F.greatest(F.position(keyword, title) - 1, F.lit(1))
+    subject = F.concat(keyword, F.lit("\t"), F.substr(title, just_before_first))
+    is_whole = subject.rlike(_UNTOUCHED)
+    if short_rule:
+        is_whole = F.when(is_short(keyword), subject.rlike(_BETWEEN_BOUNDARIES)).otherwise(is_whole)
+    return title.contains(keyword) & is_whole
 
 
 def matches_any(title: Column, keywords: Column, short_rule: bool = True) -> Column:
@@ -61,7 +53,3 @@ def matches_any(title: Column, keywords: Column, short_rule: bool = True) -> Col
 def matching_keywords(title: Column, keywords: Column) -> Column:
     """The distinct keywords of the array that a folded title matches, sorted."""
     return F.sort_array(F.array_distinct(F.filter(keywords, lambda keyword: matches(title, keyword))))
-
-
-def _padded(text: Column) -> Column:
-    return F.concat(F.lit(" "), text, F.lit(" "))

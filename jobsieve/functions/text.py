@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Every Unicode white space character. None lies above the ideographic space, U+3000.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-WHITE_SPACE_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+WHITE_SPACE_CLASS = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 WORD_CHAR = r"[\p{L}\p{N}_]"
 NON_WORD_CHAR = r"[^\p{L}\p{N}_]"
 

@@ -1,11 +1,13 @@
 """Proposing new search keywords that mean much the same as the current ones.
 
-Phrases are alike if they occur in like contexts: after and before the same words, and in the results
-of the same searches. Each phrase is a vector of positive pointwise mutual information over those
-contexts (Levy and Goldberg, 2014), and phrases are compared with the keywords by cosine.
+Some titles that a search returns do not hold its keyword. A phrase in them probably stands in for
+the keyword, as 'golang' does for 'go', if two things are true of it:
+
+- affinity: it turns up under that search far more than under others;
+- likeness: the words before and after it are distributed like those around the keyword.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches
@@ -16,68 +18,84 @@ from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.vocabulary import match_vocabulary, vocabulary
 from jobsieve.sources.scratch import materialize
 
-MAX_PHRASE_WORDS = 3
-# A phrase in fewer titles than this says too little about its meaning.
-MIN_OCCURRENCES = 5
-# The number of contexts, strongest first, that make up a phrase's vector.
-VECTOR_CONTEXTS = 50
+MAX_PHRASE_TERMS = 3
+MIN_SIMILARITY = 0.4
+# Every phrase is taken to occur this often under other searches too, so that rare ones score low.
+IMAGINED_OCCURRENCES = 5
+# Portuguese linking words, with which a phrase neither starts nor ends.
+LINKING_WORDS = ["a", "com", "da", "de", "do", "e", "em", "o", "para", "por"]
 
-# A name such as 'c++', '.net' or 'back-end' is one term; any other symbol ends a phrase.
-_TERM = rf"\.?{WORD_CHAR}++(?:[.-]{WORD_CHAR}++)*+[+#]*+(?:\([ao]\))?"
-_BREAK = "|"
+# A term is a word with its accents, or a name such as 'c++', '.net' or 'back-end', less an ending
+# such as '(a)'. Numbers and other symbols match with an empty group, and separate phrases.
+_WORD = rf"[{WORD_CHAR}\p{{M}}]++"
+_TERM_OR_BREAK = rf"[0-9]++(?!{WORD_CHAR})|(\.?{_WORD}(?:[.-]{_WORD})*+[+#]*+)(?:\([ao]\))?|[^ ]"
 
 
 def suggest_keywords(
-    cards: DataFrame, runs: DataFrame, per_keyword: int = 5, min_occurrences: int = MIN_OCCURRENCES
+    cards: DataFrame, runs: DataFrame, per_keyword: int = 5, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Per current keyword, the most similar phrases that no current keyword matches."""
-    vectors = materialize(_vectors(materialize(_context_counts(cards)), min_occurrences))
+    """Per current keyword, the best phrases that no current keyword matches, numbered by `place`.
+
+    `similarity`, from 0 to 1, is the geometric mean of affinity and likeness. `n_occurrences` counts
+    the phrase in the distinct titles that the search returned without the keyword.
+    """
     keywords = vocabulary(runs)
-    phrases = vectors.select("phrase", F.col("phrase").alias("title_folded")).distinct()
-    already_found = match_vocabulary(phrases, keywords).select("phrase")
-    anchors = vectors.join(keywords, F.col("phrase") == F.col("keyword")).select(
-        "keyword", "context", F.col("weight").alias("keyword_weight")
-    )
-    similarities = (
-        lookup_join(vectors.join(already_found, "phrase", "left_anti"), measured(anchors), ["context"], count_on=vectors)
-        .groupBy("keyword", F.col("phrase").alias("suggestion"), "n_occurrences")
-        .agg(F.round(F.sum(F.col("weight") * F.col("keyword_weight")), 6).alias("similarity"))
-    )
-    best = top_per_group(similarities, ["keyword"], [F.desc("similarity"), "suggestion"], per_keyword)
+    scored = _similarities(materialize(_context_counts(cards))).where(F.col("similarity") >= min_similarity)
+    candidates = materialize(scored.join(keywords, "keyword", "left_semi"))
+    known = match_vocabulary(candidates.select("suggestion", F.col("suggestion").alias("title_folded")), keywords)
+    new = candidates.join(known.select("suggestion"), "suggestion", "left_anti")
+    order = [F.desc("similarity"), F.asc("suggestion")]
+    # Of phrases that share a term, such as 'golang' and 'golang sênior', only the best is kept.
+    terms = F.array_distinct(F.split("suggestion", " "))
+    winners = top_per_group(new.withColumn("term", F.explode(terms)), ["keyword", "term"], order, 1)
+    unbeaten = winners.groupBy(new.columns).count().where(F.col("count") == F.size(terms))
+    best = top_per_group(unbeaten, ["keyword"], order, per_keyword)
     return best.select("keyword", "place", "suggestion", "similarity", "n_occurrences")
 
 
 def _context_counts(cards: DataFrame) -> DataFrame:
-    """How often each phrase occurs in each context. A title counts once per search that lists it."""
+    """Per searched keyword: how often it, and each phrase in titles without it, has each neighbour."""
     titles = complete_cards(cards).select("keyword", "title_folded").distinct()
-    found = F.regexp_extract_all("title_folded", F.lit(rf"[0-9]++(?!{WORD_CHAR})|({_TERM})|[^ ]"), 1)
-    terms = F.concat(F.array(F.lit("")), found, F.array(F.lit("")))
-    start, length = F.col("start"), F.col("length")
-    phrase_terms = F.slice("terms", start + 1, length)
-    contexts = F.array(
-        F.concat(F.lit("after "), F.get("terms", start - 1)),
-        F.concat(F.lit("before "), F.get("terms", start + length)),
-        F.concat(F.lit("search "), "keyword"),
-    )
+    terms = F.regexp_extract_all(F.concat(F.lit("| "), "title_folded", F.lit(" |")), F.lit(_TERM_OR_BREAK), 1)
+    has_keyword = matches(F.col("title_folded"), F.col("keyword"), short_rule=False)
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    phrase_terms = F.slice("terms", start + 1, F.col("length"))
+    is_loose = F.get("terms", start).isin(LINKING_WORDS) | F.get("terms", end - 1).isin(LINKING_WORDS)
+    neighbours = F.array(F.concat(F.get("terms", start - 1), F.lit(" _")), F.concat(F.lit("_ "), F.get("terms", end)))
     return (
-        titles.select("keyword", terms.alias("terms"))
+        titles.select("keyword", has_keyword.alias("has_keyword"), terms.alias("terms"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("terms") - 1)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_PHRASE_WORDS))))
-        .where(~F.array_contains(phrase_terms, ""))
-        .select(F.array_join(phrase_terms, " ").alias("phrase"), F.explode(contexts).alias("context"))
-        .groupBy("phrase", "context")
-        .agg(F.count("*").alias("n"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_PHRASE_TERMS))))
+        .where(~is_loose & ~F.array_contains(phrase_terms, ""))
+        .withColumn("phrase", F.array_join(phrase_terms, " "))
+        .where(F.col("has_keyword") == (F.col("phrase") == F.col("keyword")))
+        .select("keyword", "phrase", F.explode(neighbours).alias("context"))
+        .groupBy("keyword", "phrase", "context")
+        .agg((F.count("*") / 2).alias("n"))
     )
 
 
-def _vectors(counts: DataFrame, min_occurrences: int) -> DataFrame:
-    """The frequent phrases as unit vectors: rows of `phrase`, `context` and `weight`."""
-    phrases = counts.groupBy("phrase").agg(F.sum("n").alias("n_phrase")).where(F.col("n_phrase") >= 3 * min_occurrences)
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("n_context"))
-    joined = lookup_join(lookup_join(counts, measured(phrases), ["phrase"]), measured(contexts), ["context"], count_on=counts)
-    pmi = F.log(F.col("n") / F.col("n_phrase") * counts.agg(F.sum("n")).scalar() / F.col("n_context"))
-    weighted = joined.withColumn("weight", pmi * F.sqrt(F.col("n") / F.col("n_phrase"))).where(F.col("weight") > 0)
-    strongest = top_per_group(weighted, ["phrase"], [F.desc("weight"), "context"], VECTOR_CONTEXTS)
-    from pyspark.sql import Window
-    norm = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("phrase")))
-    return strongest.select("phrase", "context", (F.col("weight") / norm).alias("weight"), F.expr("n_phrase div 3").alias("n_occurrences"))
+def _similarities(counts: DataFrame) -> DataFrame:
+    """Score each keyword's phrases. Likeness is the Bhattacharyya coefficient of their neighbours."""
+    is_own = F.col("phrase") == F.col("keyword")
+    others = counts.where(~is_own)
+    own = counts.where(is_own).select("keyword", "context", F.col("n").alias("n_own"))
+    pairs = (
+        lookup_join(others, measured(own), ["keyword", "context"], "left")
+        .groupBy("keyword", "phrase")
+        .agg(F.sum("n").alias("n"), F.sum(F.sqrt(F.col("n") * F.col("n_own"))).alias("overlap"))
+    )
+    phrases = others.groupBy("phrase").agg(F.sum("n").alias("n_phrase"))
+    searches = counts.groupBy("keyword").agg(
+        F.sum(F.when(is_own, F.col("n"))).alias("n_own"), F.sum(F.when(~is_own, F.col("n"))).alias("n_search")
+    )
+    by_chance = F.col("n_search") / (others.agg(F.sum("n")).scalar() + IMAGINED_OCCURRENCES)
+    share = F.col("n") / (F.col("n_phrase") + IMAGINED_OCCURRENCES)
+    affinity = F.greatest((share - by_chance) / (1 - by_chance), F.lit(0))
+    likeness = F.col("overlap") / F.sqrt(F.col("n") * F.col("n_own"))
+    return lookup_join(pairs.join(phrases, "phrase"), measured(searches), ["keyword"], count_on=others).select(
+        "keyword",
+        F.col("phrase").alias("suggestion"),
+        F.round(F.sqrt(affinity * likeness), 6).alias("similarity"),
+        F.col("n").cast("long").alias("n_occurrences"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import folded, simplified_company
 from jobsieve.operators.components import linked_groups
-from jobsieve.operators.joins import lookup_join, measured
+from jobsieve.operators.joins import lookup_join, measured, spread_out
 from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def alias_groups(jobs: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> Dat
     Aliases are equal once simplified, or one typo apart, or connected by a chain of such steps.
     """
     companies = materialize(count_by(jobs, "company").withColumn("node", simplified_company("company")))
-    names = companies.select("node").where(F.length("node") >= min_typo_length).distinct()
+    names = spread_out(companies.select("node").where(F.length("node") >= min_typo_length), "node").distinct()
     linked = linked_groups(_typo_patterns(names))
     # A name with nothing left stands alone. The '=' keeps it apart from all simplified names.
     group = F.coalesce("group", F.nullif("node", F.lit("")), F.concat(F.lit("="), "company"))

@@ -6,14 +6,12 @@ edges (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Loc
 Before that, each task shortens the paths among the edges it happens to hold, which saves most passes.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.vectorized import chunks, stars
 from jobsieve.operators.joins import lookup_join
 from jobsieve.sources.scratch import materialize
 
@@ -76,35 +74,6 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame, count_on: DataFram
 
 def _shortened(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """No more edges than before, with the same components: stars in place of each chunk's paths."""
-
-    def stars(chunk: pa.Table) -> pa.RecordBatch:
-        ends = pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks).combine_chunks().dictionary_encode()
-        codes = ends.indices.to_numpy()
-        ranks = np.empty(len(ends.dictionary), dtype=np.int64)
-        ranks[codes] = np.concatenate([chunk["rank_a"].to_numpy(), chunk["rank_b"].to_numpy()])
-        by_rank = np.argsort(ranks)
-        a, b = np.split(np.argsort(by_rank)[codes], 2)
-        roots = np.arange(len(ranks))
-        while (apart := roots[a] != roots[b]).any():
-            a, b = roots[a[apart]], roots[b[apart]]
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        leaves = np.flatnonzero(roots != np.arange(len(roots)))
-        nodes = ends.dictionary.take(by_rank)
-        return pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(roots[leaves])})
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for start in range(0, batch.num_rows, edges_per_chunk):
-                held.append(batch.slice(start, edges_per_chunk))
-                if sum(part.num_rows for part in held) >= edges_per_chunk:
-                    yield stars(pa.Table.from_batches(held))
-                    held = []
-        if held:
-            yield stars(pa.Table.from_batches(held))
-
     links = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     ranked = links.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
-    return ranked.mapInArrow(shorten, links.schema.toNullable())
+    return ranked.mapInArrow(lambda batches: map(stars, chunks(batches, edges_per_chunk)), links.schema.toNullable())

@@ -7,18 +7,13 @@ a shuffle. Pages delivered twice are dropped afterwards, when only their cards a
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from jobsieve.functions import markup
 from jobsieve.functions.markup import CardLayout, Field, Page, Selector
 from jobsieve.functions.text import cleaned
 
-# The parser travels with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(markup)
-
 # The tags and classes with which the job boards mark up a result card.
 JOB_CARD_LAYOUT = CardLayout(
     card=Selector("div", "informacoes-header"),

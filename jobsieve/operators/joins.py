@@ -22,6 +22,11 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
+def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all tasks. Spark would judge them by their present size."""
+    return frame.repartition(_n_tasks(frame), *keys)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -51,11 +56,15 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
     n_rows = largest.pop(None, 0)
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _n_tasks(rows)
     # Parts are a quarter of a task, since hashing may put several of them into the same one.
     return {key: 4 * count * n_tasks // n_rows for key, count in largest.items() if count * n_tasks > n_rows}
 
 
+def _n_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _n_salts(salts: dict[int, int], keys: list[str]) -> Column:
     by_key = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})")
     return F.coalesce(F.try_element_at(by_key, F.xxhash64(*keys)), F.lit(1))

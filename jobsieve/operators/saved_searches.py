@@ -1,7 +1,10 @@
 """Answering many saved searches in one pass over the jobs."""
 
-from pyspark.sql import Column, DataFrame, Row
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobsieve.functions.search import ascii_lower, like_pattern
 from jobsieve.functions.text import trimmed
@@ -9,19 +12,22 @@ from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.views import newest_first
 from jobsieve.sources.scratch import materialize
 
-# Up to this many searches are compiled into the scan. More are joined to the jobs through an index.
-MAX_COMPILED_SEARCHES = 256
+# Up to this many searches are tested within the scan. More are joined to the jobs through an index.
+MAX_INLINED_SEARCHES = 256
 
 _GRAM_LENGTH = 3
 
 
-def search_hits(jobs: DataFrame, saved_searches: DataFrame, max_compiled: int = MAX_COMPILED_SEARCHES) -> DataFrame:
+def search_hits(jobs: DataFrame, saved_searches: DataFrame, max_inlined: int = MAX_INLINED_SEARCHES) -> DataFrame:
     """Each job once per search that it fits, with that `search_id`. The jobs may be a stream."""
     searches = _usable(saved_searches)
     texts = jobs.withColumns({"_title": ascii_lower("title"), "_company": ascii_lower("company")})
-    few = searches.limit(max_compiled + 1).collect()
-    hits = _compiled_hits(texts, few) if len(few) <= max_compiled else _indexed_hits(texts, searches)
-    return hits.select("search_id", *jobs.columns)
+    few = [row.search.asDict() for row in searches.limit(max_inlined + 1).collect()]
+    if len(few) <= max_inlined:
+        hits = _inlined_hits(texts, F.from_json(F.lit(json.dumps(few)), ArrayType(searches.schema["search"].dataType)))
+    else:
+        hits = _indexed_hits(texts, searches)
+    return hits.select("search.search_id", *jobs.columns)
 
 
 def digest(jobs: DataFrame, saved_searches: DataFrame, limit: int = 10) -> DataFrame:
@@ -33,7 +39,7 @@ def digest(jobs: DataFrame, saved_searches: DataFrame, limit: int = 10) -> DataF
     )
     facts = (
         _usable(saved_searches)
-        .select("search_id", F.lit(0).alias("n_jobs"))
+        .select("search.search_id", F.lit(0).alias("n_jobs"))
         .unionByName(counts)
         .unionByName(newest, allowMissingColumns=True)
     )
@@ -43,31 +49,39 @@ def digest(jobs: DataFrame, saved_searches: DataFrame, limit: int = 10) -> DataF
 
 
 def _usable(saved_searches: DataFrame) -> DataFrame:
-    """The searches that have a keyword, as a LIKE pattern and a source, which is '' for all."""
-    return saved_searches.where(trimmed("keyword") != "").select(
+    """The searches that have a keyword, each with a `search` struct of what testing it takes.
+
+    That is its LIKE pattern, the longest literal part of that, and its source, which is '' for all.
+    """
+    pattern = like_pattern(trimmed("keyword"))
+    by_length = F.transform(F.split(pattern, r"[%_\\]"), lambda part: F.struct(F.length(part), part.alias("part")))
+    search = F.struct(
         "search_id",
-        like_pattern(trimmed("keyword")).alias("pattern"),
-        F.coalesce(trimmed("source"), F.lit("")).alias("wanted_source"),
+        pattern.alias("pattern"),
+        F.array_max(by_length)["part"].alias("literal"),
+        F.coalesce(trimmed("source"), F.lit("")).alias("source"),
     )
+    return saved_searches.where(trimmed("keyword") != "").select(search.alias("search"))
 
 
-def _fits(pattern: Column, wanted_source: Column) -> Column:
-    in_source = (wanted_source == "") | (wanted_source == F.col("source"))
-    return in_source & (F.like("_title", pattern) | F.like("_company", pattern))
+def _fits(search: Column) -> Column:
+    """The substring test spares most texts the pattern, and all of them where there is no wildcard."""
+    is_plain = F.octet_length(search["pattern"]) == F.octet_length(search["literal"]) + 2
+    in_title, in_company = (
+        F.col(text).contains(search["literal"]) & (is_plain | F.like(text, search["pattern"]))
+        for text in ("_title", "_company")
+    )
+    return ((search["source"] == "") | (search["source"] == F.col("source"))) & (in_title | in_company)
 
 
-def _compiled_hits(jobs: DataFrame, searches: list[Row]) -> DataFrame:
-    tests = [F.when(_fits(F.lit(row.pattern), F.lit(row.wanted_source)), row.search_id) for row in searches]
-    exploded = jobs.withColumn("search_id", F.explode(F.array(*tests).cast("array<bigint>")))
-    return exploded.where(F.col("search_id").isNotNull())
+def _inlined_hits(jobs: DataFrame, searches: Column) -> DataFrame:
+    return jobs.withColumn("search", F.explode(F.filter(searches, _fits)))
 
 
 def _indexed_hits(jobs: DataFrame, searches: DataFrame) -> DataFrame:
-    """A text can only fit a search if it holds the start of the search's longest literal part."""
-    literals = F.split("pattern", r"[%_\\]")
-    longest = F.array_max(F.transform(literals, lambda part: F.struct(F.length(part), part.alias("part"))))
-    index = searches.withColumn("_gram", F.substring(longest["part"], 1, _GRAM_LENGTH))
+    """A text can only fit a search if it holds the start of the search's literal part."""
+    index = searches.withColumn("_gram", F.substring("search.literal", 1, _GRAM_LENGTH))
     both = F.concat_ws("\n", "_title", "_company")
     grams = [F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, _GRAM_LENGTH + 1)]
     probes = jobs.withColumn("_gram", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))))
-    return probes.join(index, "_gram").where(_fits(F.col("pattern"), F.col("wanted_source")))
+    return probes.join(index, "_gram").where(_fits(F.col("search")))

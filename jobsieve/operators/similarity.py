@@ -5,7 +5,7 @@ scale. The search is exact all the same, and has three parts:
 
 1. Jobs with equal word sets are reduced to one set.
 2. Two sets are similar if each loses few words in becoming their intersection. So each set emits
-   its subsets that lack few words, and each subset remembers its best owners per size of set. An
+   its subsets that lack few words, and each subset offers its best owners per size of set. An
    aggregation and a join back then give every set its best partner, with no pairs formed.
 3. The rare sets that have too many such subsets are compared with those that share one of their
    rarest words (prefix filtering; Xiao et al., "Efficient Similarity Joins", 2008).
@@ -14,7 +14,6 @@ Which jobs may be partners depends on a numeric `tag`. Of any crowd, the jobs wi
 highest tag are enough to offer one with a lower tag, or one with a different tag, to whoever asks.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from itertools import count
 from math import ceil, comb
@@ -23,16 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import folded, word_set
-from jobsieve.operators.joins import lookup_join
+from jobsieve.functions.vectorized import chunks, count_subsets, promising_subsets
+from jobsieve.operators.joins import lookup_join, spread_out
 from jobsieve.sources.scratch import materialize
 
 NEAR_DUPLICATE_SIMILARITY = Fraction(4, 5)
 RECOMMENDATION_SIMILARITY = Fraction(7, 10)
-# A set with more subsets than this goes the way of prefix filtering. Results do not depend on it.
+# Results depend on none of these three. A set with more subsets goes the way of prefix filtering.
 MAX_SUBSETS = 3000
+SUBSETS_PER_CHUNK = 2_000_000
+HEAD_WORDS = 3
 
-# A set's key is the XOR of its words' hashes, in two independent 64-bit halves.
-_KEY = ["key_1", "key_2"]
+# Two hashes that stand for a set or a subset of words.
+_KEY = ["head", "tail"]
 _OWNERS = ["low_tag", "low_id", "high_tag", "high_id"]
 
 
@@ -40,12 +42,8 @@ def near_duplicates(
     jobs: DataFrame, threshold: Fraction = NEAR_DUPLICATE_SIMILARITY, max_subsets: int = MAX_SUBSETS
 ) -> DataFrame:
     """For each job, its most similar `earlier_id` of the same source and company; ties by lowest id."""
-    block = F.struct("source", folded("company").alias("company"))
-    titles = jobs.select("id", "title", block.alias("block"), F.col("id").alias("tag"))
-
-    def earlier(tag: Column) -> Column:
-        return F.when(F.col("low_tag") < tag, F.col("low_id"))
-
+    titles = jobs.select("id", F.col("id").alias("tag"), _hashed_words(F.col("source"), folded("company")))
+    earlier = F.when(F.col("low_tag") < F.col("tag"), F.col("low_id"))
     return _best_partners(titles, earlier, threshold, max_subsets).withColumnRenamed("partner", "earlier_id")
 
 
@@ -53,156 +51,151 @@ def similar_jobs(
     jobs: DataFrame, threshold: Fraction = RECOMMENDATION_SIMILARITY, max_subsets: int = MAX_SUBSETS
 ) -> DataFrame:
     """For each job, the `similar_id` of a most similar job at another company, on any source."""
-    titles = jobs.select("id", "title", F.lit(0).alias("block"), F.xxhash64(folded("company")).alias("tag"))
+    titles = jobs.select("id", F.xxhash64(folded("company")).alias("tag"), _hashed_words())
+    tag = F.col("tag")
+    elsewhere = F.when(F.col("low_tag") != tag, F.col("low_id")).when(F.col("high_tag") != tag, F.col("high_id"))
+    return _best_partners(titles, elsewhere, threshold, max_subsets).withColumnRenamed("partner", "similar_id")
 
-    def elsewhere(tag: Column) -> Column:
-        return F.when(F.col("low_tag") != tag, F.col("low_id")).when(F.col("high_tag") != tag, F.col("high_id"))
 
-    return _best_partners(titles, elsewhere, threshold, max_subsets).withColumnRenamed("partner", "similar_id")
+def _hashed_words(*block: Column) -> Column:
+    """The title's word set as sorted hashes. Jobs that differ in `block` have no hash in common."""
+    # Passed in as an array's only element, the block is hashed once per job rather than once per word.
+    seeds = F.array(F.xxhash64(F.lit(0), *block))
+    hashes = F.transform(seeds, lambda seed: F.transform(word_set("title"), lambda word: F.xxhash64(seed, word)))
+    return F.sort_array(hashes[0]).alias("words")
 
 
-def _best_partners(
-    titles: DataFrame, choose: Callable[[Column], Column], threshold: Fraction, max_subsets: int
-) -> DataFrame:
-    """Per job with a partner in its `block`: `id`, `partner` and `similarity`.
+def _best_partners(titles: DataFrame, choice: Column, threshold: Fraction, max_subsets: int) -> DataFrame:
+    """Per job with a partner: `id`, `partner` and `similarity`.
 
-    `choose` takes the asking job's tag and picks an id from the `_OWNERS` columns, or null.
+    `choice` picks an id from the `_OWNERS` columns for a job with a given `tag`, or gives null.
     """
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
-    jobs = materialize(_keyed(titles)).where(F.col("size") > 0)
+    jobs = materialize(titles.withColumns({"size": F.size("words"), **_key_of("words")})).where(F.col("size") > 0)
     owned = jobs.withColumns(dict(zip(_OWNERS, map(F.col, ["tag", "id", "tag", "id"]))))
-    sets = materialize(owned.groupBy(*_KEY, "block", "words", "size").agg(*_best_owners()))
+    sets = materialize(owned.groupBy(*_KEY, "words", "size").agg(*_best_owners()))
 
     largest = next(size for size in count(1) if _n_subsets(size + 1, threshold) > max_subsets)
-    short_askers, short_offers = _by_subsets(sets, threshold, largest)
-    long_askers, long_offers = _by_rare_words(sets, threshold, largest)
-    answers = lookup_join(
-        short_askers.unionByName(long_askers), materialize(short_offers.unionByName(long_offers)), _KEY
+    askers, offers = map(
+        DataFrame.unionByName, _by_subsets(sets, threshold, largest), _by_rare_words(sets, threshold, largest)
     )
     union_size = F.col("size") + F.col("partner_size") - F.col("shared")
     best = (
-        answers.where(_reaches(F.col("shared"), union_size, threshold))
-        .select("set_id", choose(F.col("tag")).alias("partner"), (F.col("shared") / union_size).alias("similarity"))
-        .where(F.col("partner").isNotNull())
-        .groupBy("set_id")
+        lookup_join(askers, materialize(offers), _KEY)
+        .where(_reaches(F.col("shared"), union_size, threshold) & choice.isNotNull())
+        .select("id", choice.alias("partner"), (F.col("shared") / union_size).alias("similarity"))
+        .groupBy("id")
         .agg(F.min_by(F.struct("partner", "similarity"), F.struct(-F.col("similarity"), "partner")).alias("best"))
     )
 
-    resolved = sets.join(best, F.col("low_id") == F.col("set_id"), "left").select(*_KEY, *_OWNERS, "best")
+    resolved = sets.join(best, F.col("low_id") == F.col("id"), "left").select(*_KEY, *_OWNERS, "best")
     has_partners = F.col("best").isNotNull() | (F.col("low_tag") != F.col("high_tag"))
-    twin = choose(F.col("tag"))
     return (
         lookup_join(jobs.select("id", "tag", *_KEY), materialize(resolved.where(has_partners)), _KEY)
         .select(
             "id",
-            F.coalesce(twin, "best.partner").alias("partner"),
-            F.when(twin.isNotNull(), 1.0).otherwise(F.col("best.similarity")).alias("similarity"),
+            F.coalesce(choice, "best.partner").alias("partner"),
+            F.when(choice.isNotNull(), 1.0).otherwise(F.col("best.similarity")).alias("similarity"),
         )
         .where(F.col("partner").isNotNull())
     )
 
 
 def _by_subsets(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[DataFrame, DataFrame]:
-    """The askers and offers that meet in the subsets of sets of up to `largest` words."""
-    size = F.col("size")
-    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subsets = (
-        sets.where(size <= largest)
-        .repartition(n_tasks, *_KEY)
-        .select(*_KEY, *_OWNERS, "size", size.alias("shared"), F.lit(-1).alias("position"), *_word_hashes())
-    )
-    most_dropped = largest - ceil(threshold * largest)
-    for _ in range(most_dropped):
-        # Drop one more word after the last one dropped. The position past the end drops none.
-        may_drop = (F.col("position") < size) & _reaches(F.col("shared") - 1, size, threshold)
-        position = F.explode(F.sequence(F.when(may_drop, F.col("position") + 1).otherwise(size), size))
-        subsets = subsets.withColumn("position", position).withColumns(
-            {
-                "shared": F.col("shared") - (F.col("position") < size).cast("int"),
-                **{key: F.col(key).bitwiseXOR(F.coalesce(F.get(f"{key}_words", "position"), F.lit(0))) for key in _KEY},
-            }
-        )
-    per_size = [
-        F.struct((F.col("shared") + dropped).alias("partner_size"), *_best_owners(size == F.col("shared") + dropped))
-        for dropped in range(most_dropped + 1)
-    ]
-    offers = (
-        subsets.groupBy(*_KEY, "shared")
-        .agg(F.count("*").alias("n_sets"), F.array(*per_size).alias("offers"))
-        .where(F.col("n_sets") > 1)
-        .select(*_KEY, "shared", F.inline("offers"))
-        .where(F.col("low_id").isNotNull())
-    )
+    """The askers and offers that meet in the subsets of sets of up to `largest` words.
+
+    Most subsets have one owner. To spare those a shuffle, sets are first sorted by the heads of
+    their subsets, and the tasks spell out only the subsets that look promising from there.
+    """
+    heads = _heads(sets.where(F.col("size") <= largest), threshold)
+    in_order = heads.repartitionByRange("head", "low_id").sortWithinPartitions("head")
+    limit, chunk_size = float(threshold), SUBSETS_PER_CHUNK
+
+    def spell_out(batches):
+        return (promising_subsets(chunk, limit) for chunk in chunks(batches, chunk_size, count_subsets))
+
+    schema = heads.drop("rest", "spare", "shared").schema.add("tail", "long").add("shared", "integer")
+    subsets = materialize(in_order.mapInArrow(spell_out, schema))
+    offers = subsets.groupBy(*_KEY, "shared", F.col("size").alias("partner_size")).agg(*_best_owners())
     return _askers(subsets), offers
 
 
+def _heads(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set and choice of a subset's first words: their hash, the `rest`, and how many it can `spare`."""
+    fewest_shared = ceil(threshold / (1 - threshold))
+    n_head_words = min(HEAD_WORDS, fewest_shared)
+    size, skipped = F.col("size"), F.col("skipped")
+    most_dropped = F.floor(size * (1 - threshold).numerator / threshold.denominator).cast("int")
+    heads = spread_out(sets.where(size >= fewest_shared), "low_id").withColumns({"head": F.lit(0), "skipped": F.lit(0)})
+    for n_taken in range(n_head_words):
+        heads = heads.withColumn("skipped", F.explode(F.sequence(skipped, most_dropped)))
+        heads = heads.withColumn("head", F.xxhash64("head", F.get("words", skipped + n_taken)))
+    return heads.select(
+        "head",
+        "size",
+        *_OWNERS,
+        F.slice("words", skipped + n_head_words + 1, size).alias("rest"),
+        (most_dropped - skipped).alias("spare"),
+        (size - skipped).alias("shared"),
+    )
+
+
 def _by_rare_words(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[DataFrame, DataFrame]:
-    """The askers and offers for all pairs in which a set has more than `largest` words.
+    """The askers and offers for the pairs in which a set has more than `largest` words.
 
     A set's core is the words that another set has too, rarest first. Sets of equal core and size
     are interchangeable, so only one of them is compared.
     """
-    words = sets.where(F.col("size") >= ceil(threshold * (largest + 1))).select(
-        "block", "size", *_OWNERS, F.explode("words").alias("word")
-    )
-    frequencies = words.groupBy("block", "word").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
+    within_reach = sets.where(F.col("size") >= ceil(threshold * (largest + 1)))
+    words = within_reach.select("size", *_OWNERS, F.explode("words").alias("word"))
+    frequencies = words.groupBy("word").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
     cored = materialize(
-        lookup_join(words, materialize(frequencies), ["block", "word"])
-        .groupBy("block", "size", *_OWNERS)
+        lookup_join(words, frequencies, ["word"])
+        .groupBy("size", *_OWNERS)
         .agg(F.sort_array(F.collect_list(F.struct("n_sets", "word")))["word"].alias("core"))
-        .withColumns({key: F.xxhash64(F.lit(key), "block", "size", "core") for key in _KEY})
+        .withColumns(_key_of("size", "core"))
     )
     # `left` counts the core's words from this one on: the most it shares if this is the first shared.
     prefixes = (
-        cored.groupBy(*_KEY, "block", "size", "core")
+        spread_out(cored, *_KEY)
+        .groupBy(*_KEY, "size", "core")
         .agg(*_best_owners())
         .select("*", F.posexplode("core").alias("position", "word"))
-        .withColumn("left", F.size("core") - F.col("position"))
+        .withColumns({"left": F.size("core") - F.col("position"), "passed": F.slice("core", 1, F.col("position"))})
         .where(_reaches(F.col("left"), F.col("size"), threshold))
     )
+    is_long = F.col("size") > largest
     partners = prefixes.select(
-        "block", "word", *_OWNERS, *(F.col(name).alias(f"partner_{name}") for name in ("size", "core", "left"))
+        "word",
+        F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("for_long"),
+        *_OWNERS,
+        *(F.col(name).alias(f"partner_{name}") for name in ("size", "core", "left", "passed")),
     )
     at_most = F.least("left", "partner_left")
     offers = (
-        lookup_join(prefixes.drop(*_OWNERS), partners, ["block", "word"])
-        .where(F.greatest("size", "partner_size") > largest)
+        lookup_join(prefixes.drop(*_OWNERS).withColumn("for_long", is_long), materialize(partners), ["word", "for_long"])
         .where(_reaches(at_most, F.col("size") + F.col("partner_size") - at_most, threshold))
+        .where(~F.arrays_overlap("passed", "partner_passed"))
         .groupBy(*_KEY, F.size(F.array_intersect("core", "partner_core")).alias("shared"), "partner_size")
         .agg(*_best_owners())
     )
     return _askers(cored), offers
 
 
-def _keyed(titles: DataFrame) -> DataFrame:
-    worded = titles.select("id", "tag", "block", word_set("title").alias("words"))
-    keys = [
-        F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one)).alias(key)
-        for key, hashes in zip(_KEY, _word_hashes())
-    ]
-    return worded.select("*", F.size("words").alias("size"), *keys)
-
-
-def _word_hashes() -> list[Column]:
-    """The words' hashes for each half of the key. They depend on the block, which keeps blocks apart."""
-
-    def hashes(key: str) -> Column:
-        return F.transform("words", lambda word: F.xxhash64(F.lit(key), "block", word)).alias(f"{key}_words")
-
-    return [hashes(key) for key in _KEY]
+def _key_of(*columns: str) -> dict[str, Column]:
+    return {half: F.xxhash64(F.lit(half), *columns) for half in _KEY}
 
 
-def _best_owners(among: Column | None = None) -> list[Column]:
-    """Aggregates that keep the jobs with the lowest and the highest tag, optionally of some rows."""
-    low, high = (F.col(tag) if among is None else F.when(among, F.col(tag)) for tag in ("low_tag", "high_tag"))
-    aggregates = [F.min(low), F.min_by("low_id", low), F.max(high), F.max_by("high_id", high)]
+def _best_owners() -> list[Column]:
+    """Aggregates that keep the jobs with the lowest and the highest tag."""
+    aggregates = [F.min("low_tag"), F.min_by("low_id", "low_tag"), F.max("high_tag"), F.max_by("high_id", "high_tag")]
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, _OWNERS)]
 
 
 def _askers(sets: DataFrame) -> DataFrame:
     """A set asks on behalf of its jobs with the lowest tag. All others have a partner within it."""
-    return sets.select(*_KEY, "size", F.col("low_id").alias("set_id"), F.col("low_tag").alias("tag"))
+    return sets.select(*_KEY, "size", F.col("low_id").alias("id"), F.col("low_tag").alias("tag"))
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:

@@ -28,7 +28,7 @@ def export_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store, parent = own_store(tables), scratch_path(spark, "monthly-export")
     exports.update_monthly_export(store.read(), parent)
-    added = ingest.append_numbered(store, ingest.number_submissions(store, tables.read("job_submissions")))
+    added = ingest.append_numbered(store, ingest.number_submissions(store, tables.spread("job_submissions")))
     rewritten = exports.update_monthly_export(store.read(), parent)
     growth = added.groupBy(exports.month_folder().alias("folder")).agg(F.count("*").alias("n_added"))
     return (
@@ -42,4 +42,4 @@ def export_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load other installations' exports, setting damaged records aside and skipping known jobs."""
     tables = Tables(spark, data_dir)
-    return exports.import_exports(own_store(tables), tables.read("export_lines"), scratch_path(spark, "quarantine"))
+    return exports.import_exports(own_store(tables), tables.spread("export_lines"), scratch_path(spark, "quarantine"))

@@ -64,13 +64,13 @@ def ingest_restart(spark: SparkSession, data_dir: str, interrupted_at: datetime
 def insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert submitted jobs unless they are stored, and tell what became of each request."""
     tables = Tables(spark, data_dir)
-    return ingest.insert_jobs(own_store(tables), tables.read("job_submissions")).drop("source")
+    return ingest.insert_jobs(own_store(tables), tables.spread("job_submissions")).drop("source")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the new jobs among the submissions would get, without inserting them."""
     tables = Tables(spark, data_dir)
-    new_jobs = ingest.number_submissions(own_store(tables), tables.read("job_submissions"))
+    new_jobs = ingest.number_submissions(own_store(tables), tables.spread("job_submissions"))
     return new_jobs.rows.select("id", "submission_id", "job_hash")
 
 

@@ -29,7 +29,7 @@ def clear_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     cleared = _loaded_store(tables)
     cleared.clear()
     store = JobStore.open(spark, cleared.location)
-    ingest.insert_jobs(store, tables.read("job_submissions"))
+    ingest.insert_jobs(store, tables.spread("job_submissions"))
     return store.read()
 
 

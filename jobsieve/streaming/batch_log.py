@@ -1,9 +1,9 @@
 """Output of a stream that stays right when a batch is run again after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -17,39 +17,59 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self._spark = spark
-        self._location = location
         self._root = Location(spark, location) / "results"
         self._schema = schema
 
-    def follow(self, stream: DataFrame, output_mode: str) -> DataStreamWriter:
-        """A job that records each batch of the stream here."""
-        return resumable(stream, self._location).outputMode(output_mode).foreachBatch(self.write)
+    def batch_ids(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch-")) for name in self._root.names())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record a batch's rows, unless an earlier attempt at the batch has."""
-        target = self._root / f"batch={batch_id}"
+        target = self._folder(batch_id)
         # Even a repeated batch is computed in full, because that is what commits the stream's state.
         with self._root.staging() as staging:
             rows.write.parquet((staging / "rows").path)
             if not target.exists():
                 (staging / "rows").move_to(target)
 
-    def all_batches(self) -> DataFrame:
-        """Every recorded row, with its `batch`."""
-        schema = f"{self._schema}, batch bigint"
-        if not self._root.names():
-            return empty_table(self._spark, StructType.fromDDL(schema))
-        return self._spark.read.schema(schema).parquet(self._root.path)
-
-    def newest_batch(self) -> DataFrame:
-        """The rows of the last recorded batch, if any."""
-        names = sorted(self._root.names(), key=lambda name: int(name.removeprefix("batch=")))
-        if not names:
+    def read(self, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
             return empty_table(self._spark, StructType.fromDDL(self._schema))
-        return self._spark.read.schema(self._schema).parquet((self._root / names[-1]).path)
+        return self._spark.read.schema(self._schema).parquet(*(self._folder(key).path for key in batch_ids))
 
-    def latest_per_key(self, key: Sequence[str]) -> DataFrame:
-        """The current table, where each batch recorded the rows that it changed."""
-        rows = self.all_batches()
-        values = [column for column in rows.columns if column not in (*key, "batch")]
-        return rows.groupBy(*key).agg(*(F.max_by(column, "batch").alias(column) for column in values))
+    def _folder(self, batch_id: int) -> Location:
+        return self._root / f"batch-{batch_id}"
+
+
+class Totals(NamedTuple):
+    """The shape of a table of totals that is kept in a `BatchLog`, each batch adding its share.
+
+    `merges` gives the aggregate that combines each value column; the other columns are the key. A
+    batch whose id is a multiple of `fold_every` takes in all earlier ones, so readers start there.
+    That number must therefore stay the same for a location's whole life.
+    """
+
+    schema: str
+    merges: Mapping[str, Callable[[str], Column]]
+    fold_every: int = 64
+
+    def follow(self, stream: DataFrame, location: str) -> DataStreamWriter:
+        """A job that adds each batch of the stream to the totals at `location`."""
+        return resumable(stream, location).foreachBatch(lambda rows, batch_id: self.add(rows, batch_id, location))
+
+    def add(self, rows: DataFrame, batch_id: int, location: str) -> None:
+        log = BatchLog(rows.sparkSession, location, self.schema)
+        if batch_id and batch_id % self.fold_every == 0:
+            rows = rows.unionByName(self._since_last_fold(log))
+        log.write(self._merged(rows), batch_id)
+
+    def current(self, spark: SparkSession, location: str) -> DataFrame:
+        return self._merged(self._since_last_fold(BatchLog(spark, location, self.schema)))
+
+    def _since_last_fold(self, log: BatchLog) -> DataFrame:
+        batch_ids = log.batch_ids()
+        return log.read([key for key in batch_ids if key // self.fold_every == batch_ids[-1] // self.fold_every])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        key = [column for column in rows.columns if column not in self.merges]
+        return rows.groupBy(*key).agg(*(merge(column).alias(column) for column, merge in self.merges.items()))

@@ -1,10 +1,10 @@
 """Watching the crawl while it runs.
 
-Each `watch_` function defines a job that records the totals which a batch changed, and the function
-after it reads the current result from the same location.
+Each `watch_` function defines a job, and the function after it reads the job's current result from
+the same location. Stream state remembers which rows were seen; the totals are kept in a table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,36 +13,43 @@ from jobsieve.functions.times import HOUR_SECONDS, period_start
 from jobsieve.operators.cards import complete_cards
 from jobsieve.operators.extraction import has_http_error, page_failed
 from jobsieve.operators.requests import pages_per_keyword
-from jobsieve.streaming.batch_log import BatchLog
+from jobsieve.streaming.batch_log import Totals
 
 # A job that goes unseen for this long was taken down, and its next sighting starts a new spell.
 SPELL_GAP_SECONDS = 168 * HOUR_SECONDS
 
-_ERRORS = "source string, hour_start timestamp, n_pages bigint, n_transport_errors bigint, n_http_errors bigint"
-_PROGRESS = "run_id bigint, n_planned bigint, n_fetched bigint, n_failed bigint, last_fetched_at timestamp"
-_SLOTS = "job_hash string, slot timestamp, first_seen timestamp, last_seen timestamp, n_cards bigint"
+_HOURS = Totals(
+    "source string, hour_start timestamp, n_pages long, n_transport_errors long, n_http_errors long",
+    {"n_pages": F.sum, "n_transport_errors": F.sum, "n_http_errors": F.sum},
+)
+_RUNS = Totals(
+    "run_id long, n_planned long, n_fetched long, n_failed long, last_fetched_at timestamp",
+    {"n_planned": F.max, "n_fetched": F.sum, "n_failed": F.sum, "last_fetched_at": F.max},
+)
+_SLOTS = Totals(
+    "job_hash string, slot timestamp, first_seen timestamp, last_seen timestamp, n_cards long",
+    {"first_seen": F.min, "last_seen": F.max, "n_cards": F.sum},
+)
 
 
 def watch_fetch_errors(pages: DataFrame, location: str) -> DataStreamWriter:
     """Count each board's pages and failures by the hour in which they were fetched."""
     in_transport = F.col("error").isNotNull()
-    hours = (
-        pages.select("page_id", "source", "fetched_at", "status", "error")
-        .dropDuplicates(["page_id"])
-        .groupBy("source", period_start("fetched_at", HOUR_SECONDS).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.count_if(in_transport).alias("n_transport_errors"),
-            F.count_if(~in_transport & has_http_error()).alias("n_http_errors"),
-        )
+    counted = pages.select(
+        "page_id",
+        "source",
+        period_start("fetched_at", HOUR_SECONDS).alias("hour_start"),
+        _one_if(F.lit(True)).alias("n_pages"),
+        _one_if(in_transport).alias("n_transport_errors"),
+        _one_if(~in_transport & has_http_error()).alias("n_http_errors"),
     )
-    return BatchLog(pages.sparkSession, location, _ERRORS).follow(hours, "update")
+    return _HOURS.follow(counted.dropDuplicates(["page_id"]).drop("page_id"), location)
 
 
 def fetch_errors(spark: SparkSession, location: str) -> DataFrame:
     """Per board and UTC hour: pages, failures of both kinds, and the share that failed."""
-    hours = BatchLog(spark, location, _ERRORS).latest_per_key(["source", "hour_start"])
-    return hours.withColumn("error_rate", (F.col("n_transport_errors") + F.col("n_http_errors")) / F.col("n_pages"))
+    error_rate = (F.col("n_transport_errors") + F.col("n_http_errors")) / F.col("n_pages")
+    return _HOURS.current(spark, location).withColumn("error_rate", error_rate)
 
 
 def watch_run_progress(runs: DataFrame, pages: DataFrame, location: str) -> DataStreamWriter:
@@ -55,25 +62,24 @@ def watch_run_progress(runs: DataFrame, pages: DataFrame, location: str) -> Data
     announced = runs.select("run_id", n_planned.alias("n_planned"))
     requested = pages.select("run_id", "keyword_index", "page")
     captured = pages.select("run_id", "page_id", page_failed().alias("failed"), "fetched_at")
-    progress = (
+    facts = (
         announced.unionByName(requested, allowMissingColumns=True)
         .unionByName(captured, allowMissingColumns=True)
         .dropDuplicates(["run_id", "keyword_index", "page", "page_id"])
-        .groupBy("run_id")
-        .agg(
-            F.max("n_planned").alias("n_planned"),
-            F.count("keyword_index").alias("n_fetched"),
-            F.count_if("failed").alias("n_failed"),
-            F.max("fetched_at").alias("last_fetched_at"),
+        .select(
+            "run_id",
+            "n_planned",
+            _one_if(F.col("keyword_index").isNotNull()).alias("n_fetched"),
+            _one_if(F.col("failed")).alias("n_failed"),
+            F.col("fetched_at").alias("last_fetched_at"),
         )
     )
-    return BatchLog(pages.sparkSession, location, _PROGRESS).follow(progress, "update")
+    return _RUNS.follow(facts, location)
 
 
 def run_progress(spark: SparkSession, location: str) -> DataFrame:
     """Per announced run that has delivered pages: requests planned and made, and whether it is done."""
-    runs = BatchLog(spark, location, _PROGRESS).latest_per_key(["run_id"])
-    started = runs.where(F.col("n_planned").isNotNull() & (F.col("n_fetched") > 0))
+    started = _RUNS.current(spark, location).where(F.col("n_planned").isNotNull() & (F.col("n_fetched") > 0))
     return started.withColumn("finished", F.col("n_fetched") >= F.col("n_planned"))
 
 
@@ -83,33 +89,34 @@ def watch_listing_spells(cards: DataFrame, location: str) -> DataStreamWriter:
     Two sightings in one slot always share a spell, so nothing is lost. Unlike session windows, slots
     are added up before the shuffle, and a late card changes only its own slot.
     """
-    slots = (
+    sightings = (
         complete_cards(cards)
         .select("seq", "job_hash", "fetched_at")
         .dropDuplicates(["seq"])
-        .groupBy("job_hash", period_start("fetched_at", SPELL_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count("*").alias("n_cards"),
+        .select(
+            "job_hash",
+            period_start("fetched_at", SPELL_GAP_SECONDS).alias("slot"),
+            F.col("fetched_at").alias("first_seen"),
+            F.col("fetched_at").alias("last_seen"),
+            _one_if(F.lit(True)).alias("n_cards"),
         )
     )
-    return BatchLog(cards.sparkSession, location, _SLOTS).follow(slots, "update")
+    return _SLOTS.follow(sightings, location)
 
 
 def listing_spells(spark: SparkSession, location: str) -> DataFrame:
     """The periods during which each job stayed listed, those still running included."""
-    slots = BatchLog(spark, location, _SLOTS).latest_per_key(["job_hash", "slot"])
     in_time = Window.partitionBy("job_hash").orderBy("slot")
     pause_micros = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
     return (
-        slots.withColumn("starts_spell", pause_micros >= SPELL_GAP_SECONDS * 1_000_000)
+        _SLOTS.current(spark, location)
+        .withColumn("starts_spell", pause_micros >= SPELL_GAP_SECONDS * 1_000_000)
         .withColumn("spell", F.count_if("starts_spell").over(in_time))
         .groupBy("job_hash", "spell")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_cards").alias("n_cards"),
-        )
+        .agg(*(merge(column).alias(column) for column, merge in _SLOTS.merges.items()))
         .drop("spell")
     )
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0).cast("long")

@@ -14,10 +14,13 @@ from jobsieve.operators.ingest import append_numbered, ingest_pages, is_valid_su
 from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.sources.store import JobStore, read_jobs
-from jobsieve.streaming.batch_log import BatchLog
+from jobsieve.streaming.batch_log import Totals
 from jobsieve.streaming.runner import resumable
 
-_COUNTERS = "source string, saved bigint, duplicates bigint, errors bigint"
+_COUNTERS = Totals(
+    "source string, saved long, duplicates long, errors long",
+    {"saved": F.sum, "duplicates": F.sum, "errors": F.sum},
+)
 
 
 def ingest_arriving_pages(
@@ -48,7 +51,7 @@ def insert_arriving_jobs(submissions: DataFrame, store_location: str, location:
             requests = materialize(batch, spark)
             new_jobs = number_submissions(store, requests)
             # Counted before they are stored: a second attempt would take the new jobs for duplicates.
-            BatchLog(spark, location, _COUNTERS).write(_count_outcomes(requests, new_jobs.rows), batch_id)
+            _COUNTERS.add(_count_outcomes(requests, new_jobs.rows), batch_id, location)
             append_numbered(store, new_jobs)
 
     return resumable(submissions.dropDuplicates(["submission_id"]), location).foreachBatch(insert)
@@ -56,10 +59,8 @@ def insert_arriving_jobs(submissions: DataFrame, store_location: str, location:
 
 def insert_counters(spark: SparkSession, store_location: str, location: str) -> DataFrame:
     """Per submitted source, null shown as '': the requests so far by outcome, and its stored jobs."""
-    batches = BatchLog(spark, location, _COUNTERS).all_batches()
-    counters = batches.groupBy("source").agg(*(F.sum(name).alias(name) for name in ("saved", "duplicates", "errors")))
     totals = count_by(read_jobs(spark, store_location), "source").withColumnRenamed("n_jobs", "total")
-    return counters.join(totals, "source", "left").fillna(0, "total")
+    return _COUNTERS.current(spark, location).join(totals, "source", "left").fillna(0, "total")
 
 
 def _count_outcomes(requests: DataFrame, new_jobs: DataFrame) -> DataFrame:

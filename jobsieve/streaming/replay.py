@@ -1,43 +1,55 @@
 """Backfilling a streaming job from tables that exist already."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobsieve.sources.files import Location
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.tables import Tables
-from jobsieve.streaming.runner import catch_up, read_arrivals
+from jobsieve.streaming.runner import catch_up, read_arrivals, start
 
 DELIVERIES = 3
 
-_SMALLEST_STATE_PARTITION_BYTES = 512 << 10
+_SMALLEST_STATE_PARTITION_BYTES = 2 << 20
 _LARGEST_STATE_PARTITION_BYTES = 1 << 30
 
 
 def replay(
-    tables: Tables, names: Sequence[str], define_job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+    tables: Mapping[str, DataFrame], define_job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
 ) -> None:
-    """Feed whole tables to a job in several deliveries. `define_job` gets one stream per name.
+    """Feed whole input tables, given by name, to a job. `define_job` gets one stream per table.
 
-    Rows are dealt to the deliveries unchanged and in no particular order. The job stops after each
-    delivery and resumes from its progress on disk, as it does when it is run on a schedule.
+    Rows are dealt to several deliveries, unchanged and in no particular order. The last one arrives
+    while the job is stopped, and it resumes from its progress on disk to catch up.
     """
-    spark = tables.spark
+    spark = next(iter(tables.values())).sparkSession
     root = Location(spark, scratch_path(spark, "replay"))
-    for seed, name in enumerate(names):
-        dealt = tables.read(name).withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-        dealt.write.partitionBy("delivery").parquet((root / f"waiting/{name}").path)
-        (root / f"inbox/{name}").make_folder()
-    settings = {"spark.sql.shuffle.partitions": str(_state_partitions(root / "waiting"))}
-    for delivery in range(deliveries):
-        for name in names:
-            files = root / f"waiting/{name}/delivery={delivery}"
-            if files.exists():
-                files.move_to(root / f"inbox/{name}/{delivery}")
-        streams = [read_arrivals(spark, name, (root / f"inbox/{name}").path) for name in names]
-        catch_up(spark, define_job(*streams), settings)
+    waiting, inbox = root / "waiting", root / "inbox"
+    for seed, (name, table) in enumerate(tables.items()):
+        dealt = table.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
+        dealt.write.partitionBy("delivery").parquet((waiting / name).path)
+        (inbox / name).make_folder()
+    settings = {"spark.sql.shuffle.partitions": str(_state_partitions(waiting))}
+
+    def deliver(delivery: int) -> None:
+        for name in tables:
+            if (files := waiting / f"{name}/delivery={delivery}").exists():
+                files.move_to(inbox / f"{name}/{delivery}")
+
+    def job() -> DataStreamWriter:
+        return define_job(*(read_arrivals(spark, name, (inbox / name).path) for name in tables))
+
+    query = start(spark, job(), settings)
+    try:
+        for delivery in range(deliveries - 1):
+            deliver(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    deliver(deliveries - 1)
+    catch_up(spark, job(), settings)
 
 
 def _state_partitions(inputs: Location) -> int:

@@ -12,11 +12,12 @@ from jobsieve.functions.times import HOUR_SECONDS, period_start
 from jobsieve.operators.saved_searches import search_hits
 from jobsieve.operators.views import rank_summary_lines
 from jobsieve.sources.scratch import materialize, temporary_scratch
-from jobsieve.streaming.batch_log import BatchLog
+from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import resumable
 
 _SUMMARY = "section string, place int, label string, n_jobs bigint"
-_HOURS = "source string, hour_end timestamp, n_jobs bigint"
+# Each batch reports the new count of the hours that it changed, and counts only grow.
+_HOURS = Totals("source string, hour_end timestamp, n_jobs bigint", {"n_jobs": F.max})
 _ALERTS = "search_id bigint, job_id bigint, source string, title string, company string"
 
 
@@ -31,7 +32,7 @@ def watch_summary(jobs: DataFrame, location: str) -> DataStreamWriter:
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
-            lines = materialize(changed, spark).unionByName(log.newest_batch().drop("place"))
+            lines = materialize(changed, spark).unionByName(log.read(log.batch_ids()[-1:]).drop("place"))
             current = lines.groupBy("section", "label").agg(F.max("n_jobs").alias("n_jobs"))
             log.write(rank_summary_lines(current), batch_id)
 
@@ -46,16 +47,18 @@ def watch_summary(jobs: DataFrame, location: str) -> DataStreamWriter:
 
 def current_summary(spark: SparkSession, location: str) -> DataFrame:
     """The summary published last. Before any job has arrived, that is a total of 0."""
-    published = BatchLog(spark, location, _SUMMARY).newest_batch()
-    return spark.createDataFrame([("total", 1, None, 0)], _SUMMARY) if published.isEmpty() else published
+    log = BatchLog(spark, location, _SUMMARY)
+    newest = log.batch_ids()[-1:]
+    return log.read(newest) if newest else spark.createDataFrame([("total", 1, None, 0)], _SUMMARY)
 
 
 def watch_last_24h(jobs: DataFrame, location: str) -> DataStreamWriter:
     """Count each source's jobs under the first whole hour at or after their time."""
-    hour_end = period_start(F.timestamp_micros(F.unix_micros("created_at") + HOUR_SECONDS * 1_000_000 - 1), HOUR_SECONDS)
+    almost_an_hour_later = F.timestamp_micros(F.unix_micros("created_at") + (HOUR_SECONDS * 1_000_000 - 1))
+    hour_end = period_start(almost_an_hour_later, HOUR_SECONDS)
     dated = jobs.where(F.col("created_at").isNotNull())
     hours = dated.groupBy("source", hour_end.alias("hour_end")).agg(F.count("*").alias("n_jobs"))
-    return BatchLog(jobs.sparkSession, location, _HOURS).follow(hours, "update")
+    return _HOURS.follow(hours, location).outputMode("update")
 
 
 def last_24h(spark: SparkSession, location: str) -> DataFrame:
@@ -63,7 +66,7 @@ def last_24h(spark: SparkSession, location: str) -> DataFrame:
 
     The window slides over hourly counts, so no job is ever copied 24 times.
     """
-    hours = BatchLog(spark, location, _HOURS).latest_per_key(["source", "hour_end"])
+    hours = _HOURS.current(spark, location)
     first = F.unix_seconds("hour_end")
     spread = hours.withColumn("as_of", F.explode(F.sequence(first, first + 23 * HOUR_SECONDS, F.lit(HOUR_SECONDS))))
     return spread.groupBy("source", F.timestamp_seconds("as_of").alias("as_of")).agg(F.sum("n_jobs").alias("n_jobs"))
@@ -72,9 +75,10 @@ def last_24h(spark: SparkSession, location: str) -> DataFrame:
 def watch_saved_searches(jobs: DataFrame, saved_searches: DataFrame, location: str) -> DataStreamWriter:
     """Append one alert to the outbox for each arriving job and each saved search that it fits."""
     hits = search_hits(jobs.select(F.col("id").alias("job_id"), "source", "title", "company"), saved_searches)
-    return BatchLog(jobs.sparkSession, location, _ALERTS).follow(hits, "append")
+    return resumable(hits, location).foreachBatch(BatchLog(jobs.sparkSession, location, _ALERTS).write)
 
 
 def alerts(spark: SparkSession, location: str) -> DataFrame:
     """All alerts in the outbox."""
-    return BatchLog(spark, location, _ALERTS).all_batches().drop("batch")
+    outbox = BatchLog(spark, location, _ALERTS)
+    return outbox.read(outbox.batch_ids())

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -9,33 +10,41 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an unusual time zone, since no result may depend on it."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
-        },
-    )
+    """A session in an unusual time zone, whose Python workers cannot import the package."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and no merging of partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+def set_conf(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(set_conf):
+    """Make small tables take the paths of large ones: no broadcasts, and no merging of partitions."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

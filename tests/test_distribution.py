@@ -1,5 +1,6 @@
 """The building blocks for large data: right results, and no task that gets a hot key's whole group."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -61,20 +62,18 @@ def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed,
     assert largest_task_share(joined) < 0.3 < 0.5 <= largest_task_share(plain)
 
 
-def test_a_small_batch_does_not_shuffle_a_large_store(spark, large_sample_dir):
+def test_a_small_batch_does_not_shuffle_a_large_store(spark, large_sample_dir, set_conf):
     stored = Tables(spark, large_sample_dir).read("jobs")
     batch = spark.createDataFrame([(stored.first().job_hash,), ("new",)], "job_hash string")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
-    try:
-        result = not_stored(batch, stored)
-        assert "BroadcastHashJoin" in plan_of(result) and "LeftSemi" in plan_of(result)
-        assert rows_of(result) == [{"job_hash": "new"}]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "20k")
+    result = not_stored(batch, stored)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(result))
+    assert rows_of(result) == [{"job_hash": "new"}]
 
 
 @pytest.mark.parametrize("edges_per_chunk", [16, components.EDGES_PER_CHUNK])
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, edges_per_chunk):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, set_conf, edges_per_chunk):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     random = Random(1)
     edges = [(node, node + 1) for node in range(1500)] + [(2000, node) for node in range(2001, 3000)]
     edges += [tuple(random.sample(range(4000, 5000), 2)) for _ in range(450)]

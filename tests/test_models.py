@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobsieve.models import forecast, relevance, title_groups
 from jobsieve.plans import learning
 from jobsieve.sources.tables import Tables
-from tests.brute_force import word_set
+from tests.brute_force import matches, usable, word_set
 from tests.support import assert_same_rows, at, frame, job, rows_of, table_rows
 
 
@@ -119,3 +119,19 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, large_samp
     assert errors[0] < 0.5 * errors[1]
     blind = forecast.forecast_new_jobs(jobs.where(F.col("created_at") < at("2019-02-15 02:00:00")), start)
     assert_same_rows(rows_of(blind.drop("actual")), rows_of(result.drop("actual")))
+
+
+def test_suggestions_are_new_and_in_order(spark, data_dir):
+    current = {keyword for run in table_rows(data_dir, "crawl_runs") for keyword in usable(run["keywords"])}
+    by_keyword = defaultdict(list)
+    for row in learning.suggest_keywords(spark, data_dir).orderBy("place").collect():
+        assert row.keyword in current and not any(matches(row.suggestion, keyword) for keyword in current)
+        by_keyword[row.keyword].append(row.similarity)
+        assert row.place == len(by_keyword[row.keyword]) <= 5
+        assert 0 < row.similarity == min(by_keyword[row.keyword]) <= 1
+
+
+def test_known_variants_of_keywords_are_suggested_first(spark, large_sample_dir):
+    variants = {"go": "golang", "node": "nodejs", "back-end": "backend", "full stack": "full-stack", "etl": "elt"}
+    firsts = learning.suggest_keywords(spark, large_sample_dir).where("place = 1")
+    assert variants.items() <= {row.keyword: row.suggestion for row in firsts.collect()}.items()

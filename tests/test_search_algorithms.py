@@ -62,6 +62,13 @@ def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subset
     assert_same_rows(rows_of(found), expected)
 
 
+def test_recommendations_do_not_depend_on_where_chunks_end(spark, variants, as_if_large, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(similarity, "SUBSETS_PER_CHUNK", 1)
+    found = similarity.similar_jobs(frame(spark, "jobs", variants), max_subsets=400)
+    assert_best_recommendations(rows_of(found), variants)
+
+
 def greedy_cover(cards):
     boards = defaultdict(lambda: defaultdict(set))
     for card in brute_force.complete_cards(cards):

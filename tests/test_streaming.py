@@ -5,10 +5,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.streaming import crawl_monitors, ingest, store_monitors
-from jobsieve.streaming.batch_log import BatchLog
+from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import STATE_SETTINGS, catch_up, read_arrivals
 from tests.support import arrow_table, at, frame, job, rows_of
 
@@ -112,3 +113,11 @@ def test_a_restart_repeats_no_alert(spark, tmp_path):
     feed.deliver_and_crash_after(BatchLog, "write", job(1, "Dados"), job(2, "Outro"))
     feed.deliver(job(3, "Metadados"))
     assert sorted(row.job_id for row in store_monitors.alerts(spark, feed.location).collect()) == [1, 3]
+
+
+def test_totals_are_folded_without_counting_a_repeated_batch_twice(spark, tmp_path):
+    totals = Totals("id long, n long", {"n": F.sum}, fold_every=2)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        totals.add(spark.range(1).withColumn("n", F.lit(10**batch_id)), batch_id, tmp_path)
+        assert totals.current(spark, tmp_path).first().n == int("1" * (batch_id + 1))
+    assert all("batch-4" in file for file in totals.current(spark, tmp_path).inputFiles())

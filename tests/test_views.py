@@ -57,5 +57,5 @@ def test_a_lone_keyword_is_a_list_of_one(spark):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_many_saved_searches_find_the_same_hits_through_the_index(spark, request, tables):
     inputs = list(map(Tables(spark, request.getfixturevalue(tables)).read, ("jobs", "saved_searches")))
-    compiled, indexed = saved_searches.search_hits(*inputs), saved_searches.search_hits(*inputs, max_compiled=0)
+    compiled, indexed = saved_searches.search_hits(*inputs), saved_searches.search_hits(*inputs, max_inlined=0)
     assert_same_rows(rows_of(indexed), rows_of(compiled))
