@@ -8,7 +8,7 @@ from jobsieve.functions.text import NON_WORD_CHAR, WORD_CHAR, trimmed
 SHORT_KEYWORD_LENGTH = 2
 
 # Keywords differ from row to row, and a pattern made from one would be compiled for each row. These
-# fixed patterns read '<keyword><tab><title>' instead and find the keyword again by back-reference.
+# fixed patterns read '<keyword><tab><title>' instead and look for their first group a second time.
 _CHAR_BEFORE_BOUNDARY = f"(?:{NON_WORD_CHAR}(?={WORD_CHAR})|{WORD_CHAR}(?!{WORD_CHAR}))"
 _UNTOUCHED = rf"(?s)\A([^\t]++).*?(?=.\1){NON_WORD_CHAR}\1(?!{WORD_CHAR})"
 _BETWEEN_BOUNDARIES = rf"(?s)\A((.?).)(?=\t).*?(?=.\1){_CHAR_BEFORE_BOUNDARY}\2{_CHAR_BEFORE_BOUNDARY}"

@@ -54,74 +54,75 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._names = [name and name.lower() for name in pieces[2::4]]
         self._bodies = pieces[3::4]
         self._texts_after = pieces[4::4]
-        self._ends = self._find_ends()
+        self._starts, self._ends = _nest(pieces[2::4], self._bodies)
 
     def cards(self, layout: CardLayout) -> list[tuple]:
         """Per card in document order: its number from 1, then its fields, None where missing."""
+        fields = layout.fields.values()
         cards = self._select(layout.card)
-        if not cards:
-            return []
-        found = {selector: self._select(selector) for selector in {f.selector for f in layout.fields.values()}}
-        columns = [self._read(cards, found[field.selector], field.attribute) for field in layout.fields.values()]
+        found = {selector: self._select(selector) for selector in {field.selector for field in fields}}
+        columns = [self._read(cards, found[field.selector], field.attribute) for field in fields]
         return list(zip(range(1, len(cards) + 1), *columns))
 
-    def _find_ends(self) -> list[int]:
-        """For each start tag, the index of the tag that closes it.
-
-        An end tag closes the nearest open element of its name and all inside it, stray end tags
-        are ignored, and the page's end closes the rest.
-        """
-        names, bodies = self._names, self._bodies
-        ends = [len(names)] * len(names)
-        open_elements = []
-        n_open = defaultdict(int)
-        for index, name in enumerate(names):
-            if not name:
-                continue
-            if name[0] != "/":
-                if name in VOID_TAGS or (bodies[index][-1:] == "/" and _closes_itself(bodies[index])):
-                    ends[index] = index
-                else:
-                    open_elements.append(index)
-                    n_open[name] += 1
-            elif n_open[target := name[1:]]:
-                closed = None
-                while closed != target:
-                    element = open_elements.pop()
-                    ends[element], closed = index, names[element]
-                    n_open[closed] -= 1
-        return ends
-
     def _select(self, selector: Selector) -> dict[int, dict[str, str]]:
-        """The attributes of the elements that fit, by the index of their start tag."""
-        tag, css_class = selector.tag.lower(), selector.css_class
-        selected = {}
-        for index in [index for index, name in enumerate(self._names) if name == tag]:
-            body = self._bodies[index]
-            if css_class is None or css_class in body or "&" in body:
-                attributes = {name.lower(): _decoded(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(body)}
-                if css_class is None or css_class in attributes.get("class", "").split():
-                    selected[index] = attributes
-        return selected
+        """The undecoded attributes of the elements that fit, by the index of their start tag."""
+        starts, wanted = self._starts[selector.tag.lower()], selector.css_class
+        fitting = {}
+        for body in {self._bodies[index] for index in starts}:
+            if wanted is None or wanted in body or "&" in body:
+                attributes = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(body)}
+                if wanted is None or wanted in _decoded(attributes.get("class", "")).split():
+                    fitting[body] = attributes
+        return {index: fitting[body] for index in starts if (body := self._bodies[index]) in fitting}
 
     def _read(self, cards: dict, elements: dict, attribute: str | None) -> list[str | None]:
         """Per card, the text or an attribute of the first of the elements that lies inside it."""
-        starts = [*elements, len(self._names)]
+        starts, ends = [*elements, len(self._ends)], self._ends
         values = []
         for card in cards:
             start = starts[bisect_right(starts, card)]
-            if start >= self._ends[card]:
+            if start >= ends[card]:
                 values.append(None)
             elif attribute:
-                values.append(elements[start].get(attribute))
+                value = elements[start].get(attribute)
+                values.append(value and _decoded(value))
             else:
-                values.append("".join(map(_decoded, self._texts_after[start : self._ends[start]])))
+                texts = self._texts_after[start : ends[start]]
+                text = "".join(texts)
+                values.append("".join(map(_decoded, texts)) if "&" in text else text)
         return values
 
 
+def _nest(names: list[str | None], bodies: list[str]) -> tuple[dict[str, list[int]], list[int]]:
+    """The indexes of the start tags by name, and for each the index of the tag that closes it.
+
+    An end tag closes the nearest open element of its name and all inside it, stray end tags are
+    ignored, and the page's end closes the rest.
+    """
+    starts, ends = defaultdict(list), [len(names)] * len(names)
+    open_elements, n_open = [], defaultdict(int)
+    for index, name in enumerate(names):
+        if not name:
+            continue
+        name = name.lower()
+        if name[0] != "/":
+            starts[name].append(index)
+            if name in VOID_TAGS or (bodies[index].endswith("/") and _closes_itself(bodies[index])):
+                ends[index] = index
+            else:
+                open_elements.append((index, name))
+                n_open[name] += 1
+        elif n_open[target := name[1:]]:
+            closed = None
+            while closed != target:
+                element, closed = open_elements.pop()
+                ends[element] = index
+                n_open[closed] -= 1
+    return starts, ends
+
+
 def _closes_itself(body: str) -> bool:
     """Whether a tag's final slash stands alone, rather than ending an unquoted value."""
     return all(match.end() < len(body) for match in _ATTRIBUTE.finditer(body))
@@ -129,6 +130,6 @@ def _closes_itself(body: str) -> bool:
 
 def _decoded(text: str) -> str:
     try:
-        return unescape(text) if "&" in text else text
+        return unescape(text)
     except ValueError:  # a numeric entity with more digits than Python converts
         return text

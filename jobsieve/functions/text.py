@@ -16,6 +16,8 @@ WHITE_SPACE_CLASS = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 WORD_CHAR = r"[\p{L}\p{N}_]"
 NON_WORD_CHAR = r"[^\p{L}\p{N}_]"
 
+_ONLY_PLAIN_SPACES = rf"\A(?>[ -~]*)(?:[^{WHITE_SPACE_CLASS}](?>[ -~]*))*+\z"
+
 # Legal forms that may end a company's name, in lower case.
 LEGAL_SUFFIX = r" (?:ltda\.?|s/a|s\.a\.)\z"
 
@@ -27,7 +29,11 @@ def trimmed(text: Column | str) -> Column:
 
 def cleaned(text: Column | str) -> Column:
     """The text trimmed, with each inner run of white space made one space. Null becomes ''."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"{WHITE_SPACE_CLASS}+", " "))
+    unwrapped = F.trim(F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" ")))
+    # Most texts only have the markup's indentation around them. Checking that takes a fifth of the
+    # time that the general replacement does.
+    is_clean = ~unwrapped.contains("  ") & unwrapped.rlike(_ONLY_PLAIN_SPACES)
+    return F.when(is_clean, unwrapped).otherwise(F.trim(F.regexp_replace(unwrapped, f"{WHITE_SPACE_CLASS}+", " ")))
 
 
 def folded(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ def period_start(time: Column | str, seconds: int) -> Column:
 
 def day_of(time: Column | str, zone: str = "UTC") -> Column:
     """The date on the zone's calendar."""
-    return _wall_clock(time, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_wall_clock_seconds(time, zone) / DAY_SECONDS).cast("int"))
 
 
 def week_of(time: Column | str, zone: str = "UTC") -> Column:
@@ -48,7 +48,8 @@ def month_of(time: Column | str, zone: str = "UTC") -> Column:
 
 def time_text(time: Column | str, zone: str = "UTC") -> Column:
     """The time as `yyyy-MM-dd HH:mm:ss`, by the zone's offset at that instant."""
-    return _wall_clock(time, zone).cast("string")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (epoch + _wall_clock_seconds(time, zone).cast("interval second")).cast("string")
 
 
 def parse_utc_text(text: Column) -> Column:
@@ -61,6 +62,5 @@ def one_day_before(now: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(now) - DAY_SECONDS)
 
 
-def _wall_clock(time: Column | str, zone: str) -> Column:
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+def _wall_clock_seconds(time: Column | str, zone: str) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(time, zone))

@@ -7,7 +7,7 @@ The line is each board's own, fitted by least squares with busier weekdays weigh
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.times import LOCAL_ZONE
@@ -22,44 +22,38 @@ SLOPE_DAMPING = 35**3 / 12
 def forecast_new_jobs(
     jobs: DataFrame, first_day: date, horizon_days: int = HORIZON_DAYS, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Per source and day from `first_day`, learning only from the days before it.
+    """Per source with a history and day from `first_day`, learning only from the days before it.
 
     Gives the `actual` count so far, the `baseline` (the source's mean day) and the `forecast`.
     """
-    days = _calendar(jobs, first_day, first_day + timedelta(horizon_days - 1), zone)
-    is_history = F.col("day") < F.lit(first_day)
-    board = Window.partitionBy("source")
+    last_day = first_day + timedelta(horizon_days - 1)
     days = materialize(
-        days.withColumns({"weekday": F.weekday("day"), "baseline": F.avg(F.when(is_history, F.col("actual"))).over(board)})
+        jobs_per_day(jobs, zone, until=last_day)
+        .where(F.col("day") <= last_day)
+        .withColumns({"weekday": F.weekday("day"), "elapsed": F.datediff("day", F.lit(first_day))})
+        .withColumn("baseline", _board_sum(F.col("n_jobs")) / _board_sum(F.lit(1)))
+        .where(F.col("baseline").isNotNull())
     )
     # One imagined average job keeps a factor positive, and neutral where a weekday has no history.
-    observed, expected = (F.sum(F.when(is_history, F.col(name)).otherwise(0)) + 1 for name in ("actual", "baseline"))
+    observed, expected = (F.sum(_in_history(F.col(name)).otherwise(0)) + 1 for name in ("n_jobs", "baseline"))
     factors = days.groupBy("weekday").agg((observed / expected).alias("factor"))
 
-    def history_sum(value):
-        return F.sum(F.when(is_history, value)).over(board)
-
-    factor, actual, elapsed = F.col("factor"), F.col("actual"), F.datediff("day", F.lit(first_day))
-    centred = F.col("centred")
-    level = history_sum(actual) / history_sum(factor)
-    slope = history_sum(actual * centred) / (history_sum(factor * centred * centred) + SLOPE_DAMPING)
+    n_jobs, factor, elapsed, centred = map(F.col, ("n_jobs", "factor", "elapsed", "centred"))
+    level = _board_sum(n_jobs) / _board_sum(factor)
+    slope = _board_sum(n_jobs * centred) / (_board_sum(factor * centred * centred) + SLOPE_DAMPING)
     return (
         days.join(factors, "weekday")
-        .withColumn("centred", elapsed - history_sum(factor * elapsed) / history_sum(factor))
+        .withColumn("centred", elapsed - _board_sum(factor * elapsed) / _board_sum(factor))
         .withColumn("forecast", factor * F.greatest(level + slope * centred, F.lit(0.0)))
-        .where(~is_history)
-        .select("source", "day", "actual", "baseline", "forecast")
+        .where(elapsed >= 0)
+        .select("source", "day", n_jobs.alias("actual"), "baseline", "forecast")
     )
 
 
-def _calendar(jobs: DataFrame, first_day: date, last_day: date, zone: str) -> DataFrame:
-    """For sources that began before `first_day`: `actual` for every day from then to `last_day`."""
-    counts = jobs_per_day(jobs, zone).groupBy("source")
-    sources = counts.agg(
-        F.min("day").alias("began"), F.map_from_entries(F.collect_list(F.struct("day", "n_jobs"))).alias("by_day")
-    )
-    return (
-        sources.where(F.col("began") < F.lit(first_day))
-        .withColumn("day", F.explode(F.sequence("began", F.lit(last_day))))
-        .select("source", "day", F.coalesce(F.try_element_at("by_day", "day"), F.lit(0)).alias("actual"))
-    )
+def _in_history(value: Column) -> Column:
+    return F.when(F.col("elapsed") < 0, value)
+
+
+def _board_sum(value: Column) -> Column:
+    """The sum over the history of the row's source."""
+    return F.sum(_in_history(value)).over(Window.partitionBy("source"))

@@ -45,9 +45,10 @@ def suggest_keywords(
     known = match_vocabulary(candidates.select("suggestion", F.col("suggestion").alias("title_folded")), keywords)
     new = candidates.join(known.select("suggestion"), "suggestion", "left_anti")
     order = [F.desc("similarity"), F.asc("suggestion")]
-    # Of phrases that share a term, such as 'golang' and 'golang sênior', only the best is kept.
+    # Of phrases that share a term, such as 'golang' and 'golang sênior', only the best attested is kept.
     terms = F.array_distinct(F.split("suggestion", " "))
-    winners = top_per_group(new.withColumn("term", F.explode(terms)), ["keyword", "term"], order, 1)
+    evidence = F.col("similarity") * F.sqrt("n_occurrences")
+    winners = top_per_group(new.withColumn("term", F.explode(terms)), ["keyword", "term"], [-evidence, *order], 1)
     unbeaten = winners.groupBy(new.columns).count().where(F.col("count") == F.size(terms))
     best = top_per_group(unbeaten, ["keyword"], order, per_keyword)
     return best.select("keyword", "place", "suggestion", "similarity", "n_occurrences")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches_any, matching_keywords, usable_keywords
 from jobsieve.functions.links import absolute_link
-from jobsieve.functions.text import cleaned, hash_of_folded
+from jobsieve.functions.text import WHITE_SPACE_CLASS, cleaned, hash_of_folded
 from jobsieve.operators.joins import fits_broadcast, lookup_join
 from jobsieve.operators.ordering import first_per_group, top_rows
 from jobsieve.sources.scratch import materialize
@@ -152,6 +152,7 @@ def top_hiring_companies(cards: DataFrame, runs: DataFrame, limit: int = 10) ->
 
 
 def _is_present(raw: str, placeholder: str) -> Column:
-    """Null-safe test that a raw text is not missing. The substring test spares most the cleaning."""
-    is_placeholder = F.col(raw).contains(placeholder.split()[-1]) & (cleaned(raw) == placeholder)
-    return F.col(raw).isNotNull() & ~is_placeholder
+    """Whether a raw text is neither null nor, once cleaned, the placeholder."""
+    parts, space = placeholder.split(), WHITE_SPACE_CLASS
+    in_any_spacing = rf"\A{space}*" + f"{space}+".join(parts) + rf"{space}*\z"
+    return F.col(raw).isNotNull() & ~(F.col(raw).contains(parts[-1]) & F.col(raw).rlike(in_any_spacing))

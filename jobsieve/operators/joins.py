@@ -23,7 +23,7 @@ def measured(frame: DataFrame) -> DataFrame:
 
 
 def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are about to multiply over all tasks. Spark would judge them by their present size."""
+    """Deal rows that are about to multiply over all tasks. Spark would go by their present size."""
     return frame.repartition(_n_tasks(frame), *keys)
 
 

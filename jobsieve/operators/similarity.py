@@ -166,6 +166,7 @@ def _by_rare_words(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[
         .where(_reaches(F.col("left"), F.col("size"), threshold))
     )
     is_long = F.col("size") > largest
+    # Every set is offered to the long ones, but only long sets to the short ones.
     partners = prefixes.select(
         "word",
         F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("for_long"),
@@ -173,8 +174,9 @@ def _by_rare_words(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[
         *(F.col(name).alias(f"partner_{name}") for name in ("size", "core", "left", "passed")),
     )
     at_most = F.least("left", "partner_left")
+    probes = prefixes.drop(*_OWNERS).withColumn("for_long", is_long)
     offers = (
-        lookup_join(prefixes.drop(*_OWNERS).withColumn("for_long", is_long), materialize(partners), ["word", "for_long"])
+        lookup_join(probes, materialize(partners), ["word", "for_long"])
         .where(_reaches(at_most, F.col("size") + F.col("partner_size") - at_most, threshold))
         .where(~F.arrays_overlap("passed", "partner_passed"))
         .groupBy(*_KEY, F.size(F.array_intersect("core", "partner_core")).alias("shared"), "partner_size")

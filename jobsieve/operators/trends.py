@@ -1,5 +1,7 @@
 """The job market over time and across boards, from the store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,23 +12,26 @@ from jobsieve.operators.ordering import top_per_group
 from jobsieve.sources.scratch import materialize
 
 
-def jobs_per_day(jobs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """`n_jobs` per `source` and local `day` that has any. Jobs without a time are left out."""
-    dated = jobs.where(F.col("created_at").isNotNull())
-    return dated.groupBy("source", day_of("created_at", zone).alias("day")).agg(F.count("*").alias("n_jobs"))
+def jobs_per_day(jobs: DataFrame, zone: str = LOCAL_ZONE, until: date | None = None) -> DataFrame:
+    """`n_jobs` per `source` and local `day`, 0 included. Jobs without a time are left out.
+
+    Days run from the source's first to its last, or to `until` if that is later.
+    """
+    eve_of_next = F.date_sub(F.lead("day").over(Window.partitionBy("source").orderBy("day")), 1)
+    return (
+        jobs.where(F.col("created_at").isNotNull())
+        .groupBy("source", day_of("created_at", zone).alias("day"))
+        .count()
+        .withColumn("last_day", F.coalesce(eve_of_next, F.greatest("day", F.lit(until))))
+        .select("source", "count", F.posexplode(F.sequence("day", "last_day")).alias("days_later", "day"))
+        .select("source", "day", F.when(F.col("days_later") == 0, F.col("count")).otherwise(0).alias("n_jobs"))
+    )
 
 
 def daily_new_jobs(jobs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """New jobs per source and local day, empty days included, with weekly and running totals."""
+    """`jobs_per_day` with weekly and running totals."""
     by_day = Window.partitionBy("source").orderBy("day")
-    eve_of_next = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
-    calendar = (
-        jobs_per_day(jobs, zone)
-        .withColumn("until", eve_of_next)
-        .select("source", "n_jobs", F.posexplode(F.sequence("day", "until")).alias("days_later", "day"))
-        .select("source", "day", F.when(F.col("days_later") == 0, F.col("n_jobs")).otherwise(0).alias("n_jobs"))
-    )
-    return calendar.select(
+    return jobs_per_day(jobs, zone).select(
         "*",
         F.sum("n_jobs").over(by_day.rowsBetween(-6, 0)).alias("n_last_7_days"),
         F.sum("n_jobs").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("n_so_far"),

@@ -61,11 +61,12 @@ COMPANIES = ["Empresa Sigilosa"] * 8 + [
     "Não informado",
     'A&B, "Dados"',
 ]
-KEYWORDS = ["dados", " DADOS\xa0", "ti", "C#", "c++", ".net", "++", "🚀", "a", "banco de talentos", "de  dados", "100%\\"]
-KEYWORDS += ["", " ", None, "(", "\\E"]
+KEYWORDS = ["dados", " DADOS\xa0", "ti", "C#", "c++", ".net", "++", "🚀", "a", "banco de talentos"]
+KEYWORDS += ["de  dados", "100%\\", "", " ", None, "(", "\\E"]
 HREFS = ["/patrocinado"] * 5 + ["/a", "/a?pos=1", "/b", "/c", "?pos=2", "", None, "https://outro.example/x"]
 HREFS += [f"/anuncio/{number}" for number in range(30)]
-SEARCH_TEXTS = ["sênior", "SÊNIOR", "s_nior", "%", "_", "\\", "100%\\", "a%o", "sistema_l", " dados ", "🚀", "", " ", None]
+SEARCH_TEXTS = ["sênior", "SÊNIOR", "s_nior", "%", "_", "\\", "100%\\", "a%o", "sistema_l", " dados ", "🚀"]
+SEARCH_TEXTS += ["", " ", None]
 # Where the local clock changes, and where hours, days, weeks and months begin.
 EDGE_TIMES = [
     at(text)
@@ -82,6 +83,7 @@ EDGE_TIMES = [
         "2019-04-01 00:00:00",
     )
 ]
+CARD_STARTS = ['<li><div class="informacoes-header">', "<article><DIV class=informacoes-header>"]
 MARKUP_NOISE = [
     "</div>",
     "</i>",
@@ -187,7 +189,7 @@ def _page(random: Random, page_id: int) -> dict:
     for _ in range(random.randrange(8)):
         card = _card(random, 0)
         href = "" if card["href"] is None else f' HREF="{escape(card["href"])}"'
-        pieces.append(random.choice(['<li><div class="informacoes-header">', "<article><DIV class=informacoes-header>"]))
+        pieces.append(random.choice(CARD_STARTS))
         if card["title_raw"] is not None:
             pieces.append(f"<h1><a class='x link-detalhes-vaga'{href}>{escape(card['title_raw'])}</a></h1>")
         if card["company_raw"] is not None:
@@ -225,7 +227,8 @@ def _submission(random: Random, key: int) -> dict:
 
 
 def _line(random: Random) -> str | None:
-    bad_times = ["2019-02-30 00:00:00", "2019-02-01 24:00:00", "2019-02-01 10:00:60", "2019-2-1 1:00:00", "", "01/02/2019"]
+    bad_times = ["2019-02-30 00:00:00", "2019-02-01 24:00:00", "2019-02-01 10:00:60", "2019-2-1 1:00:00"]
+    bad_times += ["", "01/02/2019"]
     time = random.choice([f"{_time(random):%Y-%m-%d %H:%M:%S}"] * 30 + bad_times)
     buffer = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

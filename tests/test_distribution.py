@@ -22,7 +22,7 @@ def skewed(spark):
     """Half of the rows have key 0, and times are shared by many rows."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 101)
     value = (F.hash(F.floor(F.col("id") / 700)) % 2 == 0) | (F.col("id") > 6000)
-    return spark.range(20_000).select("id", key.alias("key"), F.floor(F.col("id") / 50).alias("time"), value.alias("value"))
+    return spark.range(20_000).withColumns({"key": key, "time": F.floor(F.col("id") / 50), "value": value})
 
 
 def largest_task_share(rows):
@@ -84,7 +84,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, set_conf, e
         expected.update(dict.fromkeys(smaller, larger))
     graph = spark.createDataFrame([*edges, (9999, 9999)], "a long, b long")
     found = components.connected_components(graph, edges_per_chunk).groupBy("group").agg(F.collect_list("node"))
-    assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, set(map(frozenset, expected.values()))))
+    groups = set(map(frozenset, expected.values()))
+    assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir):

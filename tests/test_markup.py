@@ -28,7 +28,7 @@ def cards_in(html: str) -> list[tuple]:
         (f"<!-- {CARD} --><script>'{CARD}'</SCRIPT ><style>{CARD}</style><!-- {CARD}", []),
         (f"{CARD}{TITLE}Dev<b>Ops</b><!-- x --><script>y</script></a>{TITLE}second</a>", [("DevOps", None, None)]),
         (f"{CARD}{TITLE}</a>{COMPANY}</span>", [("", "", None)]),
-        (f"{CARD}<a href='/a?x=1&amp;y= ' class=link-detalhes-vaga>P&amp D &foo;", [("P& D &foo;", None, "/a?x=1&y= ")]),
+        (f"{CARD}<a href='/a?x&amp;y= ' class=link-detalhes-vaga>P&amp D &foo;", [("P& D &foo;", None, "/a?x&y= ")]),
         (f"{CARD}<a class=link-detalhes-vaga href=/a/>open</a>", [("open", None, "/a/")]),
         (f'{CARD}<span class="emprVaga"/>outside', [(None, "", None)]),
         (f"{CARD}{CARD}{TITLE}inner</div>{COMPANY}outer", [("inner", "outer", None), ("inner", None, None)]),

@@ -132,6 +132,9 @@ def test_suggestions_are_new_and_in_order(spark, data_dir):
 
 
 def test_known_variants_of_keywords_are_suggested_first(spark, large_sample_dir):
-    variants = {"go": "golang", "node": "nodejs", "back-end": "backend", "full stack": "full-stack", "etl": "elt"}
-    firsts = learning.suggest_keywords(spark, large_sample_dir).where("place = 1")
-    assert variants.items() <= {row.keyword: row.suggestion for row in firsts.collect()}.items()
+    variants = {"go": "golang", "node": "nodejs", "back-end": "backend", "full stack": "full-stack", "php": "php7"}
+    variants |= {"python": "python3", "dados": "metadados"}
+    found = learning.suggest_keywords(spark, large_sample_dir).collect()
+    assert variants.items() <= {row.keyword: row.suggestion for row in found if row.place == 1}.items()
+    # It occurs only as 'ETL/ELT', which the keyword 'etl' finds already.
+    assert "elt" not in {row.suggestion for row in found}

@@ -65,10 +65,10 @@ def test_crawl_health(spark, data_dir):
             n_no_title=sum(card["title_raw"] is None for card in page["cards"]),
             n_no_company=sum(card["company_raw"] is None for card in page["cards"]),
         )
-    expected = [
-        {"source": source, "day": day, **n, "layout_suspect": max(n["n_no_title"], n["n_no_company"]) > n["n_cards"] / 2}
-        for (source, day), n in days.items()
-    ]
+    expected = []
+    for (source, day), counts in days.items():
+        is_suspect = max(counts["n_no_title"], counts["n_no_company"]) > counts["n_cards"] / 2
+        expected.append({"source": source, "day": day, **counts, "layout_suspect": is_suspect})
     assert_same_rows(rows_of(crawl.crawl_health_daily(spark, data_dir)), expected)
 
 

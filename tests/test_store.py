@@ -143,7 +143,8 @@ def test_refiltering_moves_each_job_once_even_after_a_stop(spark, odd_dir, tmp_p
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store, "replace", stop)
         maintenance.refilter_store(store, archive, runs)
-    archived = {row.id for row in maintenance.refilter_store(store, archive, runs).where("action = 'archived'").collect()}
+    verdicts = maintenance.refilter_store(store, archive, runs).collect()
+    archived = {row.id for row in verdicts if row.action == "archived"}
     assert archived and archived == {row.id for row in archive.read().collect()}
     assert maintenance.refilter_store(store, archive, runs).where("action = 'archived'").isEmpty()
     assert_same_rows(rows_of(store.read().union(archive.read())), table_rows(odd_dir, "jobs"))

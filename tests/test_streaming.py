@@ -19,8 +19,8 @@ NOON = at("2019-03-01 12:00:00")
 class Feed:
     """An inbox, and a job that is started anew for each delivery."""
 
-    def __init__(self, spark, folder, table, define_job):
-        self.spark, self.table, self.define_job = spark, table, define_job
+    def __init__(self, spark, folder, table, define_job, *arguments):
+        self.spark, self.table, self.define_job, self.arguments = spark, table, define_job, arguments
         self.inbox, self.location = folder / "inbox", str(folder / "job")
         self.inbox.mkdir()
 
@@ -29,7 +29,8 @@ class Feed:
         self.resume()
 
     def resume(self):
-        catch_up(self.spark, self.define_job(read_arrivals(self.spark, self.table, str(self.inbox)), self.location))
+        stream = read_arrivals(self.spark, self.table, str(self.inbox))
+        catch_up(self.spark, self.define_job(stream, *self.arguments, self.location))
 
     def deliver_and_crash_after(self, owner, method, *rows):
         """Stop the job right after a step of its batch, and start it again."""
@@ -59,7 +60,7 @@ def page(page_id, *titles, **values):
 @pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (JobStore, "append")])
 def test_insert_counters_survive_a_crash_at_either_step(spark, tmp_path, owner, method):
     store = str(tmp_path / "store")
-    feed = Feed(spark, tmp_path, "job_submissions", lambda rows, at: ingest.insert_arriving_jobs(rows, store, at))
+    feed = Feed(spark, tmp_path, "job_submissions", ingest.insert_arriving_jobs, store)
     feed.deliver_and_crash_after(owner, method, submission(5, "a"), submission(6, "A"), submission(7, None))
     feed.deliver(submission(5, "a"), submission(7, None), submission(1, " a"), submission(2, "b"))
     assert rows_of(ingest.insert_counters(spark, store, feed.location)) == [
@@ -71,7 +72,7 @@ def test_insert_counters_survive_a_crash_at_either_step(spark, tmp_path, owner,
 def test_the_first_batch_wins_and_within_it_the_first_card(spark, tmp_path):
     store = str(tmp_path / "store")
     static = frame(spark, "crawl_runs", [{"run_id": 1, "source": "s", "keywords": ["ti"]}]), frame(spark, "boards", [])
-    feed = Feed(spark, tmp_path, "listing_pages", lambda rows, at: ingest.ingest_arriving_pages(rows, *static, store, at))
+    feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, *static, store)
     feed.deliver_and_crash_after(JobStore, "append", page(3, "ti"), page(2, "Ti", "TI"))
     feed.deliver(page(1, "tI", "ti 2"), page(2, "Ti", "TI"))
     assert sorted((row.id, row.title) for row in read_jobs(spark, store).collect()) == [(1, "Ti"), (2, "ti 2")]
@@ -109,7 +110,7 @@ def test_the_summary_is_published_after_each_batch_and_a_company_can_climb_into_
 
 def test_a_restart_repeats_no_alert(spark, tmp_path):
     searches = frame(spark, "saved_searches", [{"search_id": 1, "keyword": "dados"}])
-    feed = Feed(spark, tmp_path, "jobs", lambda rows, at: store_monitors.watch_saved_searches(rows, searches, at))
+    feed = Feed(spark, tmp_path, "jobs", store_monitors.watch_saved_searches, searches)
     feed.deliver_and_crash_after(BatchLog, "write", job(1, "Dados"), job(2, "Outro"))
     feed.deliver(job(3, "Metadados"))
     assert sorted(row.job_id for row in store_monitors.alerts(spark, feed.location).collect()) == [1, 3]

@@ -1,6 +1,7 @@
 """Order, limits and parameters of the views, which a comparison of row sets cannot see."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.operators import requests, saved_searches, views
 from jobsieve.sources.tables import Tables
@@ -49,7 +50,7 @@ def test_the_last_24_hours_exclude_their_start_and_include_the_future(spark):
 
 
 def test_a_lone_keyword_is_a_list_of_one(spark):
-    runs = spark.createDataFrame([(1, "s", " Full Stack", 2)], "run_id long, source string, keywords string, page_limit int")
+    runs = frame(spark, "crawl_runs", [{"run_id": 1, "page_limit": 2}]).withColumn("keywords", F.lit(" Full Stack"))
     plan = requests.request_plan(runs, frame(spark, "boards", []))
     assert list(map(tuple, plan.collect())) == [(1, 1, 1, "full stack", None), (1, 1, 2, "full stack", None)]
 
