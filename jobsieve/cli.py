@@ -1,6 +1,7 @@
-"""The command line: `jobsieve <command> STORE ...`, also usable under spark-submit."""
+"""The command line: `jobsieve <command> ...`, also usable under spark-submit."""
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve import api
 from jobsieve.functions.times import LOCAL_ZONE
-from jobsieve.operators import exports, ingest, views
+from jobsieve.operators import exports, ingest, requests, views
 from jobsieve.session import build_session
 from jobsieve.sources.scratch import temporary_scratch
 from jobsieve.sources.store import JobStore, StoreError, check_store, read_jobs
@@ -37,6 +38,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list the result pages to fetch from a board for some keywords"""
+    run = requests.new_run(spark, 1, args.board, args.keywords, args.pages)
+    return requests.request_plan(run, Tables(spark, args.input).read("boards")).drop("run_id")
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """ingest captured pages, report each run, and optionally export the store"""
     if args.export:
@@ -54,6 +61,11 @@ def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.insert_jobs(JobStore.create(spark, args.store), Tables(spark, args.input).read("job_submissions"))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> str:
+    """add the jobs of a CSV export to the store"""
+    return f"{exports.restore_export(JobStore.create(spark, args.store), args.csv)} jobs added"
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> str:
     """check the store; fails unless it holds jobs"""
     found = check_store(spark, args.store)
@@ -107,12 +119,30 @@ def _clear(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"cleared {args.store}"
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """run a ready-made query on a folder of tables"""
+    return args.query(spark, args.input)
+
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"jobsieve.plans.{name.replace('.', ':')}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no query named {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
+        "store": {"help": "location of the job store"},
+        "query": {"type": _ready_made_query, "help": "a function in jobsieve.plans, such as market.board_overlap"},
+        "board": {"help": "the board's name in the table of boards"},
+        "keywords": {"nargs": "+", "help": "words or phrases to search for"},
+        "csv": {"help": "an export folder or a single CSV file"},
         "input": {"help": "folder that holds the input tables"},
         "folder": {"help": "folder for the CSV files; an earlier export there is replaced"},
         "keyword": {"help": "text to find; %% stands for any characters and _ for one"},
         "--export": {"metavar": "FOLDER", "help": "afterwards export the store to this folder"},
+        "--pages": {"type": int, "default": requests.DEFAULT_PAGE_LIMIT, "help": "result pages per keyword"},
         "--source": {"help": "only jobs of exactly this source"},
         "--limit": {"type": int, "default": api.LATEST_JOBS, "help": "number of jobs; 0 for all"},
         "--zone": {"default": LOCAL_ZONE, "help": "time zone of the times shown"},
@@ -122,25 +152,27 @@ def _parser() -> argparse.ArgumentParser:
     }
     table = ["--rows", "--output"]
     commands: dict[str, tuple[Action, list[str]]] = {
-        "crawl": (_crawl, ["input", "--export", *table]),
-        "ingest-cards": (_ingest_cards, ["input", *table]),
-        "insert": (_insert, ["input", *table]),
-        "status": (_status, []),
-        "list": (_list, ["--limit", "--zone", *table]),
-        "preview": (_preview, ["--zone", *table]),
-        "search": (_search, ["keyword", "--source", "--zone", *table]),
-        "count": (_count, ["--source", *table]),
-        "summary": (_summary, ["--now", *table]),
-        "export": (_export, ["folder"]),
-        "report": (_report, ["folder", "--zone"]),
-        "clear": (_clear, []),
+        "plan": (_plan, ["input", "board", "keywords", "--pages", *table]),
+        "crawl": (_crawl, ["store", "input", "--export", *table]),
+        "ingest-cards": (_ingest_cards, ["store", "input", *table]),
+        "insert": (_insert, ["store", "input", *table]),
+        "restore": (_restore, ["store", "csv"]),
+        "status": (_status, ["store"]),
+        "list": (_list, ["store", "--limit", "--zone", *table]),
+        "preview": (_preview, ["store", "--zone", *table]),
+        "search": (_search, ["store", "keyword", "--source", "--zone", *table]),
+        "count": (_count, ["store", "--source", *table]),
+        "summary": (_summary, ["store", "--now", *table]),
+        "export": (_export, ["store", "folder"]),
+        "report": (_report, ["store", "folder", "--zone"]),
+        "clear": (_clear, ["store"]),
+        "query": (_query, ["query", "input", *table]),
     }
     parser = argparse.ArgumentParser(prog="jobsieve", description="Fill, query and export a store of job openings.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (action, accepted) in commands.items():
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        command.add_argument("store", help="location of the job store")
         for argument in accepted:
             command.add_argument(argument, **arguments[argument])
     return parser

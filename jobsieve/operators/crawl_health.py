@@ -40,7 +40,7 @@ def health_daily(pages: DataFrame, layout: CardLayout = JOB_CARD_LAYOUT) -> Data
 
 def fetch_outages(pages: DataFrame, min_pages: int = MIN_OUTAGE_PAGES) -> DataFrame:
     """The stretches in which a board failed on at least `min_pages` requests in a row, across runs."""
-    requests = pages.select("source", "fetched_at", "page_id", "run_id", page_failed().alias("failed")).distinct()
+    requests = pages.select("source", "fetched_at", "page_id", "run_id", page_failed().alias("failed"))
     found = stretches(
         requests,
         ["source"],

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.csv_records import csv_fields, csv_record
+from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import LOCAL_ZONE, parse_utc_text, time_text
-from jobsieve.operators.ingest import insert_jobs
+from jobsieve.operators.ingest import append_numbered, insert_jobs, number_new_jobs
 from jobsieve.operators.views import newest_first
 from jobsieve.sources.csv_files import write_csv, write_csv_folders
 from jobsieve.sources.files import Location
@@ -70,12 +71,14 @@ def update_monthly_export(jobs: DataFrame, parent: str) -> list[str]:
     return changed
 
 
-def read_export(spark: SparkSession, folder: str, time_column: str = "created_at") -> DataFrame:
-    """The records of an export or report, also from monthly folders, as text. Empty fields are ''."""
+def read_export(spark: SparkSession, path: str, time_column: str = "created_at") -> DataFrame:
+    """The records of an export, a report or a single `.csv` file, as text. Empty fields are ''."""
     schema = ", ".join(f"{name} string" for name in [*_TEXT_COLUMNS, time_column])
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*.csv")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*" if path.endswith(".csv") else "part-*.csv")
     # The reader would turn every CRLF inside a field into LF if it knew CRLF as the line ending.
-    records = reader.csv(folder, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    records = reader.csv(
+        path, schema, header=True, multiLine=True, lineSep="\n", escape='"', charToEscapeQuoteEscaping='"'
+    )
     return records.withColumn(time_column, F.rtrim(time_column, F.lit("\r"))).fillna("")
 
 
@@ -105,6 +108,25 @@ def import_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFr
     )
 
 
+def restore_export(store: JobStore, path: str) -> int:
+    """Store the unseen jobs in the files of an export, oldest first, and return how many they were.
+
+    Exports carry no ids, so the jobs get new ones. Unlike `import_exports`, this trusts its input
+    and rejects nothing: a job without a readable time is stored without one, after all others.
+    """
+    records = read_export(store.spark, path).withColumns(
+        {
+            "link": F.nullif("link", F.lit("")),
+            "job_hash": job_hash("source", "title", "company"),
+            "created_at": parse_utc_text(F.col("created_at")),
+        }
+    )
+    offers = records.withColumn("is_undated", F.col("created_at").isNull())
+    new_jobs = number_new_jobs(store, offers, ["is_undated", "created_at", *_TEXT_COLUMNS], "created_at")
+    append_numbered(store, new_jobs)
+    return new_jobs.count
+
+
 def _records(jobs: DataFrame, zone: str) -> DataFrame:
     record = csv_record([*map(F.col, _TEXT_COLUMNS), time_text("created_at", zone)])
     return jobs.select("id", "created_at", record.alias("record"))

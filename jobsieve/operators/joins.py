@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,30 +42,33 @@ def lookup_join(
     are repeated. If `rows` is costly to compute, `count_on` is a cheap frame with the same keys.
     """
     keys = list(keys)
-    salts = {} if fits_broadcast(lookup) else _salts_of_hot_keys(rows if count_on is None else count_on, keys)
-    if not salts:
+    loads = {} if fits_broadcast(lookup) else hot_keys(rows if count_on is None else count_on, keys)
+    if not loads:
         return rows.join(lookup, keys, how)
-    n_salts = _n_salts(salts, keys)
+    n_salts = _n_salts(loads, keys)
     # Unlike a random number, this salt is the same when a lost task runs again.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """For the hash of each hot key, into how many parts its rows should be split."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
-    n_rows = largest.pop(None, 0)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """For each key with more rows than an average task, by its `xxhash64`: how many tasks' worth.
+
+    They come largest first. There are fewer of them than tasks, however many rows there are.
+    """
     n_tasks = _n_tasks(rows)
-    # Parts are a quarter of a task, since hashing may put several of them into the same one.
-    return {key: 4 * count * n_tasks // n_rows for key, count in largest.items() if count * n_tasks > n_rows}
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(n_tasks + 1).collect())
+    per_task = largest.pop(None, 0) / n_tasks
+    return {key: count / per_task for key, count in largest.items() if count > per_task}
 
 
 def _n_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _n_salts(salts: dict[int, int], keys: list[str]) -> Column:
-    by_key = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})")
-    return F.coalesce(F.try_element_at(by_key, F.xxhash64(*keys)), F.lit(1))
+def _n_salts(loads: dict[int, float], keys: list[str]) -> Column:
+    """Hot keys are cut into quarters of a task, since hashing may put several parts into one."""
+    entries = ", ".join(f"{key}L, {int(4 * load)}" for key, load in islice(loads.items(), MAX_SALTED_KEYS))
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))

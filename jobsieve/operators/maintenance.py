@@ -35,7 +35,8 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     added, n_added = number_rows(changes.where(is_added).drop("id"), ["peer_id"], "id", store.last_id + 1)
     replaced = changes.where(~is_added).select(JOB_COLUMNS)
     kept = own.join(replaced.select("job_hash"), "job_hash", "left_anti")
-    store.replace(kept.unionByName(replaced).unionByName(added.select(JOB_COLUMNS)), store.last_id + n_added)
+    if n_added or not replaced.isEmpty():
+        store.replace(kept.unionByName(replaced).unionByName(added.select(JOB_COLUMNS)), store.last_id + n_added)
     actions = changes.select("job_hash", F.when(is_added, "added").otherwise("replaced").alias("action"))
     return store.read().join(actions, "job_hash", "left").fillna("kept", "action").select(*JOB_COLUMNS, "action")
 

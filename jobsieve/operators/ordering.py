@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsieve.operators.joins import hot_keys
 from jobsieve.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -84,32 +85,43 @@ def stretches(
 ) -> DataFrame:
     """Sum up each longest stretch of a group's consecutive rows that agree in `value`.
 
-    Rows are ordered by `time`, then `tie_breaker`; none of these columns may be null. The result has
-    `by`, `stretch_no` (from 1 in each group), `value`, `n_rows`, `started_at`, `ended_at`,
-    `followed_at` (the start of the next stretch, if any) and the given aggregates.
+    Rows are ordered by `time`, then `tie_breaker`; none of these columns may be null, and exact copies
+    count once. The result has `by`, `stretch_no` (from 1 in each group), `value`, `n_rows`,
+    `started_at`, `ended_at`, `followed_at` (the next stretch's start, if any) and the aggregates.
+    Groups that fit a task take one shuffle, and only the others are sliced.
     """
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(time, tie_breaker)
-    rows = materialize(
-        _sliced(frame, [*by, time, tie_breaker])
-        .withColumns({"_previous": F.lag(value).over(in_slice), "_next_time": F.lead(time).over(in_slice)})
-        .withColumn(
-            "_no_in_slice",
-            F.count_if(~F.col(value).eqNullSafe(F.col("_previous"))).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, 0)
-            ),
+
+    def marked(rows: DataFrame, part: Sequence[str]) -> DataFrame:
+        in_part = Window.partitionBy(*part).orderBy(time, tie_breaker)
+        neighbours = {"_previous": F.lag(value).over(in_part), "_next_time": F.lead(time).over(in_part)}
+        n_starts = F.count_if(~F.col(value).eqNullSafe(F.col("_previous")))
+        so_far = in_part.rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns(neighbours).withColumn("stretch_no", n_starts.over(so_far))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "stretch_no", value).agg(
+            F.count("*").alias("n_rows"),
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            F.when(F.count("_next_time") == F.count("*"), F.max("_next_time")).alias("followed_at"),
+            *aggregates,
         )
-    )
+
+    hot = list(hot_keys(frame, by))
+    is_hot = F.xxhash64(*by).isin(hot)
+    whole_groups = summed(marked(frame.where(~is_hot).repartition(*by).distinct(), by))
+    if not hot:
+        return whole_groups
+    part = [*by, "_slice"]
+    rows = materialize(marked(_sliced(frame.where(is_hot).distinct(), [*by, time, tie_breaker]), part))
     # Only a slice's first and last group can reach beyond it, so there are two seams per slice at most.
-    stitched = rows.join(F.broadcast(_seams(rows, by, time, value)), [*by, "_slice"], "left")
-    stretch_no = F.col("_no_in_slice") + F.coalesce("_shift", F.lit(0))
-    next_time = F.coalesce("_next_time", "_next_slice_time")
-    return stitched.groupBy(*by, stretch_no.alias("stretch_no"), value).agg(
-        F.count("*").alias("n_rows"),
-        F.min(time).alias("started_at"),
-        F.max(time).alias("ended_at"),
-        F.when(F.count(next_time) == F.count("*"), F.max(next_time)).alias("followed_at"),
-        *aggregates,
+    stitched = rows.join(F.broadcast(_seams(rows, by, time, value)), part, "left").withColumns(
+        {
+            "stretch_no": F.col("stretch_no") + F.coalesce("_shift", F.lit(0)),
+            "_next_time": F.coalesce("_next_time", "_next_slice_time"),
+        }
     )
+    return whole_groups.unionByName(summed(stitched))
 
 
 def _seams(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
@@ -122,22 +134,17 @@ def _seams(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFra
             F.max(F.when(is_first, F.col(value))).alias("_first"),
             F.max(F.when(is_last, F.col(value))).alias("_last"),
             F.min(time).alias("_start"),
-            F.max("_no_in_slice").alias("_n_stretches"),
+            F.max("stretch_no").alias("_n_stretches"),
         )
     )
     in_group = Window.partitionBy(*by).orderBy("_slice")
+    n_earlier = F.sum("_n_stretches").over(in_group) - F.col("_n_stretches")
+    shift = n_earlier - F.count_if("_continues").over(in_group)
     return (
         parts.withColumn("_continues", F.col("_first") == F.lag("_last").over(in_group))
         .withColumn("_next_slice_time", F.lead("_start").over(in_group))
         .where(F.col("_continues").isNotNull() | F.col("_next_slice_time").isNotNull())
-        .select(
-            *by,
-            "_slice",
-            "_next_slice_time",
-            (
-                F.sum("_n_stretches").over(in_group) - F.col("_n_stretches") - F.count_if("_continues").over(in_group)
-            ).alias("_shift"),
-        )
+        .select(*by, "_slice", "_next_slice_time", shift.alias("_shift"))
     )
 
 

@@ -87,7 +87,7 @@ def link_history(cards: DataFrame) -> DataFrame:
     """What each posting's address showed over time, one row per version of title and company."""
     sightings = _cards_with_path(cards).select("source", "path", "fetched_at", "seq", "job_hash", "title", "company")
     shown = F.min_by(F.struct("title", "company"), F.struct("fetched_at", "seq")).alias("shown")
-    return stretches(sightings.distinct(), ["source", "path"], "fetched_at", "seq", "job_hash", shown).select(
+    return stretches(sightings, ["source", "path"], "fetched_at", "seq", "job_hash", shown).select(
         "source",
         "path",
         F.col("stretch_no").cast("int").alias("version_no"),

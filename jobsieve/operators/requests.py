@@ -1,19 +1,33 @@
 """The result pages that crawl runs have to fetch. Fetching them is left to the crawler."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from jobsieve.functions.keywords import usable_keywords
 from jobsieve.functions.links import SEARCH_PATH, search_url
-from jobsieve.operators.extraction import page_failed
+from jobsieve.functions.markup import CardLayout, Selector
+from jobsieve.operators.extraction import JOB_CARD_LAYOUT, page_failed, parse_pages
 from jobsieve.operators.joins import lookup_join
+from jobsieve.sources.schemas import INPUT_TABLES
+from jobsieve.sources.scratch import materialize
 
 DEFAULT_PAGE_LIMIT = 1
 
 _REQUEST_KEY = ["run_id", "keyword_index", "page"]
 
 
+def new_run(
+    spark: SparkSession, run_id: int, source: str, keywords: str | Sequence[str], page_limit: int = DEFAULT_PAGE_LIMIT
+) -> DataFrame:
+    """A row for `crawl_runs` that starts now. A lone keyword is a list of one."""
+    entries = [keywords] if isinstance(keywords, str) else list(keywords)
+    return spark.createDataFrame([(run_id, source, entries, page_limit, datetime.now(UTC))], INPUT_TABLES["crawl_runs"])
+
+
 def pages_per_keyword() -> Column:
     """A run's page limit with its default filled in. A negative limit counts as 0."""
     return F.greatest(F.coalesce("page_limit", F.lit(DEFAULT_PAGE_LIMIT)), F.lit(0))
@@ -54,3 +68,34 @@ def refetch_plan(runs: DataFrame, boards: DataFrame, pages: DataFrame, cards: Da
         .select(*_REQUEST_KEY, "keyword", "url", reason.alias("reason"), "last_status")
         .where(F.col("reason").isNotNull())
     )
+
+
+def wasted_requests(pages: DataFrame, card: Selector = JOB_CARD_LAYOUT.card) -> DataFrame:
+    """Per board and searched keyword, the captured pages that a crawler could have known to skip.
+
+    Each page counts under the first reason that applies: `n_repeated`, its run had searched the
+    keyword before; `n_unpaged`, a '#' in the keyword cut the page number off the URL; `n_past_end`,
+    an earlier page of the search had come back empty.
+    """
+    parsed = parse_pages(pages, "page_id", "source", "keyword", *_REQUEST_KEY, layout=CardLayout(card, {}))
+    is_empty = ~F.col("failed") & (F.size("cards") == 0)
+    captures = materialize(parsed.withColumn("is_empty", is_empty).drop("failed", "cards").distinct())
+    empty_request = F.when(F.col("is_empty"), F.struct("keyword_index", "page"))
+    searched = captures.groupBy("run_id", "keyword").agg(
+        F.min("keyword_index").alias("first_index"), F.min(empty_request).alias("first_empty")
+    )
+    reasons = {
+        "n_repeated": F.col("keyword_index") > F.col("first_index"),
+        "n_unpaged": F.col("keyword").contains("#") & (F.col("page") > 1),
+        "n_past_end": F.struct("keyword_index", "page") > F.col("first_empty"),
+    }
+    reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
+    return (
+        lookup_join(captures, searched, ["run_id", "keyword"])
+        .groupBy("source", "keyword")
+        .agg(
+            F.count("*").alias("n_pages"),
+            *(F.count_if(reason == name).alias(name) for name in reasons),
+            (F.count(reason) / F.count("*")).alias("wasted_share"),
+        )
+    )

@@ -55,6 +55,25 @@ def result_overlap(cards: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
 
 
+def sponsored_jobs(cards: DataFrame, min_unrelated: int = 3) -> DataFrame:
+    """The jobs that a board lists whatever is searched, which are adverts rather than results.
+
+    Such a job came up under at least `min_unrelated` keywords that are not even part of its title.
+    """
+    is_related = F.col("title_folded").contains(F.col("keyword"))
+    sightings = complete_cards(cards).select("seq", "source", "job_hash", "keyword", is_related.alias("is_related"))
+    searches = sightings.groupBy("source", "job_hash", "keyword").agg(
+        F.count_distinct("seq").alias("n_cards"), F.bool_or("is_related").alias("is_related"), F.min("seq").alias("seq")
+    )
+    jobs = searches.groupBy("source", "job_hash").agg(
+        F.min("seq").alias("first_seq"),
+        F.sum("n_cards").alias("n_cards"),
+        F.count("*").alias("n_keywords"),
+        F.count_if(~F.col("is_related")).alias("n_unrelated"),
+    )
+    return jobs.where(F.col("n_unrelated") >= min_unrelated)
+
+
 def filtered_title_words(cards: DataFrame, runs: DataFrame, limit: int = 20) -> DataFrame:
     """Per searched keyword, the words found in most of the jobs that the filter threw away."""
     rejected = screen_cards(cards, runs, "keyword", "job_hash", "title_folded").where(screened_as("filtered"))

@@ -28,14 +28,16 @@ from jobsieve.sources.scratch import materialize
 
 NEAR_DUPLICATE_SIMILARITY = Fraction(4, 5)
 RECOMMENDATION_SIMILARITY = Fraction(7, 10)
-# Results depend on none of these three. A set with more subsets goes the way of prefix filtering.
+# Results depend on none of these four. A set with more subsets goes the way of prefix filtering.
 MAX_SUBSETS = 3000
 SUBSETS_PER_CHUNK = 2_000_000
 HEAD_WORDS = 3
+SETS_PER_SALT = 256
 
 # Two hashes that stand for a set or a subset of words.
 _KEY = ["head", "tail"]
 _OWNERS = ["low_tag", "low_id", "high_tag", "high_id"]
+_COMPARED = ["size", "core", "bits", "left", "passed"]
 
 
 def near_duplicates(
@@ -153,36 +155,60 @@ def _by_rare_words(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[
     cored = materialize(
         lookup_join(words, frequencies, ["word"])
         .groupBy("size", *_OWNERS)
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "word")))["word"].alias("core"))
-        .withColumns(_key_of("size", "core"))
+        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "word"))).alias("ranked"))
+        .withColumns(_key_of("size", "ranked"))
     )
-    # `left` counts the core's words from this one on: the most it shares if this is the first shared.
-    prefixes = (
-        spread_out(cored, *_KEY)
-        .groupBy(*_KEY, "size", "core")
+    return _askers(cored), _compare(_prefixes(cored, threshold), threshold, largest)
+
+
+def _prefixes(cored: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each core once per `word` that can be the rarest which it shares with a partner.
+
+    `passed` holds the rarer words and `left` counts the others. `bits` is a 64-bit sketch of the core.
+    """
+    one = F.lit(1).cast("long")
+    bits = F.aggregate(
+        "core",
+        F.lit(0).cast("long"),
+        lambda bits, word: bits.bitwiseOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))),
+    )
+    return (
+        cored.groupBy(*_KEY, "size", "ranked")
         .agg(*_best_owners())
-        .select("*", F.posexplode("core").alias("position", "word"))
+        .withColumn("core", F.col("ranked.word"))
+        .withColumn("bits", bits)
+        .select("*", F.posexplode("ranked").alias("position", "entry"))
         .withColumns({"left": F.size("core") - F.col("position"), "passed": F.slice("core", 1, F.col("position"))})
         .where(_reaches(F.col("left"), F.col("size"), threshold))
+        .select(*_KEY, *_OWNERS, "entry.*", *_COMPARED)
     )
+
+
+def _compare(prefixes: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
+    """The offers to each core. Two cores are intersected only under the rarest word that they share."""
     is_long = F.col("size") > largest
+    n_salts = F.ceil(F.col("n_sets") / SETS_PER_SALT)
+    askers = prefixes.select(
+        *_KEY, *_COMPARED, "word", is_long.alias("for_long"), F.pmod("head", n_salts).alias("salt")
+    )
     # Every set is offered to the long ones, but only long sets to the short ones.
-    partners = prefixes.select(
+    partners = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).select(
+        *_OWNERS,
+        *(F.col(name).alias(f"partner_{name}") for name in _COMPARED),
         "word",
         F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("for_long"),
-        *_OWNERS,
-        *(F.col(name).alias(f"partner_{name}") for name in ("size", "core", "left", "passed")),
+        "salt",
     )
-    at_most = F.least("left", "partner_left")
-    probes = prefixes.drop(*_OWNERS).withColumn("for_long", is_long)
-    offers = (
-        lookup_join(probes, materialize(partners), ["word", "for_long"])
-        .where(_reaches(at_most, F.col("size") + F.col("partner_size") - at_most, threshold))
+    both_sizes = F.col("size") + F.col("partner_size")
+    surely_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
+    most_shared = F.least("left", "partner_left", (both_sizes - surely_unshared) / 2)
+    return (
+        askers.join(partners.hint("merge"), ["word", "for_long", "salt"])
+        .where(_reaches(most_shared, both_sizes - most_shared, threshold))
         .where(~F.arrays_overlap("passed", "partner_passed"))
         .groupBy(*_KEY, F.size(F.array_intersect("core", "partner_core")).alias("shared"), "partner_size")
         .agg(*_best_owners())
     )
-    return _askers(cored), offers
 
 
 def _key_of(*columns: str) -> dict[str, Column]:

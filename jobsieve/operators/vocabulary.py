@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from jobsieve.functions.keywords import matches, usable_keywords
 from jobsieve.functions.text import WORD_CHAR, folded
 from jobsieve.functions.times import LOCAL_ZONE, week_of
-from jobsieve.operators.joins import lookup_join, measured
+from jobsieve.operators.joins import lookup_join, measured, spread_out
 from jobsieve.sources.scratch import materialize
 
 # A word, or one symbol; the latter files keywords that have no word at all, such as '++'.
 _TOKEN = f"{WORD_CHAR}+|[^ ]"
+_KEYWORDS_PER_PART = 16
 
 
 def vocabulary(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +41,11 @@ def keyword_pairs(memberships: DataFrame, item: str) -> DataFrame:
     """
     per_item = memberships.groupBy(item).agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
     sets = per_item.groupBy("keywords").agg(F.count("*").alias("n_items"))
-    members = sets.select("n_items", "keywords", F.posexplode("keywords").alias("index", "keyword_a"))
-    from_here_on = F.slice("keywords", F.col("index") + 1, F.size("keywords"))
+    # An advert that every search lists has all keywords, so a set's pairs are dealt out in parts.
+    parts = sets.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("keywords"), F.lit(_KEYWORDS_PER_PART))))
+    in_part = F.posexplode(F.slice("keywords", F.col("first"), _KEYWORDS_PER_PART)).alias("offset", "keyword_a")
+    members = spread_out(parts, "keywords", "first").select("*", in_part)
+    from_here_on = F.slice("keywords", F.col("first") + F.col("offset"), F.size("keywords"))
     # A keyword paired with itself gives its own count.
     counts = materialize(
         members.select("n_items", "keyword_a", F.explode(from_here_on).alias("keyword_b"))

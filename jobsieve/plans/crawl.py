@@ -43,6 +43,11 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.refetch_plan(*map(tables.read, ("crawl_runs", "boards", "listing_pages", "job_cards")))
 
 
+def wasted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that could not have brought anything new, per board and keyword."""
+    return requests.wasted_requests(Tables(spark, data_dir).spread("listing_pages"))
+
+
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured page as failed, empty or usable, with its number of cards."""
     return extraction.page_outcomes(Tables(spark, data_dir).spread("listing_pages"))

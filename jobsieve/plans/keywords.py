@@ -23,6 +23,11 @@ def keyword_result_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_yield.result_overlap(Tables(spark, data_dir).spread("job_cards"))
 
 
+def sponsored_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that boards list under searches which have nothing to do with them."""
+    return search_yield.sponsored_jobs(Tables(spark, data_dir).spread("job_cards"))
+
+
 def filtered_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest words in the titles that the filter threw away, per searched keyword."""
     tables = Tables(spark, data_dir)

@@ -53,6 +53,15 @@ FROM results a JOIN results b ON a.job_hash = b.job_hash AND a.keyword < b.keywo
 GROUP BY 1, 2, 3, 4
 """
 
+SPONSORED_JOBS = f"""
+WITH {CARDS}
+SELECT source, job_hash, min(seq) AS first_seq, count(*) AS n_cards, count(DISTINCT keyword) AS n_keywords,
+       n_keywords - count(DISTINCT keyword) FILTER (contains(lower(title), keyword)) AS n_unrelated
+FROM complete
+GROUP BY source, job_hash
+HAVING n_unrelated >= 3
+"""
+
 FILTERED_TITLE_WORDS = f"""
 WITH {CARD_MATCHES},
 uses AS (

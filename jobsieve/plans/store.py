@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobsieve.operators import ingest, maintenance, views
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.store import JobStore, check_stores, read_jobs
 from jobsieve.sources.tables import Tables
 
 
@@ -15,6 +15,12 @@ def create_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return JobStore.create(spark, _loaded_store(Tables(spark, data_dir)).location).read()
 
 
+def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the own and the peer's store are missing, unreadable, empty or populated."""
+    tables = Tables(spark, data_dir)
+    return check_stores(spark, {name: tables.path(name) for name in ("jobs", "peer_jobs")})
+
+
 def clear_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the store, and tell what is left after reopening it: no jobs, and the last id used."""
     store = own_store(Tables(spark, data_dir))

@@ -4,6 +4,11 @@ from jobsieve.plans.common_sql import CARDS, LAST_ID, RUN_KEYWORDS, SUBMISSIONS,
 
 CREATE_JOBS_TABLE = "SELECT * FROM jobs"
 
+TABLE_STATUS = """
+SELECT location, if(n_jobs > 0, 'populated', 'empty') AS status, n_jobs, n_jobs > 0 AS ok
+FROM (SELECT 'jobs' AS location, count(*) AS n_jobs FROM jobs UNION ALL SELECT 'peer_jobs', count(*) FROM peer_jobs)
+"""
+
 CLEAR_JOBS = f"SELECT 0::BIGINT AS n_jobs, {LAST_ID} AS last_id"
 
 CLEAR_AND_RELOAD = f"""

@@ -16,15 +16,9 @@ from jobsieve.streaming.replay import replay
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest result pages as they arrive, and return the store with its new jobs marked."""
-    tables = Tables(spark, data_dir)
+    tables, location = Tables(spark, data_dir), scratch_path(spark, "page-ingest")
     store = own_store(tables)
-    job = partial(
-        ingest.ingest_arriving_pages,
-        runs=tables.read("crawl_runs"),
-        boards=tables.read("boards"),
-        store_location=store.location,
-        location=scratch_path(spark, "page-ingest"),
-    )
+    job = partial(ingest.ingest_arriving_pages, tables=tables, store_location=store.location, location=location)
     replay({"listing_pages": tables.spread("listing_pages")}, job)
     return read_jobs(spark, store.location).select(
         "job_hash",

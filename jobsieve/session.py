@@ -1,22 +1,25 @@
-"""A Spark session with the settings that these jobs are tuned for."""
+"""A Spark session with the settings that these jobs are tuned for. No result depends on them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these. Anything given to spark-submit or to `build_session` wins over them.
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "jobsieve",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster or the caller has not chosen a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Leave `master` out under spark-submit."""
-    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **dict(SparkConf().getAll()), **chosen}).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -6,6 +6,7 @@ nothing, so a folder given by mistake loses none of its other files.
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ _PART_PATTERN = re.compile(r"part-\d{6}\.csv")
 _TASK_FILE_PATTERN = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+_PARALLEL_RENAMES = 32
 
 
 def write_csv(
@@ -72,11 +74,13 @@ def _put_in_place(written: Location, target: Location, header: str) -> None:
     """Give the written files their final names. Earlier files beyond those keep the header alone."""
     matches = [match for match in map(_TASK_FILE_PATTERN.fullmatch, written.names()) if match]
     matches.sort(key=lambda match: (int(match[1]), int(match[2])))
-    files = [file for file in (written / match[0] for match in matches) if file.size()]
+    files = [written / match[0] for match in matches]
+    # The first task leaves a file even when it has no rows.
+    if files and not files[0].size():
+        del files[0]
+    names = [_PART_NAME.format(number) for number in range(len(files))]
+    left_over = {_PART_NAME.format(0), *filter(_PART_PATTERN.fullmatch, target.names())}.difference(names)
     target.make_folder()
-    left_over = {_PART_NAME.format(0), *filter(_PART_PATTERN.fullmatch, target.names())}
-    for number, file in enumerate(files):
-        file.move_to(target / _PART_NAME.format(number), replace=True)
-        left_over.discard(_PART_NAME.format(number))
-    for name in sorted(left_over):
-        (target / name).write_text(header + LINE_ENDING, replace=True)
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda file, name: file.move_to(target / name, replace=True), files, names))
+        list(pool.map(lambda name: (target / name).write_text(header + LINE_ENDING, replace=True), left_over))

@@ -14,6 +14,7 @@ from jobsieve.operators.ingest import append_numbered, ingest_pages, is_valid_su
 from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.tables import Tables
 from jobsieve.streaming.batch_log import Totals
 from jobsieve.streaming.runner import resumable
 
@@ -24,19 +25,18 @@ _COUNTERS = Totals(
 
 
 def ingest_arriving_pages(
-    pages: DataFrame,
-    runs: DataFrame,
-    boards: DataFrame,
-    store_location: str,
-    location: str,
-    layout: CardLayout = JOB_CARD_LAYOUT,
+    pages: DataFrame, tables: Tables, store_location: str, location: str, layout: CardLayout = JOB_CARD_LAYOUT
 ) -> DataStreamWriter:
-    """Store each batch's unseen jobs. The first batch to bring a job wins, and in it crawl order."""
+    """Store each batch's unseen jobs. The first batch to bring a job wins, and in it crawl order.
+
+    Runs and boards are read from `tables` anew for each batch. A run must be there before its pages.
+    """
     spark = pages.sparkSession
 
     def save(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch(spark):
-            ingest_pages(JobStore.create(spark, store_location), batch, runs, boards, layout)
+            store = JobStore.create(spark, store_location)
+            ingest_pages(store, batch, tables.read("crawl_runs"), tables.read("boards"), layout)
 
     return resumable(pages, location).foreachBatch(save)
 

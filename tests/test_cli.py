@@ -1,5 +1,7 @@
 """A session at the command line, from no store to an export."""
 
+import pytest
+
 from jobsieve.cli import main
 from jobsieve.sources.store import read_jobs
 
@@ -29,3 +31,13 @@ def test_from_crawl_to_clear(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "listing")).count() == n_jobs
     run("clear")
     assert "is empty" in run("status", status=1)
+    assert f"{n_jobs} jobs added" in run("restore", tmp_path / "export")
+
+
+def test_planning_and_ready_made_queries(spark, sample_dir, capsys):
+    assert main(["plan", sample_dir, "Mural Anil", "Full Stack", " ", "--pages", "2"], spark) == 0
+    assert "https://www.mural-anil.example/vagas-de-full-stack?pagina=2" in capsys.readouterr().out
+    assert main(["query", "market.board_overlap", sample_dir], spark) == 0
+    assert "mean_lag_seconds" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "market.nothing", sample_dir], spark)

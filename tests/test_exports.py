@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 from jobsieve.operators import exports, ingest
 from jobsieve.plans.workspace import own_store
@@ -34,6 +35,23 @@ def test_files_in_name_order_equal_the_csv_module_byte_for_byte(spark, odd_dir,
     assert "".join(bodies(tmp_path)) == expected_records(table_rows(odd_dir, "jobs"))
 
 
+def test_any_text_is_read_back_as_it_was_written(spark, tmp_path):
+    random, columns = Random(5), ("source", "title", "company", "link")
+    texts = [
+        {column: "".join(random.choices('a ,"\r\n\t\\#\x00\ufeff', k=random.randrange(5))) for column in columns}
+        for _ in range(3000)
+    ]
+    exports.export_csv(frame(spark, "jobs", [{"id": key, **row} for key, row in enumerate(texts)]), tmp_path)
+    assert_same_rows(rows_of(exports.read_export(spark, str(tmp_path))), [{**row, "created_at": ""} for row in texts])
+
+
+def test_a_single_file_with_plain_line_feeds_is_restored_once(spark, tmp_path):
+    file, store = tmp_path / "old.csv", JobStore.create(spark, tmp_path / "store")
+    file.write_text(f'{HEADER.strip()}\ns,"b, c",x,,2019-01-02 00:00:00\ns,a,x,/a,2019-01-01 00:00:00\n')
+    assert [exports.restore_export(store, str(file)) for _ in range(2)] == [2, 0]
+    assert {(row.id, row.title, row.link) for row in store.read().collect()} == {(1, "a", "/a"), (2, "b, c", None)}
+
+
 def test_an_empty_store_gives_the_header_alone(spark, tmp_path):
     exports.export_csv(JobStore.create(spark, tmp_path / "store").read(), tmp_path / "export")
     assert bodies(tmp_path / "export") == [""]

@@ -43,6 +43,30 @@ def test_page_outcomes(spark, data_dir):
     assert_same_rows(rows_of(crawl.page_outcomes(spark, data_dir)), expected)
 
 
+def test_wasted_requests(spark, data_dir):
+    pages, reasons = pages_in(data_dir), defaultdict(list)
+    for page in pages:
+        search = [other for other in pages if (other["run_id"], other["keyword"]) == (page["run_id"], page["keyword"])]
+        earlier = [p for p in search if p["keyword_index"] == page["keyword_index"] and p["page"] < page["page"]]
+        applies = {
+            "n_repeated": any(other["keyword_index"] < page["keyword_index"] for other in search),
+            "n_unpaged": "#" in page["keyword"] and page["page"] > 1,
+            "n_past_end": any(not brute_force.failed(other) and not other["cards"] for other in earlier),
+        }
+        reasons[page["source"], page["keyword"]].append(next(filter(applies.get, applies), None))
+    expected = [
+        {
+            "source": source,
+            "keyword": keyword,
+            "n_pages": len(found),
+            **{name: found.count(name) for name in ("n_repeated", "n_unpaged", "n_past_end")},
+            "wasted_share": sum(map(bool, found)) / len(found),
+        }
+        for (source, keyword), found in reasons.items()
+    ]
+    assert_same_rows(rows_of(crawl.wasted_requests(spark, data_dir)), expected)
+
+
 def test_other_selectors(spark, data_dir):
     expected = []
     for page in table_rows(data_dir, "pages"):

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.tables import Tables
 from jobsieve.streaming import crawl_monitors, ingest, store_monitors
 from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import STATE_SETTINGS, catch_up, read_arrivals
+from tests import odd_tables
 from tests.support import arrow_table, at, frame, job, rows_of
 
 NOON = at("2019-03-01 12:00:00")
@@ -71,8 +73,8 @@ def test_insert_counters_survive_a_crash_at_either_step(spark, tmp_path, owner,
 
 def test_the_first_batch_wins_and_within_it_the_first_card(spark, tmp_path):
     store = str(tmp_path / "store")
-    static = frame(spark, "crawl_runs", [{"run_id": 1, "source": "s", "keywords": ["ti"]}]), frame(spark, "boards", [])
-    feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, *static, store)
+    tables = Tables(spark, odd_tables.write(tmp_path, {"crawl_runs": [{"run_id": 1, "keywords": ["ti"]}]}))
+    feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store)
     feed.deliver_and_crash_after(JobStore, "append", page(3, "ti"), page(2, "Ti", "TI"))
     feed.deliver(page(1, "tI", "ti 2"), page(2, "Ti", "TI"))
     assert sorted((row.id, row.title) for row in read_jobs(spark, store).collect()) == [(1, "Ti"), (2, "ti 2")]
