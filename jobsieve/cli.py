@@ -63,7 +63,8 @@ def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> str:
     """add the jobs of a CSV export to the store"""
-    return f"{exports.restore_export(JobStore.create(spark, args.store), args.csv)} jobs added"
+    records = exports.read_export(spark, args.csv)
+    return f"{exports.restore_export(JobStore.create(spark, args.store), records)} jobs added"
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> str:

@@ -108,13 +108,13 @@ def import_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFr
     )
 
 
-def restore_export(store: JobStore, path: str) -> int:
-    """Store the unseen jobs in the files of an export, oldest first, and return how many they were.
+def restore_export(store: JobStore, exported: DataFrame) -> int:
+    """Store the unseen jobs among the records of `read_export`, oldest first. Returns their number.
 
     Exports carry no ids, so the jobs get new ones. Unlike `import_exports`, this trusts its input
     and rejects nothing: a job without a readable time is stored without one, after all others.
     """
-    records = read_export(store.spark, path).withColumns(
+    records = exported.withColumns(
         {
             "link": F.nullif("link", F.lit("")),
             "job_hash": job_hash("source", "title", "company"),

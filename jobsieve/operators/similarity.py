@@ -1,50 +1,34 @@
 """For each job, the job with the most similar title, by the Jaccard index of their word sets.
 
-Titles draw on few words, so similar ones come in large crowds and listing their pairs would not
-scale. The search is exact all the same, and has three parts:
-
-1. Jobs with equal word sets are reduced to one set.
-2. Two sets are similar if each loses few words in becoming their intersection. So each set emits
-   its subsets that lack few words, and each subset offers its best owners per size of set. An
-   aggregation and a join back then give every set its best partner, with no pairs formed.
-3. The rare sets that have too many such subsets are compared with those that share one of their
-   rarest words (prefix filtering; Xiao et al., "Efficient Similarity Joins", 2008).
+Titles draw on few words, so similar ones come in large crowds, and listing their pairs would not
+scale. The search is exact all the same. A title's *core* is the words that some other title has too.
+Jobs of equal core and equal size are interchangeable, so they are searched for as one, and
+`overlaps` finds what each core is offered by the others.
 
 Which jobs may be partners depends on a numeric `tag`. Of any crowd, the jobs with the lowest and the
 highest tag are enough to offer one with a lower tag, or one with a different tag, to whoever asks.
 """
 
 from fractions import Fraction
-from itertools import count
-from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import folded, word_set
-from jobsieve.functions.vectorized import chunks, count_subsets, promising_subsets
-from jobsieve.operators.joins import lookup_join, spread_out
+from jobsieve.operators.joins import lookup_join, measured
+from jobsieve.operators.overlaps import CORE_KEY, MAX_SUBSETS, OWNERS, best_owners, offers_to_cores, reaches
 from jobsieve.sources.scratch import materialize
 
 NEAR_DUPLICATE_SIMILARITY = Fraction(4, 5)
 RECOMMENDATION_SIMILARITY = Fraction(7, 10)
-# Results depend on none of these four. A set with more subsets goes the way of prefix filtering.
-MAX_SUBSETS = 3000
-SUBSETS_PER_CHUNK = 2_000_000
-HEAD_WORDS = 3
-SETS_PER_SALT = 256
-
-# Two hashes that stand for a set or a subset of words.
-_KEY = ["head", "tail"]
-_OWNERS = ["low_tag", "low_id", "high_tag", "high_id"]
-_COMPARED = ["size", "core", "bits", "left", "passed"]
 
 
 def near_duplicates(
     jobs: DataFrame, threshold: Fraction = NEAR_DUPLICATE_SIMILARITY, max_subsets: int = MAX_SUBSETS
 ) -> DataFrame:
     """For each job, its most similar `earlier_id` of the same source and company; ties by lowest id."""
-    titles = jobs.select("id", F.col("id").alias("tag"), _hashed_words(F.col("source"), folded("company")))
+    block = F.xxhash64("source", folded("company"))
+    titles = jobs.select("id", F.col("id").alias("tag"), block.alias("block"), "title")
     earlier = F.when(F.col("low_tag") < F.col("tag"), F.col("low_id"))
     return _best_partners(titles, earlier, threshold, max_subsets).withColumnRenamed("partner", "earlier_id")
 
@@ -53,182 +37,50 @@ def similar_jobs(
     jobs: DataFrame, threshold: Fraction = RECOMMENDATION_SIMILARITY, max_subsets: int = MAX_SUBSETS
 ) -> DataFrame:
     """For each job, the `similar_id` of a most similar job at another company, on any source."""
-    titles = jobs.select("id", F.xxhash64(folded("company")).alias("tag"), _hashed_words())
+    titles = jobs.select("id", F.xxhash64(folded("company")).alias("tag"), F.lit(0).alias("block"), "title")
     tag = F.col("tag")
     elsewhere = F.when(F.col("low_tag") != tag, F.col("low_id")).when(F.col("high_tag") != tag, F.col("high_id"))
     return _best_partners(titles, elsewhere, threshold, max_subsets).withColumnRenamed("partner", "similar_id")
 
 
-def _hashed_words(*block: Column) -> Column:
-    """The title's word set as sorted hashes. Jobs that differ in `block` have no hash in common."""
-    # Passed in as an array's only element, the block is hashed once per job rather than once per word.
-    seeds = F.array(F.xxhash64(F.lit(0), *block))
-    hashes = F.transform(seeds, lambda seed: F.transform(word_set("title"), lambda word: F.xxhash64(seed, word)))
-    return F.sort_array(hashes[0]).alias("words")
-
-
 def _best_partners(titles: DataFrame, choice: Column, threshold: Fraction, max_subsets: int) -> DataFrame:
-    """Per job with a partner: `id`, `partner` and `similarity`.
+    """Per job with a partner in its `block`: `id`, `partner` and `similarity`.
 
-    `choice` picks an id from the `_OWNERS` columns for a job with a given `tag`, or gives null.
+    `choice` picks an id from the `OWNERS` columns for a job with a given `tag`, or gives null.
     """
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
-    jobs = materialize(titles.withColumns({"size": F.size("words"), **_key_of("words")})).where(F.col("size") > 0)
-    owned = jobs.withColumns(dict(zip(_OWNERS, map(F.col, ["tag", "id", "tag", "id"]))))
-    sets = materialize(owned.groupBy(*_KEY, "words", "size").agg(*_best_owners()))
-
-    largest = next(size for size in count(1) if _n_subsets(size + 1, threshold) > max_subsets)
-    askers, offers = map(
-        DataFrame.unionByName, _by_subsets(sets, threshold, largest), _by_rare_words(sets, threshold, largest)
-    )
-    union_size = F.col("size") + F.col("partner_size") - F.col("shared")
-    best = (
-        lookup_join(askers, materialize(offers), _KEY)
-        .where(_reaches(F.col("shared"), union_size, threshold) & choice.isNotNull())
-        .select("id", choice.alias("partner"), (F.col("shared") / union_size).alias("similarity"))
-        .groupBy("id")
-        .agg(F.min_by(F.struct("partner", "similarity"), F.struct(-F.col("similarity"), "partner")).alias("best"))
-    )
-
-    resolved = sets.join(best, F.col("low_id") == F.col("id"), "left").select(*_KEY, *_OWNERS, "best")
-    has_partners = F.col("best").isNotNull() | (F.col("low_tag") != F.col("high_tag"))
+    jobs = materialize(_with_cores(titles, threshold))
+    owned = jobs.withColumns(dict(zip(OWNERS, map(F.col, ["tag", "id", "tag", "id"]))))
+    cores = materialize(owned.groupBy(*CORE_KEY, "size", "core").agg(*best_owners()))
+    offers = materialize(offers_to_cores(cores, threshold, max_subsets))
+    similarity = F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
+    best_first = F.struct(-F.col("similarity"), "partner")
     return (
-        lookup_join(jobs.select("id", "tag", *_KEY), materialize(resolved.where(has_partners)), _KEY)
-        .select(
-            "id",
-            F.coalesce(choice, "best.partner").alias("partner"),
-            F.when(choice.isNotNull(), 1.0).otherwise(F.col("best.similarity")).alias("similarity"),
-        )
+        lookup_join(jobs.select("id", "tag", "size", *CORE_KEY), offers, CORE_KEY)
+        .select("id", choice.alias("partner"), similarity.alias("similarity"))
         .where(F.col("partner").isNotNull())
+        .groupBy("id")
+        .agg(F.min_by("partner", best_first).alias("partner"), F.max("similarity").alias("similarity"))
     )
 
 
-def _by_subsets(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[DataFrame, DataFrame]:
-    """The askers and offers that meet in the subsets of sets of up to `largest` words.
-
-    Most subsets have one owner. To spare those a shuffle, sets are first sorted by the heads of
-    their subsets, and the tasks spell out only the subsets that look promising from there.
-    """
-    heads = _heads(sets.where(F.col("size") <= largest), threshold)
-    in_order = heads.repartitionByRange("head", "low_id").sortWithinPartitions("head")
-    limit, chunk_size = float(threshold), SUBSETS_PER_CHUNK
-
-    def spell_out(batches):
-        return (promising_subsets(chunk, limit) for chunk in chunks(batches, chunk_size, count_subsets))
-
-    schema = heads.drop("rest", "spare", "shared").schema.add("tail", "long").add("shared", "integer")
-    subsets = materialize(in_order.mapInArrow(spell_out, schema))
-    offers = subsets.groupBy(*_KEY, "shared", F.col("size").alias("partner_size")).agg(*_best_owners())
-    return _askers(subsets), offers
-
-
-def _heads(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set and choice of a subset's first words: their hash, the `rest`, and how many it can `spare`."""
-    fewest_shared = ceil(threshold / (1 - threshold))
-    n_head_words = min(HEAD_WORDS, fewest_shared)
-    size, skipped = F.col("size"), F.col("skipped")
-    most_dropped = F.floor(size * (1 - threshold).numerator / threshold.denominator).cast("int")
-    heads = spread_out(sets.where(size >= fewest_shared), "low_id").withColumns({"head": F.lit(0), "skipped": F.lit(0)})
-    for n_taken in range(n_head_words):
-        heads = heads.withColumn("skipped", F.explode(F.sequence(skipped, most_dropped)))
-        heads = heads.withColumn("head", F.xxhash64("head", F.get("words", skipped + n_taken)))
-    return heads.select(
-        "head",
-        "size",
-        *_OWNERS,
-        F.slice("words", skipped + n_head_words + 1, size).alias("rest"),
-        (most_dropped - skipped).alias("spare"),
-        (size - skipped).alias("shared"),
-    )
-
-
-def _by_rare_words(sets: DataFrame, threshold: Fraction, largest: int) -> tuple[DataFrame, DataFrame]:
-    """The askers and offers for the pairs in which a set has more than `largest` words.
-
-    A set's core is the words that another set has too, rarest first. Sets of equal core and size
-    are interchangeable, so only one of them is compared.
-    """
-    within_reach = sets.where(F.col("size") >= ceil(threshold * (largest + 1)))
-    words = within_reach.select("size", *_OWNERS, F.explode("words").alias("word"))
-    frequencies = words.groupBy("word").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
-    cored = materialize(
-        lookup_join(words, frequencies, ["word"])
-        .groupBy("size", *_OWNERS)
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "word"))).alias("ranked"))
-        .withColumns(_key_of("size", "ranked"))
-    )
-    return _askers(cored), _compare(_prefixes(cored, threshold), threshold, largest)
-
-
-def _prefixes(cored: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each core once per `word` that can be the rarest which it shares with a partner.
+def _with_cores(titles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The jobs whose core is large enough to reach the threshold, with that core, rarest word first.
 
-    `passed` holds the rarer words and `left` counts the others. `bits` is a 64-bit sketch of the core.
+    Words become hashes that depend on the block, so jobs of different blocks have none in common.
     """
-    one = F.lit(1).cast("long")
-    bits = F.aggregate(
-        "core",
-        F.lit(0).cast("long"),
-        lambda bits, word: bits.bitwiseOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))),
-    )
+    # With a plain explode, Spark would split each title a second time to see whether it has words.
+    words = materialize(
+        titles.withColumn("words", word_set("title"))
+        .select("id", "tag", "block", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+        .select("id", "tag", "size", F.xxhash64("block", "word").alias("word"))
+    ).where(F.col("size") > 0)
+    shared_words = measured(words.groupBy("word").count().where(F.col("count") > 1))
     return (
-        cored.groupBy(*_KEY, "size", "ranked")
-        .agg(*_best_owners())
-        .withColumn("core", F.col("ranked.word"))
-        .withColumn("bits", bits)
-        .select("*", F.posexplode("ranked").alias("position", "entry"))
-        .withColumns({"left": F.size("core") - F.col("position"), "passed": F.slice("core", 1, F.col("position"))})
-        .where(_reaches(F.col("left"), F.col("size"), threshold))
-        .select(*_KEY, *_OWNERS, "entry.*", *_COMPARED)
-    )
-
-
-def _compare(prefixes: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
-    """The offers to each core. Two cores are intersected only under the rarest word that they share."""
-    is_long = F.col("size") > largest
-    n_salts = F.ceil(F.col("n_sets") / SETS_PER_SALT)
-    askers = prefixes.select(
-        *_KEY, *_COMPARED, "word", is_long.alias("for_long"), F.pmod("head", n_salts).alias("salt")
+        lookup_join(words, shared_words, ["word"])
+        .groupBy("id", "tag", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("core"))
+        .where(reaches(F.size("core"), F.col("size"), threshold))
+        .withColumns({half: F.xxhash64(F.lit(half), "size", "core") for half in CORE_KEY})
     )
-    # Every set is offered to the long ones, but only long sets to the short ones.
-    partners = prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).select(
-        *_OWNERS,
-        *(F.col(name).alias(f"partner_{name}") for name in _COMPARED),
-        "word",
-        F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("for_long"),
-        "salt",
-    )
-    both_sizes = F.col("size") + F.col("partner_size")
-    surely_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
-    most_shared = F.least("left", "partner_left", (both_sizes - surely_unshared) / 2)
-    return (
-        askers.join(partners.hint("merge"), ["word", "for_long", "salt"])
-        .where(_reaches(most_shared, both_sizes - most_shared, threshold))
-        .where(~F.arrays_overlap("passed", "partner_passed"))
-        .groupBy(*_KEY, F.size(F.array_intersect("core", "partner_core")).alias("shared"), "partner_size")
-        .agg(*_best_owners())
-    )
-
-
-def _key_of(*columns: str) -> dict[str, Column]:
-    return {half: F.xxhash64(F.lit(half), *columns) for half in _KEY}
-
-
-def _best_owners() -> list[Column]:
-    """Aggregates that keep the jobs with the lowest and the highest tag."""
-    aggregates = [F.min("low_tag"), F.min_by("low_id", "low_tag"), F.max("high_tag"), F.max_by("high_id", "high_tag")]
-    return [aggregate.alias(name) for aggregate, name in zip(aggregates, _OWNERS)]
-
-
-def _askers(sets: DataFrame) -> DataFrame:
-    """A set asks on behalf of its jobs with the lowest tag. All others have a partner within it."""
-    return sets.select(*_KEY, "size", F.col("low_id").alias("id"), F.col("low_tag").alias("tag"))
-
-
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
-
-
-def _n_subsets(size: int, threshold: Fraction) -> int:
-    return sum(comb(size, kept) for kept in range(ceil(threshold * size), size + 1))

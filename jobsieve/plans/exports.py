@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from jobsieve.operators import exports, ingest
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import JobStore
 from jobsieve.sources.tables import Tables
 
 
@@ -44,11 +43,3 @@ def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load other installations' exports, setting damaged records aside and skipping known jobs."""
     tables = Tables(spark, data_dir)
     return exports.import_exports(own_store(tables), tables.spread("export_lines"), scratch_path(spark, "quarantine"))
-
-
-def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store that can be rebuilt from nothing but a CSV export of it."""
-    folder, store = scratch_path(spark, "export"), JobStore.create(spark, scratch_path(spark, "store"))
-    exports.export_csv(Tables(spark, data_dir).read("jobs"), folder)
-    exports.restore_export(store, folder)
-    return store.read()

@@ -45,12 +45,3 @@ SELECT line_id,
        job_hash, created_at, id
 FROM export_lines LEFT JOIN records USING (line_id) LEFT JOIN saved USING (line_id)
 """
-
-RESTORE_FROM_EXPORT = f"""
-WITH records AS (
-    SELECT *, row_number() OVER (ORDER BY created_at NULLS LAST, source, title, company, link NULLS FIRST) AS age
-    FROM (SELECT source, title, company, nullif(link, '') AS link, {job_hash()} AS job_hash, created_at FROM jobs)
-)
-SELECT row_number() OVER (ORDER BY age) AS id, * EXCLUDE (age), created_at AS updated_at
-FROM (SELECT * FROM records QUALIFY age = min(age) OVER (PARTITION BY job_hash))
-"""

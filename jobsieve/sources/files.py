@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, less those that Spark hides. Empty if it is missing."""
         if not self.exists():

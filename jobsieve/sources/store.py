@@ -53,7 +53,8 @@ class StoreStatus(NamedTuple):
 class _Version(NamedTuple):
     number: int
     batches: list[str]
-    last_id: int
+    # None for a table that was taken over as it is, whose greatest id tells.
+    last_id: int | None
 
 
 class JobStore:
@@ -75,8 +76,8 @@ class JobStore:
             versions = (root / "_versions").names()
             if versions:
                 return cls(root, _Version(**json.loads((root / "_versions" / versions[-1]).read_text())))
-            table = _checked_table(spark, root.path)
-            return cls(root, _Version(0, root.names(), _greatest_id(table) or 0))
+            _require_jobs_table(root)
+            return cls(root, _Version(0, [root.absolute()] if root.is_file() else root.names(), None))
         except _READ_FAILURES as error:
             raise StoreError(f"{location} does not hold a readable jobs table") from error
 
@@ -94,13 +95,16 @@ class JobStore:
         if copy_of is None:
             store._publish([], 0)
         else:
-            original = Location(spark, copy_of).absolute()
-            store._publish([original], _greatest_id(_checked_table(spark, original)) or 0)
+            original = Location(spark, copy_of)
+            _require_jobs_table(original)
+            store._publish([original.absolute()], None)
         return store
 
     @property
     def last_id(self) -> int:
         """The greatest id that the store has ever held. Ids up to it are never handed out again."""
+        if self._version.last_id is None:
+            self._version = self._version._replace(last_id=_greatest_id(self.read()) or 0)
         return self._version.last_id
 
     def read(self) -> DataFrame:
@@ -109,11 +113,11 @@ class JobStore:
 
     def append(self, jobs: DataFrame, last_id: int | None = None) -> None:
         """Add rows that have their ids. Giving the greatest of them saves looking it up."""
-        self._commit(self._version.batches, jobs, last_id)
+        self._commit("added", self._version.batches, jobs, last_id)
 
     def replace(self, jobs: DataFrame, last_id: int | None = None) -> None:
         """Make these rows the whole store. They may be computed from `read`."""
-        self._commit([], jobs, last_id)
+        self._commit("rewritten", [], jobs, last_id)
 
     def clear(self) -> None:
         """Drop every job. The table stays, and ids go on from where they were."""
@@ -128,19 +132,21 @@ class JobStore:
         written = (f"data/{name}" for name in (self._root / "data").names())
         return [self._path(batch) for batch in written if batch not in self._version.batches]
 
-    def _commit(self, kept: list[str], jobs: DataFrame, last_id: int | None) -> None:
+    def _commit(self, kind: str, kept: list[str], jobs: DataFrame, last_id: int | None) -> None:
         jobs = jobs.select(JOB_COLUMNS)
         require_jobs_schema(jobs.schema)
         if self._version.number == 0:
             # Record which files make up a plain table before any others appear beside them.
             self._publish(self._version.batches, self.last_id)
-        batch = f"data/{uuid.uuid4().hex}"
+        batch = f"data/{kind}-{uuid.uuid4().hex}"
         jobs.write.parquet(self._path(batch))
         if last_id is None:
             last_id = _greatest_id(self._read([batch]))
         self._publish([*kept, batch], self.last_id if last_id is None else max(last_id, self.last_id))
 
-    def _publish(self, batches: list[str], last_id: int) -> None:
+    def _publish(self, batches: list[str], last_id: int | None) -> None:
+        if self._root.is_file():
+            raise StoreError(f"{self.location} is a single file; only a copy of it can be changed")
         version = _Version(self._version.number + 1, batches, last_id)
         try:
             (self._root / f"_versions/{version.number:010d}.json").write_text(json.dumps(version._asdict()))
@@ -159,13 +165,15 @@ class JobStore:
 
 def read_jobs(spark: SparkSession, location: str) -> DataFrame:
     """The jobs of a store or plain Parquet table. Raises `StoreError` if it is missing or unreadable."""
-    root = Location(spark, location)
-    if not root.exists() or (root / "_versions").names():
-        return JobStore.open(spark, location).read()
-    try:
-        return _checked_table(spark, root.path)
-    except _READ_FAILURES as error:
-        raise StoreError(f"{location} does not hold a readable jobs table") from error
+    return JobStore.open(spark, location).read()
+
+
+def stream_added_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """The jobs that have been and will be appended to a store, as a stream.
+
+    An append that stops just before publishing is seen already, so its repetition is dropped.
+    """
+    return spark.readStream.schema(JOBS).parquet(f"{location}/data/added-*").dropDuplicates(["id", "job_hash"])
 
 
 def check_store(spark: SparkSession, location: str) -> StoreStatus:
@@ -187,10 +195,8 @@ def check_stores(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def _checked_table(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
-    require_jobs_schema(table.schema)
-    return table.select(JOB_COLUMNS)
+def _require_jobs_table(table: Location) -> None:
+    require_jobs_schema(table.spark.read.parquet(table.path).schema)
 
 
 def _greatest_id(jobs: DataFrame) -> int | None:

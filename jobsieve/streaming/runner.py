@@ -6,6 +6,7 @@ its progress under that location. None of them uses a watermark: rows count howe
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def read_arrivals(spark: SparkSession, table: str, inbox: str) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream of an input table's rows."""
@@ -34,9 +37,10 @@ def resumable(stream: DataFrame, location: str) -> DataStreamWriter:
 
 def start(spark: SparkSession, job: DataStreamWriter, settings: Mapping[str, str] | None = None) -> StreamingQuery:
     """Start a job. `settings` apply to this job only."""
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with _applied(spark, {**defaults, **(settings or {})}):
-        return job.start()
+    with _starting:
+        defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with _applied(spark, {**defaults, **(settings or {})}):
+            return job.start()
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:

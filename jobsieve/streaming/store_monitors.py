@@ -1,7 +1,7 @@
 """Following the store as jobs arrive.
 
 Each `watch_` function defines a job, and the function after it reads the job's current result from
-the same location.
+the same location. Jobs can come from `stream_added_jobs` of a store, or from any other stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -27,7 +27,8 @@ def word_set(title: str) -> frozenset[str]:
 
 
 def jaccard(a: frozenset, b: frozenset) -> float:
-    return len(a & b) / len(a | b) if a else 0.0
+    n_shared = len(a & b)
+    return n_shared / (len(a) + len(b) - n_shared) if n_shared else 0.0
 
 
 def usable(keywords: list | None) -> list[str]:

@@ -6,6 +6,7 @@ import pytest
 
 from jobsieve.session import build_session
 from tests import odd_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +41,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Make small tables take the paths of large ones: no broadcasts, and no merging of partitions."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)
 
 
 @pytest.fixture(scope="session")

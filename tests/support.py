@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from jobsieve.sources.schemas import INPUT_TABLES
 from tests import brute_force
 
+# Small tables then take the paths of large ones: no broadcasts, and no merging of partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

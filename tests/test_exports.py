@@ -48,7 +48,7 @@ def test_any_text_is_read_back_as_it_was_written(spark, tmp_path):
 def test_a_single_file_with_plain_line_feeds_is_restored_once(spark, tmp_path):
     file, store = tmp_path / "old.csv", JobStore.create(spark, tmp_path / "store")
     file.write_text(f'{HEADER.strip()}\ns,"b, c",x,,2019-01-02 00:00:00\ns,a,x,/a,2019-01-01 00:00:00\n')
-    assert [exports.restore_export(store, str(file)) for _ in range(2)] == [2, 0]
+    assert [exports.restore_export(store, exports.read_export(spark, str(file))) for _ in range(2)] == [2, 0]
     assert {(row.id, row.title, row.link) for row in store.read().collect()} == {(1, "a", "/a"), (2, "b, c", None)}
 
 

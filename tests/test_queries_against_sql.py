@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from jobsieve import plans
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 
 def _queries_with_sql():
@@ -18,6 +19,24 @@ def _queries_with_sql():
                     yield pytest.param(query, sql, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, run several at a time, because one small query leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(tables, query, sql):
+        session = spark.newSession()
+        for key, value in AS_IF_LARGE.items() if tables == "odd" else ():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, folders[tables]), sql, folders[tables])
+
+    pool = ThreadPoolExecutor(4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node].result()

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from jobsieve.operators import covering, similarity
+from jobsieve.operators import covering, overlaps, similarity
 from jobsieve.plans import keywords, market
 from jobsieve.sources.tables import Tables
 from tests import brute_force
@@ -43,13 +43,13 @@ def test_each_job_is_recommended_a_best_partner(spark, data_dir):
     assert_best_recommendations(rows_of(market.similar_jobs(spark, data_dir)), table_rows(data_dir, "jobs"))
 
 
-@pytest.mark.parametrize("max_subsets", [1, 50, similarity.MAX_SUBSETS])
+@pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
 def test_recommendations_do_not_depend_on_the_method(spark, variants, max_subsets):
     found = similarity.similar_jobs(frame(spark, "jobs", variants), max_subsets=max_subsets)
     assert_best_recommendations(rows_of(found), variants)
 
 
-@pytest.mark.parametrize("max_subsets", [1, 50, similarity.MAX_SUBSETS])
+@pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
 def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subsets):
     expected, seen = [], defaultdict(list)
     for row in sorted(variants, key=lambda row: row["id"]):
@@ -62,9 +62,10 @@ def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subset
     assert_same_rows(rows_of(found), expected)
 
 
-def test_recommendations_do_not_depend_on_where_chunks_end(spark, variants, as_if_large, set_conf, monkeypatch):
+def test_recommendations_do_not_depend_on_chunks_or_salts(spark, variants, as_if_large, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(similarity, "SUBSETS_PER_CHUNK", 1)
+    monkeypatch.setattr(overlaps, "SUBSETS_PER_CHUNK", 1)
+    monkeypatch.setattr(overlaps, "SETS_PER_SALT", 3)
     found = similarity.similar_jobs(frame(spark, "jobs", variants), max_subsets=400)
     assert_best_recommendations(rows_of(found), variants)
 

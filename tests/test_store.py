@@ -80,6 +80,13 @@ def test_a_plain_parquet_table_becomes_a_store(spark, tmp_path):
     assert titles_by_id(spark, tmp_path) == {7: "old", 8: "new"}
 
 
+def test_a_single_file_can_be_read_but_not_changed(spark, tmp_path):
+    pq.write_table(arrow_table("jobs", [job(7, "old")]), tmp_path / "jobs.parquet")
+    with pytest.raises(StoreError, match="single file"):
+        JobStore.open(spark, tmp_path / "jobs.parquet").clear()
+    assert titles_by_id(spark, tmp_path / "jobs.parquet") == {7: "old"}
+
+
 def test_a_copy_never_changes_its_original(spark, tmp_path):
     original = tmp_path / "original"
     frame(spark, "jobs", [job(7, "old")]).write.parquet(str(original))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.store import JobStore, read_jobs, stream_added_jobs
 from jobsieve.sources.tables import Tables
 from jobsieve.streaming import crawl_monitors, ingest, store_monitors
 from jobsieve.streaming.batch_log import BatchLog, Totals
@@ -118,6 +118,15 @@ def test_a_restart_repeats_no_alert(spark, tmp_path):
     assert sorted(row.job_id for row in store_monitors.alerts(spark, feed.location).collect()) == [1, 3]
 
 
+def test_a_monitor_follows_the_appends_of_a_store(spark, tmp_path):
+    store, location = JobStore.create(spark, tmp_path / "store"), str(tmp_path / "job")
+    for key in (1, 2):
+        store.append(frame(spark, "jobs", [job(key, f"t{key}")]))
+        store.compact()
+        catch_up(spark, store_monitors.watch_last_24h(stream_added_jobs(spark, store.location), location))
+        assert [row.n_jobs for row in store_monitors.last_24h(spark, location).collect()] == [key] * 24
+
+
 def test_totals_are_folded_without_counting_a_repeated_batch_twice(spark, tmp_path):
     totals = Totals("id long, n long", {"n": F.sum}, fold_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
