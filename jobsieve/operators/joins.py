@@ -65,7 +65,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 
 def _n_tasks(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of shuffle partitions if one was chosen, else that of cores."""
+    spark = frame.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def _n_salts(loads: dict[int, float], keys: list[str]) -> Column:

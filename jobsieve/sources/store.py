@@ -24,6 +24,8 @@ from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import JOB_COLUMNS, JOBS, require_jobs_schema
 from jobsieve.sources.tables import empty_table
 
+SMALL_BATCH_BYTES = 1 << 30
+
 _READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError)
 
 
@@ -123,9 +125,13 @@ class JobStore:
         """Drop every job. The table stays, and ids go on from where they were."""
         self._publish([], self.last_id)
 
-    def compact(self) -> None:
-        """Rewrite the many small batches that a stream leaves behind as one."""
-        self.replace(self.read().hint("rebalance"), self.last_id)
+    def compact(self, small_bytes: int = SMALL_BATCH_BYTES) -> None:
+        """Rewrite the small batches that frequent appends leave behind as one. Large ones stay."""
+        batches = self._version.batches
+        small = [batch for batch in batches if Location(self.spark, self._path(batch)).size() < small_bytes]
+        if len(small) > 1:
+            large = [batch for batch in batches if batch not in small]
+            self._commit("rewritten", large, self._read(small).hint("rebalance"), self.last_id)
 
     def unused_batches(self) -> list[str]:
         """Folders that this version does not read, for an operator to expire when no job runs."""

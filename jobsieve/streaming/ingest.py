@@ -18,6 +18,8 @@ from jobsieve.sources.tables import Tables
 from jobsieve.streaming.batch_log import Totals
 from jobsieve.streaming.runner import resumable
 
+COMPACT_EVERY = 64
+
 _COUNTERS = Totals(
     "source string, saved long, duplicates long, errors long",
     {"saved": F.sum, "duplicates": F.sum, "errors": F.sum},
@@ -33,9 +35,9 @@ def ingest_arriving_pages(
     """
     spark = pages.sparkSession
 
-    def save(batch: DataFrame, _batch_id: int) -> None:
+    def save(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
-            store = JobStore.create(spark, store_location)
+            store = _store_for(batch_id, spark, store_location)
             ingest_pages(store, batch, tables.read("crawl_runs"), tables.read("boards"), layout)
 
     return resumable(pages, location).foreachBatch(save)
@@ -47,7 +49,7 @@ def insert_arriving_jobs(submissions: DataFrame, store_location: str, location:
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
-            store = JobStore.create(spark, store_location)
+            store = _store_for(batch_id, spark, store_location)
             requests = materialize(batch, spark)
             new_jobs = number_submissions(store, requests)
             # Counted before they are stored: a second attempt would take the new jobs for duplicates.
@@ -63,6 +65,14 @@ def insert_counters(spark: SparkSession, store_location: str, location: str) ->
     return _COUNTERS.current(spark, location).join(totals, "source", "left").fillna(0, "total")
 
 
+def _store_for(batch_id: int, spark: SparkSession, location: str) -> JobStore:
+    """The store as it is now. Every batch adds files to it, so it is compacted now and then."""
+    store = JobStore.create(spark, location)
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        store.compact()
+    return store
+
+
 def _count_outcomes(requests: DataFrame, new_jobs: DataFrame) -> DataFrame:
     asked = requests.select(F.coalesce("source", F.lit("")).alias("source"), is_valid_submission().alias("is_valid"))
     tally = asked.unionByName(new_jobs.select("source", F.lit(True).alias("is_saved")), allowMissingColumns=True)

@@ -99,6 +99,16 @@ def test_a_copy_never_changes_its_original(spark, tmp_path):
     assert files_in(original) == before
 
 
+def test_compacting_merges_only_the_small_batches(spark, sample_dir):
+    store = own_store(Tables(spark, sample_dir))
+    for key in (-1, -2):
+        store.append(frame(spark, "jobs", [job(key, str(key))]))
+    before = rows_of(store.read())
+    store.compact(small_bytes=50_000)
+    assert_same_rows(rows_of(read_jobs(spark, store.location)), before)
+    assert len(store.read().inputFiles()) == len(store.unused_batches()) == 2
+
+
 def test_the_check_reports_problems_and_changes_nothing(spark, tmp_path):
     # Made up for the test: a file that is no table, a table of something else, and a broken version file.
     (tmp_path / "junk").write_text("not a table")
