@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.keywords import matches_any
 from jobsieve.functions.text import words
 from jobsieve.operators.cards import complete_cards, not_stored, screen_cards, screened_as, with_run_keywords
+from jobsieve.operators.joins import lookup_join, measured
 from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.vocabulary import keyword_pairs
 from jobsieve.sources.scratch import materialize
@@ -55,23 +56,21 @@ def result_overlap(cards: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
 
 
-def sponsored_jobs(cards: DataFrame, min_unrelated: int = 3) -> DataFrame:
+def sponsored_jobs(cards: DataFrame, min_share: float = 0.2, min_searches: int = 3) -> DataFrame:
     """The jobs that a board lists whatever is searched, which are adverts rather than results.
 
-    Such a job came up under at least `min_unrelated` keywords that are not even part of its title.
+    A search is one keyword of one run. `n_unrelated` counts those that listed the job although the
+    keyword is not even part of its title, and `share` sets that against all of the board's searches.
     """
-    is_related = F.col("title_folded").contains(F.col("keyword"))
-    sightings = complete_cards(cards).select("seq", "source", "job_hash", "keyword", is_related.alias("is_related"))
-    searches = sightings.groupBy("source", "job_hash", "keyword").agg(
-        F.count_distinct("seq").alias("n_cards"), F.bool_or("is_related").alias("is_related"), F.min("seq").alias("seq")
-    )
-    jobs = searches.groupBy("source", "job_hash").agg(
-        F.min("seq").alias("first_seq"),
-        F.sum("n_cards").alias("n_cards"),
-        F.count("*").alias("n_keywords"),
-        F.count_if(~F.col("is_related")).alias("n_unrelated"),
+    n_searches = F.count_distinct("run_id", "keyword")
+    unrelated = complete_cards(cards).where(~F.col("title_folded").contains(F.col("keyword")))
+    jobs = unrelated.groupBy("source", "job_hash").agg(F.min("seq").alias("first_seq"), n_searches.alias("n_unrelated"))
+    boards = measured(cards.groupBy("source").agg(n_searches.alias("n_searches")))
+    return (
+        lookup_join(jobs.where(F.col("n_unrelated") >= min_searches), boards, ["source"], count_on=cards)
+        .select(*jobs.columns, (F.col("n_unrelated") / F.col("n_searches")).alias("share"))
+        .where(F.col("share") >= min_share)
     )
-    return jobs.where(F.col("n_unrelated") >= min_unrelated)
 
 
 def filtered_title_words(cards: DataFrame, runs: DataFrame, limit: int = 20) -> DataFrame:

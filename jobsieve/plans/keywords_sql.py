@@ -55,11 +55,13 @@ GROUP BY 1, 2, 3, 4
 
 SPONSORED_JOBS = f"""
 WITH {CARDS}
-SELECT source, job_hash, min(seq) AS first_seq, count(*) AS n_cards, count(DISTINCT keyword) AS n_keywords,
-       n_keywords - count(DISTINCT keyword) FILTER (contains(lower(title), keyword)) AS n_unrelated
+SELECT source, job_hash, min(seq) AS first_seq, count(DISTINCT (run_id, keyword)) AS n_unrelated,
+       n_unrelated / n_searches AS share
 FROM complete
-GROUP BY source, job_hash
-HAVING n_unrelated >= 3
+JOIN (SELECT source, count(DISTINCT (run_id, keyword)) AS n_searches FROM cards GROUP BY source) USING (source)
+WHERE NOT contains(lower(title), keyword)
+GROUP BY source, job_hash, n_searches
+HAVING n_unrelated >= 3 AND share >= 0.2
 """
 
 FILTERED_TITLE_WORDS = f"""

@@ -10,7 +10,7 @@ from jobsieve import plans
 from tests.support import AS_IF_LARGE, assert_matches_sql
 
 
-def _queries_with_sql():
+def queries_with_sql():
     for module in pkgutil.iter_modules(plans.__path__, "jobsieve.plans."):
         if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
             queries = importlib.import_module(module.name.removesuffix("_sql"))
@@ -36,7 +36,7 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_query_matches_its_sql(request, comparisons, tables, query, sql):
     comparisons[request.node].result()
