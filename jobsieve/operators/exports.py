@@ -27,20 +27,22 @@ MAX_REPORT_ROWS_PER_FILE = 1_048_575
 # Without it, spreadsheet programs do not take a CSV file for UTF-8.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _TEXT_COLUMNS = ["source", "title", "company", "link"]
+_EXPORTED = ["id", *_TEXT_COLUMNS, "created_at"]
 
 _log = logging.getLogger(__name__)
 
 
 def export_csv(jobs: DataFrame, folder: str) -> None:
     """Write all jobs as CSV with UTC times, newest first, replacing an earlier export in the folder."""
-    write_csv(_records(jobs, "UTC"), newest_first(), EXPORT_HEADER, folder)
+    write_csv(jobs.select(_EXPORTED), _record("UTC"), newest_first(), EXPORT_HEADER, folder)
 
 
 def export_report(
     jobs: DataFrame, folder: str, zone: str = LOCAL_ZONE, rows_per_file: int = MAX_REPORT_ROWS_PER_FILE
 ) -> int:
     """Like `export_csv`, with local times and files that each fit a worksheet. Returns the job count."""
-    write_csv(_records(jobs, zone), newest_first(), _BYTE_ORDER_MARK + REPORT_HEADER, folder, rows_per_file)
+    header = _BYTE_ORDER_MARK + REPORT_HEADER
+    write_csv(jobs.select(_EXPORTED), _record(zone), newest_first(), header, folder, rows_per_file)
     n_jobs = jobs.count()
     _log.info("%d jobs exported to %s", n_jobs, folder)
     return n_jobs
@@ -57,15 +59,14 @@ def update_monthly_export(jobs: DataFrame, parent: str) -> list[str]:
     A count and checksum per folder are kept beside the export, and a folder is rewritten only when
     the store's differ. They are saved last, so the next update makes up for one that stopped.
     """
-    month = month_folder()
-    sums = jobs.groupBy(month).agg(F.count("*"), F.bit_xor(F.xxhash64("id", *_TEXT_COLUMNS, "created_at")))
+    rows = jobs.select(*_EXPORTED, month_folder().alias("folder"))
+    sums = rows.groupBy("folder").agg(F.count("*"), F.bit_xor(F.xxhash64(*_EXPORTED)))
     current = {folder: [count, checksum] for folder, count, checksum in sums.collect()}
     ledger = Location(jobs.sparkSession, parent) / "_months.json"
     exported = json.loads(ledger.read_text()) if ledger.exists() else {}
     changed = sorted(folder for folder in {*current, *exported} if current.get(folder) != exported.get(folder))
     if changed:
-        records = _records(jobs, "UTC").withColumn("folder", month)
-        write_csv_folders(records, newest_first(), EXPORT_HEADER, parent, changed)
+        write_csv_folders(rows, _record("UTC"), newest_first(), EXPORT_HEADER, parent, changed)
     if changed or not ledger.exists():
         ledger.write_text(json.dumps(current), replace=True)
     return changed
@@ -127,9 +128,8 @@ def restore_export(store: JobStore, exported: DataFrame) -> int:
     return new_jobs.count
 
 
-def _records(jobs: DataFrame, zone: str) -> DataFrame:
-    record = csv_record([*map(F.col, _TEXT_COLUMNS), time_text("created_at", zone)])
-    return jobs.select("id", "created_at", record.alias("record"))
+def _record(zone: str) -> Column:
+    return csv_record([*map(F.col, _TEXT_COLUMNS), time_text("created_at", zone)])
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

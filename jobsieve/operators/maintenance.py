@@ -25,8 +25,7 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     peer's earlier sighting under its old id, or 'kept'. A null time counts as later than any other.
     """
     require_jobs_schema(peer.schema)
-    own = store.read()
-    known = own.select("job_hash", "id", F.col("created_at").alias("own_time"))
+    known = store.read().select("job_hash", "id", F.col("created_at").alias("own_time"))
     is_added = F.col("id").isNull()
     is_earlier = F.coalesce(F.col("created_at") < F.col("own_time"), F.col("created_at").isNotNull())
     changes = materialize(
@@ -34,9 +33,11 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     )
     added, n_added = number_rows(changes.where(is_added).drop("id"), ["peer_id"], "id", store.last_id + 1)
     replaced = changes.where(~is_added).select(JOB_COLUMNS)
-    kept = own.join(replaced.select("job_hash"), "job_hash", "left_anti")
-    if n_added or not replaced.isEmpty():
-        store.replace(kept.unionByName(replaced).unionByName(added.select(JOB_COLUMNS)), store.last_id + n_added)
+    upserts = replaced.unionByName(added.select(JOB_COLUMNS))
+    outdated = replaced.select("id")
+    if n_added or not outdated.isEmpty():
+        last_id = store.last_id + n_added
+        store.rewrite(outdated, lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(upserts), last_id)
     actions = changes.select("job_hash", F.when(is_added, "added").otherwise("replaced").alias("action"))
     return store.read().join(actions, "job_hash", "left").fillna("kept", "action").select(*JOB_COLUMNS, "action")
 
@@ -58,7 +59,7 @@ def refresh_last_seen(store: JobStore, cards: DataFrame, boards: DataFrame) -> D
         )
     )
     updates = {"link": F.coalesce("last_link", "link"), "updated_at": F.greatest("updated_at", "last_seen")}
-    store.replace(store.read().join(seen, "job_hash", "left").withColumns(updates), store.last_id)
+    store.rewrite(seen.select("job_hash"), lambda jobs: jobs.join(seen, "job_hash", "left").withColumns(updates))
     counted = store.read().join(seen, "job_hash", "left").fillna(0, "n_sightings")
     return counted.select(*JOB_COLUMNS, "n_sightings")
 
@@ -88,7 +89,7 @@ def refilter_store(store: JobStore, archive: JobStore, runs: DataFrame) -> DataF
     if not obsolete.isEmpty():
         unarchived = obsolete.join(archive.read(), "id", "left_anti")
         archive.append(jobs.join(unarchived, "id", "left_semi"), store.last_id)
-        store.replace(jobs.join(obsolete, "id", "left_anti"), store.last_id)
+        store.rewrite(obsolete, lambda rows: rows.join(obsolete, "id", "left_anti"))
     return verdicts
 
 

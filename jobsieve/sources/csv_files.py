@@ -24,46 +24,42 @@ _PARALLEL_RENAMES = 32
 
 
 def write_csv(
-    records: DataFrame, order: Sequence[Column], header: str, folder: str, max_records: int | None = None
+    rows: DataFrame, record: Column, order: Sequence[Column], header: str, folder: str, max_records: int | None = None
 ) -> None:
-    """Write the column `record` to files that each start with the header and, by name, are in order."""
-    target = Location(records.sparkSession, folder)
-    in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = in_order.select(_with_header(header, _starts_file(max_records or _ROWS_PER_PARTITION)))
+    """Write each row's `record` to files that each start with the header and, by name, are in order."""
+    target = Location(rows.sparkSession, folder)
+    lines = _in_order(rows, order).select(_line(record, header, max_records or _ROWS_PER_PARTITION).alias("line"))
     with target.staging() as staging:
         _writer(lines, max_records or 0).text((staging / "files").path)
         _put_in_place(staging / "files", target, header)
 
 
 def write_csv_folders(
-    records: DataFrame, order: Sequence[Column], header: str, parent: str, folders: Sequence[str]
+    rows: DataFrame, record: Column, order: Sequence[Column], header: str, parent: str, folders: Sequence[str]
 ) -> None:
-    """`write_csv` into several folders in one pass. The column `folder` names each record's folder."""
-    spark = records.sparkSession
-    target = Location(spark, parent)
-    # A task may reach into a second folder, and starts a new file there with this row.
-    headers = spark.range(1).select(F.explode(F.lit(list(folders))).alias("folder"), F.lit(header).alias("record"))
-    rows = records.where(F.col("folder").isin(*folders)).withColumn("_is_record", F.lit(True))
+    """`write_csv` into several folders in one pass. The column `folder` names each row's folder."""
+    target = Location(rows.sparkSession, parent)
+    # A task may reach into a second folder, and starts a new file there with one of these rows.
+    header_rows = rows.sparkSession.range(1).select(F.explode(F.lit(list(folders))).alias("folder"))
     full_order = [F.asc("folder"), F.asc_nulls_first("_is_record"), *order]
-    in_order = (
-        rows.unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(*full_order)
-        .sortWithinPartitions(*full_order)
-    )
-    needs_header = _starts_file(_ROWS_PER_PARTITION) & F.col("_is_record")
-    lines = in_order.select("folder", _with_header(header, needs_header))
+    records = rows.where(F.col("folder").isin(*folders)).withColumn("_is_record", F.lit(True))
+    line = F.when(F.col("_is_record"), _line(record, header)).otherwise(header).alias("line")
+    lines = _in_order(records.unionByName(header_rows, allowMissingColumns=True), full_order).select("folder", line)
     with target.staging() as staging:
         _writer(lines, 0).partitionBy("folder").text((staging / "files").path)
         for folder in folders:
             _put_in_place(staging / f"files/folder={folder}", target / folder, header)
 
 
-def _starts_file(records_per_file: int) -> Column:
-    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION % records_per_file == 0
+def _in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted across tasks, each with its `_row` in its task, from 0."""
+    row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row)
 
 
-def _with_header(header: str, needs_header: Column) -> Column:
-    return F.concat(F.when(needs_header, header + LINE_ENDING).otherwise(""), "record").alias("line")
+def _line(record: Column, header: str, records_per_file: int = _ROWS_PER_PARTITION) -> Column:
+    """The record, after the header if it is the first of a file."""
+    return F.concat(F.when(F.col("_row") % records_per_file == 0, header + LINE_ENDING).otherwise(""), record)
 
 
 def _writer(lines: DataFrame, max_records: int):

@@ -10,8 +10,9 @@ version readable, and of two writers that start from one version only the first
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from jobsieve.sources.tables import empty_table
 
 SMALL_BATCH_BYTES = 1 << 30
 
+_OWN_BATCH = re.compile("data/(?:added|rewritten)-[0-9a-f]{32}")
 _READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError)
 
 
@@ -117,9 +119,14 @@ class JobStore:
         """Add rows that have their ids. Giving the greatest of them saves looking it up."""
         self._commit("added", self._version.batches, jobs, last_id)
 
-    def replace(self, jobs: DataFrame, last_id: int | None = None) -> None:
-        """Make these rows the whole store. They may be computed from `read`."""
-        self._commit("rewritten", [], jobs, last_id)
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], last_id: int | None = None) -> None:
+        """Replace the batches that hold any of the `keys`, such as ids, with `change` of their rows.
+
+        All other batches stay as they are. If `change` adds jobs, `last_id` is their greatest id.
+        """
+        touched = self._batches_holding(keys)
+        kept = [batch for batch in self._version.batches if batch not in touched]
+        self._commit("rewritten", kept, change(self._read(touched)), self.last_id if last_id is None else last_id)
 
     def clear(self) -> None:
         """Drop every job. The table stays, and ids go on from where they were."""
@@ -138,6 +145,16 @@ class JobStore:
         written = (f"data/{name}" for name in (self._root / "data").names())
         return [self._path(batch) for batch in written if batch not in self._version.batches]
 
+    def _batches_holding(self, keys: DataFrame) -> list[str]:
+        batches = self._version.batches
+        if len(batches) <= 1:
+            return batches
+        own_batch = F.regexp_extract("_metadata.file_path", rf"/({_OWN_BATCH.pattern})/[^/]+\z", 1)
+        rows = self.read().select(*keys.columns, own_batch.alias("batch"))
+        found = {row.batch for row in rows.join(keys, keys.columns, "left_semi").select("batch").distinct().collect()}
+        # The files of a table that was taken over count together, under ''.
+        return [batch for batch in batches if (batch if _OWN_BATCH.fullmatch(batch) else "") in found]
+
     def _commit(self, kind: str, kept: list[str], jobs: DataFrame, last_id: int | None) -> None:
         jobs = jobs.select(JOB_COLUMNS)
         require_jobs_schema(jobs.schema)

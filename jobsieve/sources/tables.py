@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import INPUT_TABLES
 
-# Spark gives a scan task at least this much of a file, by default.
+# By default, Spark gives a scan task between these amounts of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 # Compressed text of this size already keeps a core busy for longer than a shuffle takes.
 _WORTH_A_TASK_BYTES = 256 << 10
 
@@ -29,16 +30,26 @@ class Tables:
     def spread(self, name: str) -> DataFrame:
         """Read a table for heavy work on each row's text.
 
-        A table too small for its scan to occupy the cores is dealt out by its key first. Any larger
-        one is returned as scanned, so big inputs are never shuffled just for this.
+        A small table whose scan would leave most cores idle is dealt out by its key first. Any other
+        is returned as scanned, so big inputs are never shuffled just for this.
         """
-        table = self.read(name)
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, self.path(name)).size()
-        n_tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-        n_splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return table.repartition(n_tasks, table.columns[0]) if n_tasks > 2 * n_splits else table
+        n_tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+        if n_tasks <= 2 or size > _LARGEST_SPLIT_BYTES:
+            return table
+        has_few_splits = 2 * (size // _SMALLEST_SPLIT_BYTES + 1) < n_tasks
+        if has_few_splits or _largest_split_share(table) * n_tasks > 3:
+            return table.repartition(n_tasks, table.columns[0])
+        return table
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows with this schema, in a form that lets the optimizer drop joins against it."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
+def _largest_split_share(table: DataFrame) -> float:
+    """Splits hold whole row groups, so one may have most of the rows. Counting them reads no column."""
+    sizes = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes) if sizes else 0.0

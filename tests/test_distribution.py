@@ -4,6 +4,7 @@ import re
 from itertools import groupby
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from jobsieve.plans import crawl, views
 from jobsieve.sources import scratch
 from jobsieve.sources.files import Location
 from jobsieve.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import arrow_table, assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -88,6 +89,16 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, set_conf, e
     assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_dealt_out"), [(20_000, True), (500, False)])
+def test_a_table_is_dealt_out_only_if_its_scan_is_lopsided(spark, tmp_path, rows_per_group, is_dealt_out):
+    if spark.sparkContext.defaultParallelism not in range(4, 11):
+        pytest.skip("the sizes here are chosen for four to ten cores")
+    random = Random(0)
+    pages = arrow_table("pages", [{"page_id": key, "html": random.randbytes(500).hex()} for key in range(20_000)])
+    pq.write_table(pages, tmp_path / "pages.parquet", row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(Tables(spark, tmp_path).spread("pages"))) == is_dealt_out
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir):
     assert "EqualTo(source,Mural Anil)" in plan_of(views.search_jobs(spark, sample_dir))
     assert "ReadSchema: struct<company:string>" in plan_of(views.top_companies(spark, sample_dir))

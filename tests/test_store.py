@@ -47,12 +47,14 @@ def test_ids_go_on_after_clearing_and_reopening(spark, tmp_path):
     assert titles_by_id(spark, tmp_path) == {4: "a"}
 
 
-@pytest.mark.parametrize("change", [JobStore.append, JobStore.replace])
-def test_a_failed_write_leaves_the_old_version(spark, tmp_path, change):
+def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     store = JobStore.create(spark, tmp_path)
     submit(store, "a")
+    failing = store.read().withColumn("title", F.raise_error(F.lit("lost")).cast("string"))
     with pytest.raises(Exception, match="lost"):
-        change(store, store.read().withColumn("title", F.raise_error(F.lit("lost")).cast("string")))
+        store.append(failing)
+    with pytest.raises(Exception, match="lost"):
+        store.rewrite(spark.range(1, 2), lambda _: failing)
     submit(JobStore.open(spark, tmp_path), "b")
     assert titles_by_id(spark, tmp_path) == {1: "a", 2: "b"}
 
@@ -99,6 +101,29 @@ def test_a_copy_never_changes_its_original(spark, tmp_path):
     assert files_in(original) == before
 
 
+def test_a_rewrite_spares_the_batches_that_it_does_not_touch(spark, tmp_path):
+    pq.write_table(arrow_table("jobs", [job(1, "a")]), tmp_path / "part-0.parquet")
+    store = JobStore.open(spark, tmp_path)
+    for rows in ([job(2, "b"), job(3, "c")], [job(4, "d")]):
+        store.append(frame(spark, "jobs", rows))
+    for key, expected in [(9, "abcd"), (2, "aBCd"), (1, "ABCd")]:
+        store.rewrite(spark.range(key, key + 1), lambda jobs: jobs.withColumn("title", F.upper("title")))
+        assert titles_by_id(spark, tmp_path) == dict(enumerate(expected, start=1))
+
+
+def test_upkeep_gives_the_same_store_whether_it_has_one_batch_or_many(spark, odd_dir, tmp_path):
+    tables, results = Tables(spark, odd_dir), []
+    in_batches = JobStore.create(spark, tmp_path / "store")
+    for rows in (table_rows(odd_dir, "jobs")[part] for part in (slice(2), slice(2, 4), slice(4, None))):
+        in_batches.append(frame(spark, "jobs", rows))
+    for store in (own_store(tables), in_batches):
+        maintenance.merge_stores(store, tables.read("peer_jobs"))
+        maintenance.refilter_store(store, JobStore.create(spark, tmp_path / "archive"), tables.read("crawl_runs"))
+        maintenance.refresh_last_seen(store, tables.read("job_cards"), tables.read("boards"))
+        results.append(rows_of(store.read()))
+    assert_same_rows(*results)
+
+
 def test_compacting_merges_only_the_small_batches(spark, sample_dir):
     store = own_store(Tables(spark, sample_dir))
     for key in (-1, -2):
@@ -158,7 +183,7 @@ def test_refiltering_moves_each_job_once_even_after_a_stop(spark, odd_dir, tmp_p
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "replace", stop)
+        patch.setattr(store, "rewrite", stop)
         maintenance.refilter_store(store, archive, runs)
     verdicts = maintenance.refilter_store(store, archive, runs).collect()
     archived = {row.id for row in verdicts if row.action == "archived"}
