@@ -5,7 +5,9 @@ with their numbers of jobs. While a board has too many of those for one task, di
 make the picks. What is left then is finished in one task per board, with the same result.
 """
 
-import numpy as np
+from collections import defaultdict
+from heapq import heappop, heappush
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,17 +77,24 @@ def _pick_unrivalled(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _finish_boards(sets: DataFrame) -> DataFrame:
+    """Gains only fall, so a keyword is counted again only when its last count would put it first."""
+
     def cover(board: pd.DataFrame) -> pd.DataFrame:
-        codes, keywords = pd.factorize(np.concatenate(board["keywords"].to_list()), sort=True)
-        owners = np.repeat(np.arange(len(board)), board["keywords"].map(len))
-        n_jobs = board["n_jobs"].to_numpy()
+        sets_of = defaultdict(list)
+        for index, keywords in enumerate(board["keywords"]):
+            for keyword in keywords:
+                sets_of[keyword].append(index)
+        n_uncovered = board["n_jobs"].to_numpy(copy=True)
+        queue = sorted((-n_uncovered[indexes].sum(), keyword) for keyword, indexes in sets_of.items())
         picks = []
-        while len(codes):
-            gains = np.bincount(codes, weights=n_jobs[owners])
-            best = gains.argmax()
-            picks.append((board["source"].iat[0], keywords[best], int(gains[best])))
-            still_open = ~np.isin(owners, owners[codes == best])
-            codes, owners = codes[still_open], owners[still_open]
+        while queue:
+            last_count, keyword = heappop(queue)
+            gain = n_uncovered[sets_of[keyword]].sum()
+            if gain == -last_count:
+                picks.append((board["source"].iat[0], keyword, gain))
+                n_uncovered[sets_of[keyword]] = 0
+            elif gain:
+                heappush(queue, (-gain, keyword))
         return pd.DataFrame(picks, columns=["source", "keyword", "n_gained"])
 
     return sets.groupBy("source").applyInPandas(cover, "source string, keyword string, n_gained bigint")

@@ -57,7 +57,7 @@ class StoreStatus(NamedTuple):
 class _Version(NamedTuple):
     number: int
     batches: list[str]
-    # None for a table that was taken over as it is, whose greatest id tells.
+    # None until an id is handed out or a job removed; so long the greatest stored id tells.
     last_id: int | None
 
 
@@ -95,9 +95,9 @@ class JobStore:
         root = Location(spark, location)
         if (root / "_versions").names() or root.names():
             return cls.open(spark, location)
-        store = cls(root, _Version(0, [], 0))
+        store = cls(root, _Version(0, [], None))
         if copy_of is None:
-            store._publish([], 0)
+            store._publish([], None)
         else:
             original = Location(spark, copy_of)
             _require_jobs_table(original)
@@ -108,7 +108,7 @@ class JobStore:
     def last_id(self) -> int:
         """The greatest id that the store has ever held. Ids up to it are never handed out again."""
         if self._version.last_id is None:
-            self._version = self._version._replace(last_id=_greatest_id(self.read()) or 0)
+            self._version = self._version._replace(last_id=_greatest_id(self.read(), 0))
         return self._version.last_id
 
     def read(self) -> DataFrame:
@@ -163,9 +163,9 @@ class JobStore:
             self._publish(self._version.batches, self.last_id)
         batch = f"data/{kind}-{uuid.uuid4().hex}"
         jobs.write.parquet(self._path(batch))
-        if last_id is None:
-            last_id = _greatest_id(self._read([batch]))
-        self._publish([*kept, batch], self.last_id if last_id is None else max(last_id, self.last_id))
+        if last_id is None and self._version.last_id is not None:
+            last_id = _greatest_id(self._read([batch]), self.last_id)
+        self._publish([*kept, batch], None if last_id is None else max(last_id, self.last_id))
 
     def _publish(self, batches: list[str], last_id: int | None) -> None:
         if self._root.is_file():
@@ -222,5 +222,5 @@ def _require_jobs_table(table: Location) -> None:
     require_jobs_schema(table.spark.read.parquet(table.path).schema)
 
 
-def _greatest_id(jobs: DataFrame) -> int | None:
-    return jobs.agg(F.max("id")).first()[0]
+def _greatest_id(jobs: DataFrame, if_empty: int) -> int:
+    return jobs.agg(F.coalesce(F.max("id"), F.lit(if_empty))).first()[0]

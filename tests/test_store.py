@@ -47,6 +47,14 @@ def test_ids_go_on_after_clearing_and_reopening(spark, tmp_path):
     assert titles_by_id(spark, tmp_path) == {4: "a"}
 
 
+def test_ids_follow_the_greatest_that_was_ever_loaded(spark, tmp_path):
+    store = JobStore.create(spark, tmp_path)
+    for loaded, expected in [(-5, -5), (40, 40), (7, 40)]:
+        store.append(frame(spark, "jobs", [job(loaded, "a")]))
+        store.clear()
+        assert JobStore.open(spark, tmp_path).last_id == expected
+
+
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     store = JobStore.create(spark, tmp_path)
     submit(store, "a")
