@@ -14,12 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsieve.functions.bits import row_in_partition
 from jobsieve.operators.joins import hot_keys
 from jobsieve.sources.scratch import materialize
 
-# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
-
 
 class Numbered(NamedTuple):
     """Numbered rows and how many there are."""
@@ -30,11 +28,7 @@ class Numbered(NamedTuple):
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> Numbered:
     """Put a column `name` first that counts up from `start` in the given order, without gaps."""
-    sliced = materialize(
-        _sliced(frame, order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
-    )
+    sliced = materialize(_sliced(frame, order).sortWithinPartitions(*order).withColumn("_row", row_in_partition()))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     slice_start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.col("_slice")]

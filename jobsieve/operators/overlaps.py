@@ -15,6 +15,7 @@ from math import ceil, comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.bits import one_bit
 from jobsieve.functions.vectorized import chunks, count_subsets, promising_subsets
 from jobsieve.operators.joins import lookup_join, spread_out
 from jobsieve.sources.scratch import materialize
@@ -152,12 +153,9 @@ def _prefixes(cores: DataFrame, threshold: Fraction) -> DataFrame:
 
     `passed` holds the rarer words and `left` counts the others. `bits` is a 64-bit sketch of the core.
     """
-
-    def with_bit_of(bits: Column, word: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
-
+    bits = F.aggregate("core", F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseOR(one_bit(word)))
     return (
-        cores.withColumn("bits", F.aggregate("core", F.lit(0).cast("long"), with_bit_of))
+        cores.withColumn("bits", bits)
         .select("*", F.posexplode("core").alias("position", "word"))
         .withColumns({"left": F.size("core") - F.col("position"), "passed": F.slice("core", 1, F.col("position"))})
         .where(reaches(F.col("left"), F.col("size"), threshold))

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.functions.bits import one_bit
 from jobsieve.functions.times import week_of
 from jobsieve.operators.cards import complete_cards
 from jobsieve.operators.postings import listing_periods
@@ -112,5 +113,4 @@ def _filter_block(n_blocks: int) -> Column:
 def _filter_bits() -> list[Column]:
     """One bit for each word of a block, each chosen by six bits of a second hash."""
     choices = F.xxhash64("job_hash", F.lit("bits"))
-    positions = (F.shiftright(choices, 6 * index).bitwiseAND(63).cast("int") for index in range(len(_FILTER_WORDS)))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+    return [one_bit(F.shiftright(choices, 6 * index)) for index in range(len(_FILTER_WORDS))]

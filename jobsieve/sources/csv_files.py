@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.bits import MAX_ROWS_PER_PARTITION, row_in_partition
 from jobsieve.sources.files import Location
 
 LINE_ENDING = "\r\n"
@@ -18,8 +19,6 @@ LINE_ENDING = "\r\n"
 _PART_NAME = "part-{:06d}.csv"
 _PART_PATTERN = re.compile(r"part-\d{6}\.csv")
 _TASK_FILE_PATTERN = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
-# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
 _PARALLEL_RENAMES = 32
 
 
@@ -28,7 +27,7 @@ def write_csv(
 ) -> None:
     """Write each row's `record` to files that each start with the header and, by name, are in order."""
     target = Location(rows.sparkSession, folder)
-    lines = _in_order(rows, order).select(_line(record, header, max_records or _ROWS_PER_PARTITION).alias("line"))
+    lines = _in_order(rows, order).select(_line(record, header, max_records or MAX_ROWS_PER_PARTITION).alias("line"))
     with target.staging() as staging:
         _writer(lines, max_records or 0).text((staging / "files").path)
         _put_in_place(staging / "files", target, header)
@@ -53,11 +52,10 @@ def write_csv_folders(
 
 def _in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Rows sorted across tasks, each with its `_row` in its task, from 0."""
-    row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row_in_partition())
 
 
-def _line(record: Column, header: str, records_per_file: int = _ROWS_PER_PARTITION) -> Column:
+def _line(record: Column, header: str, records_per_file: int = MAX_ROWS_PER_PARTITION) -> Column:
     """The record, after the header if it is the first of a file."""
     return F.concat(F.when(F.col("_row") % records_per_file == 0, header + LINE_ENDING).otherwise(""), record)
 

@@ -3,6 +3,7 @@
 import re
 from itertools import groupby
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,3 +120,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_its_own_is_removed(spa
         assert shared in file and Location(spark, file).exists()
     assert not Location(spark, file).exists()
     assert shared in lasting.inputFiles()[0] and lasting.count() == 3
+
+
+def test_only_local_mode_may_do_without_a_shared_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert "jobsieve-app/table-" in scratch.scratch_path(session("local[2]"), "table")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(session("yarn"), "table")
