@@ -54,7 +54,7 @@ def _typo_patterns(names: DataFrame) -> DataFrame:
     typos are found by grouping, and no two names are ever compared.
     """
     name, cut, dropped = F.col("node"), F.col("cut"), F.col("dropped")
-    pattern = F.concat(F.left(name, cut), F.lit("?"), F.substr(name, cut + dropped + 1))
+    pattern = F.concat_ws("?", F.left(name, cut), F.substr(name, cut + dropped + 1))
     return (
         names.withColumn("dropped", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name) - dropped)))

@@ -137,13 +137,15 @@ def _by_rare_words(cores: DataFrame, threshold: Fraction, largest: int) -> DataF
     # Titles with the same boilerplate meet under all of its words, which the word before shows cheaply.
     same_word_before = F.try_element_at("passed", F.lit(-1)) == F.try_element_at("partner_passed", F.lit(-1))
     met_before = F.when(same_word_before, True).otherwise(F.arrays_overlap("passed", "partner_passed"))
+    # If this could be null, Spark would test that in the join, and so compute it before the bounds.
+    shared = F.coalesce(F.size("core") - F.size(F.array_except("core", "partner_core")), F.lit(0))
     meeting = ["word", "for_long", "salt"]
     return (
         spread_out(askers, *meeting)
         .join(spread_out(partners, *meeting).hint("merge"), meeting)
         .where(reaches(most_shared, both_sizes - most_shared, threshold))
         .where(~met_before)
-        .withColumn("shared", F.size(F.array_intersect("core", "partner_core")))
+        .withColumn("shared", shared)
         .select(_OFFER)
     )
 
