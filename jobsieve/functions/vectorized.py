@@ -31,16 +31,21 @@ def stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), dtype=np.int64)
     ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
     by_rank = np.argsort(ranks)
-    a, b = np.split(np.argsort(by_rank)[codes], 2)
-    roots = np.arange(len(ranks))
+    roots = lowest_reachable(*np.split(np.argsort(by_rank)[codes], 2), len(ranks))
+    leaves = np.flatnonzero(roots != np.arange(len(roots)))
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(roots[leaves])})
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the lowest that it reaches over edges from `a` to `b`."""
+    roots = np.arange(n_nodes)
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    leaves = np.flatnonzero(roots != np.arange(len(roots)))
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(roots[leaves])})
+    return roots
 
 
 def count_subsets(sets: pa.RecordBatch) -> int:

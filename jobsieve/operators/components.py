@@ -3,10 +3,12 @@
 Each pass ranks the nodes pseudo-randomly and merges every node into its best-ranked neighbour.
 That shrinks any graph, long chains included, by a constant factor in expectation, and it never adds
 edges (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-Before that, each task shortens the paths among the edges it happens to hold, which saves most passes.
+Before that, each task shortens the paths within bounded chunks of edges, which saves most passes:
+the work is done once the edges that remain make a single chunk.
 """
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +42,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """From edges between `a` and `b`: each `node` that is linked to another, and its `group`."""
     merges = []
     for seed in count():
-        edges = materialize(_shortened(edges, seed, edges_per_chunk))
-        if merges and edges.isEmpty():
+        links = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+        n_chunks = max(ceil(links.count() / edges_per_chunk), 1)
+        edges = materialize(_shortened(links.coalesce(n_chunks), seed, edges_per_chunk))
+        if n_chunks == 1:
             break
         merges.append(materialize(_best_neighbours(edges, seed)))
         edges = _renamed(_renamed(edges, "a", merges[-1], edges), "b", merges[-1], edges)
-    groups = merges.pop()
-    while merges:
-        earlier = merges.pop()
-        groups = _renamed(earlier, "group", groups, earlier)
-        if merges:
-            groups = materialize(groups)
+    groups = edges.union(edges.select("b", "b").distinct()).toDF("node", "group")
+    for earlier in reversed(merges):
+        groups = _renamed(earlier, "group", materialize(groups), earlier)
     return groups
 
 
@@ -72,8 +73,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame, count_on: DataFram
     return joined.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
 
 
-def _shortened(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _shortened(links: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """No more edges than before, with the same components: stars in place of each chunk's paths."""
-    links = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     ranked = links.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
     return ranked.mapInArrow(lambda batches: map(stars, chunks(batches, edges_per_chunk)), links.schema.toNullable())

@@ -1,16 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import json
 from collections.abc import Sequence
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.sources.scratch import materialize
 
-# At most this many keys are salted. Whatever skew remains is left to adaptive query execution.
-MAX_SALTED_KEYS = 256
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark puts the frame's size under `spark.sql.autoBroadcastJoinThreshold`."""
@@ -25,7 +22,7 @@ def measured(frame: DataFrame) -> DataFrame:
 
 def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply over all tasks. Spark would go by their present size."""
-    return frame.repartition(_n_tasks(frame), *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
 def lookup_join(
@@ -45,10 +42,13 @@ def lookup_join(
     loads = {} if fits_broadcast(lookup) else hot_keys(rows if count_on is None else count_on, keys)
     if not loads:
         return rows.join(lookup, keys, how)
-    n_salts = _n_salts(loads, keys)
+    salts = F.broadcast(_salts(rows.sparkSession, loads))
+    is_hot, n_salts = F.xxhash64(*keys) == F.col("_hot_key"), F.coalesce("_n_salts", F.lit(1))
     # Unlike a random number, this salt is the same when a lost task runs again.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    dealt = rows.join(salts, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+    repeated = lookup.join(salts, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -57,20 +57,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
     They come largest first. There are fewer of them than tasks, however many rows there are.
     """
-    n_tasks = _n_tasks(rows)
+    n_tasks = task_count(rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(n_tasks + 1).collect())
     per_task = largest.pop(None, 0) / n_tasks
     return {key: count / per_task for key, count in largest.items() if count > per_task}
 
 
-def _n_tasks(frame: DataFrame) -> int:
+def task_count(frame: DataFrame) -> int:
     """The number of shuffle partitions if one was chosen, else that of cores."""
     spark = frame.sparkSession
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
-def _n_salts(loads: dict[int, float], keys: list[str]) -> Column:
+def _salts(spark: SparkSession, loads: dict[int, float]) -> DataFrame:
     """Hot keys are cut into quarters of a task, since hashing may put several parts into one."""
-    entries = ", ".join(f"{key}L, {int(4 * load)}" for key, load in islice(loads.items(), MAX_SALTED_KEYS))
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+    entries = json.dumps([{"_hot_key": key, "_n_salts": int(4 * load)} for key, load in loads.items()])
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(F.from_json(F.lit(entries), "array<struct<_hot_key: bigint, _n_salts: int>>"))
+    )

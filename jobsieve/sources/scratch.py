@@ -5,10 +5,10 @@ executor, later steps read only the columns they need, and Spark knows their tru
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from jobsieve.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _temporary: ContextVar[OwnFolder | None] = ContextVar("temporary_scratch", default=None)
 
 
@@ -34,9 +35,24 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     session that started the stream, since the stream's own has adaptive execution turned off.
     """
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(spark, "table"), spark)
+
+
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job write its result to scratch space and remove all else that it put there.
+
+    One of the job's arguments must be a session or a frame.
+    """
+
+    @wraps(job)
+    def run(*args, **options) -> DataFrame:
+        given = next(value for value in (*args, *options.values()) if isinstance(value, SparkSession | DataFrame))
+        spark = given.sparkSession if isinstance(given, DataFrame) else given
+        path = scratch_path(spark, "result")
+        with temporary_scratch(spark):
+            return _written(job(*args, **options), path, spark)
+
+    return run
 
 
 @contextmanager
@@ -51,6 +67,18 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    """Nothing will read the shuffles behind a written table again, so their files go at once."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
