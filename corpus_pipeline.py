@@ -5,6 +5,9 @@ but the last return the columns of `documents` and drop any others. How they tre
 empty input is told by the operators that they call.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,32 @@ from jobsieve.llm import jaccard_join, line_dedup, mixing, piece_codec, quality,
 from jobsieve.llm.tables import DOCUMENT_COLUMNS, read_table
 from jobsieve.sources.scratch import leaves_only_result
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make a stage hand texts to Python in small batches, unless the session has chosen a size.
+
+    The joins fill the executors' heaps, and Spark's default batches take several times 64 MB a task beside them.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SIZE_SETTING, spark.conf.get(BATCH_SIZE_SETTING, None) or BATCH_SIZE)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects which is trained on the folder's documents and labels."""
     return quality.keep_good_documents(docs.select(DOCUMENT_COLUMNS), queries.quality_model(spark, sf_dir))
 
 
+@_in_small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share, and count `n_chars` anew. A document that loses all its words goes."""
     shortened = line_dedup.drop_repeated_lines(docs.select(DOCUMENT_COLUMNS))
@@ -25,17 +48,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles."""
     return jaccard_join.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that each source has its target share of words. Copies keep their id."""
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs.select(DOCUMENT_COLUMNS), weights, queries.MIX_VOLUME, queries.MAX_COPIES)
 
 
+@_in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of token ids for each row of the mix, checked by decoding them."""
     return piece_codec.encode(docs, piece_codec.default_model_path(), verify=True)
