@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from jobsieve.llm.arrays import Lists, shingle_sets, small_batches
 from jobsieve.llm.links import compare_in_tiles, link_classes
 from jobsieve.llm.set_skipping import similar_pairs
+from jobsieve.llm.text_joins import broadcast_if_few
 from jobsieve.operators.joins import lookup_join
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
@@ -78,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent:
 
     Rows without an id or without words stay. Rows with the same id stay or go together.
     """
-    surplus = jaccard_classes(docs, n_words, percent).where(F.col("doc_id") != F.col("component_id"))
+    surplus = broadcast_if_few(jaccard_classes(docs, n_words, percent).where(F.col("doc_id") != F.col("component_id")))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -124,7 +125,7 @@ def _sets_with_company(texts: DataFrame, nodes: DataFrame, n_words: int, percent
     )
     may_link = 100 * (F.col("size") - F.zeroifnull("n_private")) >= percent * F.col("size")
     hopeful = materialize(nodes.join(private, "digest", "left").where(may_link).withColumn("doc_id", F.col("node")))
-    sets = _from_sets(texts.join(hopeful, "doc_id", "left_semi"), n_words, _whole_sets, schema)
+    sets = _from_sets(texts.join(broadcast_if_few(hopeful), "doc_id", "left_semi"), n_words, _whole_sets, schema)
     own_sets = sets.join(hopeful, ["doc_id", "size", "digest"]).dropDuplicates(["doc_id", "size", "digest"])
     return own_sets.select("node", "n_copies", "size", "shingles")
 
@@ -188,7 +189,7 @@ def _with_cliques(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFra
     Jaccard distance is a metric, so all such sets are linked, and a crowd of close copies costs one
     comparison per member.
     """
-    indexed = sets.join(prefixes, "node")
+    indexed = sets.join(broadcast_if_few(prefixes, "lists"), "node")
     in_crowds = prefixes.where(F.col("hub").isNotNull())
     hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     hubs = materialize(hubs.join(in_crowds.select("hub").distinct(), "hub", "left_semi"))

@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType
 
 from jobsieve.llm.arrays import small_batches
 from jobsieve.llm.cuckoo import CuckooFilter
+from jobsieve.llm.text_joins import broadcast_if_few
 from jobsieve.operators.joins import lookup_join, task_count
 from jobsieve.sources.files import Location
 from jobsieve.sources.scratch import leaves_only_result, materialize
@@ -176,7 +177,7 @@ def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
     rows = docs.drop("n_lines", "n_dropped").select(
         F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    split = rows.join(surplus, ["doc_id", "text_hash"], "left").withColumn(
+    split = rows.join(broadcast_if_few(surplus, "surplus"), ["doc_id", "text_hash"], "left").withColumn(
         "lines", F.split(F.coalesce("row.text", F.lit("")), "\n")
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "surplus")
