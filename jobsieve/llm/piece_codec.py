@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from jobsieve.functions.vectorized import chunks
-from jobsieve.llm.arrays import Lists, bytes_of, differs_from_previous, lists_of, small_batches, text_slices
+from jobsieve.llm.arrays import Lists, bytes_of, differs_from_previous, lists_of, offsets_of, small_batches, text_slices
 from jobsieve.llm.piece_lattice import Lattice, Memo
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -118,15 +118,14 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Lists]]:
         """The ids of texts that are not null, for one run of rows after the other."""
         runs = list(text_slices(texts, _BATCH_BYTES))
-        words, first_words = self._marked_words(texts, runs)
-        coded = words.dictionary_encode()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
-        word_ids = self._encode_words(coded.dictionary.take(order).to_pylist()).to_arrow()
-        places, codes = np.argsort(order), coded.indices.to_numpy()
-        for rows in runs:
-            bounds = first_words[rows.start : rows.stop + 1]
-            gathered = lists_of(word_ids.take(places[codes[bounds[0] : bounds[-1]]]))
-            yield rows, self._joined_unknowns(Lists(gathered.values, gathered.offsets[bounds - bounds[0]]))
+        distinct, uses = zip(*(self._distinct_words(texts[rows]) for rows in runs))
+        vocabulary = pa.concat_arrays(distinct).dictionary_encode()
+        order = pc.sort_indices(vocabulary.dictionary).to_numpy()
+        word_ids = self._encode_words(vocabulary.dictionary.take(order)).to_arrow()
+        places = Lists(np.argsort(order)[vocabulary.indices], offsets_of([len(words) for words in distinct]))
+        for number, (rows, words) in enumerate(zip(runs, uses)):
+            gathered = lists_of(word_ids.take(places.at(number)[words.values]))
+            yield rows, self._joined_unknowns(Lists(gathered.values, gathered.offsets[words.offsets]))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
@@ -137,10 +136,9 @@ class PieceCodec:
         texts = [text[self._added_marks.match(text).end() :].replace(WORD_MARK, " ") for text in marked]
         return pa.array(texts, pa.string())
 
-    def _marked_words(self, texts: pa.Array, runs: list[slice]) -> tuple[pa.Array, np.ndarray]:
-        """The normalised texts cut wherever no piece can reach across, and the first word of each text."""
-        normalized = (pa.array(map(self._normalize, texts[rows].to_pylist()), pa.large_string()) for rows in runs)
-        data, offsets = bytes_of(pa.concat_arrays(normalized))
+    def _distinct_words(self, texts: pa.Array) -> tuple[pa.Array, Lists]:
+        """Cut the normalised texts wherever no piece can reach across: the distinct words, and each text's."""
+        data, offsets = bytes_of(pa.array([self._normalize(text) for text in texts.to_pylist()], pa.large_string()))
         mark = WORD_MARK.encode()
         marks = np.flatnonzero((data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2]))
         is_cut = np.zeros(len(data) + 1, bool)
@@ -152,11 +150,13 @@ class PieceCodec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words, np.searchsorted(cuts, offsets)
+        coded = words.dictionary_encode()
+        return coded.dictionary, Lists(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def _encode_words(self, sorted_words: list[str]) -> Lists:
+    def _encode_words(self, sorted_words: pa.Array) -> Lists:
         ids, offsets = array("i"), array("q", [0])
-        for pieces in self._lattice.best_paths(sorted_words):
+        words = (word for rows in text_slices(sorted_words) for word in sorted_words[rows].to_pylist())
+        for pieces in self._lattice.best_paths(words):
             for piece in pieces:
                 ids += self._ids[piece]
             offsets.append(len(ids))
