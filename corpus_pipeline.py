@@ -18,6 +18,7 @@ from jobsieve.sources.scratch import leaves_only_result
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+ENCODER_CHUNK_BYTES = 8 << 20
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -64,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @_in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of token ids for each row of the mix, checked by decoding them."""
-    return piece_codec.encode(docs, piece_codec.default_model_path(), verify=True)
+    return piece_codec.encode(docs, piece_codec.default_model_path(), verify=True, chunk_bytes=ENCODER_CHUNK_BYTES)
 
 
 STAGES = [
