@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.functions.markup import CardLayout
 from jobsieve.functions.times import LOCAL_ZONE
-from jobsieve.operators import exports, ingest, views
+from jobsieve.operators import cards, exports, ingest, views
 from jobsieve.operators.extraction import JOB_CARD_LAYOUT
 from jobsieve.operators.ordering import Numbered
+from jobsieve.sources.scratch import leaves_only_result
 from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.sources.tables import Tables
 
 LATEST_JOBS = 10
 
 
+@leaves_only_result
 def ingest_pages(
     spark: SparkSession, input_dir: str, store_location: str, layout: CardLayout = JOB_CARD_LAYOUT
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def ingest_pages(
     return outcome.run_report(runs)
 
 
+@leaves_only_result
 def ingest_cards(spark: SparkSession, input_dir: str, store_location: str) -> DataFrame:
     """`ingest_pages` for runs that delivered ready-cut cards."""
     tables, store = Tables(spark, input_dir), JobStore.create(spark, store_location)
@@ -32,6 +35,27 @@ def ingest_cards(spark: SparkSession, input_dir: str, store_location: str) -> Da
     return ingest.ingest_cards(store, tables.spread("job_cards"), runs, tables.read("boards")).run_report(runs)
 
 
+@leaves_only_result
+def insert_jobs(spark: SparkSession, store_location: str, submissions: DataFrame) -> DataFrame:
+    """Insert submitted jobs unless they are stored, creating the store if absent. Reports each request."""
+    return ingest.insert_jobs(JobStore.create(spark, store_location), submissions)
+
+
+def jobs_exist(spark: SparkSession, store_location: str, raw_cards: DataFrame) -> DataFrame:
+    """For each complete card, whether its job is in the store, and under which id."""
+    return cards.find_in_store(raw_cards, read_jobs(spark, store_location))
+
+
+def search_jobs(spark: SparkSession, store_location: str, keyword: str, source: str | None = None) -> DataFrame:
+    """The stored rows, with all columns, whose title or company contains the keyword."""
+    return views.search_jobs(read_jobs(spark, store_location), keyword, source)
+
+
+def export_csv(spark: SparkSession, store_location: str, export_folder: str) -> None:
+    """Write all jobs of a store as CSV, replacing an earlier export in the folder."""
+    exports.export_csv(read_jobs(spark, store_location), export_folder)
+
+
 def crawl_and_export(
     spark: SparkSession, input_dir: str, store_location: str, export_folder: str, report_table: str | None = None
 ) -> DataFrame:
@@ -42,7 +66,7 @@ def crawl_and_export(
     report = ingest_pages(spark, input_dir, store_location)
     if report_table:
         report.write.mode("append").parquet(report_table)
-    exports.export_csv(read_jobs(spark, store_location), export_folder)
+    export_csv(spark, store_location, export_folder)
     return report
 
 

@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsieve import api
 from jobsieve.functions.times import LOCAL_ZONE
-from jobsieve.operators import exports, ingest, requests, views
+from jobsieve.operators import exports, requests, views
 from jobsieve.session import build_session
+from jobsieve.sources.csv_files import ExportError
 from jobsieve.sources.scratch import temporary_scratch
 from jobsieve.sources.store import JobStore, StoreError, check_store, read_jobs
-from jobsieve.sources.tables import Tables
+from jobsieve.sources.tables import Tables, using_store
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
 
@@ -31,13 +33,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             elif args.output:
                 result.write.parquet(args.output)
             else:
-                result.show(args.rows, truncate=False)
-    except StoreError as error:
+                _print(result if args.rows is None else result.limit(args.rows))
+    except (StoreError, ExportError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def _print(result: DataFrame) -> None:
+    """Print every row, with tabs between the values. Only one partition is held at a time."""
+    print(*result.columns, sep="\t")
+    texts = result.select(*(F.translate(result[name].cast("string"), "\t\r\n", "   ") for name in result.columns))
+    for row in texts.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """list the result pages to fetch from a board for some keywords"""
     run = requests.new_run(spark, 1, args.board, args.keywords, args.pages)
@@ -58,13 +68,13 @@ def _ingest_cards(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """insert submitted jobs as they are given"""
-    return ingest.insert_jobs(JobStore.create(spark, args.store), Tables(spark, args.input).read("job_submissions"))
+    return api.insert_jobs(spark, args.store, Tables(spark, args.input).read("job_submissions"))
 
 
-def _restore(spark: SparkSession, args: argparse.Namespace) -> str:
-    """add the jobs of a CSV export to the store"""
-    records = exports.read_export(spark, args.csv)
-    return f"{exports.restore_export(JobStore.create(spark, args.store), records)} jobs added"
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """add the jobs of CSV exports to the store, and report each file; damaged records go to STORE/_rejected"""
+    files, store = exports.read_files(spark, args.csv), JobStore.create(spark, args.store)
+    return exports.restore_exports(store, files, f"{store.location}/_rejected/records").orderBy("file_name")
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -104,7 +114,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """export all jobs as CSV with UTC times"""
-    exports.export_csv(read_jobs(spark, args.store), args.folder)
+    api.export_csv(spark, args.store, args.folder)
     return f"exported to {args.folder}"
 
 
@@ -122,7 +132,8 @@ def _clear(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a folder of tables"""
-    return args.query(spark, args.input)
+    with using_store(args.store):
+        return args.query(spark, args.input)
 
 
 def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -148,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
         "--limit": {"type": int, "default": api.LATEST_JOBS, "help": "number of jobs; 0 for all"},
         "--zone": {"default": LOCAL_ZONE, "help": "time zone of the times shown"},
         "--now": {"type": datetime.fromisoformat, "help": "end of the last 24 hours, in UTC"},
-        "--rows": {"type": int, "default": 50, "help": "number of rows to print"},
+        "--store": {"help": "read the jobs from this store instead of the input folder"},
+        "--rows": {"type": int, "help": "print only this many rows"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of printing"},
     }
     table = ["--rows", "--output"]
@@ -157,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         "crawl": (_crawl, ["store", "input", "--export", *table]),
         "ingest-cards": (_ingest_cards, ["store", "input", *table]),
         "insert": (_insert, ["store", "input", *table]),
-        "restore": (_restore, ["store", "csv"]),
+        "restore": (_restore, ["store", "csv", *table]),
         "status": (_status, ["store"]),
         "list": (_list, ["store", "--limit", "--zone", *table]),
         "preview": (_preview, ["store", "--zone", *table]),
@@ -167,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         "export": (_export, ["store", "folder"]),
         "report": (_report, ["store", "folder", "--zone"]),
         "clear": (_clear, ["store"]),
-        "query": (_query, ["query", "input", *table]),
+        "query": (_query, ["query", "input", "--store", *table]),
     }
     parser = argparse.ArgumentParser(prog="jobsieve", description="Fill, query and export a store of job openings.")
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -24,6 +24,17 @@ def csv_fields(record: Column, width: int) -> Column:
     return F.when(is_sound, F.transform(raw_fields, _unquoted))
 
 
+def csv_records(text: Column, width: int) -> Column:
+    """The records of a whole file, without line endings and blank lines.
+
+    A record may span lines only if it is sound. Anything else is taken line by line, so that an unclosed
+    quote spoils its own line and none after it.
+    """
+    field = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+    sound = rf"{field}(?:,{field}){{{width - 1}}}(?=\r?\n|\z)"
+    return F.regexp_extract_all(text, F.lit(rf"{sound}|(?:[^\r\n]++|\r(?!\n))++"), 0)
+
+
 def _quoted_if_needed(field: Column) -> Column:
     is_special = field.contains(",") | field.contains('"') | field.contains("\n") | field.contains("\r")
     quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -18,6 +18,7 @@ from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.vocabulary import match_vocabulary, vocabulary
 from jobsieve.sources.scratch import materialize
 
+# The longest phrase to suggest. The current keywords may have any number of terms.
 MAX_PHRASE_TERMS = 3
 MIN_SIMILARITY = 0.4
 # Every phrase is taken to occur this often under other searches too, so that rare ones score low.
@@ -63,13 +64,16 @@ def _context_counts(cards: DataFrame) -> DataFrame:
     phrase_terms = F.slice("terms", start + 1, F.col("length"))
     is_loose = F.get("terms", start).isin(LINKING_WORDS) | F.get("terms", end - 1).isin(LINKING_WORDS)
     neighbours = F.array(F.concat(F.get("terms", start - 1), F.lit(" _")), F.concat(F.lit("_ "), F.get("terms", end)))
+    own_terms = F.regexp_extract_all("keyword", F.lit(_TERM_OR_BREAK), 1)
+    is_own, joined = F.col("has_keyword"), F.array_join(phrase_terms, " ")
+    lengths = F.when(is_own, F.array(F.size("own_terms"))).otherwise(F.sequence(F.lit(1), F.lit(MAX_PHRASE_TERMS)))
+    is_other_phrase = ~is_loose & ~F.array_contains(phrase_terms, "") & (joined != F.col("keyword"))
     return (
-        titles.select("keyword", has_keyword.alias("has_keyword"), terms.alias("terms"))
+        titles.select("keyword", has_keyword.alias("has_keyword"), terms.alias("terms"), own_terms.alias("own_terms"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("terms") - 1)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_PHRASE_TERMS))))
-        .where(~is_loose & ~F.array_contains(phrase_terms, ""))
-        .withColumn("phrase", F.array_join(phrase_terms, " "))
-        .where(F.col("has_keyword") == (F.col("phrase") == F.col("keyword")))
+        .withColumn("length", F.explode(lengths))
+        .where(F.when(is_own, phrase_terms == F.col("own_terms")).otherwise(is_other_phrase))
+        .withColumn("phrase", F.when(is_own, F.col("keyword")).otherwise(joined))
         .select("keyword", "phrase", F.explode(neighbours).alias("context"))
         .groupBy("keyword", "phrase", "context")
         .agg((F.count("*") / 2).alias("n"))

@@ -40,7 +40,8 @@ def alias_groups(jobs: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> Dat
     linked = linked_groups(_typo_patterns(names))
     # A name with nothing left stands alone. The '=' keeps it apart from all simplified names.
     group = F.coalesce("group", F.nullif("node", F.lit("")), F.concat(F.lit("="), "company"))
-    members = materialize(companies.join(linked, "node", "left").select("company", "n_jobs", group.alias("group")))
+    joined = lookup_join(companies, linked, ["node"], "left")
+    members = materialize(joined.select("company", "n_jobs", group.alias("group")))
     groups = members.groupBy("group").agg(
         _commonest_company("n_jobs").alias("group_name"), F.sum("n_jobs").alias("group_jobs")
     )

@@ -6,12 +6,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.csv_records import csv_fields, csv_record
+from jobsieve.functions.csv_records import csv_fields, csv_record, csv_records
 from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import LOCAL_ZONE, parse_utc_text, time_text
 from jobsieve.operators.ingest import append_numbered, insert_jobs, number_new_jobs
 from jobsieve.operators.views import newest_first
-from jobsieve.sources.csv_files import write_csv, write_csv_folders
+from jobsieve.sources.csv_files import files_below, write_csv, write_csv_folders
 from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import INPUT_TABLES
 from jobsieve.sources.scratch import materialize
@@ -73,12 +73,12 @@ def update_monthly_export(jobs: DataFrame, parent: str) -> list[str]:
 
 
 def read_export(spark: SparkSession, path: str, time_column: str = "created_at") -> DataFrame:
-    """The records of an export, a report or a single `.csv` file, as text. Empty fields are ''."""
+    """Read back an export or a report that was written here, as text. For others, see `restore_exports`."""
     schema = ", ".join(f"{name} string" for name in [*_TEXT_COLUMNS, time_column])
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*" if path.endswith(".csv") else "part-*.csv")
+    files = files_below(Location(spark, path), only_exported=True)
     # The reader would turn every CRLF inside a field into LF if it knew CRLF as the line ending.
-    records = reader.csv(
-        path, schema, header=True, multiLine=True, lineSep="\n", escape='"', charToEscapeQuoteEscaping='"'
+    records = spark.read.csv(
+        files, schema, header=True, multiLine=True, lineSep="\n", escape='"', charToEscapeQuoteEscaping='"'
     )
     return records.withColumn(time_column, F.rtrim(time_column, F.lit("\r"))).fillna("")
 
@@ -97,7 +97,7 @@ def import_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFr
     `created_at` and `id`. Rejected lines are added to the Parquet table at `quarantine`, once each.
     """
     parsed = materialize(_parsed(lines))
-    _quarantine(parsed.where(F.col("problem") == "rejected"), quarantine)
+    _quarantine(parsed.where(F.col("problem") == "rejected").select(INPUT_TABLES["export_lines"].names), quarantine)
     records = parsed.where(F.col("problem").isNull())
     inserted = insert_jobs(store, records, key="line_id", time="created_at")
     return parsed.join(inserted, "line_id", "left").select(
@@ -109,23 +109,59 @@ def import_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFr
     )
 
 
-def restore_export(store: JobStore, exported: DataFrame) -> int:
-    """Store the unseen jobs among the records of `read_export`, oldest first. Returns their number.
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `content` of the file at `path`, or of every file below it. Each has to fit a task."""
+    files = spark.read.text(files_below(Location(spark, path)), wholetext=True)
+    return files.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
 
-    Exports carry no ids, so the jobs get new ones. Unlike `import_exports`, this trusts its input
-    and rejects nothing: a job without a readable time is stored without one, after all others.
+
+def restore_exports(store: JobStore, files: DataFrame, quarantine: str) -> DataFrame:
+    """Store the unseen jobs in whole CSV files under new ids, oldest first and those without a time last.
+
+    Returns per `file_name` whether it `has_header`, and its records `saved`, `duplicates` and `rejected`.
+    A record is rejected, and added once to the Parquet table at `quarantine`, unless it has five sound
+    fields, a source, and a UTC time or none. A file that lacks the header of an export is rejected
+    whole; so is a report, whose times are not UTC.
     """
-    records = exported.withColumns(
-        {
-            "link": F.nullif("link", F.lit("")),
-            "job_hash": job_hash("source", "title", "company"),
-            "created_at": parse_utc_text(F.col("created_at")),
-        }
+    records = materialize(_file_records(files))
+    rejected = records.where(F.col("problem") == "rejected")
+    _quarantine(rejected.select("file_name", "record_no", "record"), quarantine)
+    offers = records.where(F.col("problem").isNull()).withColumns(
+        {"job_hash": job_hash("source", "title", "company"), "is_undated": F.col("created_at").isNull()}
+    )
+    order = ["is_undated", "created_at", *_TEXT_COLUMNS, "file_name"]
+    saved = append_numbered(store, number_new_jobs(store, offers, order, "created_at"))
+    tally = records.unionByName(saved.select("file_name", F.lit("saved").alias("problem")), allowMissingColumns=True)
+    n_saved = F.count_if(F.col("problem") == "saved")
+    return tally.groupBy("file_name").agg(
+        F.bool_and("has_header").alias("has_header"),
+        n_saved.alias("saved"),
+        (F.count_if(F.col("problem").isNull()) - n_saved).alias("duplicates"),
+        F.count_if(F.col("problem") == "rejected").alias("rejected"),
+    )
+
+
+def _file_records(files: DataFrame) -> DataFrame:
+    """Each record with its fields, and a `problem` unless it holds a job. An empty file leaves one row."""
+    header = ",".join(f'"?{heading}"?' for heading in EXPORT_HEADER.split(","))
+    content = F.regexp_replace(F.coalesce("content", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "")
+    split = files.select(
+        "file_name", content.rlike(rf"\A{header}(\r?\n|\z)").alias("has_header"), csv_records(content, 5).alias("all")
+    )
+    records = split.select("file_name", "has_header", F.posexplode_outer("all").alias("record_no", "record"))
+    source, title, company, link, time = (F.get("fields", index) for index in range(5))
+    is_job = F.col("has_header") & (source != "") & ((time == "") | parse_utc_text(time).isNotNull())
+    is_no_record = F.col("record").isNull() | F.col("record").rlike(rf"\A{header}\z")
+    problem = F.when(is_no_record, "header").when(is_job, F.lit(None)).otherwise("rejected")
+    return records.withColumn("fields", csv_fields(F.col("record"), 5)).select(
+        "file_name",
+        "has_header",
+        "record_no",
+        F.when(problem.isNotNull(), F.col("record")).alias("record"),
+        problem.alias("problem"),
+        *map(Column.alias, (source, title, company, F.when(link != "", link)), _TEXT_COLUMNS),
+        parse_utc_text(time).alias("created_at"),
     )
-    offers = records.withColumn("is_undated", F.col("created_at").isNull())
-    new_jobs = number_new_jobs(store, offers, ["is_undated", "created_at", *_TEXT_COLUMNS], "created_at")
-    append_numbered(store, new_jobs)
-    return new_jobs.count
 
 
 def _record(zone: str) -> Column:
@@ -150,9 +186,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return records.withColumns({"problem": problem, "line_text": F.when(is_damaged, F.col("line_text"))})
 
 
-def _quarantine(rejected: DataFrame, folder: str) -> None:
-    spark, schema = rejected.sparkSession, INPUT_TABLES["export_lines"]
-    lines = rejected.select(schema.fieldNames())
+def _quarantine(lines: DataFrame, folder: str) -> None:
+    spark, schema = lines.sparkSession, lines.schema
     if Location(spark, folder).names():
         lines = lines.subtract(spark.read.schema(schema).parquet(folder))
     lines.hint("rebalance").write.mode("append").parquet(folder)

@@ -87,6 +87,14 @@ def ingest_cards(store: JobStore, cards: DataFrame, runs: DataFrame, boards: Dat
     return _save_and_account(store, _screen_raw_cards(cards, runs), boards, CARD_ORDER)
 
 
+def save_pages(
+    store: JobStore, pages: DataFrame, runs: DataFrame, boards: DataFrame, layout: CardLayout = JOB_CARD_LAYOUT
+) -> DataFrame:
+    """`save_cards` for the cards on captured result pages."""
+    candidates = _screen_pages(pages, runs, layout).where(screened_as("candidate"))
+    return _save_candidates(store, materialize(candidates, store.spark), boards, PAGE_CARD_ORDER)
+
+
 def ingest_pages(
     store: JobStore, pages: DataFrame, runs: DataFrame, boards: DataFrame, layout: CardLayout = JOB_CARD_LAYOUT
 ) -> IngestOutcome:
@@ -138,7 +146,7 @@ def number_new_jobs(store: JobStore, offers: DataFrame, order: Sequence[str], ti
 def append_numbered(store: JobStore, new_jobs: Numbered) -> DataFrame:
     """Append the result of `number_new_jobs` to the store it was made for, and return its rows."""
     if new_jobs.count:
-        store.append(new_jobs.rows, last_id=store.last_id + new_jobs.count)
+        store.commit_new(new_jobs.rows, last_id=store.last_id + new_jobs.count)
     return new_jobs.rows
 
 

@@ -33,11 +33,13 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     )
     added, n_added = number_rows(changes.where(is_added).drop("id"), ["peer_id"], "id", store.last_id + 1)
     replaced = changes.where(~is_added).select(JOB_COLUMNS)
-    upserts = replaced.unionByName(added.select(JOB_COLUMNS))
     outdated = replaced.select("id")
-    if n_added or not outdated.isEmpty():
-        last_id = store.last_id + n_added
-        store.rewrite(outdated, lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(upserts), last_id)
+    store.rewrite(
+        outdated,
+        lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(replaced),
+        added if n_added else None,
+        store.last_id + n_added,
+    )
     actions = changes.select("job_hash", F.when(is_added, "added").otherwise("replaced").alias("action"))
     return store.read().join(actions, "job_hash", "left").fillna("kept", "action").select(*JOB_COLUMNS, "action")
 
@@ -59,7 +61,9 @@ def refresh_last_seen(store: JobStore, cards: DataFrame, boards: DataFrame) -> D
         )
     )
     updates = {"link": F.coalesce("last_link", "link"), "updated_at": F.greatest("updated_at", "last_seen")}
-    store.rewrite(seen.select("job_hash"), lambda jobs: jobs.join(seen, "job_hash", "left").withColumns(updates))
+    is_current = F.struct(*updates) == F.struct(*(value.alias(name) for name, value in updates.items()))
+    outdated = store.read().join(seen, "job_hash").where(~is_current).select("id")
+    store.rewrite(outdated, lambda jobs: jobs.join(seen, "job_hash", "left").withColumns(updates))
     counted = store.read().join(seen, "job_hash", "left").fillna(0, "n_sightings")
     return counted.select(*JOB_COLUMNS, "n_sightings")
 
@@ -88,7 +92,7 @@ def refilter_store(store: JobStore, archive: JobStore, runs: DataFrame) -> DataF
     obsolete = verdicts.where(F.col("action") == "archived").select("id")
     if not obsolete.isEmpty():
         unarchived = obsolete.join(archive.read(), "id", "left_anti")
-        archive.append(jobs.join(unarchived, "id", "left_semi"), store.last_id)
+        archive.commit_new(jobs.join(unarchived, "id", "left_semi"), store.last_id)
         store.rewrite(obsolete, lambda rows: rows.join(obsolete, "id", "left_anti"))
     return verdicts
 

@@ -18,6 +18,9 @@ from jobsieve.functions.bits import row_in_partition
 from jobsieve.operators.joins import hot_keys
 from jobsieve.sources.scratch import materialize
 
+# Up to this many top rows are brought together in one task. For more, all rows are numbered in slices.
+MAX_GATHERED_ROWS = 100_000
+
 
 class Numbered(NamedTuple):
     """Numbered rows and how many there are."""
@@ -36,7 +39,9 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, star
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first `limit` rows, with their `place` from 1. Only they are brought together."""
+    """The first `limit` rows, with their `place` from 1."""
+    if limit > MAX_GATHERED_ROWS:
+        return number_rows(frame, order, "place").rows.where(F.col("place") <= limit)
     place = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(limit).select(place.alias("place"), "*")
 

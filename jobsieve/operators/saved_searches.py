@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from jobsieve.functions.search import ascii_lower, like_pattern
 from jobsieve.functions.text import trimmed
+from jobsieve.operators.joins import lookup_join
 from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.views import newest_first
 from jobsieve.sources.scratch import materialize
@@ -19,7 +20,7 @@ _GRAM_LENGTH = 3
 
 
 def search_hits(jobs: DataFrame, saved_searches: DataFrame, max_inlined: int = MAX_INLINED_SEARCHES) -> DataFrame:
-    """Each job once per search that it fits, with that `search_id`. The jobs may be a stream."""
+    """Each job once per search that it fits, with that `search_id`."""
     searches = _usable(saved_searches)
     texts = jobs.withColumns({"_title": ascii_lower("title"), "_company": ascii_lower("company")})
     few = [row.search.asDict() for row in searches.limit(max_inlined + 1).collect()]
@@ -84,4 +85,4 @@ def _indexed_hits(jobs: DataFrame, searches: DataFrame) -> DataFrame:
     both = F.concat_ws("\n", "_title", "_company")
     grams = [F.regexp_extract_all(both, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, _GRAM_LENGTH + 1)]
     probes = jobs.withColumn("_gram", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))))
-    return probes.join(index, "_gram").where(_fits(F.col("search")))
+    return lookup_join(probes, index, ["_gram"]).where(_fits(F.col("search")))

@@ -6,7 +6,7 @@ matching title must hold as a whole word, so an equi-join on words finds the few
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches, usable_keywords
@@ -84,3 +84,25 @@ def cooccurrence(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     n_jobs = jobs.agg(F.count("*")).scalar()
     expected = F.col("n_a").cast("double") * F.col("n_b")
     return pairs.withColumn("lift", F.col("n_both").cast("double") * n_jobs / expected)
+
+
+def precision(labelled_jobs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per keyword, the jobs that it admits by their `label`, and those of them that no other keyword admits."""
+    keywords = vocabulary(runs)
+    titles = labelled_jobs.select("id", "label", folded("title").alias("title_folded"))
+    hits = match_vocabulary(titles, keywords).select(
+        "keyword", "id", "label", (F.count("*").over(Window.partitionBy("id")) == 1).alias("is_sole")
+    )
+    label, is_sole = F.col("label"), F.col("is_sole")
+    return (
+        hits.unionByName(keywords, allowMissingColumns=True)
+        .groupBy("keyword")
+        .agg(
+            F.count("id").alias("n_jobs"),
+            F.count_if(label).alias("n_relevant"),
+            F.count_if(~label).alias("n_irrelevant"),
+            F.try_divide(F.count_if(label), F.count(label)).alias("relevant_share"),
+            F.count_if(label & is_sole).alias("n_sole_relevant"),
+            F.count_if(~label & is_sole).alias("n_sole_irrelevant"),
+        )
+    )

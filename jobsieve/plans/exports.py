@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobsieve.operators import exports, ingest
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.scratch import scratch_path
+from jobsieve.sources.store import JobStore
 from jobsieve.sources.tables import Tables
 
 
@@ -43,3 +44,10 @@ def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load other installations' exports, setting damaged records aside and skipping known jobs."""
     tables = Tables(spark, data_dir)
     return exports.import_exports(own_store(tables), tables.spread("export_lines"), scratch_path(spark, "quarantine"))
+
+
+def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a store from a folder of CSV backups, setting damaged records and files aside."""
+    store = JobStore.create(spark, scratch_path(spark, "store"))
+    exports.restore_exports(store, Tables(spark, data_dir).spread("export_files"), scratch_path(spark, "quarantine"))
+    return store.read()

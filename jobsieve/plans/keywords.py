@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.models.relevance import label_jobs
 from jobsieve.operators import covering, search_yield, vocabulary
 from jobsieve.sources.tables import Tables
 
@@ -55,3 +56,9 @@ def keyword_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills that job titles ask for together."""
     tables = Tables(spark, data_dir)
     return vocabulary.cooccurrence(tables.spread("jobs"), tables.read("crawl_runs"))
+
+
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the jobs that each keyword admits readers found relevant, and what dropping it would lose."""
+    tables = Tables(spark, data_dir)
+    return vocabulary.precision(label_jobs(tables.spread("jobs"), tables.read("job_labels")), tables.read("crawl_runs"))

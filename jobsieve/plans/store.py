@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.functions.text import job_hash
 from jobsieve.operators import ingest, maintenance, views
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.scratch import scratch_path
@@ -65,7 +66,22 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.audit_store(read_jobs(spark, tables.path("jobs")), tables.read("boards"))
 
 
+def enforce_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the jobs and then the submissions into a copy of the peer's store, and tell what it refused."""
+    tables = Tables(spark, data_dir)
+    store = JobStore.create(spark, scratch_path(spark, "store"), copy_of=tables.path("peer_jobs"))
+    submitted = ingest.with_insert_times(tables.spread("job_submissions"), "submitted_at").withColumns(
+        {"id": F.col("submission_id"), "job_hash": job_hash("source", "title", "company")}
+    )
+    first, second = (
+        store.append(rows).select(F.lit(batch).alias("batch"), "*")
+        for batch, rows in enumerate([tables.read("jobs"), submitted], start=1)
+    )
+    return first.union(second)
+
+
 def _loaded_store(tables: Tables) -> JobStore:
     store = JobStore.create(tables.spark, scratch_path(tables.spark, "store"))
-    store.append(tables.read("jobs"))
+    original = JobStore.open(tables.spark, tables.path("jobs"))
+    store.commit_new(original.read(), original.last_id)
     return store

@@ -1,9 +1,11 @@
 """Writing ordered CSV files in parallel, and putting them in the place of earlier ones.
 
 Files are named `part-000000.csv` and so on. A new export overwrites exactly those names and deletes
-nothing, so a folder given by mistake loses none of its other files.
+nothing, so a folder given by mistake loses none of its other files. While files are being replaced, the
+list `_export.json` beside them is empty, so that readers notice an export that stopped halfway.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +22,29 @@ _PART_NAME = "part-{:06d}.csv"
 _PART_PATTERN = re.compile(r"part-\d{6}\.csv")
 _TASK_FILE_PATTERN = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 _PARALLEL_RENAMES = 32
+_FILE_LIST = "_export.json"
+
+
+class ExportError(RuntimeError):
+    """An export cannot be read as a whole."""
+
+
+def files_below(path: Location, only_exported: bool = False) -> list[str]:
+    """The file at `path`, or all below it under any name. Raises `ExportError` for a missing or torn export.
+
+    With `only_exported`, the other files in a folder that an export has written to are left out.
+    """
+    if not path.exists():
+        raise ExportError(f"no export at {path.path}")
+    if path.is_file():
+        return [path.path]
+    if (path / _FILE_LIST).exists():
+        exported = json.loads((path / _FILE_LIST).read_text())
+        if not exported or not set(exported) <= set(path.names()):
+            raise ExportError(f"the export at {path.path} is incomplete; write it again")
+        if only_exported:
+            return [(path / name).path for name in exported]
+    return [file for name in path.names() for file in files_below(path / name, only_exported)]
 
 
 def write_csv(
@@ -74,7 +99,8 @@ def _put_in_place(written: Location, target: Location, header: str) -> None:
         del files[0]
     names = [_PART_NAME.format(number) for number in range(len(files))]
     left_over = {_PART_NAME.format(0), *filter(_PART_PATTERN.fullmatch, target.names())}.difference(names)
-    target.make_folder()
+    (target / _FILE_LIST).write_text("[]", replace=True)
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
         list(pool.map(lambda file, name: file.move_to(target / name, replace=True), files, names))
         list(pool.map(lambda name: (target / name).write_text(header + LINE_ENDING, replace=True), left_over))
+    (target / _FILE_LIST).write_text(json.dumps(names or [_PART_NAME.format(0)]), replace=True)

@@ -1,5 +1,7 @@
 """Declared schemas. Nothing is inferred from files, so a read starts without opening them."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -68,12 +70,18 @@ INPUT_TABLES = {
         submission_id=_LONG, source=_TEXT, title=_TEXT, company=_TEXT, link=_TEXT, submitted_at=_TIME
     ),
     "export_lines": _table(line_id=_LONG, file_name=_TEXT, line_text=_TEXT),
+    "export_files": _table(file_id=_LONG, file_name=_TEXT, content=_TEXT),
     "saved_searches": _table(search_id=_LONG, keyword=_TEXT, source=_TEXT),
     "job_labels": _table(job_id=_LONG, relevant=BooleanType(), labeled_at=_TIME),
     "pages": _table(page_id=_LONG, url=_TEXT, html=_TEXT),
 }
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows with this schema, in a form that lets the optimizer drop joins against it."""
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
 class SchemaError(ValueError):
     """A table does not have the columns that it should."""
 

@@ -4,16 +4,19 @@
     <location>/_versions/<n>.json the batches that make up version n, and the last id handed out
 
 A change writes its batch and then publishes the next version. A stop before that leaves the old
-version readable, and of two writers that start from one version only the first can publish.
+version readable, and of two writers that start from one version only the first can publish. A batch
+of new jobs gets its name `added-*` only once it is published, so followers never see any other.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -21,14 +24,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.sources.constraints import admit
 from jobsieve.sources.files import Location
-from jobsieve.sources.schemas import JOB_COLUMNS, JOBS, require_jobs_schema
-from jobsieve.sources.tables import empty_table
+from jobsieve.sources.schemas import JOB_COLUMNS, JOBS, empty_table, require_jobs_schema
 
 SMALL_BATCH_BYTES = 1 << 30
 
-_OWN_BATCH = re.compile("data/(?:added|rewritten)-[0-9a-f]{32}")
-_READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError)
+_READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError, OSError)
 
 
 class StoreError(RuntimeError):
@@ -79,7 +81,9 @@ class JobStore:
         try:
             versions = (root / "_versions").names()
             if versions:
-                return cls(root, _Version(**json.loads((root / "_versions" / versions[-1]).read_text())))
+                store = cls(root, _read_version(root, versions[-1]))
+                store._name_published_batch()
+                return store
             _require_jobs_table(root)
             return cls(root, _Version(0, [root.absolute()] if root.is_file() else root.names(), None))
         except _READ_FAILURES as error:
@@ -89,7 +93,7 @@ class JobStore:
     def create(cls, spark: SparkSession, location: str, copy_of: str | None = None) -> JobStore:
         """Open the store, creating it first if it is absent. An existing store keeps its rows.
 
-        A new store is empty, or a copy-on-write copy of the Parquet jobs table at `copy_of`: it
+        A new store is empty, or a copy-on-write copy of the store or jobs table at `copy_of`: it
         reads that table's files, which it never changes, and writes all its changes to `location`.
         """
         root = Location(spark, location)
@@ -99,9 +103,9 @@ class JobStore:
         if copy_of is None:
             store._publish([], None)
         else:
-            original = Location(spark, copy_of)
-            _require_jobs_table(original)
-            store._publish([original.absolute()], None)
+            original = cls.open(spark, copy_of)
+            batches = [Location(spark, original._path(batch)).absolute() for batch in original._version.batches]
+            store._publish(batches, original._version.last_id)
         return store
 
     @property
@@ -115,18 +119,32 @@ class JobStore:
         """The jobs of this version. Later changes to the store do not alter the frame."""
         return self._read(self._version.batches)
 
-    def append(self, jobs: DataFrame, last_id: int | None = None) -> None:
-        """Add rows that have their ids. Giving the greatest of them saves looking it up."""
-        self._commit("added", self._version.batches, jobs, last_id)
-
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], last_id: int | None = None) -> None:
-        """Replace the batches that hold any of the `keys`, such as ids, with `change` of their rows.
-
-        All other batches stay as they are. If `change` adds jobs, `last_id` is their greatest id.
+    def append(self, jobs: DataFrame) -> DataFrame:
+        """Add rows that bring their own ids and hashes, less those that `admit` refuses, and return its report."""
+        accepted, report = admit(_job_columns(jobs), self.read())
+        if not accepted.isEmpty():
+            self._commit(self._version.batches, None, accepted, None)
+        return report
+
+    def commit_new(self, jobs: DataFrame, last_id: int) -> None:
+        """The last step of an ingest, which has itself checked and numbered the rows against this version."""
+        self._commit(self._version.batches, None, jobs, last_id)
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        new_jobs: DataFrame | None = None,
+        last_id: int | None = None,
+    ) -> None:
+        """Replace the files that hold any of the `keys`, such as ids, with `change` of their rows.
+
+        All other files stay as they are. `new_jobs`, with ids up to `last_id`, join in the same version.
         """
-        touched = self._batches_holding(keys)
-        kept = [batch for batch in self._version.batches if batch not in touched]
-        self._commit("rewritten", kept, change(self._read(touched)), self.last_id if last_id is None else last_id)
+        touched, kept = self._files_holding(keys)
+        if touched or new_jobs is not None:
+            changed = change(self._read(touched)) if touched else None
+            self._commit(kept, changed, new_jobs, self.last_id if last_id is None else last_id)
 
     def clear(self) -> None:
         """Drop every job. The table stays, and ids go on from where they were."""
@@ -138,34 +156,51 @@ class JobStore:
         small = [batch for batch in batches if Location(self.spark, self._path(batch)).size() < small_bytes]
         if len(small) > 1:
             large = [batch for batch in batches if batch not in small]
-            self._commit("rewritten", large, self._read(small).hint("rebalance"), self.last_id)
+            self._commit(large, self._read(small).hint("rebalance"), None, self.last_id)
 
     def unused_batches(self) -> list[str]:
         """Folders that this version does not read, for an operator to expire when no job runs."""
         written = (f"data/{name}" for name in (self._root / "data").names())
-        return [self._path(batch) for batch in written if batch not in self._version.batches]
-
-    def _batches_holding(self, keys: DataFrame) -> list[str]:
-        batches = self._version.batches
-        if len(batches) <= 1:
-            return batches
-        own_batch = F.regexp_extract("_metadata.file_path", rf"/({_OWN_BATCH.pattern})/[^/]+\z", 1)
-        rows = self.read().select(*keys.columns, own_batch.alias("batch"))
-        found = {row.batch for row in rows.join(keys, keys.columns, "left_semi").select("batch").distinct().collect()}
-        # The files of a table that was taken over count together, under ''.
-        return [batch for batch in batches if (batch if _OWN_BATCH.fullmatch(batch) else "") in found]
-
-    def _commit(self, kind: str, kept: list[str], jobs: DataFrame, last_id: int | None) -> None:
-        jobs = jobs.select(JOB_COLUMNS)
-        require_jobs_schema(jobs.schema)
+        in_use = {"/".join(batch.split("/")[:2]) for batch in self._version.batches}
+        return [self._path(batch) for batch in written if batch not in in_use]
+
+    def _files_holding(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that hold any of the keys, and the rest of the store, as whole batches where possible."""
+        touched, kept = [], []
+        if not self._version.batches:
+            return touched, kept
+        rows = self.read().select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        found = {_plain_path(row.file_path) for row in rows.select("file_path").distinct().collect()}
+        for batch in self._version.batches:
+            root = urlparse(quote(Location(self.spark, self._path(batch)).absolute(), safe="/:")).path
+            paths = map(_plain_path, self._read([batch]).inputFiles())
+            files = {batch + path.removeprefix(unquote(root)): path in found for path in paths}
+            touched += [file for file, is_hit in files.items() if is_hit]
+            kept += [file for file, is_hit in files.items() if not is_hit] if any(files.values()) else [batch]
+        return touched, kept
+
+    def _commit(
+        self, kept: list[str], rewritten: DataFrame | None, added: DataFrame | None, last_id: int | None
+    ) -> None:
+        given = {"rewritten": rewritten, "added": added}
+        new = {f"data/{kind}-{uuid.uuid4().hex}": _job_columns(jobs) for kind, jobs in given.items() if jobs}
         if self._version.number == 0:
             # Record which files make up a plain table before any others appear beside them.
             self._publish(self._version.batches, self.last_id)
-        batch = f"data/{kind}-{uuid.uuid4().hex}"
-        jobs.write.parquet(self._path(batch))
+        for batch, jobs in new.items():
+            jobs.write.parquet(self._path(_unpublished(batch)))
         if last_id is None and self._version.last_id is not None:
-            last_id = _greatest_id(self._read([batch]), self.last_id)
-        self._publish([*kept, batch], None if last_id is None else max(last_id, self.last_id))
+            last_id = _greatest_id(self._read([*map(_unpublished, new)]), self.last_id)
+        self._publish([*kept, *new], None if last_id is None else max(last_id, self.last_id))
+        self._name_published_batch()
+
+    def _name_published_batch(self) -> None:
+        """If a writer stops right after publishing, whoever opens the store next does this for it."""
+        for batch in self._version.batches[-1:]:
+            target = self._root / batch
+            if batch != _unpublished(batch) and not target.exists():
+                with suppress(FileExistsError):
+                    (self._root / _unpublished(batch)).move_to(target)
 
     def _publish(self, batches: list[str], last_id: int | None) -> None:
         if self._root.is_file():
@@ -192,11 +227,20 @@ def read_jobs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_added_jobs(spark: SparkSession, location: str) -> DataFrame:
-    """The jobs that have been and will be appended to a store, as a stream.
+    """Every job that has entered or will enter a store, once and as it was then, as a stream."""
+    root, store = Location(spark, location), JobStore.open(spark, location)
+    versions = (root / "_versions").names()
+    folders: dict[str, list[str]] = {}
+    for batch in (_read_version(root, versions[0]) if versions else store._version).batches:
+        folder, _, name = store._path(batch).rpartition("/")
+        folders.setdefault(folder, []).append(name)
+    patterns = [f"{root.path}/data/added-*", *(f"{folder}/{{{','.join(names)}}}" for folder, names in folders.items())]
+    return reduce(DataFrame.union, (spark.readStream.schema(JOBS).parquet(pattern) for pattern in patterns))
 
-    An append that stops just before publishing is seen already, so its repetition is dropped.
-    """
-    return spark.readStream.schema(JOBS).parquet(f"{location}/data/added-*").dropDuplicates(["id", "job_hash"])
+
+def has_versions(spark: SparkSession, location: str) -> bool:
+    """Whether the location holds a store that was created or changed here, rather than plain Parquet."""
+    return (Location(spark, location) / "_versions").exists()
 
 
 def check_store(spark: SparkSession, location: str) -> StoreStatus:
@@ -218,6 +262,25 @@ def check_stores(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def _read_version(root: Location, name: str) -> _Version:
+    return _Version(**json.loads((root / "_versions" / name).read_text()))
+
+
+def _unpublished(batch: str) -> str:
+    """The name under which a batch is written."""
+    return batch.replace("data/added-", "data/offered-") if batch.startswith("data/") else batch
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
+def _job_columns(jobs: DataFrame) -> DataFrame:
+    jobs = jobs.select(JOB_COLUMNS)
+    require_jobs_schema(jobs.schema)
+    return jobs
+
+
 def _require_jobs_table(table: Location) -> None:
     require_jobs_schema(table.spark.read.parquet(table.path).schema)
 

@@ -1,11 +1,15 @@
 """The input tables: `<name>.parquet`, a file or a folder, under one folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jobsieve.sources.files import Location
-from jobsieve.sources.schemas import INPUT_TABLES
+from jobsieve.sources.schemas import INPUT_TABLES, JOBS
+from jobsieve.sources.store import has_versions, read_jobs
 
 # By default, Spark gives a scan task between these amounts of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -13,18 +17,23 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 # Compressed text of this size already keeps a core busy for longer than a shuffle takes.
 _WORTH_A_TASK_BYTES = 256 << 10
 
+_store: ContextVar[str | None] = ContextVar("jobs_store", default=None)
+
 
 class Tables:
-    """Reads input tables with their declared schemas."""
+    """Reads input tables with their declared schemas. A table of jobs may be a store."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._store = _store.get()
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return str(self._store) if name == "jobs" and self._store else f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if INPUT_TABLES[name] is JOBS and has_versions(self.spark, self.path(name)):
+            return read_jobs(self.spark, self.path(name))
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
@@ -44,9 +53,14 @@ class Tables:
         return table
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows with this schema, in a form that lets the optimizer drop joins against it."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+@contextmanager
+def using_store(location: str | None) -> Iterator[None]:
+    """Within the block, the store at `location` is the `jobs` table of every folder."""
+    token = _store.set(location)
+    try:
+        yield
+    finally:
+        _store.reset(token)
 
 
 def _largest_split_share(table: DataFrame) -> float:

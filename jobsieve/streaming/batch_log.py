@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jobsieve.sources.files import Location
-from jobsieve.sources.tables import empty_table
+from jobsieve.sources.schemas import empty_table
 from jobsieve.streaming.runner import resumable
 
 

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobsieve.functions.markup import CardLayout
 from jobsieve.operators.extraction import JOB_CARD_LAYOUT
-from jobsieve.operators.ingest import append_numbered, ingest_pages, is_valid_submission, number_submissions
+from jobsieve.operators.ingest import append_numbered, is_valid_submission, number_submissions, save_pages
 from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.sources.tables import Tables
-from jobsieve.streaming.batch_log import Totals
+from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import resumable
 
 COMPACT_EVERY = 64
@@ -31,15 +31,28 @@ def ingest_arriving_pages(
 ) -> DataStreamWriter:
     """Store each batch's unseen jobs. The first batch to bring a job wins, and in it crawl order.
 
-    Runs and boards are read from `tables` anew for each batch. A run must be there before its pages.
+    Runs and boards are read from `tables` anew for each batch. Pages that come before their run wait under
+    `location`. They are offered again with every later batch, and whenever the job is defined anew.
     """
     spark = pages.sparkSession
+    waiting = BatchLog(spark, location, pages.schema.toDDL())
+
+    def offer(store: JobStore, offered: DataFrame) -> DataFrame:
+        """Returns the pages whose run is still unknown."""
+        runs = tables.read("crawl_runs")
+        save_pages(store, offered, runs, tables.read("boards"), layout)
+        return offered.join(runs.select("run_id"), "run_id", "left_anti")
 
     def save(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
-            store = _store_for(batch_id, spark, store_location)
-            ingest_pages(store, batch, tables.read("crawl_runs"), tables.read("boards"), layout)
+            earlier = waiting.read([key for key in waiting.batch_ids() if key < batch_id][-1:])
+            early = offer(_store_for(batch_id, spark, store_location), batch.unionByName(earlier))
+            if not (earlier.isEmpty() and early.isEmpty()):
+                waiting.write(early, batch_id)
 
+    if newest := waiting.batch_ids()[-1:]:
+        with temporary_scratch(spark):
+            offer(JobStore.create(spark, store_location), waiting.read(newest))
     return resumable(pages, location).foreachBatch(save)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobsieve.functions.times import HOUR_SECONDS, period_start
 from jobsieve.operators.saved_searches import search_hits
 from jobsieve.operators.views import rank_summary_lines
+from jobsieve.sources.schemas import JOBS
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import resumable
@@ -74,11 +75,27 @@ def last_24h(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_saved_searches(jobs: DataFrame, saved_searches: DataFrame, location: str) -> DataStreamWriter:
     """Append one alert to the outbox for each arriving job and each saved search that it fits."""
-    hits = search_hits(jobs.select(F.col("id").alias("job_id"), "source", "title", "company"), saved_searches)
-    return resumable(hits, location).foreachBatch(BatchLog(jobs.sparkSession, location, _ALERTS).write)
+    spark = jobs.sparkSession
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(F.col("id").alias("job_id"), "source", "title", "company")
+        BatchLog(spark, location, _ALERTS).write(search_hits(arrived, saved_searches), batch_id)
+
+    return resumable(jobs, location).foreachBatch(alert)
 
 
 def alerts(spark: SparkSession, location: str) -> DataFrame:
     """All alerts in the outbox."""
     outbox = BatchLog(spark, location, _ALERTS)
     return outbox.read(outbox.batch_ids())
+
+
+def watch_new_jobs(jobs: DataFrame, location: str) -> DataStreamWriter:
+    """Append each arriving job to an outbox for downstream readers, exactly once."""
+    return resumable(jobs, location).foreachBatch(BatchLog(jobs.sparkSession, location, JOBS.toDDL()).write)
+
+
+def delivered_jobs(spark: SparkSession, location: str) -> DataFrame:
+    """All jobs in the outbox."""
+    outbox = BatchLog(spark, location, JOBS.toDDL())
+    return outbox.read(outbox.batch_ids())

@@ -29,9 +29,15 @@ def test_from_crawl_to_clear(spark, sample_dir, tmp_path, capsys):
     run("export", tmp_path / "export")
     run("list", "--limit", 0, "--output", tmp_path / "listing")
     assert spark.read.parquet(str(tmp_path / "listing")).count() == n_jobs
+    assert len(run("list", "--limit", 0).split("\n")) == n_jobs + 2
+    assert main(["query", "views.count_jobs", sample_dir, "--store", store], spark) == 0
+    assert capsys.readouterr().out == f"n_jobs\n{n_jobs}\n"
+    n_with_source = read_jobs(spark, store).where("source != ''").count()
     run("clear")
     assert "is empty" in run("status", status=1)
-    assert f"{n_jobs} jobs added" in run("restore", tmp_path / "export")
+    assert "rejected" in run("restore", tmp_path / "export")
+    assert read_jobs(spark, store).count() == n_with_source
+    assert spark.read.parquet(f"{store}/_rejected/records").count() == n_jobs - n_with_source
 
 
 def test_planning_and_ready_made_queries(spark, sample_dir, capsys):

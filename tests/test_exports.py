@@ -4,8 +4,12 @@ import csv
 import io
 from random import Random
 
+import pytest
+
 from jobsieve.operators import exports, ingest
 from jobsieve.plans.workspace import own_store
+from jobsieve.sources.csv_files import ExportError
+from jobsieve.sources.files import Location
 from jobsieve.sources.store import JobStore
 from jobsieve.sources.tables import Tables
 from tests.support import assert_same_rows, at, frame, job, rows_of, table_rows
@@ -45,11 +49,42 @@ def test_any_text_is_read_back_as_it_was_written(spark, tmp_path):
     assert_same_rows(rows_of(exports.read_export(spark, str(tmp_path))), [{**row, "created_at": ""} for row in texts])
 
 
-def test_a_single_file_with_plain_line_feeds_is_restored_once(spark, tmp_path):
-    file, store = tmp_path / "old.csv", JobStore.create(spark, tmp_path / "store")
-    file.write_text(f'{HEADER.strip()}\ns,"b, c",x,,2019-01-02 00:00:00\ns,a,x,/a,2019-01-01 00:00:00\n')
-    assert [exports.restore_export(store, exports.read_export(spark, str(file))) for _ in range(2)] == [2, 0]
-    assert {(row.id, row.title, row.link) for row in store.read().collect()} == {(1, "a", "/a"), (2, "b, c", None)}
+def test_restoring_accounts_for_every_record_and_stores_no_junk(spark, tmp_path):
+    # The damaged records are made up for the test.
+    day = "2019-01-02 00:00:00"
+    damaged = ["s,cut of", f"s;a;x;;{day}", f",no source,x,,{day}", "s,t,x,,2019-02-30 00:00:00", f's,"open,x,,{day}']
+    sound = ["s,a,x,/a,2019-01-01 00:00:00", "s,undated,x,,", f's,"b,\r\n""c""",x,,{day}', f"s,A ,x,,{day}"]
+    files = {
+        "old backup": "\n".join([HEADER.strip(), *damaged, "", *sound]),
+        "marked.CSV": f"\ufeff{HEADER}s,d,x,,{day}\r\n{HEADER}",
+        "report.csv": f"{exports.REPORT_HEADER}\r\ns,local,x,,{day}\r\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    store, quarantine = JobStore.create(spark, tmp_path / "store"), str(tmp_path / "quarantine")
+    for counts in ([(True, 1, 0, 0), (True, 3, 1, 5)], [(True, 0, 1, 0), (True, 0, 4, 5)]):
+        report = exports.restore_exports(store, exports.read_files(spark, tmp_path / "in"), quarantine)
+        assert [row[1:] for row in report.orderBy("file_name").collect()] == [*counts, (False, 0, 0, 2)]
+    assert [row.title for row in store.read().orderBy("id").collect()] == ["a", 'b,\r\n"c"', "d", "undated"]
+    assert spark.read.parquet(quarantine).count() == 7
+
+
+def test_an_export_that_stopped_between_renames_is_refused(spark, tmp_path, monkeypatch):
+    jobs, move = frame(spark, "jobs", [job(1, "a")]), Location.move_to
+
+    def stop_at_records(file, target, replace=False):
+        if target.path.endswith(".csv"):
+            raise InterruptedError
+        move(file, target, replace)
+
+    exports.export_csv(jobs, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_at_records)
+        exports.export_csv(jobs, tmp_path)
+    for read in (exports.read_export, exports.read_files):
+        with pytest.raises(ExportError, match="incomplete"):
+            read(spark, str(tmp_path))
 
 
 def test_an_empty_store_gives_the_header_alone(spark, tmp_path):
@@ -64,7 +99,7 @@ def test_a_smaller_export_replaces_all_records_and_spares_other_files(spark, odd
     assert "".join(bodies(tmp_path)) == expected_records([job(1, "only")])
     assert [row.title for row in exports.read_export(spark, str(tmp_path)).collect()] == ["only"]
     assert (tmp_path / "notes.csv").read_text() == "mine"
-    assert not list(tmp_path.glob("_*"))
+    assert [path.name for path in tmp_path.glob("_*")] == ["_export.json"]
 
 
 def test_the_report_fits_worksheets_and_follows_the_given_zone(spark, tmp_path):

@@ -59,7 +59,7 @@ def page(page_id, *titles, **values):
     return {"page_id": page_id, **request, "html": html, "fetched_at": NOON, **values}
 
 
-@pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (JobStore, "append")])
+@pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (JobStore, "commit_new")])
 def test_insert_counters_survive_a_crash_at_either_step(spark, tmp_path, owner, method):
     store = str(tmp_path / "store")
     feed = Feed(spark, tmp_path, "job_submissions", ingest.insert_arriving_jobs, store)
@@ -75,11 +75,30 @@ def test_the_first_batch_wins_and_within_it_the_first_card(spark, tmp_path):
     store = str(tmp_path / "store")
     tables = Tables(spark, odd_tables.write(tmp_path, {"crawl_runs": [{"run_id": 1, "keywords": ["ti"]}]}))
     feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store)
-    feed.deliver_and_crash_after(JobStore, "append", page(3, "ti"), page(2, "Ti", "TI"))
+    feed.deliver_and_crash_after(JobStore, "commit_new", page(3, "ti"), page(2, "Ti", "TI"))
     feed.deliver(page(1, "tI", "ti 2"), page(2, "Ti", "TI"))
     assert sorted((row.id, row.title) for row in read_jobs(spark, store).collect()) == [(1, "Ti"), (2, "ti 2")]
 
 
+def test_a_page_waits_for_its_run(spark, tmp_path):
+    store, tables = str(tmp_path / "store"), Tables(spark, odd_tables.write(tmp_path, {}))
+    feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store)
+    feed.deliver_and_crash_after(BatchLog, "write", page(1, "ti"))
+    feed.deliver(page(2, "ti 2", run_id=2))
+    odd_tables.write(tmp_path, {"crawl_runs": [{"run_id": 1, "keywords": ["ti"]}]})
+    for _ in range(2):
+        feed.resume()
+        assert [row.title for row in read_jobs(spark, store).collect()] == ["ti"]
+
+
+def test_fetch_errors_count_once_across_a_crash(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "listing_pages", crawl_monitors.watch_fetch_errors)
+    feed.deliver_and_crash_after(BatchLog, "write", page(1, status=503), page(2, status=200))
+    feed.deliver(page(1, status=503), page(3, error="timeout"), page(4, status=301))
+    [hour] = crawl_monitors.fetch_errors(spark, feed.location).collect()
+    assert (hour.n_pages, hour.n_transport_errors, hour.n_http_errors, hour.error_rate) == (4, 1, 1, 0.5)
+
+
 def test_a_late_card_joins_two_spells(spark, tmp_path):
     def card(seq, hours):
         time = NOON + timedelta(hours=hours)
