@@ -30,20 +30,23 @@ def near_duplicates(
     block = F.xxhash64("source", folded("company"))
     titles = jobs.select("id", F.col("id").alias("tag"), block.alias("block"), "title")
     earlier = F.when(F.col("low_tag") < F.col("tag"), F.col("low_id"))
-    return _best_partners(titles, earlier, threshold, max_subsets).withColumnRenamed("partner", "earlier_id")
+    return _best_partners(titles, earlier, threshold, max_subsets, True).withColumnRenamed("partner", "earlier_id")
 
 
 def similar_jobs(
-    jobs: DataFrame, threshold: Fraction = RECOMMENDATION_SIMILARITY, max_subsets: int = MAX_SUBSETS
+    jobs: DataFrame, threshold: Fraction = RECOMMENDATION_SIMILARITY, max_subsets: int = MAX_SUBSETS, exact: bool = True
 ) -> DataFrame:
-    """For each job, the `similar_id` of a most similar job at another company, on any source."""
+    """For each job, the `similar_id` of a most similar job at another company, on any source.
+
+    Unless `exact`, long titles cost linear time however alike they are, and a few miss their best partner.
+    """
     titles = jobs.select("id", F.xxhash64(folded("company")).alias("tag"), F.lit(0).alias("block"), "title")
     tag = F.col("tag")
     elsewhere = F.when(F.col("low_tag") != tag, F.col("low_id")).when(F.col("high_tag") != tag, F.col("high_id"))
-    return _best_partners(titles, elsewhere, threshold, max_subsets).withColumnRenamed("partner", "similar_id")
+    return _best_partners(titles, elsewhere, threshold, max_subsets, exact).withColumnRenamed("partner", "similar_id")
 
 
-def _best_partners(titles: DataFrame, choice: Column, threshold: Fraction, max_subsets: int) -> DataFrame:
+def _best_partners(titles: DataFrame, choice: Column, threshold: Fraction, max_subsets: int, exact: bool) -> DataFrame:
     """Per job with a partner in its `block`: `id`, `partner` and `similarity`.
 
     `choice` picks an id from the `OWNERS` columns for a job with a given `tag`, or gives null.
@@ -53,7 +56,7 @@ def _best_partners(titles: DataFrame, choice: Column, threshold: Fraction, max_s
     jobs = materialize(_with_cores(titles, threshold))
     owned = jobs.withColumns(dict(zip(OWNERS, map(F.col, ["tag", "id", "tag", "id"]))))
     cores = materialize(owned.groupBy(*CORE_KEY, "size", "core").agg(*best_owners()))
-    offers = materialize(offers_to_cores(cores, threshold, max_subsets))
+    offers = materialize(offers_to_cores(cores, threshold, max_subsets, exact))
     similarity = F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
     best_first = F.struct(-F.col("similarity"), "partner")
     return (

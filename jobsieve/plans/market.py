@@ -38,4 +38,4 @@ def near_duplicate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each job, one with a very similar title at another company."""
-    return similarity.similar_jobs(Tables(spark, data_dir).spread("jobs"))
+    return similarity.similar_jobs(Tables(spark, data_dir).spread("jobs"), exact=False)

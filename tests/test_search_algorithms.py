@@ -27,20 +27,23 @@ def variants():
     return jobs
 
 
-def assert_best_recommendations(found, jobs):
+def assert_best_recommendations(found, jobs, allowed_misses=0.0):
     titles = {row["id"]: (word_set(row["title"]), fold(row["company"])) for row in jobs}
     best = {
         key: max((jaccard(words, other) for other, elsewhere in titles.values() if elsewhere != company), default=0)
         for key, (words, company) in titles.items()
     }
-    assert sorted((row["id"], row["similarity"]) for row in found) == sorted(x for x in best.items() if x[1] >= 0.7)
+    similarities = {row["id"]: row["similarity"] for row in found}
+    wanted = {key: value for key, value in best.items() if value >= 0.7}
+    assert len(similarities) == len(found) and all(value >= 0.7 for value in similarities.values())
+    assert sum(similarities.get(key) != value for key, value in wanted.items()) <= allowed_misses * len(wanted)
     for row in found:
         (words, company), (other, elsewhere) = titles[row["id"]], titles[row["similar_id"]]
         assert company != elsewhere and jaccard(words, other) == row["similarity"]
 
 
 def test_each_job_is_recommended_a_best_partner(spark, data_dir):
-    assert_best_recommendations(rows_of(market.similar_jobs(spark, data_dir)), table_rows(data_dir, "jobs"))
+    assert_best_recommendations(rows_of(market.similar_jobs(spark, data_dir)), table_rows(data_dir, "jobs"), 0.02)
 
 
 @pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
@@ -62,6 +65,11 @@ def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subset
     assert_same_rows(rows_of(found), expected)
 
 
+def test_neighbours_find_nearly_all_best_partners(spark, variants):
+    found = similarity.similar_jobs(frame(spark, "jobs", variants), max_subsets=50, exact=False)
+    assert_best_recommendations(rows_of(found), variants, allowed_misses=0.05)
+
+
 def test_recommendations_do_not_depend_on_chunks_or_salts(spark, variants, as_if_large, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(overlaps, "SUBSETS_PER_CHUNK", 1)
