@@ -19,7 +19,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, location = Tables(spark, data_dir), scratch_path(spark, "page-ingest")
     store = own_store(tables)
     job = partial(ingest.ingest_arriving_pages, tables=tables, store_location=store.location, location=location)
-    replay({"listing_pages": tables.spread("listing_pages")}, job)
+    replay(tables, ["listing_pages"], job)
     return read_jobs(spark, store.location).select(
         "job_hash",
         "source",
@@ -37,23 +37,21 @@ def stream_insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, location = Tables(spark, data_dir), scratch_path(spark, "inserts")
     store_location = own_store(tables).location
     job = partial(ingest.insert_arriving_jobs, store_location=store_location, location=location)
-    replay({"job_submissions": tables.read("job_submissions")}, job)
+    replay(tables, ["job_submissions"], job)
     return ingest.insert_counters(spark, store_location, location)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's total, jobs per source and most active companies, kept current as jobs arrive."""
     location = scratch_path(spark, "summary")
-    jobs = Tables(spark, data_dir).read("jobs")
-    replay({"jobs": jobs}, partial(store_monitors.watch_summary, location=location))
+    replay(Tables(spark, data_dir), ["jobs"], partial(store_monitors.watch_summary, location=location))
     return store_monitors.current_summary(spark, location)
 
 
 def stream_last_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many jobs each source added in the last 24 hours."""
     location = scratch_path(spark, "last-24h")
-    jobs = Tables(spark, data_dir).read("jobs")
-    replay({"jobs": jobs}, partial(store_monitors.watch_last_24h, location=location))
+    replay(Tables(spark, data_dir), ["jobs"], partial(store_monitors.watch_last_24h, location=location))
     return store_monitors.last_24h(spark, location)
 
 
@@ -61,15 +59,15 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving job and saved search that it fits."""
     tables, location = Tables(spark, data_dir), scratch_path(spark, "alerts")
     job = partial(store_monitors.watch_saved_searches, saved_searches=tables.read("saved_searches"), location=location)
-    replay({"jobs": tables.spread("jobs")}, job)
+    replay(tables, ["jobs"], job)
     return store_monitors.alerts(spark, location)
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's failure rate, hour by hour."""
     location = scratch_path(spark, "fetch-errors")
-    pages = Tables(spark, data_dir).read("listing_pages").drop("html")
-    replay({"listing_pages": pages}, partial(crawl_monitors.watch_fetch_errors, location=location))
+    job = partial(crawl_monitors.watch_fetch_errors, location=location)
+    replay(Tables(spark, data_dir), ["listing_pages"], job, unused=["html"])
     return crawl_monitors.fetch_errors(spark, location)
 
 
@@ -77,13 +75,12 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run has got."""
     tables, location = Tables(spark, data_dir), scratch_path(spark, "run-progress")
     job = partial(crawl_monitors.watch_run_progress, location=location)
-    replay({"crawl_runs": tables.read("crawl_runs"), "listing_pages": tables.read("listing_pages").drop("html")}, job)
+    replay(tables, ["crawl_runs", "listing_pages"], job, unused=["html"])
     return crawl_monitors.run_progress(spark, location)
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each job stayed listed."""
     location = scratch_path(spark, "listing-spells")
-    cards = Tables(spark, data_dir).spread("job_cards")
-    replay({"job_cards": cards}, partial(crawl_monitors.watch_listing_spells, location=location))
+    replay(Tables(spark, data_dir), ["job_cards"], partial(crawl_monitors.watch_listing_spells, location=location))
     return crawl_monitors.listing_spells(spark, location)

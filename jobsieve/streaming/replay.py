@@ -1,13 +1,17 @@
 """Backfilling a streaming job from tables that exist already."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobsieve.sources.files import Location
+from jobsieve.sources.schemas import INPUT_TABLES
 from jobsieve.sources.scratch import scratch_path
+from jobsieve.sources.store import has_versions
+from jobsieve.sources.tables import Tables
 from jobsieve.streaming.runner import catch_up, read_arrivals, start
 
 DELIVERIES = 3
@@ -17,13 +21,42 @@ _LARGEST_STATE_PARTITION_BYTES = 1 << 30
 
 
 def replay(
-    tables: Mapping[str, DataFrame], define_job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+    tables: Tables, names: Sequence[str], define_job: Callable[..., DataStreamWriter], unused: Sequence[str] = ()
 ) -> None:
-    """Feed whole input tables, given by name, to a job. `define_job` gets one stream per table.
+    """Feed whole input tables to a job in several batches, with a stop and a restart between them.
 
-    Rows are dealt to several deliveries, unchanged and in no particular order. The last one arrives
-    while the job is stopped, and it resumes from its progress on disk to catch up.
+    `define_job` gets one stream per table. Folders of several Parquet files are streamed where they lie. If
+    a table is not one, the tables are first cut into deliveries, without their `unused` columns.
     """
+    folders = {name: Location(tables.spark, tables.path(name)) for name in names}
+    listings = [[] if has_versions(tables.spark, folder.path) else folder.names() for folder in folders.values()]
+    if all(len(files) > 1 and all(file.endswith(".parquet") for file in files) for files in listings):
+        _replay_in_place(folders, define_job)
+    else:
+        read = tables.read if unused else tables.spread
+        _replay_deliveries({name: read(name).drop(*unused) for name in names}, define_job)
+
+
+def _replay_in_place(folders: Mapping[str, Location], define_job: Callable[..., DataStreamWriter]) -> None:
+    """The job first sees one file of each table, and the others after it has resumed from its progress on disk."""
+    spark = next(iter(folders.values())).spark
+    settings = {"spark.sql.shuffle.partitions": str(max(map(_state_partitions, folders.values())))}
+
+    def stream(name: str, has_resumed: bool) -> DataFrame:
+        files = folders[name].names()
+        reader = spark.readStream.schema(INPUT_TABLES[name])
+        # By default, a stream passes over files that are a week older than the newest it has seen.
+        reader = reader.options(maxFilesPerTrigger=ceil(len(files) / DELIVERIES), maxFileAge="36500d")
+        return reader.parquet(folders[name].path, pathGlobFilter="*" if has_resumed else files[0])
+
+    for has_resumed in (False, True):
+        catch_up(spark, define_job(*(stream(name, has_resumed) for name in folders)), settings)
+
+
+def _replay_deliveries(
+    tables: Mapping[str, DataFrame], define_job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+) -> None:
+    """Rows are dealt to deliveries, unchanged and in no particular order. The last comes while the job is stopped."""
     spark = next(iter(tables.values())).sparkSession
     root = Location(spark, scratch_path(spark, "replay"))
     waiting, inbox = root / "waiting", root / "inbox"

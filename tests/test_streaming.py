@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.sources.store import JobStore, read_jobs, stream_added_jobs
 from jobsieve.sources.tables import Tables
-from jobsieve.streaming import crawl_monitors, ingest, store_monitors
+from jobsieve.streaming import crawl_monitors, ingest, replay, store_monitors
 from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import STATE_SETTINGS, catch_up, read_arrivals
 from tests import odd_tables
@@ -146,6 +146,15 @@ def test_a_monitor_follows_the_appends_of_a_store(spark, tmp_path):
         assert [row.n_jobs for row in store_monitors.last_24h(spark, location).collect()] == [key] * 24
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, monkeypatch):
+    rows, location = [job(key, f"t{key}") for key in range(20)], str(tmp_path / "job")
+    frame(spark, "jobs", rows).repartition(4).write.parquet(f"{tmp_path}/jobs.parquet")
+    monkeypatch.delattr(replay, "scratch_path")
+    replay.replay(Tables(spark, tmp_path), ["jobs"], lambda jobs: store_monitors.watch_new_jobs(jobs, location))
+    assert sorted(row.id for row in store_monitors.delivered_jobs(spark, location).collect()) == [*range(20)]
+    assert len(list(tmp_path.glob("job/results/batch-*"))) == 3
+
+
 def test_totals_are_folded_without_counting_a_repeated_batch_twice(spark, tmp_path):
     totals = Totals("id long, n long", {"n": F.sum}, fold_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
