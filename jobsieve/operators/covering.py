@@ -1,14 +1,14 @@
 """Greedy set cover: the order in which a board's keywords reach all of its jobs fastest.
 
-Jobs found by the same keywords are interchangeable, so the cover runs on distinct sets of keywords
-with their numbers of jobs. While a board has too many of those for one task, distributed passes
-make the picks. What is left then is finished in one task per board, with the same result.
-"""
+Picking one keyword after the other would take a Spark job per pick. But gains never rise, so the greedy
+cover is like an auction with a falling price: a keyword is picked as soon as the price is down to the number
+of jobs that it still has. That price follows from the prices of its rivals, those that share a job with it.
 
-from collections import defaultdict
-from heapq import heappop, heappush
+Each pass works out all keywords' gains at once from those of the pass before. Gains that are too high
+give gains that are too low and the other way round, so the passes close in on the true ones from both sides.
+Every two passes settle at least the next pick, and usually a great many. When nothing moves, all are exact.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +16,21 @@ from jobsieve.operators.cards import complete_cards
 from jobsieve.operators.joins import lookup_join
 from jobsieve.sources.scratch import materialize
 
-# A board is finished in one task once its sets hold no more keywords than this, all together.
-MAX_ENTRIES_PER_TASK = 2_000_000
+_SEARCH = ["source", "keyword"]
 
 
-def covering_keywords(cards: DataFrame, max_entries: int = MAX_ENTRIES_PER_TASK) -> DataFrame:
+def covering_keywords(cards: DataFrame) -> DataFrame:
     """Per board, the keywords in the order of most jobs gained, without those that add nothing."""
-    jobs = complete_cards(cards).groupBy("source", "job_hash").agg(F.collect_set("keyword").alias("keywords"))
-    uncovered = materialize(
-        jobs.groupBy("source", F.sort_array("keywords").alias("keywords")).agg(F.count("*").alias("n_jobs"))
-    )
-    earlier_picks = []
-    while _largest_board(uncovered) > max_entries:
-        picks, uncovered = _pick_unrivalled(uncovered)
-        earlier_picks.append(picks)
-    picks = _finish_boards(uncovered)
-    for earlier in earlier_picks:
-        picks = picks.unionByName(earlier)
+    finds = materialize(_distinct_finds(cards))
+    gains = materialize(finds.groupBy(_SEARCH).agg(F.sum("n_jobs").alias("n_gained")))
+    while True:
+        gains = materialize(_next_gains(finds, gains.select(*_SEARCH, "n_gained")))
+        if gains.where("has_moved").isEmpty():
+            break
     # Gains never rise and ties go to the smallest keyword, so this is the order of picking.
     board = Window.partitionBy("source")
     in_order = board.orderBy(F.desc("n_gained"), "keyword")
-    return picks.select(
+    return gains.where(F.col("n_gained") > 0).select(
         "source",
         F.row_number().over(in_order).alias("pick_no"),
         "keyword",
@@ -45,56 +39,34 @@ def covering_keywords(cards: DataFrame, max_entries: int = MAX_ENTRIES_PER_TASK)
     )
 
 
-def _largest_board(sets: DataFrame) -> int:
-    entries = sets.groupBy("source").agg(F.sum(F.size("keywords")).alias("n_entries"))
-    return entries.agg(F.max("n_entries")).first()[0] or 0
-
-
-def _pick_unrivalled(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pick every keyword that beats all with which it shares a job. Returns picks and the rest.
-
-    No other pick can lower such a keyword's gain, so one by one it would be picked with that gain too.
-    """
-    set_id = F.md5(F.to_json(F.struct("source", "keywords"))).alias("set_id")
-    entries = sets.select("source", set_id, "n_jobs", F.explode("keywords").alias("keyword"))
-    key = ["source", "keyword"]
-    gains = materialize(entries.groupBy(*key).agg(F.sum("n_jobs").alias("n_gained")))
-    leader = F.min_by(F.struct("keyword", "n_gained"), F.struct(-F.col("n_gained"), "keyword"))
-    leaders = materialize(
-        lookup_join(entries, gains, key)
-        .groupBy("source", "set_id", "n_jobs")
-        .agg(leader.alias("leader"))
-        .select("source", "set_id", "n_jobs", "leader.*")
+def _distinct_finds(cards: DataFrame) -> DataFrame:
+    """One row per keyword and job that it finds. A job stands for all `n_jobs` that the same keywords find."""
+    finds = materialize(complete_cards(cards).select(*_SEARCH, "job_hash").distinct())
+    halves = ["keywords_1", "keywords_2"]
+    typical_jobs = (
+        finds.groupBy("source", "job_hash")
+        .agg(*(F.bit_xor(F.xxhash64(F.lit(half), "keyword")).alias(half) for half in halves))
+        .groupBy("source", *halves)
+        .agg(F.min("job_hash").alias("job_hash"), F.count("*").alias("n_jobs"))
     )
-    picks = materialize(
-        leaders.groupBy(*key, "n_gained")
-        .agg(F.sum("n_jobs").alias("n_led"))
-        .where(F.col("n_led") == F.col("n_gained"))
-        .drop("n_led")
+    return finds.join(typical_jobs.drop(*halves), ["source", "job_hash"])
+
+
+def _next_gains(finds: DataFrame, gains: DataFrame) -> DataFrame:
+    """What each keyword would gain if all others were picked with the given gains, and whether that `has_moved`."""
+    bid, rival = F.struct("n_gained", "keyword"), F.col("rival")
+    best_first = Window.partitionBy("source", "job_hash").orderBy(F.desc("n_gained"), "keyword")
+    is_best = F.row_number().over(best_first) == 1
+    best_other = F.when(is_best, F.lead(bid).over(best_first)).otherwise(F.first(bid).over(best_first))
+    # The least gain with which the keyword is picked before every other that finds the job.
+    price = F.zeroifnull(rival["n_gained"] + (rival["keyword"] < F.col("keyword")).cast("int"))
+    return (
+        lookup_join(finds, gains, _SEARCH)
+        .withColumn("rival", best_other)
+        .groupBy(*_SEARCH, F.col("n_gained").alias("before"), price.alias("price"))
+        .agg(F.sum("n_jobs").alias("n_jobs"))
+        .withColumn("n_left", F.sum("n_jobs").over(Window.partitionBy(_SEARCH).orderBy("price")))
+        .groupBy(*_SEARCH, "before")
+        .agg(F.max(F.when(F.col("n_left") >= F.col("price"), F.col("n_left")).otherwise(0)).alias("n_gained"))
+        .select(*_SEARCH, "n_gained", (F.col("n_gained") != F.col("before")).alias("has_moved"))
     )
-    covered = lookup_join(leaders.select(*key, "set_id"), picks, key).select("set_id")
-    return picks, materialize(sets.select("*", set_id).join(covered, "set_id", "left_anti").drop("set_id"))
-
-
-def _finish_boards(sets: DataFrame) -> DataFrame:
-    """Gains only fall, so a keyword is counted again only when its last count would put it first."""
-
-    def cover(board: pd.DataFrame) -> pd.DataFrame:
-        sets_of = defaultdict(list)
-        for index, keywords in enumerate(board["keywords"]):
-            for keyword in keywords:
-                sets_of[keyword].append(index)
-        n_uncovered = board["n_jobs"].to_numpy(copy=True)
-        queue = sorted((-n_uncovered[indexes].sum(), keyword) for keyword, indexes in sets_of.items())
-        picks = []
-        while queue:
-            last_count, keyword = heappop(queue)
-            gain = n_uncovered[sets_of[keyword]].sum()
-            if gain == -last_count:
-                picks.append((board["source"].iat[0], keyword, gain))
-                n_uncovered[sets_of[keyword]] = 0
-            elif gain:
-                heappush(queue, (-gain, keyword))
-        return pd.DataFrame(picks, columns=["source", "keyword", "n_gained"])
-
-    return sets.groupBy("source").applyInPandas(cover, "source string, keyword string, n_gained bigint")

@@ -4,8 +4,8 @@ Two sets are similar if each loses few words in becoming their intersection. So
 subsets that lack few words, and each subset offers its best owners per size of set. An aggregation
 and a join back do that in linear time, however many sets share a subset.
 
-The rare sets that have too many such subsets are compared with those that share one of their rarest
-words (prefix filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+The rare sets that have too many such subsets are compared with those that share several of their rarest
+words (prefix filtering with longer prefixes; Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 Where a few misses are acceptable, each is instead compared with a fixed number of MinHash neighbours.
 """
 
@@ -21,10 +21,12 @@ from jobsieve.functions.vectorized import chunks, count_subsets, promising_subse
 from jobsieve.operators.joins import lookup_join, spread_out
 from jobsieve.sources.scratch import materialize
 
-# Results depend on none of these four. A set with more subsets goes the way of prefix filtering.
+# Results depend on none of these. A set with more subsets goes the way of prefix filtering.
 MAX_SUBSETS = 3000
 SUBSETS_PER_CHUNK = 2_000_000
 HEAD_WORDS = 3
+LONG_HEAD_WORDS = 4
+MAX_HEADS = 256
 SETS_PER_SALT = 128
 # The inexact search sorts the sets in this many ways, and looks this far to either side in each.
 N_BANDS, HASHES_PER_BAND, NEIGHBOURS = 12, 4, 3
@@ -34,7 +36,7 @@ CORE_KEY = ["key_1", "key_2"]
 _SUBSET_KEY = ["head", "tail"]
 OWNERS = ["low_tag", "low_id", "high_tag", "high_id"]
 _OFFER = [*CORE_KEY, "size", "shared", "partner_size", *OWNERS]
-_COMPARED = ["size", "core", "bits", "left", "passed"]
+_COMPARED = ["size", "rest", "bits", "left"]
 
 
 def offers_to_cores(cores: DataFrame, threshold: Fraction, max_subsets: int, exact: bool) -> DataFrame:
@@ -77,7 +79,11 @@ def _by_subsets(cores: DataFrame, threshold: Fraction, largest: int) -> DataFram
     Most subsets have one owner. To spare those a shuffle, cores are first sorted by the heads of
     their subsets, and the tasks spell out only the subsets that look promising from there.
     """
-    heads = _heads(cores.where(F.col("size") <= largest), threshold)
+    # Two different sets cannot reach the threshold with fewer words in common.
+    fewest_shared = ceil(threshold / (1 - threshold))
+    n_words = min(HEAD_WORDS, fewest_shared)
+    short = cores.where((F.col("size") <= largest) & (F.size("core") >= fewest_shared))
+    heads = _heads(short.withColumn("n_head_words", F.lit(n_words)), threshold, n_words).drop("n_head_words")
     in_order = heads.repartitionByRange("head", "low_id").sortWithinPartitions("head")
     limit, chunk_size = float(threshold), SUBSETS_PER_CHUNK
 
@@ -90,29 +96,37 @@ def _by_subsets(cores: DataFrame, threshold: Fraction, largest: int) -> DataFram
     return lookup_join(subsets.drop(*OWNERS), owners, _SUBSET_KEY).select(_OFFER)
 
 
-def _heads(cores: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per core and choice of a subset's first words: their hash, the `rest`, and how many it can `spare`."""
-    # Two different sets cannot reach the threshold with fewer words in common.
-    fewest_shared = ceil(threshold / (1 - threshold))
-    n_head_words = min(HEAD_WORDS, fewest_shared)
-    length, skipped = F.size("core"), F.col("skipped")
-    most_dropped = length - F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
-    heads = spread_out(cores.where(length >= fewest_shared), "low_id")
-    heads = heads.withColumns({"head": F.lit(0), "skipped": F.lit(0)})
-    for n_taken in range(n_head_words):
-        heads = heads.withColumn("skipped", F.explode(F.sequence(skipped, most_dropped)))
-        heads = heads.withColumn("head", F.xxhash64("head", F.get("core", skipped + n_taken)))
+def _heads(cores: DataFrame, threshold: Fraction, most_words: int) -> DataFrame:
+    """Per core and choice of a subset's first words: their hash, the `rest`, and how many it can `spare`.
+
+    Each core says in `n_head_words` how many words its heads have, which is `most_words` at most.
+    """
+    length, skipped, n_words = F.size("core"), F.col("skipped"), F.col("n_head_words")
+    most_dropped = length - _fewest_kept(F.col("size"), threshold)
+    heads = spread_out(cores.where(length >= n_words), "low_id")
+    heads = heads.withColumns({"head": n_words.cast("long"), "skipped": F.lit(0)})
+    for n_taken in range(most_words):
+        goes_on = n_words > n_taken
+        most_skipped = F.when(goes_on, F.least(most_dropped, length - n_words)).otherwise(skipped)
+        longer_head = F.xxhash64("head", F.get("core", skipped + n_taken))
+        heads = heads.withColumn("skipped", F.explode(F.sequence(skipped, most_skipped)))
+        heads = heads.withColumn("head", F.when(goes_on, longer_head).otherwise(F.col("head")))
     return heads.select(
         *CORE_KEY,
         "size",
         *OWNERS,
         "head",
-        F.slice("core", skipped + n_head_words + 1, length).alias("rest"),
+        "n_head_words",
+        F.slice("core", skipped + n_words + 1, length).alias("rest"),
         (most_dropped - skipped).alias("spare"),
         (length - skipped).alias("shared"),
     )
 
 
+def _fewest_kept(size: Column, threshold: Fraction) -> Column:
+    return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+
+
 def _by_neighbours(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
     """Most offers from and to sets of more than `largest` words, from a fixed number of comparisons each.
 
@@ -144,54 +158,77 @@ def _by_neighbours(cores: DataFrame, threshold: Fraction, largest: int) -> DataF
 def _by_rare_words(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
     """The offers from and to sets of more than `largest` words.
 
-    Two cores are intersected only under the rarest word that they share, and only if cheap bounds
-    leave them a chance. A word's comparisons are dealt out by a salt that grows with their number.
+    Under the head of their rarest shared words, two sets can share nothing else but from their rests. So
+    sets of one size with equal rests are one *stub* there. Few sets meet under a head of rare words, and
+    under one of boilerplate their rests are boilerplate too, so that a crowd of them has few stubs.
     """
-    prefixes = _prefixes(cores.where(F.col("size") >= ceil(threshold * (largest + 1))), threshold)
-    is_long = F.col("size") > largest
-    n_salts = F.ceil(F.count("*") / SETS_PER_SALT).alias("n_salts")
-    words = prefixes.groupBy("word").agg(n_salts, F.max("size").alias("size")).where(is_long).drop("size")
-    listed = materialize(lookup_join(prefixes, words, ["word"]))
-    askers = listed.select(
-        *CORE_KEY, *_COMPARED, "word", is_long.alias("for_long"), F.pmod(CORE_KEY[0], "n_salts").alias("salt")
-    )
-    # Every set is offered to the long ones, but only long sets to the short ones.
-    partners = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))).select(
-        *OWNERS,
-        *(F.col(name).alias(f"partner_{name}") for name in _COMPARED),
-        "word",
-        F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("for_long"),
-        "salt",
-    )
+    listed = materialize(_shared_heads(cores, threshold, largest))
+    stubs = materialize(listed.groupBy(*_SUBSET_KEY, "size", "rest", "left", "is_long").agg(*best_owners()))
     both_sizes = F.col("size") + F.col("partner_size")
     surely_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
-    most_shared = F.least("left", "partner_left", (both_sizes - surely_unshared) / 2)
-    # Titles with the same boilerplate meet under all of its words, which the word before shows cheaply.
-    same_word_before = F.try_element_at("passed", F.lit(-1)) == F.try_element_at("partner_passed", F.lit(-1))
-    met_before = F.when(same_word_before, True).otherwise(F.arrays_overlap("passed", "partner_passed"))
-    # If this could be null, Spark would test that in the join, and so compute it before the bounds.
-    shared = F.coalesce(F.size("core") - F.size(F.array_except("core", "partner_core")), F.lit(0))
-    meeting = ["word", "for_long", "salt"]
-    return (
-        spread_out(askers, *meeting)
-        .join(spread_out(partners, *meeting).hint("merge"), meeting)
+    most_shared = F.least("left", "partner_left", (F.col("left") + F.col("partner_left") - surely_unshared) / 2)
+    shared = F.col("left") - F.size(F.array_except("rest", "partner_rest"))
+    offers = (
+        _candidate_pairs(stubs, threshold)
         .where(reaches(most_shared, both_sizes - most_shared, threshold))
-        .where(~met_before)
-        .withColumn("shared", shared)
-        .select(_OFFER)
+        .groupBy(*_SUBSET_KEY, shared.alias("shared"), "partner_size")
+        .agg(F.max("size").alias("size"), *best_owners())
+        .where(reaches(F.col("shared"), both_sizes - F.col("shared"), threshold))
     )
+    return lookup_join(listed.select(*CORE_KEY, *_SUBSET_KEY), materialize(offers), _SUBSET_KEY).select(_OFFER)
 
 
-def _prefixes(cores: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each core once per `word` that can be the rarest which it shares with a partner.
+def _shared_heads(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
+    """The `_heads` under which a set can meet a partner, if one of the two has over `largest` words.
 
-    `passed` holds the rarer words and `left` counts the others. `bits` is a 64-bit sketch of the core.
+    The longer set of a pair decides how many words its heads have, and `is_long` under just those. `left`
+    counts the words of head and rest, and `tail` tells apart the stubs of a head.
     """
-    bits = F.aggregate("core", F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseOR(one_bit(word)))
+    size, left, fewest_shared = F.col("size"), F.col("left"), ceil(threshold * (largest + 1))
+    longest_partner = F.floor(size * threshold.denominator / threshold.numerator)
+    own_length = _head_length(F.greatest(size, F.lit(largest + 1)), threshold, fewest_shared)
+    lengths = F.sequence(_head_length(longest_partner, threshold, fewest_shared), own_length)
+    long_enough = cores.where(F.size("core") >= fewest_shared).withColumn("n_head_words", F.explode(lengths))
+    heads = (
+        _heads(long_enough, threshold, LONG_HEAD_WORDS)
+        .withColumnRenamed("shared", "left")
+        .withColumn("is_long", (size > largest) & (F.col("n_head_words") == own_length))
+    )
+    meetings = materialize(
+        heads.groupBy("head")
+        .agg(F.min("size").alias("smallest"), ((F.count("*") > 1) & F.bool_or("is_long")).alias("is_met"))
+        .where("is_met")
+    )
     return (
-        cores.withColumn("bits", bits)
-        .select("*", F.posexplode("core").alias("position", "word"))
-        .withColumns({"left": F.size("core") - F.col("position"), "passed": F.slice("core", 1, F.col("position"))})
-        .where(reaches(F.col("left"), F.col("size"), threshold))
-        .select(*CORE_KEY, *OWNERS, *_COMPARED, "word")
+        lookup_join(heads, meetings, ["head"])
+        .where(reaches(left, size + F.col("smallest") - left, threshold))
+        .select(*CORE_KEY, *OWNERS, "head", F.xxhash64("size", "rest").alias("tail"), "size", "rest", "left", "is_long")
     )
+
+
+def _head_length(size: Column, threshold: Fraction, at_most: int) -> Column:
+    """The most words, but one at least, with which a set of this size has no more than `MAX_HEADS` heads."""
+    spare, length = size - _fewest_kept(size, threshold), F.lit(1)
+    for n_words in range(2, min(LONG_HEAD_WORDS, at_most) + 1):
+        too_many = next(n_spare for n_spare in count() if comb(n_spare + n_words, n_words) > MAX_HEADS)
+        length = F.when(spare < too_many, n_words).otherwise(length)
+    return length
+
+
+def _candidate_pairs(stubs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each stub with the partners of its head, dealt out by a salt that grows with their number.
+
+    One of a pair must be long. One must also be *tight*, with enough words left for a partner of its own
+    size, as the smaller of two similar sets always is. `bits` is a 64-bit sketch of the rest.
+    """
+    bits = F.aggregate("rest", F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseOR(one_bit(word)))
+    is_tight = reaches(F.col("left"), 2 * F.col("size") - F.col("left"), threshold)
+    salts = stubs.groupBy("head").agg(F.ceil(F.count("*") / SETS_PER_SALT).alias("n_salts"))
+    stubs = lookup_join(stubs, salts, ["head"]).withColumns({"bits": bits, "is_tight": is_tight})
+    meeting = ["head", "is_long", "is_tight", "salt"]
+    askers = stubs.withColumn("salt", F.pmod("tail", "n_salts")).select(*meeting, "tail", *_COMPARED)
+    partners = stubs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    for flag in ("is_long", "is_tight"):
+        partners = partners.withColumn(flag, F.explode(F.array_distinct(F.array(F.lit(True), ~F.col(flag)))))
+    partners = partners.select(*meeting, *OWNERS, *(F.col(name).alias(f"partner_{name}") for name in _COMPARED))
+    return spread_out(askers, *meeting).join(spread_out(partners, *meeting).hint("merge"), meeting)

@@ -52,17 +52,47 @@ def test_recommendations_do_not_depend_on_the_method(spark, variants, max_subset
     assert_best_recommendations(rows_of(found), variants)
 
 
-@pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
-def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subsets):
+def earlier_near_duplicates(jobs):
     expected, seen = [], defaultdict(list)
-    for row in sorted(variants, key=lambda row: row["id"]):
+    for row in sorted(jobs, key=lambda row: row["id"]):
         words, earlier = word_set(row["title"]), seen[row["source"], fold(row["company"])]
         best, negated_id = max(((jaccard(words, other), -key) for key, other in earlier), default=(0, 0))
         if best >= 0.8:
             expected.append({"id": row["id"], "earlier_id": -negated_id, "similarity": best})
         earlier.append((row["id"], words))
+    return expected
+
+
+@pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
+def test_near_duplicates_do_not_depend_on_the_method(spark, variants, max_subsets):
     found = similarity.near_duplicates(frame(spark, "jobs", variants), max_subsets=max_subsets)
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found), earlier_near_duplicates(variants))
+
+
+def test_pairs_at_the_threshold_meet_whatever_the_length_of_their_heads(spark):
+    random, jobs = Random(4), []
+    for size in range(16, 145):
+        words = [f"w{number}" for number in range(size)]
+        titles = [words, words[size // 5 :], words[: -size // 5], words[size // 9 :] + ["x", "y"]]
+        for title in random.sample(titles, len(titles)):
+            jobs.append(job(len(jobs), " ".join(title), f"company {size}"))
+    assert_same_rows(rows_of(similarity.near_duplicates(frame(spark, "jobs", jobs))), earlier_near_duplicates(jobs))
+
+
+@pytest.mark.parametrize("n_own_words", [2, 8])
+def test_long_titles_from_one_template_are_not_compared_in_all_pairs(spark, monkeypatch, n_own_words):
+    random, candidate_pairs, counts = Random(6), overlaps._candidate_pairs, []
+    template, words = [f"t{number}" for number in range(20 - n_own_words)], [f"w{number}" for number in range(200)]
+    jobs = [job(key, " ".join(template + random.sample(words, n_own_words))) for key in range(1000)]
+
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlaps, "_candidate_pairs", counted)
+    assert_same_rows(rows_of(similarity.near_duplicates(frame(spark, "jobs", jobs))), earlier_near_duplicates(jobs))
+    assert counts[0] < 10 * len(jobs)
 
 
 def test_neighbours_find_nearly_all_best_partners(spark, variants):
@@ -97,7 +127,16 @@ def test_covering_keywords(spark, data_dir):
     assert_same_rows(rows_of(keywords.covering_keywords(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("max_entries", [0, 20])
-def test_distributed_passes_pick_the_same_keywords(spark, odd_dir, max_entries):
-    found = covering.covering_keywords(Tables(spark, odd_dir).read("job_cards"), max_entries)
-    assert_same_rows(rows_of(found), list(greedy_cover(table_rows(odd_dir, "job_cards"))))
+@pytest.mark.parametrize("shape", ["tangle", "chain"])
+def test_the_cover_is_greedy_among_many_ties(spark, shape):
+    random = Random(5)
+    finds = {
+        "tangle": [(random.choice("ab"), random.randrange(25), random.randrange(80)) for _ in range(400)],
+        "chain": [("a", keyword, keyword + step) for keyword in range(9) for step in (0, 1)],
+    }
+    cards = [
+        {"seq": seq, "source": source, "keyword": f"k{keyword}", "title_raw": f"t{title}", "company_raw": "c"}
+        for seq, (source, keyword, title) in enumerate(finds[shape])
+    ]
+    cards = frame(spark, "job_cards", cards)
+    assert_same_rows(rows_of(covering.covering_keywords(cards)), list(greedy_cover(rows_of(cards))))
