@@ -99,6 +99,26 @@ def test_fetch_errors_count_once_across_a_crash(spark, tmp_path):
     assert (hour.n_pages, hour.n_transport_errors, hour.n_http_errors, hour.error_rate) == (4, 1, 1, 0.5)
 
 
+def test_run_progress_counts_once_across_a_crash_and_waits_for_the_run(spark, tmp_path):
+    def progress():
+        rows = crawl_monitors.run_progress(spark, feed.location).collect()
+        return [(row.run_id, row.n_planned, row.n_fetched, row.n_failed, row.finished) for row in rows]
+
+    def watch(pages, location):
+        return crawl_monitors.watch_run_progress(read_arrivals(spark, "crawl_runs", str(runs)), pages, location)
+
+    runs = tmp_path / "runs"
+    runs.mkdir()
+    feed = Feed(spark, tmp_path, "listing_pages", watch)
+    feed.deliver_and_crash_after(BatchLog, "write", page(1, status=503))
+    assert progress() == []
+    pq.write_table(arrow_table("crawl_runs", [{"run_id": 1, "keywords": ["ti"], "page_limit": 2}]), runs / "0.parquet")
+    feed.deliver_and_crash_after(BatchLog, "write", page(1, status=503), page(7, page=1, status=200))
+    assert progress() == [(1, 2, 1, 1, False)]
+    feed.deliver(page(2, status=200))
+    assert progress() == [(1, 2, 2, 1, True)]
+
+
 def test_a_late_card_joins_two_spells(spark, tmp_path):
     def card(seq, hours):
         time = NOON + timedelta(hours=hours)
