@@ -3,13 +3,13 @@
 A line's quote level is the number of `>` that it starts with. The passages of each level are normalised and
 hashed, and joined to the earliest message of the conversation that has them as its own words. That gives a
 tree of replies, which is put in depth-first order by pointer jumping along its Euler tour. No step holds a
-whole conversation, so one may be as long as it likes.
+whole conversation, so one may be as long as it likes. Texts are read once, and quotes are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import WHITE_SPACE_CLASS, trimmed
+from jobsieve.functions.text import folded, trimmed
 from jobsieve.operators.joins import lookup_join
 from jobsieve.operators.ordering import number_rows
 from jobsieve.sources.scratch import leaves_only_result, materialize
@@ -20,7 +20,10 @@ UNKNOWN_ROLE = "unknown"
 MIN_PASSAGE_LENGTH = 10
 MESSAGES_PER_PART = 256
 
-_QUOTE_MARKS = r"\A(?:[ \t]*+>[ \t>]*+)?"
+# The steps of a tour are handled in blocks of two to this power.
+_BLOCK_BITS = 8
+_COUNTS = ["n_entries", "n_exits"]
+_QUOTE_MARKS = " \t>"
 # A quoted line, or a line such as "On Monday, Ana wrote:" that introduces one.
 _QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*wrote:[ \t\r]*+\n(?=\s*+>))"
 
@@ -39,18 +42,9 @@ def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -
     by role and a hash of the text. Repeated rows count once. A null text has an empty body, and texts of
     any length are read whole. Other columns are ignored, and no rows give no rows.
     """
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.xxhash64("text")]
-    numbered = number_rows(messages.select("conv_id", "turn", "role", "text").distinct(), order, "message").rows
-    links = materialize(
-        numbered.select("message", "conv_id").join(_quoted_messages(numbered, min_length), "message", "left")
-    )
-    body = trimmed(F.regexp_replace(F.coalesce("text", F.lit("")), _QUOTATION, ""))
-    return (
-        numbered.select("message", "turn", "role", body.alias("body"))
-        .join(links, "message")
-        .join(_depth_first(links), "message")
-        .select("conv_id", "position", "depth", "turn", "reply_to", "quote_level", "role", "body")
-    )
+    parsed = materialize(_parsed(messages, min_length))
+    placed = parsed.select("key", "body").dropDuplicates(["key"]).join(_places(parsed), "key")
+    return placed.select("key.conv_id", "position", "depth", "key.turn", "reply_to", "quote_level", "key.role", "body")
 
 
 def format_chats(
@@ -73,34 +67,53 @@ def format_chats(
     )
 
 
-def _passages(messages: DataFrame, min_length: int) -> DataFrame:
-    """One row per message, quote `level` and `passage`, which is hashed together with its conversation."""
-
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        words = F.regexp_replace(F.regexp_replace(line, _QUOTE_MARKS, ""), f"{WHITE_SPACE_CLASS}+", " ")
-        return F.struct(level.alias("level"), F.lower(F.trim(words)).alias("words"))
-
-    lines = messages.select("message", "conv_id", "turn", F.transform(F.split("text", "\n"), parsed).alias("lines"))
-    own_lines = F.filter("lines", lambda line: (line["level"] == F.col("level")) & (line["words"] != ""))["words"]
-    levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level"))).withColumn("lines", own_lines)
-    # Lines survive the quoting of a part, and sentences survive wrapping at another width.
-    sentences = F.split(F.array_join("lines", " "), r" (?<=[.!?] )")
-    return (
-        levels.withColumn("words", F.explode(F.array_union("lines", sentences)))
-        .withColumn("length", F.length("words"))
-        .where(F.col("length") >= min_length)
-        .select("message", "turn", "level", "length", *_passage_key())
-    )
+def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
+    """Each message's `key`, its `body`, and the quote `level`, `length` and hash of each of its `passages`."""
+
+    def parsed_line(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, rf"\A[{_QUOTE_MARKS}]*+", 0), F.lit(">"))
+        return F.struct(level.alias("level"), folded(F.ltrim(line, F.lit(_QUOTE_MARKS))).alias("words"))
+
+    def with_lines(level: Column) -> Column:
+        lines = F.filter("lines", lambda line: (line["level"] == level) & (line["words"] != ""))["words"]
+        return F.struct(level.alias("level"), lines.alias("lines"))
+
+    def passages(quote: Column) -> Column:
+        def hashed(words: Column) -> Column:
+            length, passage = F.length(words).alias("length"), F.xxhash64(words).alias("passage")
+            return F.struct(quote["level"].alias("level"), length, passage)
 
+        # Lines survive the quoting of a part, and sentences survive wrapping at another width.
+        sentences = F.split(F.array_join(quote["lines"], " "), r" (?<=[.!?] )")
+        found = F.transform(F.array_union(quote["lines"], sentences), hashed)
+        return F.filter(found, lambda passage: passage["length"] >= min_length)
 
-def _passage_key() -> list[Column]:
-    return [F.xxhash64("conv_id").alias("conversation"), F.xxhash64("words").alias("passage")]
+    # Unlike plain columns, structs with null fields match in a join.
+    key = F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")).alias("key")
+    body = trimmed(F.regexp_replace(F.coalesce("text", F.lit("")), _QUOTATION, "")).alias("body")
+    split = messages.select(key, body, F.transform(F.split("text", "\n"), parsed_line).alias("lines"))
+    quotes = F.transform(F.array_distinct("lines.level"), with_lines)
+    return split.select("key", "body", F.flatten(F.transform(quotes, passages)).alias("passages"))
 
 
-def _quoted_messages(messages: DataFrame, min_length: int) -> DataFrame:
+@leaves_only_result
+def _places(parsed: DataFrame) -> DataFrame:
+    """Per `key`, what the message replies to and where that puts it."""
+    order = ["key.conv_id", F.asc_nulls_last("key.turn"), "key.role", "key.text_hash"]
+    numbered = number_rows(parsed.select("key").distinct(), order, "message", start=0).rows
+    passages = (
+        parsed.select("key", "passages")
+        .dropDuplicates(["key"])
+        .join(numbered, "key")
+        .select("message", "key.turn", F.xxhash64("key.conv_id").alias("conversation"), F.inline("passages"))
+    )
+    links = materialize(numbered.join(_quoted_messages(materialize(passages)), "message", "left"))
+    return links.join(_depth_first(links.select("message", "key.conv_id", "parent")), "message")
+
+
+def _quoted_messages(passages: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: that `parent`, its turn and the level of the quote."""
-    passages, key = materialize(_passages(messages, min_length)), ["conversation", "passage"]
+    key = ["conversation", "passage"]
     originals = (
         passages.where(F.col("level") == 0)
         .groupBy(key)
@@ -117,31 +130,56 @@ def _quoted_messages(messages: DataFrame, min_length: int) -> DataFrame:
 
 
 def _depth_first(links: DataFrame) -> DataFrame:
-    """`position` and `depth` of each message, from the numbers of entries and exits up to it on the tour."""
-    steps = materialize(_euler_tour(links))
-    while not (unfinished := steps.where(F.col("before").isNotNull())).isEmpty():
-        earlier = steps.toDF("before", "further", "more_entries", "more_exits")
-        jumped = unfinished.join(earlier, "before").select(
-            "step", "further", F.col("n_entries") + F.col("more_entries"), F.col("n_exits") + F.col("more_exits")
-        )
-        steps = materialize(steps.where(F.col("before").isNull()).union(jumped))
-    return steps.where(F.col("step") > 0).select(
-        F.col("step").alias("message"),
+    """`position` and `depth` of each message, from the numbers of entries and exits up to it on the tour.
+
+    Replies mostly stay near what they answer, so only the few steps at which the tour leaves a block are
+    shuffled pass after pass. One more jump from there finishes all others.
+    """
+    steps = materialize(_jumped_within_blocks(_euler_tour(links)))
+    leaving = materialize(steps.join(steps.select(F.col("before").alias("step")).distinct(), "step", "left_semi"))
+    while not leaving.where(F.col("before").isNotNull()).isEmpty():
+        leaving = materialize(_jumped(leaving, leaving))
+    return _jumped(steps.where(F.col("step") % 2 == 0), leaving).select(
+        F.shiftright("step", 1).alias("message"),
         (F.col("n_entries") - 1).alias("position"),
         (F.col("n_entries") - F.col("n_exits") - 1).alias("depth"),
     )
 
 
+def _jumped(steps: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each step takes over the counts of the one `before` it, and points where that one points."""
+    jumped = steps.join(earlier.toDF("before", "further", "more_entries", "more_exits"), "before").select(
+        "step", "further", F.col("n_entries") + F.col("more_entries"), F.col("n_exits") + F.col("more_exits")
+    )
+    return steps.where(F.col("before").isNull()).union(jumped)
+
+
+def _jumped_within_blocks(steps: DataFrame) -> DataFrame:
+    """The steps after all the jumps that stay within their block, which take one shuffle together."""
+
+    def jump_all(block: Column, _: Column) -> Column:
+        def jump(step: Column) -> Column:
+            earlier = F.get(block, (step["before"] % (1 << _BLOCK_BITS)).cast("int"))
+            counts = ((step[name] + earlier[name]).alias(name) for name in _COUNTS)
+            jumped = F.struct(step["step"].alias("step"), earlier["before"].alias("before"), *counts)
+            return F.when(F.shiftright(step["before"], _BLOCK_BITS) == F.col("block"), jumped).otherwise(step)
+
+        return F.transform(block, jump)
+
+    in_order = F.sort_array(F.collect_list(F.struct(*steps.columns))).alias("steps")
+    blocks = steps.groupBy(F.shiftright("step", _BLOCK_BITS).alias("block")).agg(in_order)
+    return blocks.select(F.inline_outer(F.aggregate(F.lit([*range(_BLOCK_BITS)]), F.col("steps"), jump_all)))
+
+
 def _euler_tour(links: DataFrame) -> DataFrame:
-    """The walk around each reply tree: each `step` with the one `before`. Step m enters message m; -m leaves it."""
-    siblings = number_rows(links.select("message", "conv_id", "parent"), ["conv_id", "parent", "message"], "rank").rows
+    """The walk around each reply tree: each `step` with the one `before`. 2m enters message m; 2m + 1 leaves it."""
+    siblings = number_rows(links, ["conv_id", "parent", "message"], "rank").rows
     siblings = siblings.withColumn("family", F.struct("conv_id", "parent"))
     elders = siblings.select("family", (F.col("rank") + 1).alias("rank"), F.col("message").alias("elder"))
     youngest = links.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("last_reply"))
-    message, one, none = F.col("message"), F.lit(1).cast("long"), F.lit(0).cast("long")
-    entries = siblings.join(elders, ["family", "rank"], "left").select(
-        message, F.coalesce(-F.col("elder"), "parent"), one, none
-    )
-    before_exit = F.coalesce(-F.col("last_reply"), message)
-    exits = links.join(youngest, "message", "left").select(-message, before_exit, none, one)
-    return entries.union(exits).toDF("step", "before", "n_entries", "n_exits")
+    entry, one, none = 2 * F.col("message"), F.lit(1).cast("long"), F.lit(0).cast("long")
+    before_entry = F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent"))
+    before_exit = F.coalesce(2 * F.col("last_reply") + 1, entry)
+    entries = siblings.join(elders, ["family", "rank"], "left").select(entry, before_entry, one, none)
+    exits = links.join(youngest, "message", "left").select(entry + 1, before_exit, none, one)
+    return entries.union(exits).toDF("step", "before", *_COUNTS)

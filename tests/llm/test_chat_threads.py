@@ -3,6 +3,7 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.llm import queries
@@ -40,12 +41,13 @@ def test_replies_follow_what_they_quote(spark):
     assert part["chat"] == "[user] Thanks, that worked.\n[user] She wrote:\nnothing\n"
 
 
-def test_a_large_tree_is_walked_depth_first(spark, as_if_large):
+@pytest.mark.parametrize("n_turns", [120, 400])
+def test_a_large_tree_is_walked_depth_first(spark, as_if_large, n_turns):
     chance, replies = Random(0), defaultdict(list)
-    parents = {turn: chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, 120)}
+    parents = {turn: chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, n_turns)}
     for turn, parent in parents.items():
         replies[parent].append(turn)
-    rows = [(7, turn, "user", f"> This is turn {parents.get(turn)}.\nThis is turn {turn}.") for turn in range(120)]
+    rows = [(7, turn, "user", f"> This is turn {parents.get(turn)}.\nThis is turn {turn}.") for turn in range(n_turns)]
     expected, waiting = [], [(0, 0)]
     while waiting:
         expected.append(waiting.pop())
