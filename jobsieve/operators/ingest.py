@@ -24,7 +24,8 @@ from jobsieve.sources.store import JobStore
 CARD_ORDER = ["seq"]
 PAGE_CARD_ORDER = ["run_id", "page_id", "card_no"]
 
-_CARD_VALUES = ["source", "title", "company", "href", "job_hash", "fetched_at"]
+_JOB_VALUES = ["title", "company", "href", "job_hash", "fetched_at"]
+_CARD_VALUES = ["source", *_JOB_VALUES]
 
 
 @dataclass(frozen=True)
@@ -164,7 +165,9 @@ def _screen_pages(pages: DataFrame, runs: DataFrame, layout: CardLayout) -> Data
 
 
 def _save_and_account(store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str]) -> IngestOutcome:
-    stored_before, screened = store.read(), materialize(screened, store.spark)
+    """Cards other than candidates are only counted, so they are written down without their values."""
+    narrowed = screened.withColumns({name: F.when(screened_as("candidate"), F.col(name)) for name in _JOB_VALUES})
+    stored_before, screened = store.read(), materialize(narrowed, store.spark)
     return IngestOutcome(stored_before, screened, _save_candidates(store, screened, boards, order), order)
 
 
