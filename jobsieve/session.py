@@ -1,5 +1,8 @@
 """A Spark session with the settings that these jobs are tuned for. No result depends on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -23,3 +26,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run inside the block. One that was unset is unset again afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -13,6 +13,7 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.session import changed_setting
 from jobsieve.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,13 +70,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     """Nothing will read the shuffles behind a written table again, so their files go at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with changed_setting(frame.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         frame.write.parquet(path)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
