@@ -11,25 +11,24 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import jaccard_join, line_dedup, mixing, piece_codec, quality, queries
+from jobsieve.llm import batch_size, jaccard_join, line_dedup, mixing, piece_codec, quality, queries
 from jobsieve.llm.tables import DOCUMENT_COLUMNS, read_table
 from jobsieve.sources.scratch import leaves_only_result
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 ENCODER_CHUNK_BYTES = 8 << 20
 
 
 def _in_small_batches(stage: Stage) -> Stage:
     """Make a stage hand texts to Python in small batches, unless the session has chosen a size.
 
-    The joins fill the executors' heaps, and Spark's default batches take several times 64 MB a task beside them.
+    The setting stays, since the stage's result is computed only when its caller writes it.
     """
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(BATCH_SIZE_SETTING, spark.conf.get(BATCH_SIZE_SETTING, None) or BATCH_SIZE)
+        spark.conf.set(batch_size.SETTING, batch_size.chosen_or_small(spark))
         return stage(spark, docs, sf_dir)
 
     return configured

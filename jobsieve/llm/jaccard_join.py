@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsieve.llm import batch_size
 from jobsieve.llm.arrays import Lists, shingle_sets, small_batches
 from jobsieve.llm.links import compare_in_tiles, link_classes
 from jobsieve.llm.set_skipping import similar_pairs
 from jobsieve.llm.text_joins import broadcast_if_few
 from jobsieve.operators.joins import lookup_join
+from jobsieve.session import changed_setting
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
 SHINGLE_WORDS = 5
@@ -54,18 +56,9 @@ def jaccard_classes(
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be positive, and percent between 1 and 100")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    digests = materialize(
-        _from_sets(texts, n_words, _digests, "size bigint, digest bigint")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "digest")).alias("set"))
-        .select("doc_id", "set.*")
-    )
-    nodes = materialize(
-        digests.where(F.col("size") > 0)
-        .groupBy("size", "digest")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
-    )
-    sets = _sets_with_company(texts, nodes, n_words, percent)
+    with changed_setting(docs.sparkSession, batch_size.SETTING, batch_size.chosen_or_small(docs.sparkSession)):
+        digests, nodes = _digests_and_nodes(texts, n_words)
+        sets = _sets_with_company(texts, nodes, n_words, percent)
     indexed = materialize(_with_cliques(sets, _prefixes(sets, percent, sets_per_block), percent))
     load = F.greatest(F.lit(1 / sets_per_block), F.col("size") / SHINGLES_PER_BLOCK)
     entries = indexed.withColumn("home", F.explode(F.array_distinct("homes")))
@@ -105,6 +98,22 @@ def _witnesses(sets: Lists, percent: int) -> dict:
     return _digests(sets) | {"shingles": sets.where(sets.values % 100 < 2 * (100 - percent)).to_arrow()}
 
 
+def _digests_and_nodes(texts: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The `size` and `digest` of each document's set, and one node per distinct set that is not empty."""
+    digests = materialize(
+        _from_sets(texts, n_words, _digests, "size bigint, digest bigint")
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("size", "digest")).alias("set"))
+        .select("doc_id", "set.*")
+    )
+    nodes = (
+        digests.where(F.col("size") > 0)
+        .groupBy("size", "digest")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
+    )
+    return digests, materialize(nodes)
+
+
 @leaves_only_result
 def _sets_with_company(texts: DataFrame, nodes: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The nodes with their `shingles`, less those that provably have no link.
