@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.cards import complete_cards
 from jobsieve.operators.joins import lookup_join
+from jobsieve.operators.vocabulary import distinct_keyword_sets
 from jobsieve.sources.scratch import materialize
 
 _SEARCH = ["source", "keyword"]
@@ -41,15 +42,8 @@ def covering_keywords(cards: DataFrame) -> DataFrame:
 
 def _distinct_finds(cards: DataFrame) -> DataFrame:
     """One row per keyword and job that it finds. A job stands for all `n_jobs` that the same keywords find."""
-    finds = materialize(complete_cards(cards).select(*_SEARCH, "job_hash").distinct())
-    halves = ["keywords_1", "keywords_2"]
-    typical_jobs = (
-        finds.groupBy("source", "job_hash")
-        .agg(*(F.bit_xor(F.xxhash64(F.lit(half), "keyword")).alias(half) for half in halves))
-        .groupBy("source", *halves)
-        .agg(F.min("job_hash").alias("job_hash"), F.count("*").alias("n_jobs"))
-    )
-    return finds.join(typical_jobs.drop(*halves), ["source", "job_hash"])
+    finds = distinct_keyword_sets(complete_cards(cards), "job_hash", by=["source"])
+    return finds.select(*_SEARCH, "job_hash", F.col("n_items").alias("n_jobs"))
 
 
 def _next_gains(finds: DataFrame, gains: DataFrame) -> DataFrame:

@@ -33,25 +33,32 @@ def match_vocabulary(titles: DataFrame, keywords: DataFrame, by: Sequence[str] =
     return candidates.where(matches(F.col("title_folded"), F.col("keyword"))).drop("_token")
 
 
+def distinct_keyword_sets(memberships: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
+    """From rows of an item and a `keyword`: those of one item per distinct set of keywords and value of `by`.
+
+    That item stands for all `n_items` that have the same `n_keywords` keywords. Sets are told apart by
+    128-bit digests, so none has to fit a row.
+    """
+    members = materialize(memberships.select(*by, item, "keyword").distinct())
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "keyword")).alias(half) for half in ("high", "low")))
+    typical = (
+        members.groupBy(*by, item)
+        .agg(F.count("*").alias("n_keywords"), digest.alias("digest"))
+        .groupBy(*by, "n_keywords", "digest")
+        .agg(F.min(item).alias(item), F.count("*").alias("n_items"))
+    )
+    return members.join(typical.drop("digest"), [*by, item])
+
+
 def keyword_pairs(memberships: DataFrame, item: str) -> DataFrame:
     """From rows of an item and a `keyword`: per two keywords with an item in common, their counts.
 
     `n_a` and `n_b` count the items of each keyword and `n_both` those of both. Items with the same
     keywords are counted together first, so pairs are formed once per distinct set of keywords.
     """
-    per_item = memberships.groupBy(item).agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
-    sets = per_item.groupBy("keywords").agg(F.count("*").alias("n_items"))
-    # An advert that every search lists has all keywords, so a set's pairs are dealt out in parts.
-    parts = sets.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("keywords"), F.lit(_KEYWORDS_PER_PART))))
-    in_part = F.posexplode(F.slice("keywords", F.col("first"), _KEYWORDS_PER_PART)).alias("offset", "keyword_a")
-    members = spread_out(parts, "keywords", "first").select("*", in_part)
-    from_here_on = F.slice("keywords", F.col("first") + F.col("offset"), F.size("keywords"))
+    pairs = _pairs_within_sets(distinct_keyword_sets(memberships, item), item)
     # A keyword paired with itself gives its own count.
-    counts = materialize(
-        members.select("n_items", "keyword_a", F.explode(from_here_on).alias("keyword_b"))
-        .groupBy("keyword_a", "keyword_b")
-        .agg(F.sum("n_items").alias("n_both"))
-    )
+    counts = materialize(pairs.groupBy("keyword_a", "keyword_b").agg(F.sum("n_items").alias("n_both")))
     is_pair = F.col("keyword_a") != F.col("keyword_b")
     own = counts.where(~is_pair)
     return (
@@ -106,3 +113,30 @@ def precision(labelled_jobs: DataFrame, runs: DataFrame) -> DataFrame:
             F.count_if(~label & is_sole).alias("n_sole_irrelevant"),
         )
     )
+
+
+def _pairs_within_sets(sets: DataFrame, item: str) -> DataFrame:
+    """Each set's `n_items` once per `keyword_a` <= `keyword_b` in it.
+
+    An advert that every search lists has all keywords, so a set is cut into small parts, and each two of
+    them meet in a tile of their own.
+    """
+    n_parts = F.ceil(F.col("n_keywords") / _KEYWORDS_PER_PART)
+    part = F.pmod(F.xxhash64("keyword"), n_parts)
+    parts = materialize(
+        sets.groupBy(item, "n_items", n_parts.alias("n_parts"), part.alias("part"))
+        .agg(F.collect_list("keyword").alias("keywords"))
+    )
+    earlier, later = F.sequence(F.lit(0), "part"), F.sequence("part", F.col("n_parts") - 1)
+    tile = [item, "low", "high"]
+    firsts = parts.select(item, "part", F.explode(later), "keywords", "n_items").toDF(*tile, "firsts", "n_items")
+    seconds = parts.select(item, F.explode(earlier), "part", "keywords").toDF(*tile, "seconds")
+    first, second = F.col("first"), F.col("second")
+    return (
+        spread_out(firsts, *tile)
+        .join(seconds.hint("merge"), tile)
+        .withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where((F.col("low") < F.col("high")) | (first <= second))
+        .select(F.least(first, second).alias("keyword_a"), F.greatest(first, second).alias("keyword_b"), "n_items")
+    )
