@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,23 +93,27 @@ class PieceCodec:
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         kinds, trainer = spec.SentencePiece, spec.trainer_spec
         scores = {entry.piece: entry.score for entry in spec.pieces if entry.type == kinds.NORMAL}
+        user_pieces = [entry.piece for entry in spec.pieces if entry.type == kinds.USER_DEFINED]
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in spec.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
-        if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in scores):
+        if any(entry.type == kinds.UNUSED for entry in spec.pieces):
+            raise ValueError("models with unused pieces are not supported")
+        if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in [*scores, *user_pieces]):
             raise ValueError("models whose pieces reach across words are not supported")
-        self._lattice = Lattice(scores, is_bpe=trainer.model_type == trainer.BPE)
+        self._lattice = Lattice(scores, trainer.model_type == trainer.BPE, user_pieces)
+        longest_first = sorted(self._lattice.whole_words, key=len, reverse=True)
+        self._whole_word = re.compile(b"|".join(re.escape(word.encode()) for word in longest_first))
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
         self._numbers = {entry.piece: number for number, entry in enumerate(spec.pieces)}
         self._ids = Memo(self._ids_of_piece)
         self._unknown_id, self._has_byte_pieces = trainer.unk_id, trainer.byte_fallback
-        self._splits_lines = not any("\n" in piece for piece in scores)
+        self._splits_lines = not any("\n" in piece for piece in [*scores, *user_pieces])
         rules = spec.normalizer_spec
         n_added_marks = "*" if rules.remove_extra_whitespaces else "?" if rules.add_dummy_prefix else "{0}"
         self._added_marks = re.compile(WORD_MARK + n_added_marks)
         surfaces = {
             kinds.NORMAL: str.encode,
+            kinds.USER_DEFINED: str.encode,
             kinds.BYTE: lambda piece: bytes.fromhex(piece[3:5]),
             kinds.UNKNOWN: lambda _: trainer.unk_surface.encode(),
             kinds.CONTROL: lambda _: b"",
@@ -147,12 +152,21 @@ class PieceCodec:
         if self._splits_lines:
             breaks = np.flatnonzero(data == ord("\n"))
             is_cut[breaks] = is_cut[breaks + 1] = True
+        for start, end in self._whole_word_spans(data, offsets):
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
         return coded.dictionary, Lists(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
+    def _whole_word_spans(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where the user-defined pieces of a BPE model lie: in each text from the left, and the longest first."""
+        if self._lattice.whole_words:
+            for start, end in pairwise(offsets.tolist()):
+                yield from (match.span() for match in self._whole_word.finditer(data, start, end))
+
     def _encode_words(self, sorted_words: pa.Array) -> Lists:
         ids, offsets = array("i"), array("q", [0])
         words = (word for rows in text_slices(sorted_words) for word in sorted_words[rows].to_pylist())

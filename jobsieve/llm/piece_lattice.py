@@ -9,11 +9,13 @@ and this one, would leave them as they are, and minus infinity if not. Exactly o
 and it is the BPE encoding (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from math import inf
 
 # As in SentencePiece, an unknown character scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
+# In a unigram model, a user-defined piece is all but certain.
+USER_PIECE_SCORE = -0.1
 MAX_REMEMBERED = 500_000
 
 
@@ -31,21 +33,28 @@ class Memo(dict):
 
 
 class Lattice:
-    """The ways to cut words into pieces. A character that is no piece stands for itself."""
+    """The ways to cut words into pieces. A character that is no piece stands for itself.
 
-    def __init__(self, scores: Mapping[str, float], is_bpe: bool):
-        self._scores = scores
+    BPE never merges into or out of one of the `user_pieces`, so there they must come as words of their own.
+    """
+
+    def __init__(self, scores: Mapping[str, float], is_bpe: bool, user_pieces: Collection[str] = ()):
+        self.whole_words = frozenset(user_pieces if is_bpe else ())
+        self._scores = scores if is_bpe else {**scores, **dict.fromkeys(user_pieces, USER_PIECE_SCORE)}
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
+        self._beginnings = {piece[:end] for piece in self._scores for end in range(len(piece) + 1)} | {""}
         self._steps = Memo(self._pieces_at_end)
         self._weights = Memo(self._merge_weight if is_bpe else self._log_probability)
         self._unbeatable = 0.0 if is_bpe else inf
 
     def best_paths(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word."""
-        steps, weights, unbeatable = self._steps, self._weights, self._unbeatable
+        steps, weights, unbeatable, whole_words = self._steps, self._weights, self._unbeatable, self.whole_words
         tails, forward, last_pieces, previous = [""], [0.0], [""], ""
         for word in sorted_words:
+            if word in whole_words:
+                yield [word]
+                continue
             n_shared = 0
             for own, other in zip(word, previous):
                 if own != other:

@@ -15,6 +15,10 @@ from jobsieve.llm.piece_lattice import Lattice, Memo
 from tests.llm.corpora import documents, prose
 from tests.support import plan_of, rows_of, table_rows
 
+# Markers that are made up for the test. Some begin alike, overlap, or hold a word mark or a line break.
+USER_PIECES = ["<turn>", "<turn>>", "n><", "cabb", "▁<<<<", "\n\n"]
+MARKER_PARTS = ["<turn>", "<tur", "n>", "<", "<<", ">", "ca", "b", "ab", "the", " ", "\n"]
+
 
 def unigram_model(extra_piece: str = "ba") -> bytes:
     """A vocabulary that is made up for the test."""
@@ -28,14 +32,23 @@ def unigram_model(extra_piece: str = "ba") -> bytes:
     return spec.SerializeToString()
 
 
+def with_user_pieces(model: bytes) -> bytes:
+    spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+    for piece in USER_PIECES:
+        spec.pieces.add(piece=piece, type=spec.SentencePiece.USER_DEFINED)
+    return spec.SerializeToString()
+
+
 @pytest.fixture(scope="module")
 def bpe_model() -> bytes:
     return (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "bpe with user pieces", "unigram with user pieces"])
 def codecs(request, bpe_model) -> tuple[PieceCodec, SentencePieceProcessor]:
-    model = bpe_model if request.param == "bpe" else unigram_model()
+    model = bpe_model if request.param.startswith("bpe") else unigram_model()
+    if request.param.endswith("user pieces"):
+        model = with_user_pieces(model)
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
@@ -48,6 +61,15 @@ def test_ids_and_decoded_texts_equal_those_of_sentencepiece(codecs, texts):
     assert codec.decode(ids.to_arrow()).to_pylist() == [library.decode(library.encode(text)) for text in texts]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(MARKER_PARTS)).map("".join), min_size=1, max_size=4))
+def test_texts_with_markers_get_the_ids_of_sentencepiece(codecs, texts):
+    codec, library = codecs
+    [(_, ids)] = codec.encode(pa.array(texts))
+    assert ids.to_arrow().to_pylist() == [library.encode(text) for text in texts]
+    assert codec.decode(ids.to_arrow()).to_pylist() == [library.decode(library.encode(text)) for text in texts]
+
+
 def test_a_shared_prefix_is_scored_once(monkeypatch):
     lattice, asked = Lattice({"a": -1.0, "b": -1.0, "c": -1.0}, is_bpe=False), []
     monkeypatch.setattr(Memo, "__missing__", lambda memo, key: asked.append(key) or memo._compute(key))
