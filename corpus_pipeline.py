@@ -5,7 +5,8 @@ but the last return the columns of `documents` and drop any others. How they tre
 empty input is told by the operators that they call.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm import batch_size, jaccard_join, line_dedup, mixing, piece_codec, quality, queries
 from jobsieve.llm.tables import DOCUMENT_COLUMNS, read_table
-from jobsieve.sources.scratch import leaves_only_result
+from jobsieve.session import build_session
+from jobsieve.sources.files import Location
+from jobsieve.sources.scratch import leaves_only_result, temporary_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -84,3 +87,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in preparing:
         docs = leaves_only_result(stage)(spark, docs, sf_dir)
     return last_stage(spark, docs, sf_dir)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result as `<output_dir>/<stage>`, and return their numbers of rows.
+
+    A result gets that name only once it is whole, and a stage whose result is there does not run again. So
+    a job that stopped goes on where it was, and another corpus needs another `output_dir`.
+    """
+    output, docs, n_rows = Location(spark, output_dir), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        result = output / name
+        if not result.exists():
+            with temporary_scratch(spark), output.staging() as staging:
+                stage(spark, docs, sf_dir).write.parquet((staging / name).path)
+                (staging / name).move_to(result)
+        docs = spark.read.parquet(result.path)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids. Run it again to go on after a stop.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    for name, n_rows in run_into(build_session(), options.corpus, options.output).items():
+        print(f"{name}: {n_rows} rows")
+
+
+if __name__ == "__main__":
+    main()

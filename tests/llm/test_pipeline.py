@@ -1,13 +1,14 @@
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from jobsieve.llm.tables import DOCUMENT_COLUMNS
 from jobsieve.sources.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, LABELS, documents, labelled_corpus, prose, table, write_tables
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_each_stage_takes_effect_on_odd_input(spark, tmp_path):
@@ -39,3 +40,21 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trip"]
     assert result.collect() == []
+
+
+def test_a_job_that_stopped_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    folder = write_tables(tmp_path, documents=table(DOCUMENTS, [(1, "Ba ko mi."), (2, "Su ten."), (3, None)]))
+    output, encoding = tmp_path / "output", corpus_pipeline.encode_tokens
+    stages = [("first", lambda spark, docs, sf_dir: docs.where("doc_id > 1")), ("second", failing)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, str(output))
+    assert [path.name for path in output.iterdir()] == ["first"]
+    stages[:] = [("first", failing), ("second", encoding)]
+    corpus_pipeline.main([folder, str(output)])
+    assert capsys.readouterr().out.endswith("first: 2 rows\nsecond: 2 rows\n")
+    expected = encoding(spark, documents(spark, [(2, "Su ten."), (3, None)]), folder)
+    assert_same_rows(rows_of(spark.read.parquet(str(output / "second"))), rows_of(expected))
