@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm.arrays import Lists, Words, lists_of, mixed, ngram_hashes, offsets_of, ranges, text_slices, words_of
@@ -38,6 +38,16 @@ class QualityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        row = spark.read.parquet(folder).toArrow()
+        ratios, weights = (lists_of(row[name]).values for name in ("ratios", "weights"))
+        return cls(ratios, weights, row["slope"][0].as_py(), row["intercept"][0].as_py())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as one Parquet row, so that later corpora are judged alike."""
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(folder)
+
     def score(self, text: Column | str = "text") -> Column:
         """The score of a whole text. A null text scores as an empty one, and equal texts score alike."""
 
