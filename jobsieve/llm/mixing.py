@@ -5,6 +5,9 @@ a copy is rounded by the pivotal method (Deville and Tillé, 1998): two document
 one takes, by lot, as much as it can hold, so that one of them ends with a whole copy or none. No word is
 made or lost on the way. A node of a reduction tree leaves at most one document undecided and hands it up,
 so a large source is spread over many tasks and still ends within half a document of its target.
+
+Half a document is much if one holds a good part of its source. Such documents are therefore rounded first,
+and the fractions of the shorter ones are raised or lowered to make up for the outcome.
 """
 
 from collections.abc import Sequence
@@ -21,6 +24,8 @@ from jobsieve.sources.scratch import leaves_only_result, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 1024
+# Documents are rounded in tiers: those above a 4th of their source, those above a 32nd, and then the rest.
+TIER_DIVISORS = (4, 32)
 
 
 @leaves_only_result
@@ -93,16 +98,44 @@ def _plan(docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, s
     weighed = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(
         units.groupBy("origin")
-        .agg(F.sum("mass").alias("source_size"), F.count("*").alias("n_units"))
+        .agg(F.sum("mass").alias("source_size"), F.count("*").alias("n_units"), F.max("mass").alias("largest_mass"))
         .join(weighed.where(F.col("weight") > 0), "origin", "left")
     )
-    due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    shares = lookup_join(units, _with_targets(sources, volume, max_copies), ["origin"]).withColumns(
-        {"n_whole": F.floor(due), "words": (due - F.floor(due)) * F.col("mass")}
+    first_tier, largest_source = sources.agg(
+        F.coalesce(F.min(_tier("largest_mass")), F.lit(len(TIER_DIVISORS))), F.zeroifnull(F.max("n_units"))
+    ).first()
+    owed = _with_targets(sources, volume, max_copies).withColumns(
+        {"words_left": F.col("target"), "mass_left": F.col("source_size")}
     )
-    rounded = _reduce_fractions(shares, sources.agg(F.max("n_units")).first()[0] or 0, seed, fan_in)
-    n_copies = F.col("n_whole") + (2 * F.col("words") > F.col("mass")).cast("int")
-    return rounded.select("unit", "size", "n_rows", "source_size", "target", n_copies.cast("int").alias("n_copies"))
+    decided = []
+    for tier, most_per_source in enumerate([*TIER_DIVISORS[first_tier:], largest_source], first_tier):
+        if decided:
+            owed = materialize(_less_decided(owed, decided[-1]))
+        shares = _with_fractions(lookup_join(units, owed, ["origin"]).where(_tier("mass") == tier))
+        rounded = _reduce_fractions(shares, most_per_source, seed, fan_in)
+        n_copies = F.col("n_whole") + (2 * F.col("words") > F.col("mass")).cast("int")
+        decided.append(rounded.withColumn("n_copies", n_copies.cast("int")))
+    return reduce(DataFrame.unionByName, decided).select("unit", "size", "n_rows", "source_size", "target", "n_copies")
+
+
+def _tier(mass: str) -> Column:
+    return sum((F.col(mass) * divisor <= F.col("source_size")).cast("int") for divisor in TIER_DIVISORS)
+
+
+def _with_fractions(units: DataFrame) -> DataFrame:
+    """Add the `n_whole` copies that a document is sure of, and its `words` of one more."""
+    even_share = F.zeroifnull(F.when(F.col("size") > 0, F.try_divide("target", "source_size")))
+    due = F.least(F.greatest(F.try_divide("words_left", "mass_left"), F.floor(even_share)), F.ceil(even_share))
+    fractions = {"n_whole": F.floor(due), "words": (due - F.floor(due)) * F.col("mass")}
+    return units.withColumns(fractions).drop("words_left", "mass_left")
+
+
+def _less_decided(owed: DataFrame, decided: DataFrame) -> DataFrame:
+    """Per source, the `words_left` of its target and the `mass_left` to take them from, after these documents."""
+    words = F.col("mass") * F.col("n_copies")
+    done = decided.groupBy("origin").agg(F.sum(words).alias("words"), F.sum("mass").alias("mass"))
+    left = {f"{name}_left": F.col(f"{name}_left") - F.zeroifnull(name) for name in ("words", "mass")}
+    return owed.join(done, "origin", "left").withColumns(left).select(owed.columns)
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
@@ -118,7 +151,7 @@ def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFra
         level = raised
 
 
-def _reduce_fractions(units: DataFrame, largest_source: int, seed: int, fan_in: int) -> DataFrame:
+def _reduce_fractions(units: DataFrame, most_per_source: int, seed: int, fan_in: int) -> DataFrame:
     """The same rows, with `words` at 0 or `mass` in all but one of each source."""
     is_fraction = (F.col("words") > 0) & (F.col("words") < F.col("mass"))
     decided = []
@@ -128,13 +161,13 @@ def _reduce_fractions(units: DataFrame, largest_source: int, seed: int, fan_in:
         dealt = units.where(is_fraction).withColumns(
             {
                 "lot": lot,
-                "node": F.pmod(lot, F.ceil(F.col("n_units") / float(fan_in**level))),
+                "node": F.pmod(lot, F.ceil(F.least("n_units", F.lit(most_per_source)) / float(fan_in**level))),
                 "draw": F.shiftrightunsigned(F.xxhash64(lot), 11) / float(1 << 53),
             }
         )
         rounded = dealt.groupBy("origin", "node").applyInArrow(_round_node, dealt.schema)
         units = materialize(rounded.select(units.columns))
-        if fan_in**level >= largest_source:
+        if fan_in**level >= most_per_source:
             return reduce(DataFrame.unionByName, decided, units)
 
 

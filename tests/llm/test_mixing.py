@@ -81,3 +81,12 @@ def test_rounding_keeps_the_sum_and_each_expected_value():
     assert np.allclose(outcomes.sum(axis=1), sum(words))
     assert (((outcomes > 0) & (outcomes < capacities)).sum(axis=1) <= 1).all()
     assert outcomes.mean(axis=0) == pytest.approx(words, abs=0.07)
+
+
+@pytest.mark.parametrize("volume", [0.7, 1.35])
+def test_short_documents_make_up_for_one_that_is_half_of_its_source(spark, volume):
+    sizes = [10_000, 1500, 900, *range(1, 124)]
+    docs = documents(spark, [(doc_id, "ba " * size, None, "books") for doc_id, size in enumerate(sizes)])
+    plan = rows_of(plan_mix(docs, cyclic_weights(docs, [1]), volume))
+    assert {row["n_copies"] for row in plan} == {int(volume), int(volume) + 1}
+    assert abs(sum(row["size"] * row["n_copies"] for row in plan) - volume * sum(sizes)) <= 123 / 2
