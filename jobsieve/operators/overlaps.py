@@ -6,14 +6,13 @@ and a join back do that in linear time, however many sets share a subset.
 
 The rare sets that have too many such subsets are compared with those that share several of their rarest
 words (prefix filtering with longer prefixes; Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
-Where a few misses are acceptable, each is instead compared with a fixed number of MinHash neighbours.
 """
 
 from fractions import Fraction
 from itertools import count
 from math import ceil, comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.bits import one_bit
@@ -28,8 +27,6 @@ HEAD_WORDS = 3
 LONG_HEAD_WORDS = 4
 MAX_HEADS = 256
 SETS_PER_SALT = 128
-# The inexact search sorts the sets in this many ways, and looks this far to either side in each.
-N_BANDS, HASHES_PER_BAND, NEIGHBOURS = 12, 4, 3
 
 # Two 64-bit hashes identify a core, and two a subset.
 CORE_KEY = ["key_1", "key_2"]
@@ -39,18 +36,17 @@ _OFFER = [*CORE_KEY, "size", "shared", "partner_size", *OWNERS]
 _COMPARED = ["size", "rest", "bits", "left"]
 
 
-def offers_to_cores(cores: DataFrame, threshold: Fraction, max_subsets: int, exact: bool) -> DataFrame:
+def offers_to_cores(cores: DataFrame, threshold: Fraction, max_subsets: int) -> DataFrame:
     """Per core, number of `shared` words and `partner_size` that reach the threshold: the best `OWNERS`.
 
     A core has its key, the `size` of its set, its words in `core`, rarest first, and its own
-    `OWNERS`. An offer may understate an overlap, but the true one is there too. Unless `exact`, some
-    offers between sets with more than `max_subsets` subsets may be missing.
+    `OWNERS`. An offer may understate an overlap, but the true one is there too.
     """
     largest = next(size for size in count(1) if _n_subsets(size + 1, threshold) > max_subsets)
     own = cores.withColumns({"shared": F.size("core"), "partner_size": F.col("size")}).select(_OFFER)
     return (
         own.unionByName(_by_subsets(cores, threshold, largest))
-        .unionByName((_by_rare_words if exact else _by_neighbours)(cores, threshold, largest))
+        .unionByName(_by_rare_words(cores, threshold, largest))
         .groupBy(*CORE_KEY, "shared", "partner_size")
         .agg(F.max("size").alias("size"), *best_owners())
         .where(reaches(F.col("shared"), F.col("size") + F.col("partner_size") - F.col("shared"), threshold))
@@ -127,34 +123,6 @@ def _fewest_kept(size: Column, threshold: Fraction) -> Column:
     return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
 
 
-def _by_neighbours(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
-    """Most offers from and to sets of more than `largest` words, from a fixed number of comparisons each.
-
-    Sorted by a MinHash signature, a set most likely lies next to those that share most of its words.
-    """
-    signature = F.transform(
-        F.sequence(F.lit(1), F.lit(HASHES_PER_BAND)),
-        lambda row: F.array_min(F.transform("core", lambda word: F.xxhash64("band", row, word))),
-    )
-    order = ["band", "signature", F.xxhash64("band", "low_id")]
-    long_enough = spread_out(cores.where(F.col("size") >= ceil(threshold * (largest + 1))), "low_id")
-    sliced = materialize(
-        long_enough.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(N_BANDS))))
-        .withColumn("signature", signature)
-        .repartitionByRange(*order)
-        .withColumn("slice", F.spark_partition_id())
-    )
-    in_slice = Window.partitionBy("slice").orderBy(*order)
-    partner = F.struct(F.col("size").alias("partner_size"), F.col("core").alias("partner_core"), *OWNERS)
-    around = [F.lead(partner, step).over(in_slice) for step in range(-NEIGHBOURS, NEIGHBOURS + 1) if step]
-    return (
-        sliced.select(*CORE_KEY, "size", "core", F.array(*around).alias("around"))
-        .select(*CORE_KEY, "size", "core", F.inline(F.array_compact("around")))
-        .withColumn("shared", F.size(F.array_intersect("core", "partner_core")))
-        .select(_OFFER)
-    )
-
-
 def _by_rare_words(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
     """The offers from and to sets of more than `largest` words.
 

@@ -27,23 +27,33 @@ def variants():
     return jobs
 
 
-def assert_best_recommendations(found, jobs, allowed_misses=0.0):
+def assert_best_recommendations(found, jobs):
     titles = {row["id"]: (word_set(row["title"]), fold(row["company"])) for row in jobs}
     best = {
         key: max((jaccard(words, other) for other, elsewhere in titles.values() if elsewhere != company), default=0)
         for key, (words, company) in titles.items()
     }
-    similarities = {row["id"]: row["similarity"] for row in found}
     wanted = {key: value for key, value in best.items() if value >= 0.7}
-    assert len(similarities) == len(found) and all(value >= 0.7 for value in similarities.values())
-    assert sum(similarities.get(key) != value for key, value in wanted.items()) <= allowed_misses * len(wanted)
+    assert len(found) == len(wanted)
+    assert {row["id"]: row["similarity"] for row in found} == wanted
     for row in found:
         (words, company), (other, elsewhere) = titles[row["id"]], titles[row["similar_id"]]
         assert company != elsewhere and jaccard(words, other) == row["similarity"]
 
 
 def test_each_job_is_recommended_a_best_partner(spark, data_dir):
-    assert_best_recommendations(rows_of(market.similar_jobs(spark, data_dir)), table_rows(data_dir, "jobs"), 0.02)
+    assert_best_recommendations(rows_of(market.similar_jobs(spark, data_dir)), table_rows(data_dir, "jobs"))
+
+
+def test_a_crowd_of_long_titles_at_one_company_finds_its_only_partner_elsewhere(spark, tmp_path):
+    random = Random(7)
+    template, words = [f"t{number}" for number in range(18)], [f"w{number}" for number in range(200)]
+    companies = ["Acme"] * 1000 + ["Other"]
+    jobs = [job(key, " ".join(template + random.sample(words, 2)), company) for key, company in enumerate(companies)]
+    frame(spark, "jobs", jobs).write.parquet(str(tmp_path / "jobs.parquet"))
+    found = rows_of(market.similar_jobs(spark, str(tmp_path)))
+    assert len(found) == len(jobs)
+    assert_best_recommendations(found, jobs)
 
 
 @pytest.mark.parametrize("max_subsets", [1, 50, overlaps.MAX_SUBSETS])
@@ -95,11 +105,6 @@ def test_long_titles_from_one_template_are_not_compared_in_all_pairs(spark, monk
     assert counts[0] < 10 * len(jobs)
 
 
-def test_neighbours_find_nearly_all_best_partners(spark, variants):
-    found = similarity.similar_jobs(frame(spark, "jobs", variants), max_subsets=50, exact=False)
-    assert_best_recommendations(rows_of(found), variants, allowed_misses=0.05)
-
-
 def test_recommendations_do_not_depend_on_chunks_or_salts(spark, variants, as_if_large, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(overlaps, "SUBSETS_PER_CHUNK", 1)
