@@ -33,8 +33,9 @@ def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -
     """Per message: `conv_id`, `turn`, `role`, its `body` without quotes, and its place among the replies.
 
     `reply_to` is the turn of the earlier message that it quotes at the lowest `quote_level`, so a reply to
-    a lost message hangs on the one before. Among several, the one quoted most wins, then the latest. Lines
-    and sentences of at least `min_length` characters count, whatever their case and wrapping. `position`,
+    a lost message hangs on the one before. Among several, one that equals all the text of that level wins,
+    then the one quoted most, then the latest. A message that is quoted whole counts however short it is, and
+    so do lines and sentences of at least `min_length` characters, whatever their case and wrapping. `position`,
     from 0, puts each message after the one it answers and replies in turn order; `depth` is 0 for a
     message that quotes nothing known. A conversation without quotes thus keeps its turn order.
 
@@ -68,7 +69,11 @@ def format_chats(
 
 
 def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
-    """Each message's `key`, its `body`, and the quote `level`, `length` and hash of each of its `passages`."""
+    """Each message's `key`, its `body`, and the quote `level`, `length` and hash of each of its `passages`.
+
+    Whole messages are hashed apart from lines and sentences, so a short quote never matches a mere part.
+    A passage `fills_level` if it stands for all the text of its level.
+    """
 
     def parsed_line(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, rf"\A[{_QUOTE_MARKS}]*+", 0), F.lit(">"))
@@ -78,15 +83,29 @@ def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
         lines = F.filter("lines", lambda line: (line["level"] == level) & (line["words"] != ""))["words"]
         return F.struct(level.alias("level"), lines.alias("lines"))
 
+    def blocks(level: Column) -> Column:
+        """The text of each unbroken run of lines at this level."""
+        marked = F.transform("lines", lambda line: F.when(line["level"] == level, line["words"]).otherwise("\n"))
+        return F.transform(F.split(F.array_join(F.array_remove(marked, ""), " "), "\n"), lambda block: F.trim(block))
+
     def passages(quote: Column) -> Column:
-        def hashed(words: Column) -> Column:
-            length, passage = F.length(words).alias("length"), F.xxhash64(words).alias("passage")
-            return F.struct(quote["level"].alias("level"), length, passage)
+        def hashed(texts: Column, kind: str, shortest: int, fills_level: bool = False) -> Column:
+            def passage(words: Column) -> Column:
+                length, digest = F.length(words).alias("length"), F.xxhash64(F.lit(kind), words).alias("passage")
+                return F.struct(quote["level"].alias("level"), length, digest, F.lit(fills_level).alias("fills_level"))
+
+            return F.filter(F.transform(texts, passage), lambda found: found["length"] >= shortest)
 
+        whole = F.array_join(quote["lines"], " ")
         # Lines survive the quoting of a part, and sentences survive wrapping at another width.
-        sentences = F.split(F.array_join(quote["lines"], " "), r" (?<=[.!?] )")
-        found = F.transform(F.array_union(quote["lines"], sentences), hashed)
-        return F.filter(found, lambda passage: passage["length"] >= min_length)
+        parts = F.array_union(quote["lines"], F.split(whole, r" (?<=[.!?] )"))
+        # A message may be quoted without the lines that introduce its own quotes, or beside other messages.
+        bodies = F.when(quote["level"] == 0, F.array(folded("body"))).otherwise(blocks(quote["level"]))
+        return F.concat(
+            hashed(parts, "part", min_length),
+            hashed(F.array(whole), "message", 1, fills_level=True),
+            hashed(F.array_except(bodies, F.array(whole)), "message", 1),
+        )
 
     # Unlike plain columns, structs with null fields match in a join.
     key = F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")).alias("key")
@@ -123,9 +142,10 @@ def _quoted_messages(passages: DataFrame) -> DataFrame:
         lookup_join(passages.where(F.col("level") > 0).drop("turn"), originals, key)
         .where(F.col("parent") < F.col("message"))
         .groupBy("message", F.col("level").alias("quote_level"), "parent", "reply_to")
-        .agg(F.sum("length").alias("length"))
+        .agg(F.bool_or("fills_level").alias("fills_level"), F.sum("length").alias("length"))
     )
-    best = F.max_by(F.struct("parent", "reply_to", "quote_level"), F.struct(-F.col("quote_level"), "length", "parent"))
+    rank = F.struct(-F.col("quote_level"), "fills_level", "length", "parent")
+    best = F.max_by(F.struct("parent", "reply_to", "quote_level"), rank)
     return votes.groupBy("message").agg(best.alias("best")).select("message", "best.*")
 
 

@@ -41,6 +41,32 @@ def test_replies_follow_what_they_quote(spark):
     assert part["chat"] == "[user] Thanks, that worked.\n[user] She wrote:\nnothing\n"
 
 
+def test_a_message_that_is_quoted_whole_is_found_however_short(spark):
+    # Made-up conversations, each with the turns that its messages answer.
+    ask, long = "Shall we skip the eggs?", "Thanks a lot for this. It worked very well."
+    conversations = [
+        (["Why not?", "> WHY  not?\nBecause."], [None, 0]),
+        (["为什么？", "> 为什么？\n因为。"], [None, 0]),
+        (["Hi. Why not?", "> Hi.\n>\n> Why not?\nBecause."], [None, 0]),
+        (["Hi.\nWhy not?", "> Hi.\nHello.\n> Why not?\nBecause."], [None, 0]),
+        ([ask, f"Ana wrote:\n> {ask}\nWhy?", f">> {ask}\n> Why?\nBecause."], [None, 0, 1]),
+        ([ask, f"Al wrote:\n> {ask}\nNo", f"> Al wrote:\n>> {ask}\n> No\nFine."], [None, 0, 1]),
+        (["Why not?", "When?", "> Why not?\nBecause.\n> When?\nNow."], [None, None, 0]),
+        ([f"{long}\nBye.", f"{long}\nMore?", f"> {long}\n> More?\nYes."], [None, None, 1]),
+        (["ok", f"{ask}\nSay so.\nok", f"> {ask}\nYes.\n> ok\nGood."], [None, None, 1]),
+        ([f"{ask}\nok", "ok", "> ok\nGood."], [None, None, 1]),
+        ([f"{ask}\nok", "> ok\nGood."], [None, None]),
+        (["ok", "> A message that was lost.\n> ok\nGood."], [None, None]),
+        (["> Why not?\nBecause.", "Why not?"], [None, None]),
+        (["", ">\nNothing."], [None, None]),
+    ]
+    rows = [(n, turn, "user", text) for n, (texts, _) in enumerate(conversations) for turn, text in enumerate(texts)]
+    found = [[] for _ in conversations]
+    for row in thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("turn").collect():
+        found[row.conv_id].append(row.reply_to)
+    assert found == [answered for _, answered in conversations]
+
+
 @pytest.mark.parametrize("n_turns", [120, 400])
 def test_a_large_tree_is_walked_depth_first(spark, as_if_large, n_turns):
     chance, replies = Random(0), defaultdict(list)
