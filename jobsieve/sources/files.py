@@ -41,13 +41,16 @@ class Location:
         """The path with its scheme and from the root, which means the same in any process."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str, replace: bool = False) -> None:
         """Make this file appear with all of its text at once."""
         parent, _ = self.path.rsplit("/", 1)
