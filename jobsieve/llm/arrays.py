@@ -94,6 +94,12 @@ def bytes_of(texts: pa.Array) -> Lists:
     return Lists(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def binary_array(texts: Lists) -> pa.Array:
+    """The inverse of `bytes_of`, without a copy."""
+    buffers = [None, pa.py_buffer(texts.offsets.astype(np.int64, copy=False)), pa.py_buffer(texts.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts.offsets) - 1, buffers)
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs that hold about `n_bytes` of text. No text is split."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -3,8 +3,12 @@
 Joins fill the executors' heaps, and Spark's default batches take several times 64 MB a task beside them.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from jobsieve.session import changed_setting
+
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL = "4m"
 
@@ -12,3 +16,8 @@ SMALL = "4m"
 def chosen_or_small(spark: SparkSession) -> str:
     """The size that the session has chosen, or else a small one."""
     return spark.conf.get(SETTING, None) or SMALL
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply `chosen_or_small` to the jobs that run inside the block."""
+    return changed_setting(spark, SETTING, chosen_or_small(spark))

@@ -3,11 +3,15 @@
 Where an operator returns texts, the query returns their digests, so that runs can be compared cheaply.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm import (
+    centroid_clusters,
     chat_threads,
+    decontamination,
     embedding_dedup,
     jaccard_join,
     line_dedup,
@@ -16,9 +20,13 @@ from jobsieve.llm import (
     quality,
     repeated_spans,
     sharding,
+    token_alignment,
     vector_search,
 )
+from jobsieve.llm.batch_size import small_arrow_batches
 from jobsieve.llm.tables import read_table
+from jobsieve.llm.tokenizer_files import BYTE_LEVEL_FILE, PIECE_FILE, tokenizer_path
+from jobsieve.sources.scratch import leaves_only_result, materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
@@ -104,6 +112,39 @@ def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in windows of ten words from benchmark items, and from which items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.mark_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+@leaves_only_result
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in each document, and how typically."""
+    paths = tokenizer_path(BYTE_LEVEL_FILE), tokenizer_path(PIECE_FILE)
+    corpus = token_alignment.align_corpus(read_table(spark, data_dir, "documents"), *paths)
+    listed = corpus.documents.select("row", F.sha2(token_alignment.group_listing("alignment"), 256).alias("digest"))
+    with small_arrow_batches(spark):
+        digests = materialize(listed)
+    unless_empty = F.when(F.col("n_groups") > 0, F.col("digest")).otherwise("")
+    return corpus.agreement.join(digests, "row").withColumn("groups_sha256", unless_empty).drop("row", "digest")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds of k-means, in steps of 1/1024."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    centroids, members = centroid_clusters.cluster_embeddings(embeddings, n_clusters=8, width=64, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    return members.withColumn("centroid_sha256", F.lit(digests).cast("array<string>")[F.col("cluster")])
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier, trained on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())

@@ -57,3 +57,30 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+BENCHMARK_CONTAMINATION = rf"""
+WITH worded AS (
+    SELECT doc_id, item_id,
+        regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
+),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM worded WHERE doc_id IS NULL AND len(words) > 0
+),
+phrases AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM worded, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (SELECT *, unnest(range(first, first + size)) AS word FROM phrases JOIN windows USING (phrase, size))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""

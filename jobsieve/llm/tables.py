@@ -6,6 +6,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 COLUMNS = {
     "documents": DOCUMENT_COLUMNS,
+    "benchmark": ["item_id", "text"],
     "labels": ["doc_id", "quality"],
     "embeddings": ["vec_id", "embedding", "label"],
     "conversations": ["conv_id", "turn", "role", "text"],
