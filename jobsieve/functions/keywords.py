@@ -10,8 +10,8 @@ SHORT_KEYWORD_LENGTH = 2
 # Keywords differ from row to row, and a pattern made from one would be compiled for each row. These
 # fixed patterns read '<keyword><tab><title>' instead and look for their first group a second time.
 _CHAR_BEFORE_BOUNDARY = f"(?:{NON_WORD_CHAR}(?={WORD_CHAR})|{WORD_CHAR}(?!{WORD_CHAR}))"
-_UNTOUCHED = rf"(?s)\A([^\t]++).*?(?=.\1){NON_WORD_CHAR}\1(?!{WORD_CHAR})"
-_BETWEEN_BOUNDARIES = rf"(?s)\A((.?).)(?=\t).*?(?=.\1){_CHAR_BEFORE_BOUNDARY}\2{_CHAR_BEFORE_BOUNDARY}"
+UNTOUCHED = rf"(?s)\A([^\t]++).*?(?=.\1){NON_WORD_CHAR}\1(?!{WORD_CHAR})"
+BETWEEN_BOUNDARIES = rf"(?s)\A((.?).)(?=\t).*?(?=.\1){_CHAR_BEFORE_BOUNDARY}\2{_CHAR_BEFORE_BOUNDARY}"
 
 
 def usable_keywords(keywords: Column | str) -> Column:
@@ -38,9 +38,9 @@ def matches(title: Column, keyword: Column, short_rule: bool = True) -> Column:
     """
     just_before_first = F.greatest(F.position(keyword, title) - 1, F.lit(1))
     subject = F.concat(keyword, F.lit("\t"), F.substr(title, just_before_first))
-    is_whole = subject.rlike(_UNTOUCHED)
+    is_whole = subject.rlike(UNTOUCHED)
     if short_rule:
-        is_whole = F.when(is_short(keyword), subject.rlike(_BETWEEN_BOUNDARIES)).otherwise(is_whole)
+        is_whole = F.when(is_short(keyword), subject.rlike(BETWEEN_BOUNDARIES)).otherwise(is_whole)
     return title.contains(keyword) & is_whole
 
 

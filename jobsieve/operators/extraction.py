@@ -43,7 +43,7 @@ def find_cards(pages: DataFrame, layouts: Mapping[str, CardLayout]) -> DataFrame
     """
     layouts = dict(layouts)
     kept = [field for field in pages.schema if field.name != "html"]
-    schema = StructType(kept + [StructField(name, _cards_type(layout)) for name, layout in layouts.items()])
+    schema = StructType(kept + [StructField(name, ArrayType(card_type(layout))) for name, layout in layouts.items()])
     names = schema.fieldNames()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +117,10 @@ def page_outcomes(pages: DataFrame, card: Selector = JOB_CARD_LAYOUT.card) -> Da
     return parsed.select("page_id", outcome.alias("outcome"), n_cards.alias("n_cards")).distinct()
 
 
-def _cards_type(layout: CardLayout) -> ArrayType:
+def card_type(layout: CardLayout) -> StructType:
+    """The columns of a card: its number in the page, and the layout's fields."""
     fields = [StructField(name, StringType()) for name in layout.fields]
-    return ArrayType(StructType([StructField("card_no", IntegerType()), *fields]))
+    return StructType([StructField("card_no", IntegerType()), *fields])
 
 
 def _cleaned_unless_missing(text: str) -> Column:
