@@ -1,3 +1,3 @@
 """Turn captured job-board pages into one deduplicated jobs table, and analyse it, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,12 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsieve.functions.markup import CardLayout
+from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import LOCAL_ZONE
 from jobsieve.operators import cards, exports, ingest, views
 from jobsieve.operators.extraction import JOB_CARD_LAYOUT
 from jobsieve.operators.ordering import Numbered
+from jobsieve.sources.layout import Selection
 from jobsieve.sources.scratch import leaves_only_result
 from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.sources.tables import Tables
@@ -46,14 +49,31 @@ def jobs_exist(spark: SparkSession, store_location: str, raw_cards: DataFrame) -
     return cards.find_in_store(raw_cards, read_jobs(spark, store_location))
 
 
+def find_job(spark: SparkSession, store_location: str, source: str, title: str, company: str) -> DataFrame:
+    """The stored row of one job in any spelling, or no row. An organised store reads one bucket for it."""
+    wanted = job_hash(F.lit(source), F.lit(title), F.lit(company))
+    return read_jobs(spark, store_location).where(F.col("job_hash") == wanted)
+
+
+def count_jobs(
+    spark: SparkSession,
+    store_location: str,
+    source: str | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
+    """The number of jobs, of one source or period or of all. An organised store reads only their folders."""
+    return views.count_jobs(read_jobs(spark, store_location, Selection(source or None, since, before)))
+
+
 def search_jobs(spark: SparkSession, store_location: str, keyword: str, source: str | None = None) -> DataFrame:
     """The stored rows, with all columns, whose title or company contains the keyword."""
-    return views.search_jobs(read_jobs(spark, store_location), keyword, source)
+    return views.search_jobs(read_jobs(spark, store_location, Selection(source or None)), keyword)
 
 
-def export_csv(spark: SparkSession, store_location: str, export_folder: str) -> None:
-    """Write all jobs of a store as CSV, replacing an earlier export in the folder."""
-    exports.export_csv(read_jobs(spark, store_location), export_folder)
+def export_csv(spark: SparkSession, store_location: str, export_folder: str) -> int:
+    """Write all jobs of a store as CSV, replacing an earlier export in the folder. Returns their number."""
+    return exports.export_csv(read_jobs(spark, store_location), export_folder)
 
 
 def crawl_and_export(
@@ -81,7 +101,7 @@ def search(
     spark: SparkSession, store_location: str, keyword: str, source: str | None = None, zone: str = LOCAL_ZONE
 ) -> Numbered:
     """The jobs of a store whose title or company contains the keyword, and their number."""
-    return views.search_listing(read_jobs(spark, store_location), keyword, source, zone)
+    return views.search_listing(read_jobs(spark, store_location, Selection(source or None)), keyword, zone=zone)
 
 
 def summary(spark: SparkSession, store_location: str, now: datetime | None = None) -> DataFrame:

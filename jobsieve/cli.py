@@ -14,9 +14,13 @@ from jobsieve.functions.times import LOCAL_ZONE
 from jobsieve.operators import exports, requests, views
 from jobsieve.session import build_session
 from jobsieve.sources.csv_files import ExportError
+from jobsieve.sources.files import Location
+from jobsieve.sources.schemas import INPUT_TABLES
 from jobsieve.sources.scratch import temporary_scratch
-from jobsieve.sources.store import JobStore, StoreError, check_store, read_jobs
+from jobsieve.sources.store import JobStore, StoreError, read_jobs
+from jobsieve.sources.store_status import check_store
 from jobsieve.sources.tables import Tables, using_store
+from jobsieve.sql.functions import register_functions
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
 
@@ -103,8 +107,24 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """count the jobs, of one source or of all"""
-    return views.count_jobs(read_jobs(spark, args.store), args.source)
+    """count the jobs, of one source or period or of all"""
+    return api.count_jobs(spark, args.store, args.source, args.since, args.before)
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """look one job up by its board, title and company"""
+    return api.find_job(spark, args.store, args.board, args.title, args.company)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """run a SQL statement over the store, named jobs, and any input tables"""
+    register_functions(spark)
+    if args.input:
+        tables = Tables(spark, args.input)
+        for name in (name for name in INPUT_TABLES if Location(spark, tables.path(name)).exists()):
+            tables.read(name).createOrReplaceTempView(name)
+    read_jobs(spark, args.store).createOrReplaceTempView("jobs")
+    return spark.sql(args.statement)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,8 +134,7 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """export all jobs as CSV with UTC times"""
-    api.export_csv(spark, args.store, args.folder)
-    return f"exported to {args.folder}"
+    return f"{api.export_csv(spark, args.store, args.folder)} jobs exported to {args.folder}"
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -130,6 +149,13 @@ def _clear(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"cleared {args.store}"
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> str:
+    """rewrite the store by source, month and hash, so that lookups and ingests read and shuffle less"""
+    store = JobStore.open(spark, args.store)
+    store.reorganize(args.buckets)
+    return f"{args.store} now has {store.version.n_buckets} buckets"
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a folder of tables"""
     with using_store(args.store):
@@ -148,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"help": "location of the job store"},
         "query": {"type": _ready_made_query, "help": "a function in jobsieve.plans, such as market.board_overlap"},
         "board": {"help": "the board's name in the table of boards"},
+        "title": {"help": "the job's title, in any case and spacing"},
+        "company": {"help": "the job's company, in any case and spacing"},
+        "statement": {"help": "Spark SQL, which may call the functions of jobsieve.sql.functions"},
         "keywords": {"nargs": "+", "help": "words or phrases to search for"},
         "csv": {"help": "an export folder or a single CSV file"},
         "input": {"help": "folder that holds the input tables"},
@@ -156,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
         "--export": {"metavar": "FOLDER", "help": "afterwards export the store to this folder"},
         "--pages": {"type": int, "default": requests.DEFAULT_PAGE_LIMIT, "help": "result pages per keyword"},
         "--source": {"help": "only jobs of exactly this source"},
+        "--since": {"type": datetime.fromisoformat, "help": "only jobs stored at or after this UTC time"},
+        "--before": {"type": datetime.fromisoformat, "help": "only jobs stored before this UTC time"},
+        "--buckets": {"type": int, "help": "number of hash buckets; by default it follows the number of jobs"},
+        "--input": {"help": "folder of input tables, which the statement can use under their names"},
         "--limit": {"type": int, "default": api.LATEST_JOBS, "help": "number of jobs; 0 for all"},
         "--zone": {"default": LOCAL_ZONE, "help": "time zone of the times shown"},
         "--now": {"type": datetime.fromisoformat, "help": "end of the last 24 hours, in UTC"},
@@ -174,10 +207,13 @@ def _parser() -> argparse.ArgumentParser:
         "list": (_list, ["store", "--limit", "--zone", *table]),
         "preview": (_preview, ["store", "--zone", *table]),
         "search": (_search, ["store", "keyword", "--source", "--zone", *table]),
-        "count": (_count, ["store", "--source", *table]),
+        "count": (_count, ["store", "--source", "--since", "--before", *table]),
+        "find": (_find, ["store", "board", "title", "company", *table]),
+        "sql": (_sql, ["store", "statement", "--input", *table]),
         "summary": (_summary, ["store", "--now", *table]),
         "export": (_export, ["store", "folder"]),
         "report": (_report, ["store", "folder", "--zone"]),
+        "compact": (_compact, ["store", "--buckets"]),
         "clear": (_clear, ["store"]),
         "query": (_query, ["query", "input", "--store", *table]),
     }

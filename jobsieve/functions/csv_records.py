@@ -24,15 +24,11 @@ def csv_fields(record: Column, width: int) -> Column:
     return F.when(is_sound, F.transform(raw_fields, _unquoted))
 
 
-def csv_records(text: Column, width: int) -> Column:
-    """The records of a whole file, without line endings and blank lines.
-
-    A record may span lines only if it is sound. Anything else is taken line by line, so that an unclosed
-    quote spoils its own line and none after it.
-    """
-    field = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-    sound = rf"{field}(?:,{field}){{{width - 1}}}(?=\r?\n|\z)"
-    return F.regexp_extract_all(text, F.lit(rf"{sound}|(?:[^\r\n]++|\r(?!\n))++"), 0)
+def count_separators(line: Column) -> Column:
+    """The commas between the fields of one line, which may end in a carriage return. Null if a field is not sound."""
+    field = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+    outside_quotes = F.regexp_replace(line, '"[^"]*+"', "")
+    return F.when(line.rlike(rf"\A{field}(?:,{field})*+\r?\z"), F.regexp_count(outside_quotes, F.lit(",")))
 
 
 def _quoted_if_needed(field: Column) -> Column:

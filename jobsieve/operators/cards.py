@@ -13,6 +13,7 @@ from jobsieve.functions.links import absolute_link
 from jobsieve.functions.text import WHITE_SPACE_CLASS, cleaned, hash_of_folded
 from jobsieve.operators.joins import fits_broadcast, lookup_join
 from jobsieve.operators.ordering import first_per_group, top_rows
+from jobsieve.sources.lookups import not_stored, stored_among
 from jobsieve.sources.scratch import materialize
 
 # Placeholders for a missing title and a missing company. A card that shows one is incomplete.
@@ -74,22 +75,6 @@ def screened_as(screen: str) -> Column:
     return F.col("screen") == screen
 
 
-def not_stored(jobs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of jobs that each have their own `job_hash`, those whose hash the store lacks.
-
-    A small batch does not shuffle a large store: its hashes are sent to the store's scan, which
-    returns only those that it has.
-    """
-    hashes = stored.select("job_hash")
-    if not fits_broadcast(hashes):
-        jobs = materialize(jobs)
-        if fits_broadcast(jobs.select("job_hash")):
-            hashes = hashes.join(jobs.select("job_hash"), "job_hash", "left_semi")
-    # An anti join would be pushed below the hashing, which would then be done twice.
-    flagged = jobs.join(hashes.withColumn("_stored", F.lit(True)), "job_hash", "left")
-    return flagged.where(F.col("_stored").isNull()).drop("_stored")
-
-
 def clean_cards(cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Each card with cleaned texts or placeholders, its link, and its hash if it is complete."""
     identified = identify(cards).select(
@@ -125,6 +110,10 @@ def find_in_store(cards: DataFrame, stored: DataFrame) -> DataFrame:
     """For each complete card, whether its job is stored, and under which id."""
     hashed = complete_cards(cards).select("seq", "job_hash")
     ids = stored.select("job_hash", F.col("id").alias("job_id"))
+    if not fits_broadcast(ids):
+        # The store is asked for each hash once, so a job on a great many cards does not weigh on its bucket.
+        hashed = materialize(hashed)
+        ids = materialize(stored_among(ids, materialize(hashed.select("job_hash").distinct())))
     found = lookup_join(hashed.distinct(), ids, ["job_hash"], "left", count_on=hashed)
     return found.select("seq", "job_hash", F.col("job_id").isNotNull().alias("is_stored"), "job_id")
 

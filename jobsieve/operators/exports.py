@@ -6,12 +6,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.csv_records import csv_fields, csv_record, csv_records
+from jobsieve.functions.csv_records import csv_fields, csv_record
 from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import LOCAL_ZONE, parse_utc_text, time_text
-from jobsieve.operators.ingest import append_numbered, insert_jobs, number_new_jobs
+from jobsieve.operators.csv_splitting import records_of_lines
+from jobsieve.operators.ingest import insert_jobs, with_insert_times
+from jobsieve.operators.joins import lookup_join
 from jobsieve.operators.views import newest_first
-from jobsieve.sources.csv_files import files_below, write_csv, write_csv_folders
+from jobsieve.sources.csv_files import files_below, read_lines, write_csv, write_csv_folders
 from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import INPUT_TABLES
 from jobsieve.sources.scratch import materialize
@@ -32,18 +34,17 @@ _EXPORTED = ["id", *_TEXT_COLUMNS, "created_at"]
 _log = logging.getLogger(__name__)
 
 
-def export_csv(jobs: DataFrame, folder: str) -> None:
-    """Write all jobs as CSV with UTC times, newest first, replacing an earlier export in the folder."""
-    write_csv(jobs.select(_EXPORTED), _record("UTC"), newest_first(), EXPORT_HEADER, folder)
+def export_csv(jobs: DataFrame, folder: str) -> int:
+    """Write all jobs as CSV with UTC times, newest first, replacing an earlier export. Returns the job count."""
+    return write_csv(jobs.select(_EXPORTED), _record("UTC"), newest_first(), EXPORT_HEADER, folder)
 
 
 def export_report(
     jobs: DataFrame, folder: str, zone: str = LOCAL_ZONE, rows_per_file: int = MAX_REPORT_ROWS_PER_FILE
 ) -> int:
-    """Like `export_csv`, with local times and files that each fit a worksheet. Returns the job count."""
+    """Like `export_csv`, with local times and files that each fit a worksheet."""
     header = _BYTE_ORDER_MARK + REPORT_HEADER
-    write_csv(jobs.select(_EXPORTED), _record(zone), newest_first(), header, folder, rows_per_file)
-    n_jobs = jobs.count()
+    n_jobs = write_csv(jobs.select(_EXPORTED), _record(zone), newest_first(), header, folder, rows_per_file)
     _log.info("%d jobs exported to %s", n_jobs, folder)
     return n_jobs
 
@@ -110,55 +111,61 @@ def import_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFr
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and `content` of the file at `path`, or of every file below it. Each has to fit a task."""
-    files = spark.read.text(files_below(Location(spark, path)), wholetext=True)
-    return files.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
+    """The lines of the file at `path`, or of every file below it, for `restore_exports`. Files may have any size."""
+    return read_lines(Location(spark, path))
 
 
-def restore_exports(store: JobStore, files: DataFrame, quarantine: str) -> DataFrame:
-    """Store the unseen jobs in whole CSV files under new ids, oldest first and those without a time last.
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """`read_files` for a table that has each file's `content` in one row, with its `file_id` and `file_name`."""
+    lines = F.posexplode(F.split(F.coalesce("content", F.lit("")), "\n")).alias("line_no", "line")
+    return materialize(files.select("file_id", "file_name", lines).withColumn("line_no", F.col("line_no") + 1))
+
+
+def restore_exports(store: JobStore, lines: DataFrame, quarantine: str) -> DataFrame:
+    """Store the unseen jobs in the lines of CSV files under new ids, oldest first and those without a time last.
 
     Returns per `file_name` whether it `has_header`, and its records `saved`, `duplicates` and `rejected`.
-    A record is rejected, and added once to the Parquet table at `quarantine`, unless it has five sound
-    fields, a source, and a UTC time or none. A file that lacks the header of an export is rejected
-    whole; so is a report, whose times are not UTC.
+    A record is rejected, and added once to the Parquet table at `quarantine` with the `line_no` at which it
+    starts, unless it has five sound fields, a source, and a UTC time or none. A file that lacks the header of
+    an export is rejected whole; so is a report, whose times are not UTC.
     """
-    records = materialize(_file_records(files))
-    rejected = records.where(F.col("problem") == "rejected")
-    _quarantine(rejected.select("file_name", "record_no", "record"), quarantine)
-    offers = records.where(F.col("problem").isNull()).withColumns(
+    file = [column for column in lines.columns if column not in ("line_no", "line")]
+    is_first = F.col("line_no") == 1
+    unmarked = F.when(is_first, F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", "")).otherwise(F.col("line"))
+    lines = lines.withColumn("line", unmarked)
+    files = materialize(lines.where(is_first).select(*file, _is_header("line").alias("has_header")))
+    records = lookup_join(records_of_lines(lines, file, 5), files, file, count_on=lines)
+    records = materialize(_with_fields(records.where(~_is_header("record"))))
+    _quarantine(records.where(~F.col("is_job")).select("file_name", "line_no", "record"), quarantine)
+    offers = with_insert_times(records.where("is_job"), "created_at").withColumns(
         {"job_hash": job_hash("source", "title", "company"), "is_undated": F.col("created_at").isNull()}
     )
-    order = ["is_undated", "created_at", *_TEXT_COLUMNS, "file_name"]
-    saved = append_numbered(store, number_new_jobs(store, offers, order, "created_at"))
-    tally = records.unionByName(saved.select("file_name", F.lit("saved").alias("problem")), allowMissingColumns=True)
-    n_saved = F.count_if(F.col("problem") == "saved")
+    saved = store.prepare_insert(offers, ["is_undated", "created_at", *_TEXT_COLUMNS, "file_name"]).commit()
+    saved = saved.select("file_name", F.lit(True).alias("is_saved"))
+    tally = records.unionByName(saved, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
     return tally.groupBy("file_name").agg(
         F.bool_and("has_header").alias("has_header"),
-        n_saved.alias("saved"),
-        (F.count_if(F.col("problem").isNull()) - n_saved).alias("duplicates"),
-        F.count_if(F.col("problem") == "rejected").alias("rejected"),
+        F.count_if("is_saved").alias("saved"),
+        (F.count_if("is_job") - F.count_if("is_saved")).alias("duplicates"),
+        F.count_if(~F.col("is_job")).alias("rejected"),
     )
 
 
-def _file_records(files: DataFrame) -> DataFrame:
-    """Each record with its fields, and a `problem` unless it holds a job. An empty file leaves one row."""
-    header = ",".join(f'"?{heading}"?' for heading in EXPORT_HEADER.split(","))
-    content = F.regexp_replace(F.coalesce("content", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "")
-    split = files.select(
-        "file_name", content.rlike(rf"\A{header}(\r?\n|\z)").alias("has_header"), csv_records(content, 5).alias("all")
-    )
-    records = split.select("file_name", "has_header", F.posexplode_outer("all").alias("record_no", "record"))
+def _is_header(line: str) -> Column:
+    headings = ",".join(f'"?{heading}"?' for heading in EXPORT_HEADER.split(","))
+    return F.col(line).rlike(rf"\A{headings}\r?\z")
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Each record's fields, and whether it `is_job`. Only the others keep their text."""
     source, title, company, link, time = (F.get("fields", index) for index in range(5))
-    is_job = F.col("has_header") & (source != "") & ((time == "") | parse_utc_text(time).isNotNull())
-    is_no_record = F.col("record").isNull() | F.col("record").rlike(rf"\A{header}\z")
-    problem = F.when(is_no_record, "header").when(is_job, F.lit(None)).otherwise("rejected")
+    is_sound = F.col("has_header") & (source != "") & ((time == "") | parse_utc_text(time).isNotNull())
+    is_job = F.coalesce(is_sound, F.lit(False))
     return records.withColumn("fields", csv_fields(F.col("record"), 5)).select(
         "file_name",
-        "has_header",
-        "record_no",
-        F.when(problem.isNotNull(), F.col("record")).alias("record"),
-        problem.alias("problem"),
+        F.col("line_no").cast("long"),
+        F.when(~is_job, F.col("record")).alias("record"),
+        is_job.alias("is_job"),
         *map(Column.alias, (source, title, company, F.when(link != "", link)), _TEXT_COLUMNS),
         parse_utc_text(time).alias("created_at"),
     )

@@ -1,7 +1,8 @@
 """Adding jobs to the store, from result pages, raw cards or direct submissions.
 
 The store's hashes are the only memory of what was seen, so any ingest can be run again, after a
-stop or over the same input, and adds no job twice.
+stop or over the same input, and adds no job twice. Several may write one store at the same time: a job
+that two of them find is saved by one and a duplicate for the other.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,10 @@ from jobsieve.functions.keywords import usable_keywords
 from jobsieve.functions.markup import CardLayout
 from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import whole_seconds
-from jobsieve.operators.cards import not_stored, screen_cards, screened_as, with_links
+from jobsieve.operators.cards import screen_cards, screened_as, with_links
 from jobsieve.operators.extraction import JOB_CARD_LAYOUT, cards_of_pages
-from jobsieve.operators.ordering import Numbered, first_per_group, number_rows, running_total
+from jobsieve.operators.ordering import running_total
+from jobsieve.sources.inserts import PendingInsert
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import JobStore
 
@@ -78,14 +80,33 @@ class IngestOutcome:
         return totals.where(F.col("has_keywords").isNotNull()).select("run_id", "has_keywords", "total")
 
 
+@dataclass(frozen=True)
+class PendingIngest:
+    """An ingest that has screened its cards and found its new jobs, and has stored nothing yet."""
+
+    screened: DataFrame
+    insert: PendingInsert
+    card_key: Sequence[str]
+
+    def commit(self) -> IngestOutcome:
+        """Store the jobs that are still new. The outcome counts those, whatever other writers did meanwhile."""
+        saved = self.insert.commit()
+        return IngestOutcome(self.insert.stored_before, self.screened, saved, self.card_key)
+
+
 def save_cards(store: JobStore, cards: DataFrame, runs: DataFrame, boards: DataFrame) -> DataFrame:
     """Store the unseen jobs on the cards that pass their run's keyword filter, and return them."""
-    return _save_candidates(store, _screen_raw_cards(cards, runs), boards, CARD_ORDER)
+    return _prepare_candidates(store, _screen_raw_cards(cards, runs), boards, CARD_ORDER).commit()
+
+
+def prepare_cards(store: JobStore, cards: DataFrame, runs: DataFrame, boards: DataFrame) -> PendingIngest:
+    """All of `ingest_cards` but its last step, which changes the store."""
+    return _prepare_and_account(store, _screen_raw_cards(cards, runs), boards, CARD_ORDER)
 
 
 def ingest_cards(store: JobStore, cards: DataFrame, runs: DataFrame, boards: DataFrame) -> IngestOutcome:
     """`save_cards`, at the price of writing down what became of every card, for reports."""
-    return _save_and_account(store, _screen_raw_cards(cards, runs), boards, CARD_ORDER)
+    return prepare_cards(store, cards, runs, boards).commit()
 
 
 def save_pages(
@@ -93,14 +114,14 @@ def save_pages(
 ) -> DataFrame:
     """`save_cards` for the cards on captured result pages."""
     candidates = _screen_pages(pages, runs, layout).where(screened_as("candidate"))
-    return _save_candidates(store, materialize(candidates, store.spark), boards, PAGE_CARD_ORDER)
+    return _prepare_candidates(store, materialize(candidates, store.spark), boards, PAGE_CARD_ORDER).commit()
 
 
 def ingest_pages(
     store: JobStore, pages: DataFrame, runs: DataFrame, boards: DataFrame, layout: CardLayout = JOB_CARD_LAYOUT
 ) -> IngestOutcome:
     """`ingest_cards` for the cards on captured result pages, each of which is parsed once."""
-    return _save_and_account(store, _screen_pages(pages, runs, layout), boards, PAGE_CARD_ORDER)
+    return _prepare_and_account(store, _screen_pages(pages, runs, layout), boards, PAGE_CARD_ORDER).commit()
 
 
 def insert_jobs(
@@ -111,7 +132,7 @@ def insert_jobs(
     Returns per request its key, `source`, `outcome`, `job_hash` and, if it was saved, `id`. The
     outcome is 'error' for a null source, title or company, else 'duplicate' or 'saved'.
     """
-    ids = append_numbered(store, number_submissions(store, submissions, key, time)).select(key, "id")
+    ids = prepare_submissions(store, submissions, key, time).commit().select(key, "id")
     valid_hash = F.when(is_valid_submission(), job_hash("source", "title", "company"))
     requests = submissions.select(key, "source", valid_hash.alias("job_hash")).distinct()
     outcome = F.when(F.col("job_hash").isNull(), "error").when(F.col("id").isNull(), "duplicate").otherwise("saved")
@@ -123,32 +144,14 @@ def is_valid_submission() -> Column:
     return F.col("source").isNotNull() & F.col("title").isNotNull() & F.col("company").isNotNull()
 
 
-def number_submissions(
+def prepare_submissions(
     store: JobStore, submissions: DataFrame, key: str = "submission_id", time: str = "submitted_at"
-) -> Numbered:
-    """`number_new_jobs` for the valid ones among submissions, in the order of their key."""
+) -> PendingInsert:
+    """The new jobs among the valid submissions, numbered in the order of their key and timed by `time`."""
     offers = submissions.where(is_valid_submission()).select(
         key, "source", "title", "company", "link", time, job_hash("source", "title", "company").alias("job_hash")
     )
-    return number_new_jobs(store, offers, [key], time)
-
-
-def number_new_jobs(store: JobStore, offers: DataFrame, order: Sequence[str], time: str) -> Numbered:
-    """The first offer of each job that the store lacks, with the id and times it is to be stored with.
-
-    Offers have a `job_hash`. `order` tells which offer came first, and ids count up in that order
-    without gaps. `time` names the column that becomes the job's time of insertion.
-    """
-    new_jobs = not_stored(first_per_group(offers, "job_hash", order), store.read())
-    numbered, n_new = number_rows(new_jobs, order, "id", start=store.last_id + 1)
-    return Numbered(with_insert_times(numbered, time), n_new)
-
-
-def append_numbered(store: JobStore, new_jobs: Numbered) -> DataFrame:
-    """Append the result of `number_new_jobs` to the store it was made for, and return its rows."""
-    if new_jobs.count:
-        store.commit_new(new_jobs.rows, last_id=store.last_id + new_jobs.count)
-    return new_jobs.rows
+    return store.prepare_insert(with_insert_times(offers, time), [key])
 
 
 def with_insert_times(jobs: DataFrame, time: Column | str) -> DataFrame:
@@ -164,14 +167,13 @@ def _screen_pages(pages: DataFrame, runs: DataFrame, layout: CardLayout) -> Data
     return screen_cards(cards_of_pages(pages, layout), runs, *PAGE_CARD_ORDER, *_CARD_VALUES, count_on=pages)
 
 
-def _save_and_account(store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str]) -> IngestOutcome:
+def _prepare_and_account(store: JobStore, screened: DataFrame, boards: DataFrame, key: Sequence[str]) -> PendingIngest:
     """Cards other than candidates are only counted, so they are written down without their values."""
     narrowed = screened.withColumns({name: F.when(screened_as("candidate"), F.col(name)) for name in _JOB_VALUES})
-    stored_before, screened = store.read(), materialize(narrowed, store.spark)
-    return IngestOutcome(stored_before, screened, _save_candidates(store, screened, boards, order), order)
+    screened = materialize(narrowed, store.spark)
+    return PendingIngest(screened, _prepare_candidates(store, screened, boards, key), key)
 
 
-def _save_candidates(store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str]) -> DataFrame:
-    candidates = screened.where(screened_as("candidate")).drop("screen")
-    new_jobs, n_new = number_new_jobs(store, candidates, order, "fetched_at")
-    return append_numbered(store, Numbered(with_links(new_jobs, boards), n_new))
+def _prepare_candidates(store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str]) -> PendingInsert:
+    candidates = with_links(screened.where(screened_as("candidate")), boards)
+    return store.prepare_insert(with_insert_times(candidates, "fetched_at").drop("screen", "fetched_at"), order)

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from jobsieve.sources.scratch import materialize
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size at which Spark puts the frame when it plans a join."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark puts the frame's size under `spark.sql.autoBroadcastJoinThreshold`."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(frame: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Looking after a store: merging, refreshing, pruning and auditing it.
 
 Each change publishes one new version, so a stop leaves either the old store or the new one, and
-each can be repeated without effect.
+each can be repeated without effect. One that another writer overtakes starts again from what that one left.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +14,22 @@ from jobsieve.functions.text import cleaned, folded, hash_of_folded
 from jobsieve.functions.times import whole_seconds
 from jobsieve.operators.cards import complete_cards, with_links
 from jobsieve.operators.joins import lookup_join
-from jobsieve.operators.ordering import number_rows
 from jobsieve.operators.vocabulary import match_vocabulary, vocabulary
+from jobsieve.sources.lookups import not_stored
 from jobsieve.sources.schemas import JOB_COLUMNS, require_jobs_schema
 from jobsieve.sources.scratch import materialize
-from jobsieve.sources.store import JobStore
+from jobsieve.sources.store import JobStore, StoreError
+
+
+def _retried(change: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(change)
+    def run(store: JobStore, *args, **options) -> DataFrame:
+        return store.retrying(lambda: change(store, *args, **options))
 
+    return run
 
+
+@_retried
 def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     """Merge another installation's jobs in, so that each job stays once, as it was first seen.
 
@@ -31,19 +43,15 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     changes = materialize(
         peer.withColumnRenamed("id", "peer_id").join(known, "job_hash", "left").where(is_added | is_earlier)
     )
-    added, n_added = number_rows(changes.where(is_added).drop("id"), ["peer_id"], "id", store.last_id + 1)
+    added = store.prepare_insert(changes.where(is_added).drop("id", "own_time"), ["peer_id"])
     replaced = changes.where(~is_added).select(JOB_COLUMNS)
     outdated = replaced.select("id")
-    store.rewrite(
-        outdated,
-        lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(replaced),
-        added if n_added else None,
-        store.last_id + n_added,
-    )
+    store.rewrite(outdated, lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(replaced), added)
     actions = changes.select("job_hash", F.when(is_added, "added").otherwise("replaced").alias("action"))
     return store.read().join(actions, "job_hash", "left").fillna("kept", "action").select(*JOB_COLUMNS, "action")
 
 
+@_retried
 def refresh_last_seen(store: JobStore, cards: DataFrame, boards: DataFrame) -> DataFrame:
     """Move `updated_at` up to each stored job's last sighting, and take over its latest link.
 
@@ -68,11 +76,13 @@ def refresh_last_seen(store: JobStore, cards: DataFrame, boards: DataFrame) -> D
     return counted.select(*JOB_COLUMNS, "n_sightings")
 
 
+@_retried
 def refilter_store(store: JobStore, archive: JobStore, runs: DataFrame) -> DataFrame:
     """Move the jobs that match none of their source's current keywords to the archive.
 
     A source without keywords loses nothing. Returns per job `id`, `source`, `n_keywords` and
-    `action`, 'archived' or 'kept'. The archive is written first, so a stop cannot lose a job.
+    `action`, 'archived' or 'kept'. The archive is written first, so a stop cannot lose a job. It
+    holds each job once: one that is crawled and archived again stays there as it was first archived.
     """
     jobs, keywords = store.read(), vocabulary(runs, by=["source"])
     titles = jobs.select("id", "source", folded("title").alias("title_folded"))
@@ -91,8 +101,9 @@ def refilter_store(store: JobStore, archive: JobStore, runs: DataFrame) -> DataF
     )
     obsolete = verdicts.where(F.col("action") == "archived").select("id")
     if not obsolete.isEmpty():
-        unarchived = obsolete.join(archive.read(), "id", "left_anti")
-        archive.commit_new(jobs.join(unarchived, "id", "left_semi"), store.last_id)
+        refused = archive.append(jobs.join(obsolete, "id", "left_semi")).where(F.col("outcome") != "stored")
+        if not not_stored(jobs.join(refused, "id", "left_semi"), archive.read()).isEmpty():
+            raise StoreError(f"{archive.location} holds other jobs under these ids; is it another store's archive?")
         store.rewrite(obsolete, lambda rows: rows.join(obsolete, "id", "left_anti"))
     return verdicts
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches_any
 from jobsieve.functions.text import words
-from jobsieve.operators.cards import complete_cards, not_stored, screen_cards, screened_as, with_run_keywords
+from jobsieve.operators.cards import complete_cards, screen_cards, screened_as, with_run_keywords
 from jobsieve.operators.joins import lookup_join, measured
 from jobsieve.operators.ordering import top_per_group
 from jobsieve.operators.vocabulary import keyword_pairs
+from jobsieve.sources.lookups import not_stored
 from jobsieve.sources.scratch import materialize
 
 

@@ -1,7 +1,7 @@
 """What readers ask of the store: listings, searches, counts and the summary."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from jobsieve.functions.links import shown_link
 from jobsieve.functions.search import contains_text
 from jobsieve.functions.times import LOCAL_ZONE, instant, one_day_before, time_text
 from jobsieve.operators.ordering import Numbered, number_rows, top_rows
+from jobsieve.sources.layout import Selection
 
 TOP_COMPANIES = 10
 PREVIEW_ROWS = 20
@@ -91,6 +92,11 @@ def is_recent(now: datetime | None = None) -> Column:
     return F.col("created_at") > one_day_before(instant(now or datetime.now(UTC)))
 
 
+def around_last_day(now: datetime | None = None) -> Selection:
+    """A part of the store that holds every job of which `is_recent` is true."""
+    return Selection(since=(now or datetime.now(UTC)) - timedelta(hours=26))
+
+
 def top_companies(jobs: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
     """The companies with most jobs. Spellings that differ in any way count apart."""
     return top_rows(count_by(jobs, "company"), [F.desc("n_jobs"), "company"], limit)

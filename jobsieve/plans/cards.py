@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.keywords import is_short, usable_keywords
 from jobsieve.functions.text import cleaned, folded
 from jobsieve.operators import cards
+from jobsieve.sources.lookups import not_stored
 from jobsieve.sources.tables import Tables
 
 
@@ -82,7 +83,7 @@ def jobs_exist(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each crawled job that the store lacks, whatever its keywords."""
     tables = Tables(spark, data_dir)
-    return cards.not_stored(cards.first_sightings(tables.spread("job_cards")), tables.read("jobs"))
+    return not_stored(cards.first_sightings(tables.spread("job_cards")), tables.read("jobs"))
 
 
 def card_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

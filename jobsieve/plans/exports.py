@@ -29,7 +29,7 @@ def export_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store, parent = own_store(tables), scratch_path(spark, "monthly-export")
     exports.update_monthly_export(store.read(), parent)
-    added = ingest.append_numbered(store, ingest.number_submissions(store, tables.spread("job_submissions")))
+    added = ingest.prepare_submissions(store, tables.spread("job_submissions")).commit()
     rewritten = exports.update_monthly_export(store.read(), parent)
     growth = added.groupBy(exports.month_folder().alias("folder")).agg(F.count("*").alias("n_added"))
     return (
@@ -49,5 +49,6 @@ def import_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a store from a folder of CSV backups, setting damaged records and files aside."""
     store = JobStore.create(spark, scratch_path(spark, "store"))
-    exports.restore_exports(store, Tables(spark, data_dir).spread("export_files"), scratch_path(spark, "quarantine"))
+    lines = exports.lines_of_files(Tables(spark, data_dir).spread("export_files"))
+    exports.restore_exports(store, lines, scratch_path(spark, "quarantine"))
     return store.read()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from jobsieve import api
 from jobsieve.operators import exports, ingest
 from jobsieve.plans.workspace import own_store
+from jobsieve.sources.schemas import JOB_COLUMNS
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import JobStore
+from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.sources.tables import Tables
 
 INTERRUPTED_AT = datetime(2019, 4, 1, tzinfo=UTC)
@@ -67,10 +68,28 @@ def insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.insert_jobs(own_store(tables), tables.spread("job_submissions")).drop("source")
 
 
+def ingest_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let direct inserts overtake a crawl that has found its new jobs already, and then let the crawl finish.
+
+    Returns the store, with the `writer` that stored each job and whether it was `contested`: found new by both.
+    """
+    tables = Tables(spark, data_dir)
+    location = own_store(tables).location
+    crawler, inserter = JobStore.open(spark, location), JobStore.open(spark, location)
+    crawl = ingest.prepare_cards(crawler, tables.spread("job_cards"), tables.read("crawl_runs"), tables.read("boards"))
+    found_new = crawl.insert.rows.select("job_hash", F.lit(True).alias("was_found"))
+    inserted = ingest.insert_jobs(inserter, tables.spread("job_submissions")).where(F.col("outcome") == "saved")
+    crawled = crawl.commit().saved
+    writers = inserted.selectExpr("job_hash", "'insert' AS writer").union(crawled.selectExpr("job_hash", "'crawl'"))
+    contested = F.coalesce(F.col("was_found") & (F.col("writer") == "insert"), F.lit(False))
+    stored = read_jobs(spark, location).join(found_new, "job_hash", "left").join(writers, "job_hash", "left")
+    return stored.select(*JOB_COLUMNS, "writer", contested.alias("contested"))
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the new jobs among the submissions would get, without inserting them."""
     tables = Tables(spark, data_dir)
-    new_jobs = ingest.number_submissions(own_store(tables), tables.spread("job_submissions"))
+    new_jobs = ingest.prepare_submissions(own_store(tables), tables.spread("job_submissions"))
     return new_jobs.rows.select("id", "submission_id", "job_hash")
 
 

@@ -70,6 +70,19 @@ SELECT submission_id,
 FROM submissions s LEFT JOIN inserted USING (submission_id)
 """
 
+INGEST_CONCURRENT = f"""
+WITH {CARD_OUTCOMES}, {SUBMISSIONS}
+SELECT *, NULL::VARCHAR AS writer, false AS contested FROM jobs
+UNION ALL
+SELECT id, source, title, company, link, job_hash, created_at, created_at,
+       'insert', job_hash IN (SELECT job_hash FROM saved)
+FROM inserted
+UNION ALL
+SELECT {LAST_ID} + (SELECT count(*) FROM inserted) + row_number() OVER (ORDER BY seq), source, title, company, link,
+       job_hash, date_trunc('second', fetched_at), date_trunc('second', fetched_at), 'crawl', false
+FROM saved WHERE job_hash NOT IN (SELECT job_hash FROM inserted)
+"""
+
 ASSIGN_IDS = f"WITH {SUBMISSIONS} SELECT id, submission_id, job_hash FROM inserted"
 
 STAMP_TIMES = f"WITH {SUBMISSIONS} SELECT submission_id, created_at, created_at AS updated_at FROM submissions"

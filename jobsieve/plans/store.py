@@ -1,19 +1,33 @@
 """Queries that create, empty and look after a copy of the store."""
 
+import uuid
+from datetime import UTC, datetime
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import job_hash
-from jobsieve.operators import ingest, maintenance, views
+from jobsieve.functions.times import instant
+from jobsieve.operators import exports, ingest, maintenance, views
 from jobsieve.plans.workspace import own_store
-from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import JobStore, check_stores, read_jobs
+from jobsieve.sources.scratch import materialize, scratch_path
+from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.store_status import check_stores
 from jobsieve.sources.tables import Tables
+from jobsieve.sql import named_store
+from jobsieve.sql.coverage import store_coverage
+from jobsieve.sql.functions import register_functions
+
+COMPACTED_AT = datetime(2019, 4, 1, tzinfo=UTC)
 
 
 def create_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, load the jobs, and create it again, as every start does. Returns what it holds."""
-    return JobStore.create(spark, _loaded_store(Tables(spark, data_dir)).location).read()
+    location = scratch_path(spark, "store")
+    JobStore.create(spark, location).append(Tables(spark, data_dir).read("jobs"))
+    return JobStore.create(spark, location).read()
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +47,8 @@ def clear_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def clear_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the store and fill it from the submissions. Old hashes are accepted again, old ids not."""
     tables = Tables(spark, data_dir)
-    cleared = _loaded_store(tables)
+    cleared = own_store(tables)
+    cleared.detach()
     cleared.clear()
     store = JobStore.open(spark, cleared.location)
     ingest.insert_jobs(store, tables.spread("job_submissions"))
@@ -80,8 +95,49 @@ def enforce_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.union(second)
 
 
-def _loaded_store(tables: Tables) -> JobStore:
-    store = JobStore.create(tables.spark, scratch_path(tables.spark, "store"))
-    original = JobStore.open(tables.spark, tables.path("jobs"))
-    store.commit_new(original.read(), original.last_id)
-    return store
+def compact_store(
+    spark: SparkSession, data_dir: str, compacted_at: datetime = COMPACTED_AT, n_appends: int = 3
+) -> DataFrame:
+    """Grow the store by the earlier submissions in several appends, reorganize it, and then insert them all.
+
+    Returns per `source` and UTC `month` the jobs, their range of ids, and how many came after the compaction.
+    """
+    tables = Tables(spark, data_dir)
+    store, submissions, key = own_store(tables), tables.spread("job_submissions"), F.col("submission_id")
+    early = submissions.where(F.col("submitted_at") < instant(compacted_at))
+    cuts = early.agg(F.percentile_approx(key, [part / n_appends for part in range(1, n_appends + 1)])).first()[0]
+    for after, up_to in pairwise([None, *(cuts or [])[:-1], None]):
+        is_due = F.coalesce(key > F.lit(after), F.lit(True)) & F.coalesce(key <= F.lit(up_to), F.lit(True))
+        ingest.prepare_submissions(store, early.where(is_due)).commit()
+    store.reorganize()
+    ingest.prepare_submissions(JobStore.open(spark, store.location), submissions).commit()
+    return (
+        read_jobs(spark, store.location)
+        .groupBy("source", exports.month_folder().alias("month"))
+        .agg(
+            F.count("*").alias("n_jobs"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.count_if(F.col("id") > store.last_id).alias("n_added"),
+        )
+    )
+
+
+def sql_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the store once, and ask in SQL what it lacks of the captured pages: as loaded, inserted into and cleared."""
+    tables, name = Tables(spark, data_dir), f"jobs_{uuid.uuid4().hex}"
+    store = named_store.create_jobs_table(spark, name, own_store(tables).location, temporary=True)
+    register_functions(spark)
+    changes = {
+        "loaded": lambda: None,
+        "inserted": lambda: ingest.insert_jobs(store, tables.spread("job_submissions")),
+        "cleared": store.clear,
+    }
+    pages, runs, answers = tables.spread("listing_pages"), tables.read("crawl_runs"), []
+    try:
+        for stage, change in changes.items():
+            change()
+            answers.append(materialize(store_coverage(name, pages, runs)).select(F.lit(stage).alias("stage"), "*"))
+    finally:
+        spark.catalog.dropTempView(name)
+    return reduce(DataFrame.union, answers)

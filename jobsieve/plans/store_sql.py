@@ -18,6 +18,22 @@ SELECT {LAST_ID} + row_number() OVER (ORDER BY submission_id) AS id,
 FROM first_submissions
 """
 
+COMPACT_STORE = f"""
+WITH {SUBMISSIONS},
+added AS (
+    SELECT {LAST_ID} + row_number() OVER (ORDER BY is_late, submission_id) AS id, source, created_at, is_late
+    FROM (
+        SELECT *, submitted_at >= TIMESTAMPTZ '2019-04-01 00:00:00+00' AS is_late FROM submissions
+        WHERE job_hash IS NOT NULL AND job_hash NOT IN (SELECT job_hash FROM jobs)
+        QUALIFY row_number() OVER (PARTITION BY job_hash ORDER BY is_late, submission_id) = 1
+    )
+)
+SELECT source, coalesce(strftime(timezone('UTC', created_at), '%Y-%m'), 'undated') AS month,
+       count(*) AS n_jobs, min(id) AS min_id, max(id) AS max_id, count(*) FILTER (is_late) AS n_added
+FROM (SELECT * FROM added UNION ALL SELECT id, source, created_at, false FROM jobs)
+GROUP BY ALL
+"""
+
 MERGE_JOB_STORES = f"""
 WITH replaced AS (
     SELECT j.id, p.* EXCLUDE (id), 'replaced' AS action

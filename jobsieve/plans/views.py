@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsieve import api
 from jobsieve.functions.links import shown_link
 from jobsieve.operators import saved_searches, views
+from jobsieve.sources.layout import Selection
 from jobsieve.sources.store import read_jobs
 from jobsieve.sources.tables import Tables
 
@@ -21,7 +22,7 @@ def scan_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_source(spark: SparkSession, data_dir: str, source: str | None = "Mural Anil") -> DataFrame:
     """The stored jobs of exactly one source."""
-    return views.of_source(_jobs(spark, data_dir), source)
+    return _jobs(spark, data_dir, source)
 
 
 def listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +59,14 @@ def search_jobs(
     spark: SparkSession, data_dir: str, keyword: str = "Sênior", source: str | None = "Mural Anil"
 ) -> DataFrame:
     """The stored rows whose title or company contains a text, newest first."""
-    return views.search_jobs(_jobs(spark, data_dir), keyword, source)
+    return views.search_jobs(_jobs(spark, data_dir, source), keyword)
 
 
 def search_listing(
     spark: SparkSession, data_dir: str, keyword: str = "sistema_", source: str | None = None
 ) -> DataFrame:
     """The hits of a search with wildcards, as a numbered listing with local times."""
-    return views.search_listing(_jobs(spark, data_dir), keyword, source).rows
+    return views.search_listing(_jobs(spark, data_dir, source), keyword).rows
 
 
 def saved_search_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_last_24h(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The number of jobs stored in the last 24 hours."""
-    return views.count_jobs(_jobs(spark, data_dir).where(views.is_recent(now)))
+    jobs = Tables(spark, data_dir).read("jobs", views.around_last_day(now))
+    return views.count_jobs(jobs.where(views.is_recent(now)))
 
 
 def recency_cutoff(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -111,5 +113,6 @@ def summary_report(spark: SparkSession, data_dir: str, now: datetime = REPORT_TI
     return api.summary(spark, Tables(spark, data_dir).path("jobs"), now)
 
 
-def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("jobs")
+def _jobs(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """A missing or empty source means all."""
+    return Tables(spark, data_dir).read("jobs", Selection(source or None))

@@ -1,12 +1,23 @@
 """The rules of the jobs table: no null in a required column, no id twice and no hash twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.sources.schemas import JOB_COLUMNS
 from jobsieve.sources.scratch import materialize
 
-REQUIRED_COLUMNS = ["id", "source", "title", "company", "job_hash"]
+REQUIRED_TEXTS = ["source", "title", "company", "job_hash"]
+
+
+def has_required_texts() -> Column:
+    """Whether a job has a source, a title, a company and a hash. Empty ones will do."""
+    return F.size(F.array_compact(F.array(*REQUIRED_TEXTS))) == len(REQUIRED_TEXTS)
+
+
+def keeps_keys(changed: DataFrame, before: DataFrame) -> bool:
+    """Whether each changed row is a different one of the rows before it, and has lost no required text."""
+    after, earlier = (rows.select("id", "job_hash", has_required_texts()) for rows in (changed, before))
+    return after.exceptAll(earlier).isEmpty()
 
 
 def admit(offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -16,9 +27,8 @@ def admit(offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     that applies, or else 'stored'. A refused row blocks no later one. Of different rows with one id, only
     the smallest is tried.
     """
-    n_present = F.size(F.array_compact(F.array(*(F.col(name).cast("string") for name in REQUIRED_COLUMNS))))
     per_id = materialize(
-        offered.groupBy("id", (n_present == len(REQUIRED_COLUMNS)).alias("is_whole"))
+        offered.groupBy("id", (F.col("id").isNotNull() & has_required_texts()).alias("is_whole"))
         .agg(F.min(F.struct(*JOB_COLUMNS)).alias("job"), F.count("*").alias("n_rows"))
         .join(stored.select("id", F.lit(True).alias("is_taken")), "id", "left")
     )

@@ -1,4 +1,4 @@
-"""Writing ordered CSV files in parallel, and putting them in the place of earlier ones.
+"""Reading the lines of CSV files in parallel, and writing ordered ones in the place of earlier ones.
 
 Files are named `part-000000.csv` and so on. A new export overwrites exactly those names and deletes
 nothing, so a folder given by mistake loses none of its other files. While files are being replaced, the
@@ -10,11 +10,12 @@ import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.bits import MAX_ROWS_PER_PARTITION, row_in_partition
-from jobsieve.sources.files import Location
+from jobsieve.sources.files import Location, escaped
+from jobsieve.sources.scratch import materialize
 
 LINE_ENDING = "\r\n"
 
@@ -47,15 +48,39 @@ def files_below(path: Location, only_exported: bool = False) -> list[str]:
     return [file for name in path.names() for file in files_below(path / name, only_exported)]
 
 
+def read_lines(path: Location) -> DataFrame:
+    """`file_name`, `line_no` from 1, and each `line` up to its line feed, for the file at `path` or all below it.
+
+    Every split of a large file is read by a task of its own. Its lines are then numbered from the counts of the
+    splits before it.
+    """
+    lines = path.spark.read.text([*map(escaped, files_below(path))], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    lines, split = materialize(lines), ["file_name", "split"]
+    n_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(lines.groupBy(split).agg((n_so_far - F.max("row")).alias("shift")))
+    return lines.join(shifts, split).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
 def write_csv(
     rows: DataFrame, record: Column, order: Sequence[Column], header: str, folder: str, max_records: int | None = None
-) -> None:
-    """Write each row's `record` to files that each start with the header and, by name, are in order."""
-    target = Location(rows.sparkSession, folder)
-    lines = _in_order(rows, order).select(_line(record, header, max_records or MAX_ROWS_PER_PARTITION).alias("line"))
+) -> int:
+    """Write each row's `record` to files that each start with the header and, by name, are in order.
+
+    Returns the number of records, as counted by the tasks that wrote them.
+    """
+    target, written = Location(rows.sparkSession, folder), Observation()
+    # Observed after the shuffle, since the rows before it are also read to choose its ranges.
+    counted = _in_order(rows, order).observe(written, F.count("*").alias("n_records"))
+    lines = counted.select(_line(record, header, max_records or MAX_ROWS_PER_PARTITION).alias("line"))
     with target.staging() as staging:
         _writer(lines, max_records or 0).text((staging / "files").path)
         _put_in_place(staging / "files", target, header)
+    return written.get["n_records"]
 
 
 def write_csv_folders(

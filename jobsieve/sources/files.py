@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -33,6 +36,11 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted whole paths that a glob pattern matches below this folder."""
+        found = self._file_system.globStatus(self._java_class("Path")(f"{escaped(self.path)}/{pattern}"))
+        return sorted(status.getPath().toString() for status in found or [])
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -51,15 +59,19 @@ class Location:
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a file that no reader can see yet."""
+        stream = self._file_system.create(self._hadoop_path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_text(self, text: str, replace: bool = False) -> None:
         """Make this file appear with all of its text at once."""
         parent, _ = self.path.rsplit("/", 1)
         draft = Location(self.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft._hadoop_path)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.write_bytes(text.encode())
         draft.move_to(self, replace)
 
     def make_folder(self) -> None:
@@ -77,7 +89,7 @@ class Location:
             raise FileExistsError(target.path)
 
     @contextmanager
-    def staging(self) -> Iterator[Location]:
+    def staging(self) -> Iterator[OwnFolder]:
         """A new hidden folder in this one, for output that is moved into place once it is whole."""
         folder = OwnFolder(self, "_staging")
         try:
@@ -112,5 +124,24 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self.make_folder()
 
+    def become(self, target: Location) -> None:
+        """Take a free name, with all content at once. Of several that try, all but one get `FileExistsError`."""
+        self.move_to(target)
+        # Hadoop moves a folder into one that has taken the name in the meantime.
+        misplaced = target / self.path.rpartition("/")[2]
+        if misplaced.exists():
+            misplaced.move_to(self)
+            raise FileExistsError(target.path)
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of arriving files that takes those of any age. By default Spark passes over any a week behind."""
+    return spark.readStream.schema(schema).option("maxFileAge", "365000d")

@@ -1,36 +1,39 @@
-"""The job store: a Parquet table whose changes become visible all at once.
+"""The job store: a Parquet table whose changes become visible all at once, and that holds no id or hash twice.
 
-    <location>/data/<batch>/      Parquet files; written once, never changed
-    <location>/_versions/<n>.json the batches that make up version n, and the last id handed out
-
-A change writes its batch and then publishes the next version. A stop before that leaves the old
-version readable, and of two writers that start from one version only the first can publish. A batch
-of new jobs gets its name `added-*` only once it is published, so followers never see any other.
+Writers take no lock. Each works on the version that it has read and then tries to publish the next (`versions`).
+One that was overtaken moves on to the newest version and tries again, so the outcome is that of the writers in turn.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Mapping
-from contextlib import suppress
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import quote, unquote, urlparse
+import random
+import time
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, suppress
+from typing import TypeVar
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.sources.constraints import admit
+from jobsieve.sources import versions
+from jobsieve.sources.constraints import admit, keeps_keys
 from jobsieve.sources.files import Location
-from jobsieve.sources.schemas import JOB_COLUMNS, JOBS, empty_table, require_jobs_schema
+from jobsieve.sources.inserts import PendingInsert
+from jobsieve.sources.layout import Selection, bucket_count, scan_batches
+from jobsieve.sources.schemas import JOB_COLUMNS, require_jobs_schema
+from jobsieve.sources.versions import Draft, Version
 
 SMALL_BATCH_BYTES = 1 << 30
+MAX_ATTEMPTS = 32
+
+READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError, OSError)
+
+Result = TypeVar("Result")
 
-_READ_FAILURES = (PySparkException, Py4JJavaError, ValueError, TypeError, OSError)
+# An overtaken writer waits at random, up to this long for each failed attempt, so that rivals fall out of step.
+_PAUSE_SECONDS = 0.1
 
 
 class StoreError(RuntimeError):
@@ -42,248 +45,232 @@ class MissingStoreError(StoreError):
 
 
 class ConcurrentWriteError(StoreError):
-    """Another writer changed the store first. Nothing was changed; reopen it and try again."""
-
-
-class StoreStatus(NamedTuple):
-    """`status` is 'missing', 'unreadable', 'empty' or 'populated'; only the last is `ok`."""
-
-    status: str
-    n_jobs: int | None = None
-
-    @property
-    def ok(self) -> bool:
-        return self.status == "populated"
-
-
-class _Version(NamedTuple):
-    number: int
-    batches: list[str]
-    # None until an id is handed out or a job removed; so long the greatest stored id tells.
-    last_id: int | None
+    """Other writers changed the store first, at every attempt. Nothing was changed."""
 
 
 class JobStore:
     """A handle on one version of the store, which moves on with each change made through it."""
 
-    def __init__(self, root: Location, version: _Version):
-        self.spark = root.spark
-        self.location = root.path
-        self._root = root
-        self._version = version
+    def __init__(self, root: Location, version: Version, max_attempts: int = MAX_ATTEMPTS):
+        self.spark, self.location, self.max_attempts = root.spark, root.path, max_attempts
+        self._root, self._version = root, version
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> JobStore:
-        """Open a store, or a plain Parquet jobs table as its version 0. Creates nothing."""
+    def open(cls, spark: SparkSession, location: str, max_attempts: int = MAX_ATTEMPTS) -> JobStore:
+        """Open a store, or a plain Parquet jobs table as its version 0. Creates and changes nothing."""
         root = Location(spark, location)
         if not root.exists():
             raise MissingStoreError(f"no job store at {location}")
         try:
-            versions = (root / "_versions").names()
-            if versions:
-                store = cls(root, _read_version(root, versions[-1]))
-                store._name_published_batch()
-                return store
-            _require_jobs_table(root)
-            return cls(root, _Version(0, [root.absolute()] if root.is_file() else root.names(), None))
-        except _READ_FAILURES as error:
+            version = versions.read_version(root)
+            if version.number == 0 and version.last_id is None:
+                first = versions.batch_path(root, version.batches[0]) if version.batches else root.path
+                require_jobs_schema(spark.read.parquet(first).schema)
+            if len({*map(versions.batch_name, version.batches)}) < len(version.batches):
+                raise ValueError("two of its files have the same name")
+            return cls(root, version, max_attempts)
+        except READ_FAILURES as error:
             raise StoreError(f"{location} does not hold a readable jobs table") from error
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, copy_of: str | None = None) -> JobStore:
-        """Open the store, creating it first if it is absent. An existing store keeps its rows.
+        """Open the store, creating it first if it is absent. An existing store or jobs table keeps its rows.
 
         A new store is empty, or a copy-on-write copy of the store or jobs table at `copy_of`: it
         reads that table's files, which it never changes, and writes all its changes to `location`.
         """
-        root = Location(spark, location)
-        if (root / "_versions").names() or root.names():
-            return cls.open(spark, location)
-        store = cls(root, _Version(0, [], None))
-        if copy_of is None:
-            store._publish([], None)
-        else:
-            original = cls.open(spark, copy_of)
-            batches = [Location(spark, original._path(batch)).absolute() for batch in original._version.batches]
-            store._publish(batches, original._version.last_id)
+        root, start = Location(spark, location), Version()
+        if set(root.names()) - {versions.HISTORY} or versions.has_history(root):
+            start = cls.open(spark, location).version
+        elif copy_of is not None:
+            original = cls.open(spark, Location(spark, copy_of).absolute())
+            start = original.version._replace(number=0, batches=original._paths(original.version.batches), receipts={})
+        store = cls(root, start)
+        if not root.is_file():
+            store.retrying(store._start_history)
         return store
 
+    @property
+    def version(self) -> Version:
+        return self._version
+
     @property
     def last_id(self) -> int:
         """The greatest id that the store has ever held. Ids up to it are never handed out again."""
         if self._version.last_id is None:
-            self._version = self._version._replace(last_id=_greatest_id(self.read(), 0))
+            self._version = self._version._replace(last_id=_greatest_id(self.read()))
         return self._version.last_id
 
-    def read(self) -> DataFrame:
-        """The jobs of this version. Later changes to the store do not alter the frame."""
-        return self._read(self._version.batches)
+    def read(self, selection: Selection = Selection()) -> DataFrame:
+        """The selected jobs of this version. Later changes to the store do not alter the frame."""
+        return self._scan(self._version.batches, selection).drop("file")
+
+    def count(self) -> int:
+        """The number of jobs, counted straight from the files."""
+        return JobStore(self._root, self._version._replace(n_buckets=None)).read().count()
+
+    def retrying(self, change: Callable[[], Result]) -> Result:
+        """Run a change that reads and writes through this handle, anew on the newest version if it is overtaken."""
+        for attempt in range(1, self.max_attempts):
+            with suppress(ConcurrentWriteError):
+                return change()
+            time.sleep(random.uniform(0, attempt * _PAUSE_SECONDS))
+            self._version = versions.read_version(self._root)
+        return change()
+
+    def prepare_insert(self, offers: DataFrame, order: Sequence[str]) -> PendingInsert:
+        """Find and number the new jobs among offers that have all stored columns but `id`, and any others."""
+        return PendingInsert(self, offers, order)
+
+    def added_since(self, earlier: Version) -> DataFrame | None:
+        """The jobs that have come since an earlier version, or None if the store has changed in any other way."""
+        batches = self._version.added_since(earlier)
+        return None if batches is None else self._scan(batches).drop("file")
+
+    def added_with(self, receipt: tuple[str, int]) -> DataFrame:
+        """The jobs that a writer's last insert stored, if it was committed with this receipt; else none."""
+        number, batch = self._version.receipts.get(receipt[0], (None, None))
+        return scan_batches(self._root, self._paths([batch] if number == receipt[1] else []), None).drop("file")
 
     def append(self, jobs: DataFrame) -> DataFrame:
         """Add rows that bring their own ids and hashes, less those that `admit` refuses, and return its report."""
-        accepted, report = admit(_job_columns(jobs), self.read())
-        if not accepted.isEmpty():
-            self._commit(self._version.batches, None, accepted, None)
-        return report
+        require_jobs_schema(jobs.select(JOB_COLUMNS).schema)
+
+        def attempt() -> DataFrame:
+            accepted, report = admit(jobs.select(JOB_COLUMNS), self.read())
+            if (greatest := _greatest_id(accepted, None)) is not None:
+                with self._draft() as draft:
+                    draft.write("added", accepted, self._version.n_buckets)
+                    last_id = self._version.last_id
+                    self._publish(draft, last_id=None if last_id is None else max(last_id, greatest))
+            return report
 
-    def commit_new(self, jobs: DataFrame, last_id: int) -> None:
-        """The last step of an ingest, which has itself checked and numbered the rows against this version."""
-        self._commit(self._version.batches, None, jobs, last_id)
+        return self.retrying(attempt)
 
     def rewrite(
         self,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        new_jobs: DataFrame | None = None,
-        last_id: int | None = None,
+        keys: DataFrame | None = None,
+        change: Callable[[DataFrame], DataFrame] | None = None,
+        insert: PendingInsert | None = None,
+        receipt: tuple[str, int] | None = None,
     ) -> None:
-        """Replace the files that hold any of the `keys`, such as ids, with `change` of their rows.
+        """In one version, replace the files that hold any of the `keys` with `change` of their rows, and `insert`.
 
-        All other files stay as they are. `new_jobs`, with ids up to `last_id`, join in the same version.
+        All other files stay as they are. The change may drop rows and alter values, but not ids or hashes.
+        This is a single attempt: call it within `retrying`, together with what finds the keys.
         """
-        touched, kept = self._files_holding(keys)
-        if touched or new_jobs is not None:
-            changed = change(self._read(touched)) if touched else None
-            self._commit(kept, changed, new_jobs, self.last_id if last_id is None else last_id)
+        if insert and insert.store is not self:
+            raise StoreError("the insert was prepared through another handle")
+        if insert:
+            insert.catch_up()
+        n_added = insert.count if insert else 0
+        touched = _file_keys(self._scan(self._version.batches).join(keys, keys.columns, "left_semi")) if keys else []
+        if touched or n_added:
+            with self._draft() as draft:
+                kept = self._replace_files(draft, touched, change) if touched else self._version
+                if n_added:
+                    draft.write("added", insert.rows, kept.n_buckets)
+                self._publish(draft, kept, receipt, last_id=self.last_id + n_added)
 
     def clear(self) -> None:
-        """Drop every job. The table stays, and ids go on from where they were."""
-        self._publish([], self.last_id)
+        """Drop every job. The table and its layout stay, and ids go on from where they were."""
 
-    def compact(self, small_bytes: int = SMALL_BATCH_BYTES) -> None:
-        """Rewrite the small batches that frequent appends leave behind as one. Large ones stay."""
-        batches = self._version.batches
-        small = [batch for batch in batches if Location(self.spark, self._path(batch)).size() < small_bytes]
-        if len(small) > 1:
-            large = [batch for batch in batches if batch not in small]
-            self._commit(large, self._read(small).hint("rebalance"), None, self.last_id)
-
-    def unused_batches(self) -> list[str]:
-        """Folders that this version does not read, for an operator to expire when no job runs."""
-        written = (f"data/{name}" for name in (self._root / "data").names())
-        in_use = {"/".join(batch.split("/")[:2]) for batch in self._version.batches}
-        return [self._path(batch) for batch in written if batch not in in_use]
-
-    def _files_holding(self, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold any of the keys, and the rest of the store, as whole batches where possible."""
-        touched, kept = [], []
-        if not self._version.batches:
-            return touched, kept
-        rows = self.read().select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        found = {_plain_path(row.file_path) for row in rows.select("file_path").distinct().collect()}
-        for batch in self._version.batches:
-            root = urlparse(quote(Location(self.spark, self._path(batch)).absolute(), safe="/:")).path
-            paths = map(_plain_path, self._read([batch]).inputFiles())
-            files = {batch + path.removeprefix(unquote(root)): path in found for path in paths}
-            touched += [file for file, is_hit in files.items() if is_hit]
-            kept += [file for file, is_hit in files.items() if not is_hit] if any(files.values()) else [batch]
-        return touched, kept
-
-    def _commit(
-        self, kept: list[str], rewritten: DataFrame | None, added: DataFrame | None, last_id: int | None
-    ) -> None:
-        given = {"rewritten": rewritten, "added": added}
-        new = {f"data/{kind}-{uuid.uuid4().hex}": _job_columns(jobs) for kind, jobs in given.items() if jobs}
-        if self._version.number == 0:
-            # Record which files make up a plain table before any others appear beside them.
-            self._publish(self._version.batches, self.last_id)
-        for batch, jobs in new.items():
-            jobs.write.parquet(self._path(_unpublished(batch)))
-        if last_id is None and self._version.last_id is not None:
-            last_id = _greatest_id(self._read([*map(_unpublished, new)]), self.last_id)
-        self._publish([*kept, *new], None if last_id is None else max(last_id, self.last_id))
-        self._name_published_batch()
-
-    def _name_published_batch(self) -> None:
-        """If a writer stops right after publishing, whoever opens the store next does this for it."""
-        for batch in self._version.batches[-1:]:
-            target = self._root / batch
-            if batch != _unpublished(batch) and not target.exists():
-                with suppress(FileExistsError):
-                    (self._root / _unpublished(batch)).move_to(target)
-
-    def _publish(self, batches: list[str], last_id: int | None) -> None:
-        if self._root.is_file():
-            raise StoreError(f"{self.location} is a single file; only a copy of it can be changed")
-        version = _Version(self._version.number + 1, batches, last_id)
-        try:
-            (self._root / f"_versions/{version.number:010d}.json").write_text(json.dumps(version._asdict()))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.location} was changed by another writer") from error
-        self._version = version
-
-    def _read(self, batches: list[str]) -> DataFrame:
-        if not batches:
-            return empty_table(self.spark, JOBS)
-        return self.spark.read.schema(JOBS).parquet(*map(self._path, batches))
-
-    def _path(self, batch: str) -> str:
-        return batch if ":/" in batch else f"{self.location}/{batch}"
+        def attempt() -> None:
+            with self._draft() as draft:
+                self._publish(draft, last_id=self.last_id, batches=[], replaced_files=[])
 
+        self.retrying(attempt)
 
-def read_jobs(spark: SparkSession, location: str) -> DataFrame:
-    """The jobs of a store or plain Parquet table. Raises `StoreError` if it is missing or unreadable."""
-    return JobStore.open(spark, location).read()
-
-
-def stream_added_jobs(spark: SparkSession, location: str) -> DataFrame:
-    """Every job that has entered or will enter a store, once and as it was then, as a stream."""
-    root, store = Location(spark, location), JobStore.open(spark, location)
-    versions = (root / "_versions").names()
-    folders: dict[str, list[str]] = {}
-    for batch in (_read_version(root, versions[0]) if versions else store._version).batches:
-        folder, _, name = store._path(batch).rpartition("/")
-        folders.setdefault(folder, []).append(name)
-    patterns = [f"{root.path}/data/added-*", *(f"{folder}/{{{','.join(names)}}}" for folder, names in folders.items())]
-    return reduce(DataFrame.union, (spark.readStream.schema(JOBS).parquet(pattern) for pattern in patterns))
-
-
-def has_versions(spark: SparkSession, location: str) -> bool:
-    """Whether the location holds a store that was created or changed here, rather than plain Parquet."""
-    return (Location(spark, location) / "_versions").exists()
+    def compact(self, small_bytes: int = SMALL_BATCH_BYTES) -> None:
+        """Rewrite the small batches that frequent appends leave behind as one. Large ones stay."""
 
+        def attempt() -> None:
+            paths = zip(self._version.batches, self._paths(self._version.batches))
+            small = [batch for batch, path in paths if Location(self.spark, path).size() < small_bytes]
+            if len(small) > 1:
+                self._merge(small, self._version.n_buckets)
 
-def check_store(spark: SparkSession, location: str) -> StoreStatus:
-    """Tell what state a store is in, without failing and without creating or changing anything."""
-    try:
-        n_jobs = read_jobs(spark, location).count()
-    except MissingStoreError:
-        return StoreStatus("missing")
-    except (StoreError, *_READ_FAILURES):
-        return StoreStatus("unreadable")
-    return StoreStatus("populated" if n_jobs else "empty", n_jobs)
+        self.retrying(attempt)
 
+    def reorganize(self, n_buckets: int | None = None) -> None:
+        """Rewrite the whole store by source, month and bucket of hashes (`layout`). Later changes keep that layout.
 
-def check_stores(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """`check_store` for several stores, given by name, as a table with one row for each."""
-    found = {name: check_store(spark, location) for name, location in locations.items()}
-    rows = [{"location": name, **status._asdict(), "ok": status.ok} for name, status in found.items()]
-    schema = pa.schema({"location": pa.string(), "status": pa.string(), "n_jobs": pa.int64(), "ok": pa.bool_()})
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+        By default the number of buckets follows that of the jobs, so do this again when the store has doubled.
+        """
+        self.retrying(lambda: self._merge(self._version.batches, n_buckets or bucket_count(self.count())))
 
+    def detach(self) -> None:
+        """Write all jobs anew, so that a copy no longer needs the files of its original."""
+        self.retrying(lambda: self._merge(self._version.batches, self._version.n_buckets))
 
-def _read_version(root: Location, name: str) -> _Version:
-    return _Version(**json.loads((root / "_versions" / name).read_text()))
+    def unused_batches(self) -> list[str]:
+        """Folders that this version does not read, for an operator to expire when no job runs."""
+        in_use = set(map(versions.batch_name, self._version.batches))
+        return [path for path in self._root.matches(versions.BATCHES) if versions.batch_name(path) not in in_use]
+
+    def _replace_files(self, draft: Draft, files: list[str], change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Write the changed rows of these files, and return what stays of this version."""
+        stored, is_replaced = self._scan(self._version.batches), F.col("file").isin(files)
+        rows = stored.where(is_replaced).drop("file")
+        if not keeps_keys(changed := change(rows), rows):
+            raise StoreError("a rewrite may not repeat jobs, change their keys or empty a required field")
+        draft.write("rewritten", changed, self._version.n_buckets)
+        in_use = set(map(versions.batch_of_file, _file_keys(stored.where(~is_replaced))))
+        spent = [batch for batch in self._version.batches if versions.batch_name(batch) not in in_use]
+        return self._version._replace(replaced_files=[*self._version.replaced_files, *files]).without(spent)
+
+    def _merge(self, batches: Sequence[str], n_buckets: int | None) -> None:
+        """Writers that only add jobs meanwhile do not undo the work: their batches are carried over."""
+        with self._draft() as draft:
+            merged = []
+            while True:
+                if batches:
+                    rows = self._scan(batches).drop("file")
+                    draft.write("rewritten", rows if n_buckets else rows.hint("rebalance"), n_buckets)
+                merged, base = [*merged, *batches], self._version
+                try:
+                    return self._publish(draft, base.without(merged), n_buckets=n_buckets)
+                except ConcurrentWriteError:
+                    self._version = versions.read_version(self._root)
+                    if (added := self._version.added_since(base)) is None:
+                        raise
+                    batches = [] if base.n_buckets == n_buckets else added
+
+    def _draft(self) -> AbstractContextManager[Draft]:
+        if self._root.is_file():
+            raise StoreError(f"{self.location} is a single file; only a copy of it can be changed")
+        self._start_history()
+        return versions.new_draft(self._root)
 
+    def _start_history(self) -> None:
+        """Record which files the store starts with, before any others appear beside them."""
+        if self._version.number == 0:
+            with versions.new_draft(self._root) as draft:
+                self._publish(draft)
 
-def _unpublished(batch: str) -> str:
-    """The name under which a batch is written."""
-    return batch.replace("data/added-", "data/offered-") if batch.startswith("data/") else batch
+    def _publish(self, draft: Draft, kept: Version | None = None, receipt: tuple | None = None, **changes) -> None:
+        try:
+            self._version = draft.publish((kept or self._version)._replace(**changes), receipt)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.location} was changed by another writer") from error
 
+    def _scan(self, batches: Sequence[str], selection: Selection = Selection()) -> DataFrame:
+        rows = scan_batches(self._root, self._paths(batches), self._version.n_buckets, selection)
+        replaced = self._version.replaced_files
+        return rows.where(~F.col("file").isin(*replaced)) if replaced else rows
 
-def _plain_path(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+    def _paths(self, batches: Sequence[str]) -> list[str]:
+        return [versions.batch_path(self._root, batch) for batch in batches]
 
 
-def _job_columns(jobs: DataFrame) -> DataFrame:
-    jobs = jobs.select(JOB_COLUMNS)
-    require_jobs_schema(jobs.schema)
-    return jobs
+def read_jobs(spark: SparkSession, location: str, selection: Selection = Selection()) -> DataFrame:
+    """The selected jobs of a store or plain Parquet table. Raises `StoreError` if it is missing or unreadable."""
+    return JobStore.open(spark, location).read(selection)
 
 
-def _require_jobs_table(table: Location) -> None:
-    require_jobs_schema(table.spark.read.parquet(table.path).schema)
+def _file_keys(rows: DataFrame) -> list[str]:
+    return [row.file for row in rows.select("file").distinct().collect()]
 
 
-def _greatest_id(jobs: DataFrame, if_empty: int) -> int:
+def _greatest_id(jobs: DataFrame, if_empty: int | None = 0) -> int | None:
     return jobs.agg(F.coalesce(F.max("id"), F.lit(if_empty))).first()[0]

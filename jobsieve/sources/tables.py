@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.sources.files import Location
+from jobsieve.sources.layout import Selection
 from jobsieve.sources.schemas import INPUT_TABLES, JOBS
-from jobsieve.sources.store import has_versions, read_jobs
+from jobsieve.sources.store import read_jobs
+from jobsieve.sources.versions import has_history
 
 # By default, Spark gives a scan task between these amounts of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -31,10 +33,12 @@ class Tables:
     def path(self, name: str) -> str:
         return str(self._store) if name == "jobs" and self._store else f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        if INPUT_TABLES[name] is JOBS and has_versions(self.spark, self.path(name)):
-            return read_jobs(self.spark, self.path(name))
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+    def read(self, name: str, selection: Selection = Selection()) -> DataFrame:
+        """The whole table or, of a table of jobs, the selected ones."""
+        if INPUT_TABLES[name] is JOBS and has_history(Location(self.spark, self.path(name))):
+            return read_jobs(self.spark, self.path(name), selection)
+        table = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return table if selection == Selection() else table.where(selection.rows())
 
     def spread(self, name: str) -> DataFrame:
         """Read a table for heavy work on each row's text.

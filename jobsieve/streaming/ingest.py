@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobsieve.functions.markup import CardLayout
 from jobsieve.operators.extraction import JOB_CARD_LAYOUT
-from jobsieve.operators.ingest import append_numbered, is_valid_submission, number_submissions, save_pages
+from jobsieve.operators.ingest import is_valid_submission, prepare_submissions, save_pages
 from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.sources.store import JobStore, read_jobs
@@ -37,18 +37,21 @@ def ingest_arriving_pages(
     spark = pages.sparkSession
     waiting = BatchLog(spark, location, pages.schema.toDDL())
 
-    def offer(store: JobStore, offered: DataFrame) -> DataFrame:
-        """Returns the pages whose run is still unknown."""
+    def offer(store: JobStore, offered: DataFrame) -> DataFrame | None:
+        """Returns the pages whose run is still unknown, if there are any. Those are not parsed."""
         runs = tables.read("crawl_runs")
-        save_pages(store, offered, runs, tables.read("boards"), layout)
-        return offered.join(runs.select("run_id"), "run_id", "left_anti")
+        unknown = materialize(offered.select("run_id").join(runs, "run_id", "left_anti"), spark).distinct()
+        must_wait = not unknown.isEmpty()
+        ready = offered.join(unknown, "run_id", "left_anti") if must_wait else offered
+        save_pages(store, ready, runs, tables.read("boards"), layout)
+        return offered.join(unknown, "run_id", "left_semi") if must_wait else None
 
     def save(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark):
             earlier = waiting.read([key for key in waiting.batch_ids() if key < batch_id][-1:])
             early = offer(_store_for(batch_id, spark, store_location), batch.unionByName(earlier))
-            if not (earlier.isEmpty() and early.isEmpty()):
-                waiting.write(early, batch_id)
+            if early or not earlier.isEmpty():
+                waiting.write(early or earlier.limit(0), batch_id)
 
     if newest := waiting.batch_ids()[-1:]:
         with temporary_scratch(spark):
@@ -64,10 +67,11 @@ def insert_arriving_jobs(submissions: DataFrame, store_location: str, location:
         with temporary_scratch(spark):
             store = _store_for(batch_id, spark, store_location)
             requests = materialize(batch, spark)
-            new_jobs = number_submissions(store, requests)
-            # Counted before they are stored: a second attempt would take the new jobs for duplicates.
-            _COUNTERS.add(_count_outcomes(requests, new_jobs.rows), batch_id, location)
-            append_numbered(store, new_jobs)
+            # An earlier attempt at this batch may have stopped between storing its jobs and counting them.
+            receipt = location, batch_id
+            saved_before = store.added_with(receipt).select("source")
+            saved = prepare_submissions(store, requests).commit(receipt).select("source")
+            _COUNTERS.add(_count_outcomes(requests, saved.union(saved_before)), batch_id, location)
 
     return resumable(submissions.dropDuplicates(["submission_id"]), location).foreachBatch(insert)
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobsieve.sources.files import Location
+from jobsieve.sources.files import Location, stream_reader
 from jobsieve.sources.schemas import INPUT_TABLES
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import has_versions
 from jobsieve.sources.tables import Tables
+from jobsieve.sources.versions import has_history
 from jobsieve.streaming.runner import catch_up, read_arrivals, start
 
 DELIVERIES = 3
@@ -29,7 +29,7 @@ def replay(
     a table is not one, the tables are first cut into deliveries, without their `unused` columns.
     """
     folders = {name: Location(tables.spark, tables.path(name)) for name in names}
-    listings = [[] if has_versions(tables.spark, folder.path) else folder.names() for folder in folders.values()]
+    listings = [[] if has_history(folder) else folder.names() for folder in folders.values()]
     if all(len(files) > 1 and all(file.endswith(".parquet") for file in files) for files in listings):
         _replay_in_place(folders, define_job)
     else:
@@ -44,9 +44,7 @@ def _replay_in_place(folders: Mapping[str, Location], define_job: Callable[...,
 
     def stream(name: str, has_resumed: bool) -> DataFrame:
         files = folders[name].names()
-        reader = spark.readStream.schema(INPUT_TABLES[name])
-        # By default, a stream passes over files that are a week older than the newest it has seen.
-        reader = reader.options(maxFilesPerTrigger=ceil(len(files) / DELIVERIES), maxFileAge="36500d")
+        reader = stream_reader(spark, INPUT_TABLES[name]).option("maxFilesPerTrigger", ceil(len(files) / DELIVERIES))
         return reader.parquet(folders[name].path, pathGlobFilter="*" if has_resumed else files[0])
 
     for has_resumed in (False, True):

@@ -11,6 +11,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jobsieve.sources.files import stream_reader
 from jobsieve.sources.schemas import INPUT_TABLES
 
 # State that never expires has to live on disk rather than on the heap. A session's own choice wins.
@@ -26,8 +27,8 @@ _starting = Lock()
 
 
 def read_arrivals(spark: SparkSession, table: str, inbox: str) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream of an input table's rows."""
-    return spark.readStream.schema(INPUT_TABLES[table]).parquet(inbox, recursiveFileLookup=True)
+    """The Parquet files of any age that appear anywhere below a folder, as a stream of an input table's rows."""
+    return stream_reader(spark, INPUT_TABLES[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def resumable(stream: DataFrame, location: str) -> DataStreamWriter:

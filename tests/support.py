@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from jobsieve.operators import ingest
 from jobsieve.sources.schemas import INPUT_TABLES
+from jobsieve.sources.store import JobStore, read_jobs
 from tests import brute_force
 
 # Small tables then take the paths of large ones: no broadcasts, and no merging of partitions.
@@ -38,6 +40,27 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def submissions(spark: SparkSession, *titles: str, source: str = "s", day: str = "2019-03-01") -> DataFrame:
+    """One request to insert a job for each title."""
+    request = {"source": source, "company": "c", "submitted_at": at(day)}
+    rows = [{"submission_id": key, "title": title, **request} for key, title in enumerate(titles)]
+    return frame(spark, "job_submissions", rows)
+
+
+def submit(store: JobStore, *titles: str, **values) -> DataFrame:
+    return ingest.insert_jobs(store, submissions(store.spark, *titles, **values))
+
+
+def titles_by_id(spark: SparkSession, location: str) -> dict[int, str]:
+    rows = read_jobs(spark, location).collect()
+    assert len(rows) == len({row.id for row in rows}) == len({row.job_hash for row in rows})
+    return {row.id: row.title for row in rows}
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

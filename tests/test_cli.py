@@ -32,6 +32,12 @@ def test_from_crawl_to_clear(spark, sample_dir, tmp_path, capsys):
     assert len(run("list", "--limit", 0).split("\n")) == n_jobs + 2
     assert main(["query", "views.count_jobs", sample_dir, "--store", store], spark) == 0
     assert capsys.readouterr().out == f"n_jobs\n{n_jobs}\n"
+    assert "2 buckets" in run("compact", "--buckets", 2)
+    assert run("count", "--since", "2019-01-01", "--before", "2020-01-01") == f"n_jobs\n{n_jobs}\n"
+    known = read_jobs(spark, store).where("title rlike '^[A-Z]' and company rlike '^[A-Z]'").first()
+    assert known.job_hash in run("find", known.source, f"{known.title} ", known.company.lower())
+    statement = "SELECT count(*) AS n FROM jobs SEMI JOIN boards WHERE job_hash = job_hash(jobs.source, title, company)"
+    assert run("sql", statement, "--input", sample_dir) == f"n\n{n_jobs}\n"
     n_with_source = read_jobs(spark, store).where("source != ''").count()
     run("clear")
     assert "is empty" in run("status", status=1)

@@ -11,10 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobsieve.operators import components, joins, ordering
-from jobsieve.operators.cards import not_stored
 from jobsieve.plans import crawl, views
 from jobsieve.sources import scratch
 from jobsieve.sources.files import Location
+from jobsieve.sources.lookups import not_stored
 from jobsieve.sources.tables import Tables
 from tests.support import arrow_table, assert_same_rows, plan_of, rows_of
 

@@ -143,3 +143,11 @@ def test_rejected_lines_are_quarantined_once(spark, odd_dir, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "quarantine"))), expected)
     links = {row.link for row in store.read().collect()}
     assert None in links and "" not in links
+
+
+@pytest.mark.parametrize("n_jobs", [0, 50])
+def test_the_count_of_an_export_comes_from_its_write(spark, tmp_path, monkeypatch, n_jobs):
+    jobs = frame(spark, "jobs", [job(key, str(key)) for key in range(50)]).repartition(3).where(f"id < {n_jobs}")
+    monkeypatch.setattr(type(jobs), "count", None)
+    assert exports.export_report(jobs, tmp_path / "report", rows_per_file=7) == n_jobs
+    assert exports.export_csv(jobs, tmp_path / "export") == n_jobs

@@ -7,7 +7,6 @@ import pytest
 
 from jobsieve.operators import covering, overlaps, similarity
 from jobsieve.plans import keywords, market
-from jobsieve.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import fold, jaccard, word_set
 from tests.support import assert_same_rows, frame, job, rows_of, table_rows

@@ -9,25 +9,10 @@ from jobsieve import api
 from jobsieve.operators import exports, ingest, maintenance
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.schemas import JOB_COLUMNS, SchemaError
-from jobsieve.sources.store import ConcurrentWriteError, JobStore, StoreError, check_store, read_jobs
+from jobsieve.sources.store import ConcurrentWriteError, JobStore, StoreError, read_jobs
+from jobsieve.sources.store_status import check_store
 from jobsieve.sources.tables import Tables
-from tests.support import arrow_table, assert_same_rows, at, frame, job, rows_of, table_rows
-
-
-def submit(store, *titles):
-    rows = [
-        {"submission_id": key, "source": "s", "title": title, "company": "c", "submitted_at": at("2019-03-01")}
-        for key, title in enumerate(titles)
-    ]
-    return ingest.insert_jobs(store, frame(store.spark, "job_submissions", rows))
-
-
-def titles_by_id(spark, location):
-    return {row.id: row.title for row in read_jobs(spark, location).collect()}
-
-
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+from tests.support import arrow_table, assert_same_rows, files_in, frame, job, rows_of, submit, table_rows, titles_by_id
 
 
 def test_creating_again_keeps_the_rows(spark, tmp_path):
@@ -67,13 +52,49 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     assert titles_by_id(spark, tmp_path) == {1: "a", 2: "b"}
 
 
-def test_of_two_writers_only_the_first_succeeds(spark, tmp_path):
-    first, second = JobStore.create(spark, tmp_path), JobStore.create(spark, tmp_path)
+def test_an_overtaken_writer_without_a_second_attempt_fails_and_leaves_nothing(spark, tmp_path):
+    first, second = JobStore.create(spark, tmp_path), JobStore.open(spark, tmp_path, max_attempts=1)
     submit(first, "a")
+    before = set(files_in(tmp_path))
     with pytest.raises(ConcurrentWriteError):
         submit(second, "a")
     assert titles_by_id(spark, tmp_path) == {1: "a"}
-    assert len(first.unused_batches()) == 1
+    assert set(files_in(tmp_path)) == before
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda jobs: jobs.union(jobs),
+        lambda jobs: jobs.withColumn("id", F.lit(2).cast("long")),
+        lambda jobs: jobs.withColumn("job_hash", F.lit("other")),
+        lambda jobs: jobs.withColumn("title", F.lit(None).cast("string")),
+    ],
+    ids=["repeats", "id", "hash", "null"],
+)
+def test_a_rewrite_cannot_break_the_constraints(spark, tmp_path, change):
+    pq.write_table(arrow_table("jobs", [job(1, "a")]), tmp_path / "part-0.parquet")
+    with pytest.raises(StoreError, match="rewrite"):
+        JobStore.open(spark, tmp_path).rewrite(spark.range(1, 2), change)
+    assert titles_by_id(spark, tmp_path) == {1: "a"}
+
+
+def test_an_insert_stores_each_job_once_however_it_is_called(spark, tmp_path):
+    store = JobStore.create(spark, tmp_path)
+    offers = frame(spark, "jobs", [job(1, "a"), job(2, "A"), job(3, "b"), {**job(4, "c"), "company": None}])
+    first, second = (store.prepare_insert(offers.withColumnRenamed("id", "turn"), ["turn"]) for _ in range(2))
+    assert [insert.commit().count() for insert in (first, first, second)] == [2, 0, 0]
+    assert titles_by_id(spark, tmp_path) == {1: "a", 2: "b"}
+
+
+def test_a_store_of_the_first_release_is_read_and_taken_over(spark, tmp_path):
+    (tmp_path / "data/added-1").mkdir(parents=True)
+    (tmp_path / "_versions").mkdir()
+    pq.write_table(arrow_table("jobs", [job(7, "old")]), tmp_path / "data/added-1/part-0.parquet")
+    (tmp_path / "_versions/0000000002.json").write_text('{"number": 2, "batches": ["data/added-1"], "last_id": 9}')
+    assert titles_by_id(spark, tmp_path) == {7: "old"}
+    submit(JobStore.create(spark, tmp_path), "new")
+    assert titles_by_id(spark, tmp_path) == {7: "old", 10: "new"}
 
 
 def test_rows_of_another_schema_are_refused(spark, tmp_path):
@@ -199,3 +220,12 @@ def test_refiltering_moves_each_job_once_even_after_a_stop(spark, odd_dir, tmp_p
     assert maintenance.refilter_store(store, archive, runs).where("action = 'archived'").isEmpty()
     assert_same_rows(rows_of(store.read().union(archive.read())), table_rows(odd_dir, "jobs"))
     assert store.last_id == max(row["id"] for row in table_rows(odd_dir, "jobs"))
+
+
+def test_a_job_that_is_archived_twice_is_in_the_archive_once(spark, tmp_path):
+    store, archive = JobStore.create(spark, tmp_path / "store"), JobStore.create(spark, tmp_path / "archive")
+    runs = frame(spark, "crawl_runs", [{"run_id": 1, "source": "s", "keywords": ["java"]}])
+    for _ in range(2):
+        submit(store, "sales")
+        maintenance.refilter_store(store, archive, runs)
+    assert (titles_by_id(spark, store.location), titles_by_id(spark, archive.location)) == ({}, {1: "sales"})

@@ -10,12 +10,15 @@ from jobsieve.operators import maintenance
 from jobsieve.plans import browsing, exports, market, views
 from jobsieve.plans import store as store_plans
 from jobsieve.plans.workspace import own_store
-from jobsieve.sources.store import ConcurrentWriteError, JobStore, read_jobs, stream_added_jobs
+from jobsieve.sources.files import OwnFolder
+from jobsieve.sources.store import ConcurrentWriteError, JobStore
+from jobsieve.sources.store_feed import stream_added_jobs
+from jobsieve.sources.store_status import check_store
 from jobsieve.sources.tables import Tables
 from jobsieve.streaming import store_monitors
 from jobsieve.streaming.runner import catch_up
 from tests.brute_force import job_hash
-from tests.support import at, frame, job, table_rows
+from tests.support import at, files_in, frame, job, submit, table_rows
 
 
 def test_queries_read_a_store_like_a_table(spark, tmp_path):
@@ -33,7 +36,8 @@ def test_queries_read_a_store_like_a_table(spark, tmp_path):
 
 
 def test_the_feed_has_merged_jobs_and_none_of_a_refused_writer(spark, tmp_path):
-    store, refused = (JobStore.create(spark, tmp_path / "my store") for _ in range(2))
+    store = JobStore.create(spark, tmp_path / "my store")
+    refused = JobStore.open(spark, store.location, max_attempts=1)
     store.append(frame(spark, "jobs", [job(1, "a")]))
     with pytest.raises(ConcurrentWriteError):
         refused.append(frame(spark, "jobs", [job(1, "refused")]))
@@ -44,11 +48,22 @@ def test_the_feed_has_merged_jobs_and_none_of_a_refused_writer(spark, tmp_path):
     assert sorted((row.id, row.title) for row in store.read().collect()) == [(1, "A"), (2, "b")]
 
 
-def test_a_write_that_stopped_after_publishing_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
-    store = JobStore.create(spark, tmp_path)
-    monkeypatch.setattr(store, "_name_published_batch", lambda: None)
-    store.append(frame(spark, "jobs", [job(1, "a")]))
-    assert read_jobs(spark, tmp_path).count() == 1
+@pytest.mark.parametrize(("has_published", "status"), [(False, ("empty", 0)), (True, ("populated", 1))])
+def test_checking_a_store_whose_writer_was_killed_changes_no_file(spark, tmp_path, monkeypatch, has_published, status):
+    store, become = JobStore.create(spark, tmp_path), OwnFolder.become
+
+    def killed(folder, target):
+        if has_published:
+            become(folder, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "become", killed)
+        patch.setattr(OwnFolder, "remove", lambda _: None)
+        submit(store, "a")
+    before = files_in(tmp_path)
+    assert check_store(spark, tmp_path) == status
+    assert files_in(tmp_path) == before
 
 
 def test_a_second_refresh_writes_nothing(spark, odd_dir):

@@ -1,5 +1,7 @@
 """Streams across stops: late rows, repeated rows, and batches that are run again."""
 
+import os
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -7,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from jobsieve.sources.store import JobStore, read_jobs, stream_added_jobs
+from jobsieve.sources.inserts import PendingInsert
+from jobsieve.sources.store import JobStore, read_jobs
+from jobsieve.sources.store_feed import stream_added_jobs
 from jobsieve.sources.tables import Tables
 from jobsieve.streaming import crawl_monitors, ingest, replay, store_monitors
 from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import STATE_SETTINGS, catch_up, read_arrivals
 from tests import odd_tables
-from tests.support import arrow_table, at, frame, job, rows_of
+from tests.support import arrow_table, at, frame, job, rows_of, submit, titles_by_id
 
 NOON = at("2019-03-01 12:00:00")
 
@@ -26,8 +30,10 @@ class Feed:
         self.inbox, self.location = folder / "inbox", str(folder / "job")
         self.inbox.mkdir()
 
-    def deliver(self, *rows):
-        pq.write_table(arrow_table(self.table, list(rows)), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+    def deliver(self, *rows, age=timedelta()):
+        file = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.table, list(rows)), file)
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
         self.resume()
 
     def resume(self):
@@ -59,7 +65,7 @@ def page(page_id, *titles, **values):
     return {"page_id": page_id, **request, "html": html, "fetched_at": NOON, **values}
 
 
-@pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (JobStore, "commit_new")])
+@pytest.mark.parametrize(("owner", "method"), [(BatchLog, "write"), (PendingInsert, "commit")])
 def test_insert_counters_survive_a_crash_at_either_step(spark, tmp_path, owner, method):
     store = str(tmp_path / "store")
     feed = Feed(spark, tmp_path, "job_submissions", ingest.insert_arriving_jobs, store)
@@ -75,11 +81,38 @@ def test_the_first_batch_wins_and_within_it_the_first_card(spark, tmp_path):
     store = str(tmp_path / "store")
     tables = Tables(spark, odd_tables.write(tmp_path, {"crawl_runs": [{"run_id": 1, "keywords": ["ti"]}]}))
     feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store)
-    feed.deliver_and_crash_after(JobStore, "commit_new", page(3, "ti"), page(2, "Ti", "TI"))
+    feed.deliver_and_crash_after(PendingInsert, "commit", page(3, "ti"), page(2, "Ti", "TI"))
     feed.deliver(page(1, "tI", "ti 2"), page(2, "Ti", "TI"))
     assert sorted((row.id, row.title) for row in read_jobs(spark, store).collect()) == [(1, "Ti"), (2, "ti 2")]
 
 
+def test_a_file_of_any_age_is_ingested_and_counted_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    tables = Tables(spark, odd_tables.write(tmp_path, {"crawl_runs": [{"run_id": 1, "keywords": ["ti"]}]}))
+    (tmp_path / "monitor").mkdir()
+    monitor = Feed(spark, tmp_path / "monitor", "listing_pages", crawl_monitors.watch_fetch_errors)
+    for feed in (Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store), monitor):
+        feed.deliver(page(1, "ti"))
+        feed.deliver(page(2, "ti 2"), page(1, "ti"), age=timedelta(days=30))
+    assert titles_by_id(spark, store) == {1: "ti", 2: "ti 2"}
+    assert crawl_monitors.fetch_errors(spark, monitor.location).first().n_pages == 2
+
+
+def test_a_job_that_another_writer_stores_first_counts_as_a_duplicate(spark, tmp_path, monkeypatch):
+    store, commit = str(tmp_path / "store"), PendingInsert.commit
+
+    def overtaken(insert, receipt=None):
+        if receipt:
+            submit(JobStore.open(spark, store), "a")
+        return commit(insert, receipt)
+
+    monkeypatch.setattr(PendingInsert, "commit", overtaken)
+    feed = Feed(spark, tmp_path, "job_submissions", ingest.insert_arriving_jobs, store)
+    feed.deliver(submission(1, "A"), submission(2, "b"))
+    assert tuple(ingest.insert_counters(spark, store, feed.location).first()) == ("s", 1, 1, 0, 2)
+    assert titles_by_id(spark, store) == {1: "a", 2: "b"}
+
+
 def test_a_page_waits_for_its_run(spark, tmp_path):
     store, tables = str(tmp_path / "store"), Tables(spark, odd_tables.write(tmp_path, {}))
     feed = Feed(spark, tmp_path, "listing_pages", ingest.ingest_arriving_pages, tables, store)
@@ -121,8 +154,8 @@ def test_run_progress_counts_once_across_a_crash_and_waits_for_the_run(spark, tm
 
 def test_a_late_card_joins_two_spells(spark, tmp_path):
     def card(seq, hours):
-        time = NOON + timedelta(hours=hours)
-        return {"seq": seq, "source": "s", "title_raw": "t", "company_raw": "c", "fetched_at": time}
+        fetched_at = NOON + timedelta(hours=hours)
+        return {"seq": seq, "source": "s", "title_raw": "t", "company_raw": "c", "fetched_at": fetched_at}
 
     def spell_sizes():
         return [row.n_cards for row in crawl_monitors.listing_spells(spark, feed.location).collect()]
