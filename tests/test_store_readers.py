@@ -1,7 +1,12 @@
 """Readers see exactly the finished changes of a store, and changes write no more than they must."""
 
+import re
+import unicodedata
 from collections import Counter
+from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -17,8 +22,9 @@ from jobsieve.sources.store_status import check_store
 from jobsieve.sources.tables import Tables
 from jobsieve.streaming import store_monitors
 from jobsieve.streaming.runner import catch_up
+from tests import brute_force
 from tests.brute_force import job_hash
-from tests.support import at, files_in, frame, job, submit, table_rows
+from tests.support import at, files_in, frame, job, rows_of, submit, table_rows
 
 
 def test_queries_read_a_store_like_a_table(spark, tmp_path):
@@ -99,9 +105,56 @@ def test_bulk_loads_equal_taking_the_rows_one_by_one(spark, data_dir):
     assert {row[:3]: row[3] for row in store_plans.enforce_store_constraints(spark, data_dir).collect()} == expected
 
 
-def test_all_readers_agree_after_each_change(spark, odd_dir):
-    crawled, inserted, merged, cleared = rows = browsing.crawl_and_browse(spark, odd_dir).collect()
-    assert all(row.n_jobs == row.n_listed == row.n_exported for row in rows)
-    assert len(table_rows(odd_dir, "jobs")) < crawled.n_jobs < inserted.n_jobs < merged.n_jobs
-    assert len(merged.latest_ids) == 10
-    assert tuple(cleared) == ("cleared", 0, 0, None, 0, [], 0, 0, 0, 0)
+def plain_stages(data_dir: str) -> Iterator[tuple[str, list[dict]]]:
+    """The store after a crawl, an insert, a merge and a clearing, each done one row at a time."""
+    crawl = (table_rows(data_dir, name) for name in ("listing_pages", "crawl_runs", "boards", "jobs"))
+    store = {row["job_hash"]: row for row in brute_force.ingest_pages(*crawl)[0]}
+
+    def add(digest: str, row: dict) -> None:
+        store.setdefault(digest, {**row, "job_hash": digest, "id": max(old["id"] for old in store.values()) + 1})
+
+    yield "crawled", list(store.values())
+    for row in sorted(table_rows(data_dir, "job_submissions"), key=itemgetter("submission_id")):
+        if None not in (texts := (row["source"], row["title"], row["company"])):
+            add(job_hash(*texts), {**row, "created_at": row["submitted_at"].replace(microsecond=0)})
+    yield "inserted", list(store.values())
+    for row in sorted(table_rows(data_dir, "peer_jobs"), key=itemgetter("id")):
+        add(row["job_hash"], row)
+        own = store[row["job_hash"]]
+        if row["created_at"] and row["created_at"] < (own["created_at"] or at("9999-01-01")):
+            store[row["job_hash"]] = {**row, "id": own["id"]}
+    yield "merged", list(store.values())
+    yield "cleared", []
+
+
+def test_all_readers_see_each_change(spark, odd_dir):
+    def local_text(row: dict) -> str:
+        return f"{row['created_at'].astimezone(ZoneInfo('America/Sao_Paulo')):%F %T}" if row["created_at"] else ""
+
+    def company_key(name: str) -> str:
+        bare = re.sub(r" (ltda\.?|s/a|s\.a\.)$", "", brute_force.fold(name))
+        return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", bare))
+
+    def is_hit(row: dict) -> bool:
+        return any("sênior".encode() in row[name].encode().lower() for name in ("title", "company"))
+
+    expected, cards = [], brute_force.complete_cards(table_rows(odd_dir, "job_cards"))
+    for stage, jobs in plain_stages(odd_dir):
+        companies, hashes = Counter(row["company"] for row in jobs), {row["job_hash"] for row in jobs}
+        listed = sorted(sorted(jobs, key=itemgetter("id")), key=local_text, reverse=True)
+        expected.append(
+            {
+                "stage": stage,
+                "n_jobs": len(jobs),
+                "n_last_24h": sum(row["created_at"] > at("2019-04-29 12:00") for row in jobs if row["created_at"]),
+                "top_company": min(companies, key=lambda name: (-companies[name], name), default=None),
+                "n_listed": len(jobs),
+                "latest_ids": [row["id"] for row in listed[:10]],
+                "n_hits": sum(is_hit(row) for row in jobs if row["source"] == "Mural Anil"),
+                "n_known": sum(card["job_hash"] in hashes for card in cards),
+                "n_companies": len(set(map(company_key, companies)) - {""}),
+                "n_exported": len(jobs),
+            }
+        )
+    assert len(table_rows(odd_dir, "jobs")) < expected[0]["n_jobs"] < expected[1]["n_jobs"] < expected[2]["n_jobs"]
+    assert rows_of(browsing.crawl_and_browse(spark, odd_dir)) == expected
