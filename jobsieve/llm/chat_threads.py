@@ -1,9 +1,10 @@
 """Turning messages that quote each other into reply-ordered chats without the quotes, in DataFrame functions only.
 
-A line's quote level is the number of `>` that it starts with. The passages of each level are normalised and
-hashed, and joined to the earliest message of the conversation that has them as its own words. That gives a
-tree of replies, which is put in depth-first order by pointer jumping along its Euler tour. No step holds a
-whole conversation, so one may be as long as it likes. Texts are read once, and quotes are never shuffled.
+A line's quote level is the number of `>` that it starts with, or within a fenced block of code that of the
+fence. The passages of each level are normalised and hashed, and joined to the earlier messages of the
+conversation that have them as their own words. That gives a tree of replies, which is put in depth-first order
+by pointer jumping along its Euler tour. No step holds a whole conversation, so one may be as long as it likes.
+Texts are read once, and quotes are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import folded, trimmed
 from jobsieve.operators.joins import lookup_join
-from jobsieve.operators.ordering import number_rows
+from jobsieve.operators.ordering import number_rows, running_total
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
 # The ChatML layout of one message, from its role and its body.
@@ -24,8 +25,15 @@ MESSAGES_PER_PART = 256
 _BLOCK_BITS = 8
 _COUNTS = ["n_entries", "n_exits"]
 _QUOTE_MARKS = " \t>"
-# A quoted line, or a line such as "On Monday, Ana wrote:" that introduces one.
-_QUOTATION = r"(?md)^(?:[ \t]*+>.*\n?|.*wrote:[ \t\r]*+\n(?=\s*+>))"
+# A fenced block of code behind the quote marks filled in. One that is not closed goes on as far as those marks do.
+_FENCED = (
+    r"^(?<marks>%s)[ \t]*+(?<fence>`{3,}+(?!.*`)|~{3,}+).*+"
+    r"(?:\n\k<marks>(?![ \t]*+\k<fence>).*+)*+(?:\n\k<marks>.*+)?"
+)
+_FENCED_OR_LINE = "(?md)" + _FENCED % r"(?:[ \t]*+>)*+" + "|^.*+"
+# A quoted line, or a line such as "On Monday, Ana wrote:" that introduces one. The first group passes over code.
+_QUOTATION = f"(?md)({_FENCED % ''})" + r"|^(?:[ \t]*+>.*\n?|.*wrote:[ \t\r]*+\n(?=\s*+>))"
+_PASSAGE = ["conversation", "passage"]
 
 
 @leaves_only_result
@@ -34,9 +42,12 @@ def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -
 
     `reply_to` is the turn of the earlier message that it quotes at the lowest `quote_level`, so a reply to
     a lost message hangs on the one before. Among several, one that equals all the text of that level wins,
-    then the one quoted most, then the latest. A message that is quoted whole counts however short it is, and
-    so do lines and sentences of at least `min_length` characters, whatever their case and wrapping. `position`,
-    from 0, puts each message after the one it answers and replies in turn order; `depth` is 0 for a
+    then the one quoted most, then the latest. Whole messages, lines and sentences count, whatever their case
+    and wrapping; a line or sentence of fewer than `min_length` characters only if just one earlier message has it.
+    Text that several have is credited to the latest of those that answer the message quoted one level deeper, or
+    else to the latest. `n_unmatched` counts the quoted lines of the levels in which nothing was found.
+
+    `position`, from 0, puts each message after the one it answers and replies in turn order; `depth` is 0 for a
     message that quotes nothing known. A conversation without quotes thus keeps its turn order.
 
     Messages without a `conv_id` form one conversation, null turns come last, and equal turns are ordered
@@ -44,8 +55,10 @@ def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -
     any length are read whole. Other columns are ignored, and no rows give no rows.
     """
     parsed = materialize(_parsed(messages, min_length))
-    placed = parsed.select("key", "body").dropDuplicates(["key"]).join(_places(parsed), "key")
-    return placed.select("key.conv_id", "position", "depth", "key.turn", "reply_to", "quote_level", "key.role", "body")
+    placed = parsed.drop("passages").dropDuplicates(["key"]).join(_places(parsed), "key")
+    unmatched = F.filter("quoted_lines", lambda level: ~F.array_contains(F.coalesce("found_levels", F.array()), level))
+    places = ["key.conv_id", "position", "depth", "key.turn", "reply_to", "quote_level"]
+    return placed.select(*places, "key.role", "body", F.size(unmatched).alias("n_unmatched"))
 
 
 def format_chats(
@@ -54,30 +67,38 @@ def format_chats(
     """Write out the result of `thread_messages`: per `conv_id` and `part`, the `chat`, its `turns` and `replies_to`.
 
     A conversation goes on in a new part after `messages_per_part` messages, so that no row grows without
-    bound. A null role is shown as 'unknown'.
+    bound. A null role is shown as 'unknown'. `n_unmatched` adds up the part's quoted lines of unknown origin. Other
+    columns are ignored, and no rows give no rows.
     """
     rendered = F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "body").alias("rendered")
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", rendered))).alias("messages")
-    parts = threaded.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part")).agg(in_order)
-    return parts.select(
+    parts = threaded.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part"))
+    return parts.agg(in_order, F.sum("n_unmatched").alias("n_unmatched")).select(
         "conv_id",
         "part",
         F.col("messages.turn").alias("turns"),
         F.col("messages.reply_to").alias("replies_to"),
         F.array_join("messages.rendered", "").alias("chat"),
+        "n_unmatched",
     )
 
 
 def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
-    """Each message's `key`, its `body`, and the quote `level`, `length` and hash of each of its `passages`.
+    """Each message's `key`, `body`, the levels of its `quoted_lines`, and its `passages` with `level` and `length`.
 
-    Whole messages are hashed apart from lines and sentences, so a short quote never matches a mere part.
+    Whole messages are hashed apart from lines and sentences, and only the latter can be too short to be sure of.
     A passage `fills_level` if it stands for all the text of its level.
     """
 
-    def parsed_line(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, rf"\A[{_QUOTE_MARKS}]*+", 0), F.lit(">"))
-        return F.struct(level.alias("level"), folded(F.ltrim(line, F.lit(_QUOTE_MARKS))).alias("words"))
+    def with_level(text: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(text, rf"\A[{_QUOTE_MARKS}]*+", 0), F.lit(">"))
+        return F.struct(level.alias("level"), text.alias("text"))
+
+    def parsed_lines(unit: Column) -> Column:
+        def parsed_line(line: Column) -> Column:
+            return F.struct(unit["level"].alias("level"), folded(F.ltrim(line, F.lit(_QUOTE_MARKS))).alias("words"))
+
+        return F.transform(F.split(unit["text"], "\n"), parsed_line)
 
     def with_lines(level: Column) -> Column:
         lines = F.filter("lines", lambda line: (line["level"] == level) & (line["words"] != ""))["words"]
@@ -91,10 +112,15 @@ def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
     def passages(quote: Column) -> Column:
         def hashed(texts: Column, kind: str, shortest: int, fills_level: bool = False) -> Column:
             def passage(words: Column) -> Column:
-                length, digest = F.length(words).alias("length"), F.xxhash64(F.lit(kind), words).alias("passage")
-                return F.struct(quote["level"].alias("level"), length, digest, F.lit(fills_level).alias("fills_level"))
+                return F.struct(
+                    quote["level"].alias("level"),
+                    F.length(words).alias("length"),
+                    F.xxhash64(F.lit(kind), words).alias("passage"),
+                    F.lit(fills_level).alias("fills_level"),
+                    (F.length(words) < shortest).alias("is_short"),
+                )
 
-            return F.filter(F.transform(texts, passage), lambda found: found["length"] >= shortest)
+            return F.transform(F.array_remove(texts, ""), passage)
 
         whole = F.array_join(quote["lines"], " ")
         # Lines survive the quoting of a part, and sentences survive wrapping at another width.
@@ -109,10 +135,13 @@ def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
 
     # Unlike plain columns, structs with null fields match in a join.
     key = F.struct("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash")).alias("key")
-    body = trimmed(F.regexp_replace(F.coalesce("text", F.lit("")), _QUOTATION, "")).alias("body")
-    split = messages.select(key, body, F.transform(F.split("text", "\n"), parsed_line).alias("lines"))
-    quotes = F.transform(F.array_distinct("lines.level"), with_lines)
-    return split.select("key", "body", F.flatten(F.transform(quotes, passages)).alias("passages"))
+    text = F.coalesce("text", F.lit(""))
+    units = F.transform(F.regexp_extract_all(text, F.lit(_FENCED_OR_LINE), 0), with_level)
+    body = trimmed(F.regexp_replace(text, _QUOTATION, "$1")).alias("body")
+    split = messages.select(key, body, F.flatten(F.transform(units, parsed_lines)).alias("lines"))
+    quoted_lines = F.filter("lines", lambda line: (line["level"] > 0) & (line["words"] != ""))["level"]
+    found = F.flatten(F.transform(F.transform(F.array_distinct("lines.level"), with_lines), passages))
+    return split.select("key", "body", quoted_lines.alias("quoted_lines"), found.alias("passages"))
 
 
 @leaves_only_result
@@ -132,21 +161,66 @@ def _places(parsed: DataFrame) -> DataFrame:
 
 def _quoted_messages(passages: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: that `parent`, its turn and the level of the quote."""
-    key = ["conversation", "passage"]
-    originals = (
-        passages.where(F.col("level") == 0)
-        .groupBy(key)
-        .agg(F.min("message").alias("parent"), F.min_by("turn", "message").alias("reply_to"))
+    holders = passages.where(F.col("level") == 0).select(*_PASSAGE, "message", "turn")
+    originals = holders.groupBy(_PASSAGE).agg(
+        F.min("message").alias("parent"), F.min("turn").alias("reply_to"), (F.count("*") > 1).alias("is_ambiguous")
+    )
+    quotes = lookup_join(passages.where(F.col("level") > 0).drop("turn"), originals, _PASSAGE)
+    quotes = materialize(quotes.where(F.col("parent") < F.col("message")))
+    if quotes.where("is_ambiguous").isEmpty():
+        return _most_quoted(quotes)
+    return _most_quoted_in_context(quotes.where("not is_ambiguous"), quotes.where("is_ambiguous"), holders)
+
+
+def _most_quoted_in_context(sure: DataFrame, ambiguous: DataFrame, holders: DataFrame) -> DataFrame:
+    """A first reading credits each ambiguous quote to its latest holder, and so tells what every message answers.
+
+    The second prefers the holders that answer the quote's `context`, the message that is nested in it.
+    """
+    rivals = materialize(lookup_join(holders, materialize(ambiguous.select(_PASSAGE).distinct()), _PASSAGE))
+    latest = _with_latest_holder(ambiguous, rivals, _PASSAGE)
+    latest = materialize(latest.where(~F.col("is_short") | (F.col("n_holders") == 1)).select(sure.columns))
+    first_reading = materialize(_most_quoted(sure.union(latest)))
+    nested = first_reading.where(F.col("context").isNotNull()).selectExpr("message", "quote_level AS level", "context")
+    doubtful = materialize(latest.join(nested, ["message", "level"]))
+    if doubtful.isEmpty():
+        return first_reading
+    answering = rivals.join(first_reading.selectExpr("message", "parent AS context"), "message")
+    fitting = _with_latest_holder(doubtful, answering, [*_PASSAGE, "context"]).select(sure.columns)
+    others = sure.unionByName(latest.join(nested, ["message", "level"], "left_anti"))
+    second_reading = _most_quoted(others.join(doubtful, "message", "left_semi").unionByName(fitting))
+    return first_reading.join(doubtful, "message", "left_anti").union(second_reading)
+
+
+def _with_latest_holder(quotes: DataFrame, holders: DataFrame, key: list[str]) -> DataFrame:
+    """Credit quotes to the latest of the `n_holders` with their key that come before them, if there are any.
+
+    Counting the holders along each key finds it, so quotes and holders are never paired.
+    """
+    asking = quotes.select(*key, "message", F.lit(0).alias("holds")).distinct()
+    events = asking.unionByName(holders.withColumn("holds", F.lit(1)), allowMissingColumns=True)
+    counted = running_total(events, key, ["message", "holds"], "holds", "n_holders")
+    ranked = counted.where("holds = 1").select(*key, "n_holders", F.struct("message", "turn").alias("holder"))
+    found = lookup_join(counted.where("holds = 0").select(*key, "message", "n_holders"), ranked, [*key, "n_holders"])
+    so_far = F.struct(F.col("parent").alias("message"), F.col("reply_to").alias("turn"))
+    joined = quotes.join(found, [*key, "message"], "left").withColumn("holder", F.coalesce("holder", so_far))
+    return joined.withColumns({"parent": F.col("holder.message"), "reply_to": F.col("holder.turn")})
+
+
+def _most_quoted(quotes: DataFrame) -> DataFrame:
+    """Per message: the winner of its lowest level, that of the next as its `context`, and all `found_levels`."""
+    votes = quotes.groupBy("message", F.col("level").alias("quote_level"), "parent", "reply_to").agg(
+        F.bool_or("fills_level").alias("fills_level"), F.sum("length").alias("length")
     )
-    votes = (
-        lookup_join(passages.where(F.col("level") > 0).drop("turn"), originals, key)
-        .where(F.col("parent") < F.col("message"))
-        .groupBy("message", F.col("level").alias("quote_level"), "parent", "reply_to")
-        .agg(F.bool_or("fills_level").alias("fills_level"), F.sum("length").alias("length"))
+    best = F.max_by(F.struct("quote_level", "parent", "reply_to"), F.struct("fills_level", "length", "parent"))
+    winners = votes.groupBy("message", "quote_level").agg(best.alias("best"))
+    levels = winners.groupBy("message").agg(F.sort_array(F.collect_list("best")).alias("levels"))
+    return levels.select(
+        "message",
+        *(F.col("levels")[0][name].alias(name) for name in ("parent", "reply_to", "quote_level")),
+        F.get("levels.parent", 1).alias("context"),
+        F.col("levels.quote_level").alias("found_levels"),
     )
-    rank = F.struct(-F.col("quote_level"), "fills_level", "length", "parent")
-    best = F.max_by(F.struct("parent", "reply_to", "quote_level"), rank)
-    return votes.groupBy("message").agg(best.alias("best")).select("message", "best.*")
 
 
 def _depth_first(links: DataFrame) -> DataFrame:

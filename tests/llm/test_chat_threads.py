@@ -1,6 +1,8 @@
 """All chat turns here are made up for the tests."""
 
-from collections import defaultdict
+import re
+import textwrap
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -41,9 +43,10 @@ def test_replies_follow_what_they_quote(spark):
     assert part["chat"] == "[user] Thanks, that worked.\n[user] She wrote:\nnothing\n"
 
 
-def test_a_message_that_is_quoted_whole_is_found_however_short(spark):
+def test_short_and_repeated_texts_are_credited_to_the_right_message(spark):
     # Made-up conversations, each with the turns that its messages answer.
     ask, long = "Shall we skip the eggs?", "Thanks a lot for this. It worked very well."
+    yes, other = "Yes, please go ahead.", "Shall I drop the old table?"
     conversations = [
         (["Why not?", "> WHY  not?\nBecause."], [None, 0]),
         (["为什么？", "> 为什么？\n因为。"], [None, 0]),
@@ -55,8 +58,12 @@ def test_a_message_that_is_quoted_whole_is_found_however_short(spark):
         ([f"{long}\nBye.", f"{long}\nMore?", f"> {long}\n> More?\nYes."], [None, None, 1]),
         (["ok", f"{ask}\nSay so.\nok", f"> {ask}\nYes.\n> ok\nGood."], [None, None, 1]),
         ([f"{ask}\nok", "ok", "> ok\nGood."], [None, None, 1]),
-        ([f"{ask}\nok", "> ok\nGood."], [None, None]),
-        (["ok", "> A message that was lost.\n> ok\nGood."], [None, None]),
+        ([f"{ask}\nok", "> ok\nGood.", f"{long}\nok"], [None, 0, None]),
+        ([f"{ask}\nok", f"{long}\nok", "> ok\nGood."], [None, None, None]),
+        (["I am stuck on this. Why not?", "> Why not?\nBecause."], [None, 0]),
+        (["ok", "> A message that was lost.\n> ok\nGood."], [None, 0]),
+        ([ask, yes, other, yes, f">> {other}\n> {yes}\nDone."], [None, None, None, None, 3]),
+        ([ask, f"> {ask}\n{yes}", other, f"> {other}\n{yes}", f">> {ask}\n> {yes}\nDone."], [None, 0, None, 2, 1]),
         (["> Why not?\nBecause.", "Why not?"], [None, None]),
         (["", ">\nNothing."], [None, None]),
     ]
@@ -67,6 +74,67 @@ def test_a_message_that_is_quoted_whole_is_found_however_short(spark):
     assert found == [answered for _, answered in conversations]
 
 
+def test_code_in_fences_is_no_quotation_and_lost_quotes_are_counted(spark):
+    code = "Try it:\n```python\n>>> 1 + 1\n\n2\n```"
+    quoted = "\n".join(f"> {line}".strip() for line in code.split("\n"))
+    texts = [code, f"{quoted}\nIt works.", "~~~\n> out\n~~~\n> Lost.\n>\n> Lost too.\nHm.", "```a``` b\n> It works."]
+    rows = [(1, turn, "user", text) for turn, text in enumerate([*texts, "```\n> never closed"])]
+    threaded = thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("turn")
+    assert [(row.body, row.reply_to, row.n_unmatched) for row in threaded.collect()] == [
+        (code, None, 0),
+        ("It works.", 0, 0),
+        ("~~~\n> out\n~~~\nHm.", None, 2),
+        ("```a``` b", 1, 0),
+        ("```\n> never closed", None, 0),
+    ]
+
+
+def plain_parents(thread: list[dict[int, list[str]]]) -> list[int | None]:
+    """What each message answers, given its lines by quote level, by comparing it with every earlier one."""
+
+    def passages(lines: list[str]) -> set[tuple[bool, str]]:
+        lines = [line.lower() for line in lines]
+        whole = " ".join(lines)
+        return {(True, whole), *((False, part) for part in [*lines, *re.split(r"(?<=[.!?]) ", whole)])}
+
+    def winner(turn: int, level: int, preferred: set[int]) -> int | None:
+        votes = Counter()
+        for is_whole, text in passages(thread[turn][level]):
+            holders = {other for other in range(turn) if (is_whole, text) in passages(thread[other][0])}
+            if holders and (is_whole or len(text) >= 10 or len(holders) == 1):
+                votes[max(holders & preferred or holders)] += len(text) + 10**6 * is_whole
+        return max(votes, key=lambda other: (votes[other], other), default=None)
+
+    levels = [sorted(n for n in own if n and winner(turn, n, set()) is not None) for turn, own in enumerate(thread)]
+    first = [winner(turn, own[0], set()) if own else None for turn, own in enumerate(levels)]
+    parents = list(first)
+    for turn, own in ((turn, own) for turn, own in enumerate(levels) if own[1:]):
+        context = winner(turn, own[1], set())
+        parents[turn] = winner(turn, own[0], {other for other, parent in enumerate(first) if parent == context})
+    return parents
+
+
+def test_links_equal_a_plain_version_on_repeated_partial_and_rewrapped_quotes(spark):
+    chance, rows, expected = Random(5), [], []
+    sentences = ["Ok.", "Why not?", "Yes, please go ahead.", *(f"This is point number {n} of mine." for n in range(9))]
+    for conv_id in range(40):
+        said, parents, thread = [], [], []
+        for turn in range(12):
+            said.append(chance.sample(sentences, chance.choice([1, 1, 2, 3])))
+            parents.append(chance.choice([None, *range(turn)]))
+            levels, quoted = {0: [" ".join(said[turn])]}, parents[turn]
+            while quoted is not None and len(levels) < 4:
+                part = " ".join(said[quoted][chance.randrange(len(said[quoted])) :])
+                levels[len(levels)] = textwrap.wrap(chance.choice([part, part.upper()]), chance.choice([20, 45, 200]))
+                quoted = parents[quoted]
+            thread.append(levels)
+            text = "\n".join("> " * level + line for level in reversed(levels) for line in levels[level])
+            rows.append((conv_id, turn, "user", text))
+        expected += plain_parents(thread)
+    threaded = thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "turn")
+    assert [row.reply_to for row in threaded.collect()] == expected
+
+
 @pytest.mark.parametrize("n_turns", [120, 400])
 def test_a_large_tree_is_walked_depth_first(spark, as_if_large, n_turns):
     chance, replies = Random(0), defaultdict(list)
