@@ -5,14 +5,17 @@ After Amato and Savino's metric inverted file (2008) and Tellez, Chávez and Nav
 first few. Two vectors that meet in a list and share enough of their pivots are candidates, and their cosine
 decides. So no link is false, and a small share of the true ones is missed; `measure_recall` tells how small.
 
+Text embeddings often lie in a narrow cone, where a few pivots would be the nearest of all vectors. So nearness is
+judged from the pivots' own centre, and a trial on the sample tells how many lists a vector needs there.
+
 Vectors within half the allowed angle of one pivot are linked by the triangle inequality. They are counted
 rather than compared, which keeps a large crowd of close copies from costing its square.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ MIN_COSINE = 0.93
 
 # Similarities are computed for this many pairs of vector and pivot at a time.
 _PRODUCTS_AT_ONCE = 1 << 21
+_N_TRIALS = 512
 _KIND = ["label", "width"]
 
 
@@ -39,6 +43,8 @@ class IndexSettings:
     signature_length: int = 16
     lists_per_vector: int = 5
     min_shared_pivots: int = 4
+    # The first two grow until trial pairs at the very threshold are found at this rate.
+    trial_recall: float = 0.96
     # Pivots are a sample of the vectors, as many as give lists of about `list_length`, within these bounds.
     list_length: int = 256
     min_pivots: int = 256
@@ -61,10 +67,11 @@ def embedding_classes(
     left out; of rows with the same id the greatest usable one stands. Other columns are ignored, and no rows
     give no rows.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("min_cosine must be above 0 and at most 1")
+    if not (0 < min_cosine <= 1 and 0 < settings.trial_recall <= 1):
+        raise ValueError("min_cosine and trial_recall must be above 0 and at most 1")
     members, nodes = _members_and_nodes(vectors)
-    pivots = _fit_pivots(nodes, min_cosine, settings)
+    pivots, spare = _fit_pivots(nodes, min_cosine, settings)
+    settings = _calibrated(settings, pivots, spare, min_cosine)
     described = materialize(_described(nodes, pivots, min_cosine, settings.signature_length))
     entries = described.withColumn("pivot", F.explode(F.slice("signature", 1, settings.lists_per_vector)))
     compare = partial(_linked_pairs, min_cosine=min_cosine, settings=settings)
@@ -107,17 +114,45 @@ def _members_and_nodes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, nodes.select("node", "n_copies", "content.*")
 
 
-def _fit_pivots(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> np.ndarray:
-    """Sampled directions, at least twice the allowed angle apart: among closer ones, noise would decide the order."""
+def _fit_pivots(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled directions as pivots, and some more for trials.
+
+    Pivots lie at least twice the allowed cosine distance apart: among closer ones, noise would decide the order.
+    """
     largest_kind = nodes.groupBy(_KIND).count().agg(F.max("count")).first()[0] or 0
     wanted = largest_kind * settings.lists_per_vector // settings.list_length
-    sample = nodes.orderBy(F.xxhash64("node")).limit(min(max(wanted, settings.min_pivots), settings.max_pivots))
+    n_drawn = min(max(wanted, settings.min_pivots), settings.max_pivots)
+    sample = nodes.orderBy(F.xxhash64("node")).limit(n_drawn + _N_TRIALS)
     directions = _directions(sample.select("embedding").toArrow()["embedding"])
     n_kept = 0
-    for direction in directions:
-        if (directions[:n_kept] @ direction < 2 * min_cosine**2 - 1).all():
+    for direction in directions[:n_drawn]:
+        if (directions[:n_kept] @ direction < 2 * min_cosine - 1).all():
             directions[n_kept], n_kept = direction, n_kept + 1
-    return directions[:n_kept]
+    return directions[:n_kept], directions[n_drawn:]
+
+
+def _calibrated(settings: IndexSettings, pivots: np.ndarray, trials: np.ndarray, min_cosine: float) -> IndexSettings:
+    """The settings with as many lists as it takes to find the twins that are made here for the trial vectors.
+
+    One twin lies off in a random direction, and one in a direction in which the sample varies.
+    """
+    if len(trials) < 3:
+        return settings
+    at_random = np.random.default_rng(0).normal(size=trials.shape)
+    for offsets in (at_random, np.roll(trials, 1, axis=0) - np.roll(trials, 2, axis=0) + 1e-6 * at_random):
+        sideways = _normalised(offsets - (offsets * trials).sum(axis=1, keepdims=True) * trials)
+        twins = min_cosine * trials + sqrt(1 - min_cosine**2) * sideways
+        while _share_found(trials, twins, pivots, settings) < settings.trial_recall:
+            length, n_lists = (ceil(1.2 * n) for n in (settings.signature_length, settings.lists_per_vector))
+            settings = replace(settings, signature_length=length, lists_per_vector=n_lists)
+    return settings
+
+
+def _share_found(vectors: np.ndarray, twins: np.ndarray, pivots: np.ndarray, settings: IndexSettings) -> float:
+    signatures = (_signatures(some, pivots, settings.signature_length).tolist() for some in (vectors, twins))
+    n_lists, n_shared = settings.lists_per_vector, min(settings.min_shared_pivots, len(pivots))
+    found = [bool({*a[:n_lists]} & {*b[:n_lists]}) and len({*a} & {*b}) >= n_shared for a, b in zip(*signatures)]
+    return sum(found) / len(found)
 
 
 def _described(nodes: DataFrame, pivots: np.ndarray, min_cosine: float, length: int) -> DataFrame:
@@ -137,8 +172,11 @@ def _described(nodes: DataFrame, pivots: np.ndarray, min_cosine: float, length:
 
 def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = matrix_of(embeddings).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return _normalised(vectors / np.abs(vectors).max(axis=1, keepdims=True))
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 def _cosines(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -146,12 +184,21 @@ def _cosines(directions: np.ndarray, others: np.ndarray) -> np.ndarray:
     return directions[:, :width] @ others[:, :width].T
 
 
+def _signatures(directions: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of the pivots at the smallest angles to each direction, as seen from the pivots' centre."""
+    centre, length = pivots.mean(axis=0), min(length, len(pivots))
+    axes = _normalised(pivots - centre)
+    remoteness = axes @ centre - _cosines(directions, axes)
+    nearest = np.argpartition(remoteness, length - 1, axis=1)[:, :length]
+    return np.take_along_axis(nearest, np.argsort(np.take_along_axis(remoteness, nearest, 1), axis=1), 1)
+
+
 def _nearest_pivots(embeddings: pa.Array, pivots: np.ndarray, length: int) -> pa.Array:
-    cosines, length = _cosines(_directions(embeddings), pivots), min(length, len(pivots))
-    nearest = np.argpartition(-cosines, length - 1, axis=1)[:, :length]
-    in_order = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(cosines, nearest, 1), axis=1), 1)
-    signatures = pa.FixedSizeListArray.from_arrays(in_order.ravel(), length).cast(pa.list_(pa.int32()))
-    return pa.StructArray.from_arrays([signatures, cosines.max(axis=1)], ["signature", "cosine"])
+    directions = _directions(embeddings)
+    nearest, width = _signatures(directions, pivots, length), min(directions.shape[1], pivots.shape[1])
+    cosines = (directions[:, :width] * pivots[nearest[:, 0], :width]).sum(axis=1)
+    signatures = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([signatures, cosines], ["signature", "cosine"])
 
 
 def _linked_pairs(tile: pa.Table, is_open: np.ndarray, min_cosine: float, settings: IndexSettings) -> np.ndarray:

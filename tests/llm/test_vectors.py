@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobsieve.llm import embedding_dedup
 from jobsieve.llm.embedding_dedup import IndexSettings, embedding_classes, measure_recall
+from jobsieve.llm.links import compare_in_tiles
+from jobsieve.llm.queries import near_duplicate_vectors
 from jobsieve.llm.vector_search import ApproximationBlock, build_approximations, quantized, top_k
-from tests.llm.corpora import classes_of, embeddings
+from tests.llm.corpora import EMBEDDINGS, classes_of, embeddings, table, write_tables
 from tests.support import rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -85,6 +88,23 @@ def test_recall_is_high_at_the_very_threshold_and_no_link_is_false(spark):
     assert measure_recall(frame, classes, n_probes=3000) == sum(found.values()) / 2000
 
 
+def test_the_query_stays_selective_in_a_narrow_cone(spark, tmp_path, monkeypatch):
+    def counted(entries, bucket, *arguments):
+        list_sizes.extend(row["count"] for row in entries.groupBy(bucket).count().collect())
+        return compare_in_tiles(entries, bucket, *arguments)
+
+    chance, list_sizes = np.random.default_rng(2), []
+    bases = turned(chance, np.tile(directions(chance, 1), (2000, 1)), 0.8**0.5)
+    vectors = np.vstack([bases, turned(chance, bases[:500], 0.9301)])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counted)
+    found = rows_of(near_duplicate_vectors(spark, write_tables(tmp_path, embeddings=table(EMBEDDINGS, rows))))
+    expected = true_classes(vectors, np.ones(len(vectors)))
+    assert all(row["n_links"] <= expected[row["vec_id"]][1] for row in found)
+    assert sum(row["n_links"] for row in found) >= 0.9 * sum(n_links for _, n_links in expected.values())
+    assert len(list_sizes) > 100 and max(list_sizes) < len(vectors) / 5
+
+
 def test_crowds_and_odd_rows(spark, as_if_large):
     chance = np.random.default_rng(1)
     centres = directions(chance, 3)
