@@ -37,27 +37,39 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, seed: int = 0, fan_in: int = FAN_IN
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_copies: int = 2,
+    seed: int = 0,
+    fan_in: int = FAN_IN,
+    tiers: Sequence[int] = TIER_DIVISORS,
 ) -> DataFrame:
     """Per row: `doc_id`, `source`, `size` in words, its source's `source_size` and `target`, and `n_copies`.
 
     The sources share `volume` times all words by the `weight` that `weights` gives them, 0 if none. No
     target is above `max_copies` times its source's size; the excess is shared out again among the others.
-    The plan depends on the rows and the seed alone, not on their order or partitioning.
+    The plan depends on the rows and the seed alone, not on their order or partitioning. `tiers` are rising
+    divisors as in `TIER_DIVISORS`; without any, all documents of a source have exactly the same expected copies.
 
     A null source is a source like any other. A null or blank text has size 0 and no copies; texts of any
     length are counted whole. Rows that agree in id, source and text, nulls included, all count and get the
     same number of copies. Other columns are ignored, and no rows give no rows.
     """
-    plan = _plan(docs, weights, volume, max_copies, seed, fan_in).withColumn("row", _repeated("n_rows"))
+    plan = _plan(docs, weights, volume, max_copies, seed, fan_in, tiers).withColumn("row", _repeated("n_rows"))
     return plan.select("unit.doc_id", "unit.source", "size", "source_size", "target", "n_copies")
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_copies: int = 2,
+    seed: int = 0,
+    tiers: Sequence[int] = TIER_DIVISORS,
 ) -> DataFrame:
     """Each row, with all its columns, as many times as `plan_mix` says."""
-    plan = _plan(docs, weights, volume, max_copies, seed, FAN_IN).where(F.col("n_copies") > 0)
+    plan = _plan(docs, weights, volume, max_copies, seed, FAN_IN, tiers).where(F.col("n_copies") > 0)
     rows = docs.select(F.struct("*").alias("row"), _unit()).join(plan.select("unit", "n_copies"), "unit")
     return rows.withColumn("copy", _repeated("n_copies")).select("row.*")
 
@@ -86,7 +98,9 @@ def _repeated(times: str) -> Column:
 
 
 @leaves_only_result
-def _plan(docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, seed: int, fan_in: int, tiers: Sequence[int]
+) -> DataFrame:
     if volume < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("volume must not be negative, max_copies at least 1 and fan_in at least 2")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
@@ -102,24 +116,24 @@ def _plan(docs: DataFrame, weights: DataFrame, volume: float, max_copies: int, s
         .join(weighed.where(F.col("weight") > 0), "origin", "left")
     )
     first_tier, largest_source = sources.agg(
-        F.coalesce(F.min(_tier("largest_mass")), F.lit(len(TIER_DIVISORS))), F.zeroifnull(F.max("n_units"))
+        F.coalesce(F.min(_tier("largest_mass", tiers)), F.lit(len(tiers))), F.zeroifnull(F.max("n_units"))
     ).first()
     owed = _with_targets(sources, volume, max_copies).withColumns(
         {"words_left": F.col("target"), "mass_left": F.col("source_size")}
     )
     decided = []
-    for tier, most_per_source in enumerate([*TIER_DIVISORS[first_tier:], largest_source], first_tier):
+    for tier, most_per_source in enumerate([*tiers[first_tier:], largest_source], first_tier):
         if decided:
             owed = materialize(_less_decided(owed, decided[-1]))
-        shares = _with_fractions(lookup_join(units, owed, ["origin"]).where(_tier("mass") == tier))
+        shares = _with_fractions(lookup_join(units, owed, ["origin"]).where(_tier("mass", tiers) == tier))
         rounded = _reduce_fractions(shares, most_per_source, seed, fan_in)
         n_copies = F.col("n_whole") + (2 * F.col("words") > F.col("mass")).cast("int")
         decided.append(rounded.withColumn("n_copies", n_copies.cast("int")))
     return reduce(DataFrame.unionByName, decided).select("unit", "size", "n_rows", "source_size", "target", "n_copies")
 
 
-def _tier(mass: str) -> Column:
-    return sum((F.col(mass) * divisor <= F.col("source_size")).cast("int") for divisor in TIER_DIVISORS)
+def _tier(mass: str, tiers: Sequence[int]) -> Column:
+    return sum(((F.col(mass) * divisor <= F.col("source_size")).cast("int") for divisor in tiers), F.lit(0))
 
 
 def _with_fractions(units: DataFrame) -> DataFrame:

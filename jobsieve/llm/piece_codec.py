@@ -1,12 +1,11 @@
 """SentencePiece encoding and decoding of whole corpora, without a shuffle.
 
 Each task marks the word starts in a bounded chunk of its texts, cuts only the distinct words into pieces
-(`piece_lattice`), and gathers every text's ids from those of its words. The model file is read once, on
-any file system that Spark reaches, and sent along with the tasks. Of the `sentencepiece` package only the
-file format and the model's text normaliser are used.
+(`piece_lattice`), and gathers every text's ids from those of its words. The driver reads the model once, on
+any file system that Spark reaches, and sends it along with the tasks. Of the `sentencepiece` package only
+the file format and the model's text normaliser are used.
 """
 
-import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -22,19 +21,18 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from jobsieve.functions.vectorized import chunks
 from jobsieve.llm.arrays import Lists, bytes_of, differs_from_previous, lists_of, offsets_of, small_batches, text_slices
 from jobsieve.llm.piece_lattice import Lattice, Memo
+from jobsieve.llm.tokenizer_files import PIECE_FILE, read_tokenizer_file, tokenizer_path
 
-DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # A task cuts the distinct words of this much text at a time, which bounds its memory.
 CHUNK_BYTES = 16 << 20
-MAX_MODEL_BYTES = 64 << 20
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _BATCH_BYTES = 1 << 20
 
 
 def default_model_path() -> str:
-    """The model in the folder that the environment variable TOKENIZER_DIR names."""
-    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL_FILE}"
+    """The model in the folder, local or a URI, that the environment variable TOKENIZER_DIR names."""
+    return tokenizer_path(PIECE_FILE)
 
 
 def encode(docs: DataFrame, model_path: str, verify: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -79,11 +77,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 def read_model(spark: SparkSession, path: str) -> bytes:
     """The bytes of a unigram or BPE model file. Raises `ValueError` for one that cannot be applied word by word."""
-    found = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES).first()
-    if found is None:
-        raise ValueError(f"{path} is no model file of at most {MAX_MODEL_BYTES} bytes")
-    PieceCodec(bytes(found.content))
-    return bytes(found.content)
+    model = read_tokenizer_file(spark, path)
+    PieceCodec(model)
+    return model
 
 
 class PieceCodec:

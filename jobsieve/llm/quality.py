@@ -101,7 +101,11 @@ def train_quality_model(
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose `text` scores at least `min_score`, with all their columns. Each row is judged alone."""
+    """The rows whose `text` scores at least `min_score`, with all their columns, whatever their names.
+
+    Each row is judged alone, so repeated rows stay or go together. A null text is judged as an empty one, texts of
+    any length are read whole, and no rows give no rows.
+    """
     return docs.where(model.score() >= min_score)
 
 

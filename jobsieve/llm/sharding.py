@@ -72,7 +72,11 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as `shard=<n>` folders whose files are in slot order."""
+    """Write the result of `assign_shards` to a new folder, as `shard=<n>` folders whose files are in slot order.
+
+    All other columns are written as they are, nulls included. A shard without rows gets no folder, so no rows
+    leave the new folder without any.
+    """
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from jobsieve.llm import queries
-from jobsieve.llm.piece_codec import DEFAULT_MODEL_FILE, PieceCodec, decode, default_model_path, encode
+from jobsieve.llm.piece_codec import PieceCodec, decode, default_model_path, encode
+from jobsieve.llm.tokenizer_files import PIECE_FILE
 from jobsieve.llm.piece_lattice import Lattice, Memo
 from tests.llm.corpora import documents, prose
 from tests.support import plan_of, rows_of, table_rows
@@ -41,7 +42,7 @@ def with_user_pieces(model: bytes) -> bytes:
 
 @pytest.fixture(scope="module")
 def bpe_model() -> bytes:
-    return (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL_FILE).read_bytes()
+    return (Path(os.environ["TOKENIZER_DIR"]) / PIECE_FILE).read_bytes()
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram", "bpe with user pieces", "unigram with user pieces"])

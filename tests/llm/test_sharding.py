@@ -49,8 +49,10 @@ def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     assert [(row["slot"], row["point"]) for row in written] == [(slot, "mine") for slot in range(11)]
 
 
-def test_no_rows_give_no_rows(spark):
-    assert assign_shards(documents(spark, []), 40).collect() == []
+def test_no_rows_give_no_rows_and_no_shards(spark, tmp_path):
+    assigned = assign_shards(documents(spark, []), 40)
+    write_shards(assigned, f"{tmp_path}/shards")
+    assert assigned.collect() == list(tmp_path.glob("shards/shard=*")) == []
 
 
 def test_the_query_is_balanced_and_keeps_equal_texts_together(spark, sample_dir):
