@@ -1,12 +1,13 @@
 """From raw documents to token ids: filter by quality, drop shared lines and near duplicates, mix, encode.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All
-but the last return the columns of `documents` and drop any others. How they treat nulls, repeated rows and
-empty input is told by the operators that they call.
+but the last return the columns of `documents` and drop any others. All read texts of any length whole,
+and give no rows for no rows.
 """
 
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ ENCODER_CHUNK_BYTES = 8 << 20
 def _in_small_batches(stage: Stage) -> Stage:
     """Make a stage hand texts to Python in small batches, unless the session has chosen a size.
 
-    The setting stays, since the stage's result is computed only when its caller writes it.
+    The setting stays, since the stage's result is computed only when its caller writes it. `run` and `run_into`
+    put it back when they are done.
     """
 
     @wraps(stage)
@@ -39,13 +41,19 @@ def _in_small_batches(stage: Stage) -> Stage:
 
 @_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects which is trained on the folder's documents and labels."""
+    """Drop the documents that a classifier rejects which is trained on the folder's documents and labels.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A null text is judged as an empty one.
+    """
     return quality.keep_good_documents(docs.select(DOCUMENT_COLUMNS), queries.quality_model(spark, sf_dir))
 
 
 @_in_small_batches
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents share, and count `n_chars` anew. A document that loses all its words goes."""
+    """Drop lines that many documents share, and count `n_chars` anew. A document that loses all its words goes.
+
+    Null and empty texts stay as they are, and so do rows without an id. Rows with one id count as one document.
+    """
     shortened = line_dedup.drop_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     kept = shortened.where((F.col("n_dropped") == 0) | F.col("text").rlike(mixing.WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
@@ -53,20 +61,26 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    Rows without an id or without words stay. Rows with one id stay or go together.
+    """
     return jaccard_join.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 @_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that each source has its target share of words. Copies keep their id."""
+    """Repeat and leave out documents so that each source has its target share of words. Copies keep their id.
+
+    A null source is a source like any other. Texts without words go, and repeated rows get equally many copies.
+    """
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs.select(DOCUMENT_COLUMNS), weights, queries.MIX_VOLUME, queries.MAX_COPIES)
 
 
 @_in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row of the mix, checked by decoding them."""
+    """One row of token ids for each row of the mix, checked by decoding them. A null or empty text has none."""
     return piece_codec.encode(docs, piece_codec.default_model_path(), verify=True, chunk_bytes=ENCODER_CHUNK_BYTES)
 
 
@@ -79,14 +93,10 @@ STAGES = [
 ]
 
 
-@leaves_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    *preparing, (_, last_stage) = STAGES
-    for _, stage in preparing:
-        docs = leaves_only_result(stage)(spark, docs, sf_dir)
-    return last_stage(spark, docs, sf_dir)
+    with _prepared(spark):
+        return _last_result(spark, sf_dir)
 
 
 def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
@@ -96,17 +106,33 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int
     a job that stopped goes on where it was, and another corpus needs another `output_dir`.
     """
     output, docs, n_rows = Location(spark, output_dir), read_table(spark, sf_dir, "documents"), {}
-    for name, stage in STAGES:
-        result = output / name
-        if not result.exists():
-            with temporary_scratch(spark), output.staging() as staging:
-                stage(spark, docs, sf_dir).write.parquet((staging / name).path)
-                (staging / name).move_to(result)
-        docs = spark.read.parquet(result.path)
-        n_rows[name] = docs.count()
+    with _prepared(spark):
+        for name, stage in STAGES:
+            result = output / name
+            if not result.exists():
+                with temporary_scratch(spark), output.staging() as staging:
+                    stage(spark, docs, sf_dir).write.parquet((staging / name).path)
+                    (staging / name).move_to(result)
+            docs = spark.read.parquet(result.path)
+            n_rows[name] = docs.count()
     return n_rows
 
 
+def _prepared(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fail at once if the last stage would lack its model, and set the size of batches for one whole run."""
+    piece_codec.read_model(spark, piece_codec.default_model_path())
+    return batch_size.small_arrow_batches(spark)
+
+
+@leaves_only_result
+def _last_result(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    *preparing, (_, last_stage) = STAGES
+    for _, stage in preparing:
+        docs = leaves_only_result(stage)(spark, docs, sf_dir)
+    return last_stage(spark, docs, sf_dir)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into token ids. Run it again to go on after a stop.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
