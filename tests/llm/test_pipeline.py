@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from jobsieve.llm import batch_size
 from jobsieve.llm.tables import DOCUMENT_COLUMNS
 from jobsieve.sources.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, LABELS, documents, labelled_corpus, prose, table, write_tables
@@ -19,6 +20,7 @@ def test_each_stage_takes_effect_on_odd_input(spark, tmp_path):
     rows = [(doc_id, text, None, chance.choice(["a", "b", None])) for doc_id, text in corpus]
     rows += [(300 + n, f"{prose(chance, 9)}\n{footer}") for n in range(6)] + [(299, footer)]
     rows += [(400, story), (401, story), (402, f"{story} Ba ko."), (None, prose(chance, 9)), rows[1]]
+    rows += [(403, prose(chance, 6000))]
     docs, seen = documents(spark, [*rows, (500, None), (501, "")]), {}
     for name, stage in corpus_pipeline.STAGES:
         clashing = dict.fromkeys(["score", "n_dropped", "component_id", "n_copies", "token_ids"], F.lit("mine"))
@@ -37,11 +39,19 @@ def test_each_stage_takes_effect_on_odd_input(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     folder = write_tables(tmp_path, documents=table(DOCUMENTS, []), labels=table(LABELS, []))
+    spark.conf.unset(batch_size.SETTING)
     result = corpus_pipeline.run(spark, folder)
+    assert spark.conf.get(batch_size.SETTING, None) is None
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trip"]
     assert result.collect() == []
 
 
+def test_a_missing_model_is_noticed_before_the_first_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="no tokenizer file"):
+        corpus_pipeline.run(spark, str(tmp_path / "not even a corpus"))
+
+
 def test_a_job_that_stopped_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
     def failing(spark, docs, sf_dir):
         return docs.withColumn("text", F.raise_error("stopped").cast("string"))
