@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.llm import batch_size
 from jobsieve.llm.arrays import Lists, shingle_sets, small_batches
+from jobsieve.llm.batch_size import small_arrow_batches
 from jobsieve.llm.links import compare_in_tiles, link_classes
 from jobsieve.llm.set_skipping import similar_pairs
-from jobsieve.llm.text_joins import broadcast_if_few
+from jobsieve.llm.text_joins import beside_texts
 from jobsieve.operators.joins import lookup_join
-from jobsieve.session import changed_setting
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
 SHINGLE_WORDS = 5
@@ -56,7 +55,7 @@ def jaccard_classes(
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be positive, and percent between 1 and 100")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    with changed_setting(docs.sparkSession, batch_size.SETTING, batch_size.chosen_or_small(docs.sparkSession)):
+    with small_arrow_batches(docs.sparkSession):
         digests, nodes = _digests_and_nodes(texts, n_words)
         sets = _sets_with_company(texts, nodes, n_words, percent)
     indexed = materialize(_with_cliques(sets, _prefixes(sets, percent, sets_per_block), percent))
@@ -72,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent:
 
     Rows without an id or without words stay. Rows with the same id stay or go together.
     """
-    surplus = broadcast_if_few(jaccard_classes(docs, n_words, percent).where(F.col("doc_id") != F.col("component_id")))
+    surplus = beside_texts(jaccard_classes(docs, n_words, percent).where(F.col("doc_id") != F.col("component_id")))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -134,7 +133,7 @@ def _sets_with_company(texts: DataFrame, nodes: DataFrame, n_words: int, percent
     )
     may_link = 100 * (F.col("size") - F.zeroifnull("n_private")) >= percent * F.col("size")
     hopeful = materialize(nodes.join(private, "digest", "left").where(may_link).withColumn("doc_id", F.col("node")))
-    sets = _from_sets(texts.join(broadcast_if_few(hopeful), "doc_id", "left_semi"), n_words, _whole_sets, schema)
+    sets = _from_sets(texts.join(beside_texts(hopeful), "doc_id", "left_semi"), n_words, _whole_sets, schema)
     own_sets = sets.join(hopeful, ["doc_id", "size", "digest"]).dropDuplicates(["doc_id", "size", "digest"])
     return own_sets.select("node", "n_copies", "size", "shingles")
 
@@ -198,7 +197,7 @@ def _with_cliques(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFra
     Jaccard distance is a metric, so all such sets are linked, and a crowd of close copies costs one
     comparison per member.
     """
-    indexed = sets.join(broadcast_if_few(prefixes, "lists"), "node")
+    indexed = sets.join(beside_texts(prefixes), "node")
     in_crowds = prefixes.where(F.col("hub").isNotNull())
     hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     hubs = materialize(hubs.join(in_crowds.select("hub").distinct(), "hub", "left_semi"))

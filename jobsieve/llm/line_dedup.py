@@ -11,17 +11,16 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
-from functools import partial
-from hashlib import blake2b
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from jobsieve.llm.arrays import small_batches
+from jobsieve.functions.search import ascii_lower
 from jobsieve.llm.cuckoo import CuckooFilter
-from jobsieve.llm.text_joins import broadcast_if_few
+from jobsieve.llm.text_joins import beside_texts
 from jobsieve.operators.joins import lookup_join, task_count
 from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import empty_table
@@ -30,7 +29,9 @@ from jobsieve.sources.scratch import leaves_only_result, materialize
 MIN_KEY_LENGTH = 40
 MIN_DOCUMENTS = 5
 SHARDS_PER_TASK = 4
+KEYS_PER_SHARD = 1 << 20
 
+_ASCII_WHITE_SPACE = " \t\n\v\f\r"
 _TABLES = {
     "references": "key binary, doc_id bigint",
     "counts": "key binary, n_docs bigint, keeper bigint",
@@ -48,12 +49,14 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH, min_d
 class LineIndex:
     """Knows the keys of at least `min_length` code points that lie in at least `min_docs` documents.
 
-    An index never changes: `add` and `remove` return a new one, and write down only the keys they touch.
+    An index never changes. `add` and `remove` recount only the keys that they touch, and return a new index
+    whose tables are written down, so reading it costs the same after any number of updates.
     """
 
     min_length: int
     min_docs: int
     n_shards: int
+    keys_per_shard: int
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
@@ -65,16 +68,20 @@ class LineIndex:
         min_length: int = MIN_KEY_LENGTH,
         min_docs: int = MIN_DOCUMENTS,
         n_shards: int | None = None,
+        keys_per_shard: int = KEYS_PER_SHARD,
     ) -> LineIndex:
-        """`n_shards` stays for good, and one shard's keys must fit a task. It follows the shuffle partitions."""
-        if min_docs < 1:
-            raise ValueError("min_docs must be positive")
+        """`n_shards` follows the shuffle partitions. Shards are split once they average over `keys_per_shard`."""
+        if min(min_docs, keys_per_shard) < 1:
+            raise ValueError("min_docs and keys_per_shard must be positive")
         tables = {name: empty_table(spark, DataType.fromDDL(schema)) for name, schema in _TABLES.items()}
-        return cls(min_length, min_docs, n_shards or SHARDS_PER_TASK * task_count(tables["counts"]), **tables)
+        n_shards = n_shards or SHARDS_PER_TASK * task_count(tables["counts"])
+        return cls(min_length, min_docs, n_shards, keys_per_shard, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         settings = json.loads((Location(spark, folder) / _SETTINGS_FILE).read_text())
+        if "keys_per_shard" not in settings:
+            raise ValueError(f"the index at {folder} has the line digests of release 0.1; build it again")
         tables = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _TABLES.items()}
         return cls(**settings, **tables)
 
@@ -82,12 +89,12 @@ class LineIndex:
         """Write the index to a new folder. The settings go last, so an index that loads is whole."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = {"min_length": self.min_length, "min_docs": self.min_docs, "n_shards": self.n_shards}
+        settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
         (Location(self.counts.sparkSession, folder) / _SETTINGS_FILE).write_text(json.dumps(settings))
 
     def add(self, docs: DataFrame) -> LineIndex:
         """Count in the lines of these documents. Adding a document again changes nothing."""
-        return self._add_lines(_keyed_lines(docs, self.min_length))
+        return self._add_lines(_keyed_lines(docs, self.min_length))._written()
 
     def remove(self, docs: DataFrame) -> LineIndex:
         """Count out the documents with these values of `doc_id`. Unknown ones are ignored."""
@@ -96,7 +103,7 @@ class LineIndex:
         keys = materialize(self.references.join(ids, "doc_id", "left_semi").select("key").distinct())
         before = self.counts.join(keys, "key", "left_semi").select("key", F.col("n_docs").alias("n_before"))
         recounted = before.join(_counted(lookup_join(references, keys, ["key"])), "key", "left")
-        return self._updated(references, recounted.fillna(0, "n_docs"))
+        return self._updated(references, recounted.fillna(0, "n_docs"))._written()
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop the lines with a repeated key from each `text`, except in the largest `doc_id` that holds the key.
@@ -122,22 +129,32 @@ class LineIndex:
         untouched = self.counts.join(recounted, "key", "left_anti")
         counts = untouched.unionByName(recounted.where(F.col("n_docs") > 0).drop("n_before"))
         is_repeated = F.col("n_docs") >= self.min_docs
+        members = counts.where(is_repeated).withColumn("enters", F.lit(True))
+        load = ceil(members.count() / (self.n_shards * self.keys_per_shard))
+        if load > 1:
+            split = replace(self, n_shards=self.n_shards * load, references=references, counts=counts)
+            return replace(split, filters=split._changed_filters(self.filters.limit(0), members))
         crossing = recounted.where(is_repeated != (F.col("n_before") >= self.min_docs))
         filters = self._changed_filters(self.filters, crossing.withColumn("enters", is_repeated))
         overflowed = filters.where(F.col("slots").isNull())
         if not overflowed.isEmpty():
-            members = counts.where(is_repeated).join(overflowed, self._shard() == overflowed["shard"], "left_semi")
-            rebuilt = self._changed_filters(filters.limit(0), members.withColumn("enters", F.lit(True)))
-            filters = filters.where(F.col("slots").isNotNull()).union(rebuilt)
+            members = members.join(overflowed, self._shard() == overflowed["shard"], "left_semi")
+            filters = filters.where(F.col("slots").isNotNull()).union(self._changed_filters(filters.limit(0), members))
         return replace(self, references=references, counts=counts, filters=filters)
 
+    def _written(self) -> LineIndex:
+        return replace(self, **{name: materialize(getattr(self, name)) for name in _TABLES})
+
     def _changed_filters(self, filters: DataFrame, changes: DataFrame) -> DataFrame:
-        shards = self._by_shard(changes.select("key", "enters")).cogroup(filters.groupBy("shard"))
+        shards = self._located(changes.select("key", "enters")).groupBy("shard").cogroup(filters.groupBy("shard"))
         return materialize(shards.applyInArrow(_change_filter, _TABLES["filters"]))
 
     def _surplus_lines(self, lines: DataFrame) -> DataFrame:
-        """Per text that loses lines, their numbers."""
-        shards = self._by_shard(lines.select("key").distinct()).cogroup(self.filters.groupBy("shard"))
+        """Per text that loses lines, their numbers. A filter is asked by as many tasks as its share of them needs."""
+        n_parts = lines.count() // (self.n_shards * self.keys_per_shard) + 1
+        keys = self._located(lines.select("key").distinct()).withColumn("part", F.pmod("hash", n_parts).cast("int"))
+        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+        shards = keys.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part"))
         hits = shards.applyInArrow(_filter_hits, "key binary")
         repeated = self.counts.where(F.col("n_docs") >= self.min_docs).join(hits, "key", "left_semi")
         return (
@@ -150,8 +167,8 @@ class LineIndex:
     def _shard(self) -> Column:
         return F.pmod(F.hash("key"), self.n_shards)
 
-    def _by_shard(self, keys: DataFrame) -> GroupedData:
-        return keys.withColumns({"shard": self._shard(), "hash": F.xxhash64("key")}).groupBy("shard")
+    def _located(self, keys: DataFrame) -> DataFrame:
+        return keys.withColumns({"shard": self._shard(), "hash": F.xxhash64("key")})
 
 
 @leaves_only_result
@@ -166,18 +183,23 @@ def _counted(references: DataFrame) -> DataFrame:
 
 def _keyed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """One row per line that is long enough, with a 128-bit digest of its key."""
-    texts = docs.where(F.col("doc_id").isNotNull())
-    texts = texts.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    digest = partial(_digest_lines, min_length=min_length)
-    schema = "doc_id bigint, text_hash bigint, line_no int, key binary"
-    return texts.mapInArrow(lambda batches: map(digest, small_batches(batches, 1 << 22)), schema)
+    stripped = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _stripped)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    lines = texts.select(F.col("doc_id").cast("long"), "text_hash", F.posexplode(stripped).alias("line_no", "line"))
+    # On ASCII, `lower` does the same as `ascii_lower` in a fraction of the time.
+    key = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(ascii_lower("line"))
+    return lines.where(F.length("line") >= min_length).withColumn("key", F.unhex(F.md5(key))).drop("line")
+
+
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(_ASCII_WHITE_SPACE))
 
 
 def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
     rows = docs.drop("n_lines", "n_dropped").select(
         F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
-    split = rows.join(broadcast_if_few(surplus, "surplus"), ["doc_id", "text_hash"], "left").withColumn(
+    split = rows.join(beside_texts(surplus), ["doc_id", "text_hash"], "left").withColumn(
         "lines", F.split(F.coalesce("row.text", F.lit("")), "\n")
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "surplus")
@@ -189,20 +211,6 @@ def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
     ).select("row.*", "n_lines", "n_dropped")
 
 
-def _digest_lines(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    rows, numbers, digests = [], [], []
-    for row, text in enumerate(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()):
-        for number, line in enumerate(text.split(b"\n")):
-            key = line.strip().lower()
-            if len(key) >= 4 * min_length or len(key.decode(errors="replace")) >= min_length:
-                rows.append(row)
-                numbers.append(number)
-                digests.append(blake2b(key, digest_size=16).digest())
-    lines = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int32()))
-    lines = lines.append_column("line_no", pa.array(numbers, pa.int32()))
-    return lines.append_column("key", pa.array(digests, pa.binary()))
-
-
 def _change_filter(changes: pa.Table, filters: pa.Table) -> pa.Table:
     """One shard's filter after its changes, or null slots if it overflowed."""
     if not len(changes):

@@ -1,16 +1,11 @@
 """Bringing decisions about documents to their texts, which are far larger."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_BROADCAST_ENTRIES = 2_000_000
 
+def beside_texts(decisions: DataFrame) -> DataFrame:
+    """Mark a table of decisions for a shuffled hash join, which spares the texts a sort.
 
-def broadcast_if_few(decisions: DataFrame, list_column: str | None = None) -> DataFrame:
-    """Mark a written table of numbers for broadcast if it has few rows, or few entries in its lists.
-
-    That spares the texts a shuffle. A larger table is returned as it is, and joined by shuffling both sides.
+    Decisions grow with the corpus, so they are never broadcast. A small corpus thus gets the plan of a large one.
     """
-    entries = F.size(list_column) if list_column else F.lit(1)
-    n_entries = decisions.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(decisions) if n_entries <= MAX_BROADCAST_ENTRIES else decisions
+    return decisions.hint("shuffle_hash")

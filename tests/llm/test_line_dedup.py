@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsieve.llm.cuckoo import CuckooFilter
 from jobsieve.llm.line_dedup import LineIndex, drop_repeated_lines
 from tests.llm.corpora import documents, prose
+from tests.support import plan_of
 
 
 def deduplicated(rows: list[tuple], min_length: int, min_docs: int) -> Counter:
@@ -63,6 +64,21 @@ def test_adding_and_removing_equals_starting_afresh(spark, tmp_path):
     assert not any(any(row.slots) for row in emptied.filters.collect())
 
 
+def test_updates_do_not_pile_up_in_the_plan_and_full_shards_are_split(spark):
+    def plan_size() -> int:
+        return sum(plan_of(table).count("\n") for table in (index.references, index.counts, index.filters))
+
+    chance = Random(3)
+    lines = [prose(chance, 1) for _ in range(40)]
+    rows = [(n, "\n".join(chance.sample(lines, 12))) for n in range(12)]
+    index = LineIndex.empty(spark, 10, 2, n_shards=1, keys_per_shard=10).add(documents(spark, rows[:3]))
+    first_size = plan_size()
+    for step in (1, 2, 3):
+        index = index.add(documents(spark, rows[3 * step : 3 * step + 3])).remove(documents(spark, [rows[step - 1]]))
+    assert plan_size() == first_size and index.n_shards > 2
+    assert outcome(index.deduplicate(documents(spark, rows[3:]))) == deduplicated(rows[3:], 10, 2)
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
