@@ -59,16 +59,20 @@ def merge(shards: Sequence[Transform], length: int) -> Merged:
     starts = offsets_of([len(shard.last) for shard in shards])
     successors = np.concatenate([np.argsort(s.last, kind="stable") + at for s, at in zip(shards, starts)])
     successors = successors.astype(np.int32)
-    first_bytes = np.concatenate([shard.last for shard in shards])[successors]
     origins = np.repeat(np.arange(len(shards), dtype=np.int16), np.diff(starts))
-    blocks = _Blocks(first_bytes, origins, kind="stable")
-    ahead = successors
-    for binary_digit in f"{length:b}"[1:]:
-        blocks.refine(ahead[blocks.open_rows])
-        ahead = ahead[ahead]
-        if binary_digit == "1":
-            blocks.refine(successors[blocks.open_rows])
-            ahead = successors[ahead]
+    # For each power of two so far, the rows that lie so many bytes ahead.
+    jumps, heads = {1: successors}, np.concatenate([shard.last for shard in shards])[successors]
+    while 2 * (depth := max(jumps)) <= min(length, 8):
+        heads = heads.astype(f"u{2 * depth}") << 8 * depth | heads.take(jumps[depth])
+        jumps[2 * depth] = jumps[depth].take(jumps[depth])
+    blocks = _Blocks(heads, origins, kind="stable")
+    while 2 * (depth := max(jumps)) <= length:
+        blocks.refine(jumps[depth][blocks.open_rows])
+        jumps[2 * depth] = jumps[depth].take(jumps[depth])
+    ahead = blocks.open_rows
+    for jump in (jump for size, jump in jumps.items() if size & (length - depth)):
+        ahead = jump[ahead]
+    blocks.refine(ahead)
     is_tied = blocks.ties() | np.concatenate([shard.is_tied for shard in shards])[blocks.order]
     first_rows = np.concatenate([shard.first_rows + at for shard, at in zip(shards, starts)])
     return Merged(blocks.order, is_tied, successors, first_rows)
@@ -94,28 +98,49 @@ class _Blocks:
 
     def __init__(self, heads: np.ndarray, origins: np.ndarray, kind: str):
         self._origins, self._kind = origins, kind
-        self._places = self.open_rows = np.arange(len(heads))
-        self.order = np.empty(len(heads), np.int32)
+        self.order = np.argsort(heads, kind=kind)
+        starts, stays_open = self._blocks_of(self.order, heads.take(self.order))
         # The place in `order` at which each row's block starts.
         self.ranks = np.empty(len(heads), np.int32)
-        self._split(heads)
+        self.ranks[self.order] = starts
+        self._places = np.flatnonzero(stays_open)
+        self.open_rows, self._starts = self.order.take(self._places), starts.take(self._places)
 
     def refine(self, rows_ahead: np.ndarray) -> None:
-        """Split the open blocks by the blocks of the rows that lie some bytes ahead of `open_rows`."""
-        if len(rows_ahead):
-            self._split(self.ranks[self.open_rows].astype(np.int64) << 32 | self.ranks[rows_ahead])
+        """Split the open blocks by the blocks of the rows that lie some bytes ahead of `open_rows`.
+
+        Inside a long repeat most blocks agree there too. Those are not sorted or touched.
+        """
+        keys, is_split = self.ranks.take(rows_ahead), np.zeros(len(self.order), bool)
+        is_split[self._starts[differs_from_previous(keys) & (self._starts != self._places)]] = True
+        chosen = np.flatnonzero(is_split.take(self._starts))
+        if len(chosen):
+            self._split(chosen, self._starts.take(chosen) << 32 | keys.take(chosen))
 
     def ties(self) -> np.ndarray:
         """Flags the places that continue an open block."""
         is_tied = np.zeros(len(self.order), bool)
-        is_tied[self._places] = self.ranks[self.open_rows] != self._places
+        is_tied[self._places] = self._starts != self._places
         return is_tied
 
-    def _split(self, keys: np.ndarray) -> None:
-        by_key = np.argsort(keys, kind=self._kind)
-        rows, firsts = self.open_rows[by_key], np.flatnonzero(differs_from_previous(keys[by_key]))
-        sizes = np.diff(firsts, append=len(rows))
-        self.order[self._places] = rows
-        self.ranks[rows] = np.repeat(self._places[firsts], sizes)
-        stays_open = np.repeat(self._origins[rows[firsts]] != self._origins[rows[firsts + sizes - 1]], sizes)
-        self._places, self.open_rows = self._places[stays_open], rows[stays_open]
+    def _split(self, chosen: np.ndarray, keys: np.ndarray) -> None:
+        by_key, places = np.argsort(keys, kind=self._kind), self._places.take(chosen)
+        rows = self.open_rows.take(chosen).take(by_key)
+        starts, stays_open = self._blocks_of(rows, keys.take(by_key))
+        self.order[places] = rows
+        self.ranks[rows] = self._starts[chosen] = places.take(starts)
+        is_open = np.ones(len(self._places), bool)
+        is_open[chosen] = stays_open
+        kept = np.flatnonzero(is_open)
+        self._places, self._starts = self._places.take(kept), self._starts.take(kept)
+        self.open_rows = self.order.take(self._places)
+
+    def _blocks_of(self, rows: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of some rows, where among them its block of equal keys starts and whether that stays open."""
+        firsts = np.flatnonzero(differs_from_previous(sorted_keys))
+        blocks = np.zeros(len(rows), np.intp)
+        blocks[firsts[1:]] = 1
+        np.cumsum(blocks, out=blocks)
+        origins = self._origins.take(rows)
+        is_mixed = origins.take(firsts) != origins.take(np.append(firsts[1:], len(rows)) - 1)
+        return firsts.take(blocks), is_mixed.take(blocks)

@@ -32,6 +32,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
 N_SHARDS = 40
+PASSAGE_WORDS = 51
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,13 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
-    kept = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    `has_repeat` also marks those that repeat a passage of over fifty words which is too short to be cut. In
+    `kept_text`, what is left of a character that a cut went through shows as U+FFFD.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeated_spans.remove_repeats(docs, passage_words=PASSAGE_WORDS)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return kept.select(
         "doc_id",
@@ -109,6 +115,8 @@ def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "has_repeat",
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
     )
 
 

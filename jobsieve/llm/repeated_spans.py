@@ -5,7 +5,8 @@ One suffix order of a whole corpus would need a shuffle of all its bytes for eac
 1. Each window of `length` bytes picks, from its content alone, an anchor inside it (a minimizer).
    Neighbouring windows with one anchor form a piece. Equal windows have equal anchors, so pieces can
    be dealt into independent buckets by anchor, and those with a unique anchor need no look at all.
-2. Equal pieces are repeats from end to end, and one of them stands for all.
+2. Of each kind of equal pieces two go on, and the spans found in those hold for all. Where an anchor has
+   no other kind, neighbouring pieces go to one bucket together and share the bytes in which they overlap.
 3. Each shard of a bucket gets its Burrows-Wheeler transform in its own task. The transforms alone are
    shuffled on and merged (`bwt`), which gives the intervals of suffixes with a common prefix of
    `length` bytes, and from them the repeated spans.
@@ -16,7 +17,7 @@ Anchors and pieces are told apart by 64-bit hashes; the transforms compare the b
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -28,32 +29,44 @@ from pyspark.sql import functions as F
 from jobsieve.llm import bwt
 from jobsieve.llm.arrays import (
     GOLDEN_GAMMA,
+    Lists,
+    binary_array,
     bytes_of,
     differs_from_previous,
     eight_bytes,
     ranges,
     small_batches,
     span_hashes,
+    words_of,
 )
+from jobsieve.llm.batch_size import small_arrow_batches
+from jobsieve.llm.text_joins import beside_texts
 from jobsieve.operators.joins import lookup_join, task_count
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
 REPEAT_BYTES = 400
 PIECES_PER_ANCHOR = 4096
-BUCKET_BYTES = 1 << 19
+BUCKET_BYTES = 1 << 18
 SHARDS_PER_BUCKET = 4
 
-# A text is a row of the input, or a piece of one that starts `base` bytes into it.
-_DOCUMENT = ["id_hash", "text_hash"]
-_TEXT = [*_DOCUMENT, "base"]
+# What tells texts apart. A piece that is handled as a text of its own has its anchor and its digest here.
+_TEXT = ["id_hash", "text_hash"]
+_KIND = ["anchor", "digest"]
 _PLACE = "id_hash bigint, text_hash bigint, start bigint, size bigint"
-_SHARD = f"bucket bigint, last binary, is_tied binary, first_rows array<int>, places array<struct<{_PLACE}>>"
+_PIECE = "id_hash bigint, text_hash bigint, size bigint"
+_SHARD = f"bucket bigint, last binary, is_tied binary, first_rows array<int>, places array<struct<{_PIECE}>>"
+_ROUTE = ["is_crowded", "lot", "shard", "origin"]
+_NEIGHBOURHOOD_BITS = 15
 _WINDOWS_AT_ONCE = 1 << 16
+_WORD_CODE = np.dtype(np.uint16)
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, pieces_per_anchor: int = PIECES_PER_ANCHOR
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    pieces_per_anchor: int = PIECES_PER_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut from each `text` every byte in a string of `length` bytes that also starts anywhere else.
 
@@ -61,18 +74,22 @@ def remove_repeats(
     binary because a cut may fall inside a character. All occurrences go, the first too. Repeats within a
     text and overlapping ones count, matches never cross texts, and all are judged on the input.
 
+    Also adds `has_repeat`: whether anything was cut or, given `passage_words`, the text has a run of that many words
+    that occurs elsewhere too. Such a run may be too short to be cut. It is found in the same way, on texts in which
+    each word is a 16-bit hash that ignores case in A-Z; so runs that differ in one word pass for equal once in 65,536.
+
     A null text counts as empty, and texts of any length are read whole. Every row is an occurrence,
     whatever its `doc_id`, so repeated rows remove each other. Other columns pass through, unless they
-    have one of the two new names. No rows give no rows.
+    have one of the three new names. No rows give no rows.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
-    texts = docs.select(*_document_key(), F.lit(0).cast("long").alias("base"), "text")
-    covers = _covers(texts, length, pieces_per_anchor)
+    if length < 1 or passage_words is not None and passage_words < 1:
+        raise ValueError("length and passage_words must be positive")
+    with small_arrow_batches(docs.sparkSession):
+        covers = _covers(docs.select(*_document_key(), "text"), length, pieces_per_anchor, passage_words)
     cut = F.arrow_udf(_cut_out, "struct<spans: array<struct<start: bigint, end: bigint>>, kept_bytes: binary>")
-    rows = docs.drop("spans", "kept_bytes").select(F.struct("*").alias("row"), *_document_key())
-    joined = rows.join(covers, _DOCUMENT, "left")
-    return joined.select("row", cut("row.text", "starts", "ends").alias("cut")).select("row.*", "cut.*")
+    rows = docs.drop("spans", "kept_bytes", "has_repeat").select(F.struct("*").alias("row"), *_document_key())
+    joined = rows.join(beside_texts(covers), _TEXT, "left").withColumn("cut", cut("row.text", "starts", "ends"))
+    return joined.select("row.*", "cut.*", F.col("starts").isNotNull().alias("has_repeat"))
 
 
 def _document_key() -> list[Column]:
@@ -80,60 +97,87 @@ def _document_key() -> list[Column]:
 
 
 @leaves_only_result
-def _covers(texts: DataFrame, length: int, pieces_per_anchor: int) -> DataFrame:
-    """Per document with repeats, the `starts` and `ends` of spans that together cover them."""
-    found, n_choices = [], length - ceil(length / 4) + 1
-    while True:
-        pieces = _pieces_with_shared_anchors(texts, length, n_choices)
-        kinds = materialize(
-            pieces.groupBy("anchor", "digest")
-            .agg(F.count("*").alias("n_copies"), F.min(F.struct(*_TEXT, "start", "size")).alias("first"))
-            .select("anchor", "digest", "n_copies", "first.*")
-        )
-        copied = kinds.where(F.col("n_copies") > 1).select("anchor", "digest")
-        undecided = materialize(_with_text(_undecided(kinds, pieces_per_anchor, n_choices > 1), texts))
-        found.append(lookup_join(pieces, copied, ["anchor", "digest"]))
-        found.append(_matched(undecided.where("not is_crowded"), length))
-        texts = undecided.where("is_crowded").select(*_DOCUMENT, F.col("start").alias("base"), "text")
-        if texts.isEmpty():
-            break
-        n_choices = ceil(n_choices / 20)
-    spans = reduce(DataFrame.union, (part.select(*_DOCUMENT, "start", "size") for part in found))
-    return spans.groupBy(_DOCUMENT).agg(
+def _covers(texts: DataFrame, length: int, pieces_per_anchor: int, passage_words: int | None) -> DataFrame:
+    """Per text with a repeat, the `starts` and `ends` of spans that together cover what is to be cut."""
+    spans = _repeated_spans(texts, length, pieces_per_anchor)
+    if passage_words:
+        coded = materialize(texts.mapInArrow(_code_words, "id_hash bigint, text_hash bigint, text binary"))
+        passages = _repeated_spans(coded, passage_words * _WORD_CODE.itemsize, pieces_per_anchor, settled=spans)
+        spans = spans.unionByName(passages.select(_TEXT), allowMissingColumns=True)
+    return spans.groupBy(_TEXT).agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("size")).alias("ends")
     )
 
 
+@leaves_only_result
+def _repeated_spans(
+    texts: DataFrame,
+    length: int,
+    pieces_per_anchor: int,
+    n_choices: int | None = None,
+    settled: DataFrame | None = None,
+) -> DataFrame:
+    """The `start` and `size` of spans that cover all repeats. Those of the `settled` texts are not needed."""
+    n_choices = n_choices or length - ceil(length / 4) + 1
+    pieces = _pieces_with_shared_anchors(texts, length, n_choices)
+    if settled:
+        unsettled = pieces.join(settled.select(_TEXT).distinct(), _TEXT, "left_anti")
+        pieces = materialize(lookup_join(pieces, materialize(unsettled.select("anchor").distinct()), ["anchor"]))
+    examples = materialize(_with_text(_two_of_each_kind(pieces, pieces_per_anchor, n_choices > 1), texts))
+    found, crowded = _matched(examples.where("not is_crowded"), length), examples.where("is_crowded")
+    if not crowded.isEmpty():
+        finer = _repeated_spans(crowded.select(*_TEXT, "text"), length, pieces_per_anchor, ceil(n_choices / 20))
+        found = found.union(finer)
+    in_kinds = materialize(found.distinct().toDF(*_KIND, "offset", "size"))
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return lookup_join(pieces.drop("size"), in_kinds, _KIND).select(*_TEXT, start, "size")
+
+
 @leaves_only_result
 def _pieces_with_shared_anchors(texts: DataFrame, length: int, n_choices: int) -> DataFrame:
-    schema = f"{_PLACE}, base bigint, anchor bigint, digest bigint, n_anchors bigint"
+    schema = f"{_PLACE}, anchor bigint, digest bigint, n_anchors bigint"
     pieces = materialize(texts.mapInArrow(partial(_cut_texts, length=length, n_choices=n_choices), schema))
     shared = pieces.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where(F.col("n") > 1).select("anchor")
-    return lookup_join(pieces.drop("n_anchors"), materialize(shared), ["anchor"])
+    # All pieces are joined. A sample is enough to tell which anchors need more than one task for it.
+    return lookup_join(pieces.drop("n_anchors"), materialize(shared), ["anchor"], count_on=pieces.sample(0.05, seed=0))
+
 
+def _two_of_each_kind(pieces: DataFrame, pieces_per_anchor: int, can_cut_finer: bool) -> DataFrame:
+    """The first of equal pieces and, if there are more, the last. Those two show every repeat.
 
-def _undecided(kinds: DataFrame, pieces_per_anchor: int, can_cut_finer: bool) -> DataFrame:
-    """The distinct pieces of the anchors that have a piece without a copy."""
-    anchors = (
-        kinds.groupBy("anchor")
-        .agg(F.min("n_copies").alias("fewest"), F.count("*").alias("n_kinds"))
-        .where(F.col("fewest") == 1)
-        .select("anchor", ((F.col("n_kinds") > pieces_per_anchor) & can_cut_finer).alias("is_crowded"))
+    Pieces with one `lot` have to meet in a bucket. Those with one `origin` come from the same occurrence of a text.
+    """
+    place = F.struct(*_TEXT, "start", "size")
+    examples = F.slice(F.array(F.min(place), F.max(place)), 1, F.least(F.count("*"), F.lit(2)).cast("int"))
+    kinds = materialize(pieces.groupBy(_KIND).agg(examples.alias("examples")))
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds")).where(F.col("n_kinds") > 1)
+    is_alone, neighbourhood = F.col("n_kinds").isNull(), F.shiftright(F.col("examples.start")[0], _NEIGHBOURHOOD_BITS)
+    lot = F.when(is_alone, F.xxhash64("examples.id_hash", neighbourhood)).otherwise(F.col("anchor"))
+    first_shard = F.pmod(F.hash(F.when(is_alone, lot).otherwise(F.col("digest"))), SHARDS_PER_BUCKET)
+    route = (
+        (F.zeroifnull("n_kinds") > pieces_per_anchor) & can_cut_finer,
+        lot,
+        (first_shard + F.col("copy")) % SHARDS_PER_BUCKET,
+        F.xxhash64("place.id_hash", "place.text_hash", "copy"),
+    )
+    return (
+        lookup_join(kinds, materialize(anchors), ["anchor"], "left")
+        .select("*", F.posexplode("examples").alias("copy", "place"))
+        .select("place.*", *_KIND, *map(Column.alias, route, _ROUTE))
     )
-    return lookup_join(kinds, materialize(anchors), ["anchor"])
 
 
 def _with_text(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text is met once by the list of its pieces, so that a long one is not copied for each."""
-    piece = F.struct("start", "size", "anchor", "digest", "is_crowded")
-    wanted = texts.join(pieces.groupBy(_TEXT).agg(F.collect_list(piece).alias("pieces")), _TEXT)
-    schema = f"{_PLACE}, anchor bigint, digest bigint, is_crowded boolean, text binary"
+    """The pieces as texts. Each text is met once by the list of its pieces, so a long one is not copied for each."""
+    in_order = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["origin", "start", "size", *_KIND, *_ROUTE]))))
+    wanted = texts.join(beside_texts(pieces.groupBy(_TEXT).agg(in_order.alias("pieces"))), _TEXT)
+    schema = f"{_PLACE}, is_crowded boolean, lot bigint, shard int, origin bigint, text binary"
     return wanted.dropDuplicates(_TEXT).mapInArrow(lambda batches: map(_slice_pieces, small_batches(batches)), schema)
 
 
 def _matched(pieces: DataFrame, length: int) -> DataFrame:
     """The repeated spans within these pieces, from the merged transforms of each bucket's shards."""
-    n_bytes = pieces.agg(F.sum("size")).first()[0] or 0
+    n_bytes = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(task_count(pieces), ceil(n_bytes / BUCKET_BYTES))
 
     def transform(shard: pa.Table) -> pa.Table:
@@ -143,7 +187,7 @@ def _matched(pieces: DataFrame, length: int) -> DataFrame:
         return _merge_shards(shards, length)
 
     return (
-        pieces.withColumns({"bucket": F.pmod("anchor", n_buckets), "shard": F.pmod("digest", SHARDS_PER_BUCKET)})
+        pieces.withColumn("bucket", F.pmod("lot", n_buckets))
         .groupBy("bucket", "shard")
         .applyInArrow(transform, _SHARD)
         .groupBy("bucket")
@@ -151,10 +195,17 @@ def _matched(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _code_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        hashes, offsets = words_of(batch["text"]).hashes
+        codes = Lists(hashes.astype(_WORD_CODE).view(np.uint8), offsets * _WORD_CODE.itemsize)
+        yield batch.select(_TEXT).append_column("text", binary_array(codes).cast(pa.binary()))
+
+
 def _cut_texts(batches: Iterable[pa.RecordBatch], length: int, n_choices: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bytes_of(batch["text"])
-        id_hashes, text_hashes, bases = (batch[name].to_numpy() for name in _TEXT)
+        id_hashes, text_hashes = (batch[name].to_numpy() for name in _TEXT)
         for begin in range(0, len(data), _WINDOWS_AT_ONCE):
             stretch = data[begin : begin + _WINDOWS_AT_ONCE + length - 1]
             bounds = np.clip(offsets - begin, 0, len(stretch))
@@ -166,9 +217,8 @@ def _cut_texts(batches: Iterable[pa.RecordBatch], length: int, n_choices: int) -
                     {
                         "id_hash": id_hashes[rows],
                         "text_hash": text_hashes[rows],
-                        "start": bases[rows] + begin + starts - offsets[rows],
+                        "start": begin + starts - offsets[rows],
                         "size": ends - starts,
-                        "base": bases[rows],
                         "anchor": anchors.view(np.int64),
                         "digest": span_hashes(stretch, starts, ends).view(np.int64),
                         "n_anchors": n_anchors,
@@ -200,18 +250,24 @@ def _cut_pieces(data: np.ndarray, windows: np.ndarray, length: int, n_choices: i
 
 
 def _slice_pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A piece that follows its neighbour into a shard gets only the bytes which that one lacks."""
     data, offsets = bytes_of(batch["text"])
-    rows = pc.list_parent_indices(batch["pieces"]).to_numpy()
     pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-    starts = (offsets[:-1] - batch["base"].to_numpy())[rows] + pieces["start"].to_numpy()
-    texts = [data[start : start + size].tobytes() for start, size in zip(starts, pieces["size"].to_numpy())]
-    columns = [*batch.select(_DOCUMENT).take(rows).columns, *pieces.columns, pa.array(texts, pa.binary())]
-    return pa.record_batch(columns, [*_DOCUMENT, *pieces.column_names, "text"])
+    starts = offsets[pc.list_parent_indices(batch["pieces"]).to_numpy()] + pieces["start"].to_numpy()
+    ends = starts + pieces["size"].to_numpy()
+    is_crowded, *way = (np.asarray(pieces[name]) for name in _ROUTE)
+    stands_alone = np.logical_or.reduce([is_crowded, *map(differs_from_previous, way)])
+    starts = np.where(stands_alone, starts, np.maximum(starts, np.roll(ends, 1)))
+    texts = [data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
+    described = pieces.select([*_KIND, "start", "size", *_ROUTE]).rename_columns(dict(zip(_KIND, _TEXT)))
+    return described.append_column("text", pa.array(texts, pa.binary()))
 
 
 def _transform_shard(pieces: pa.Table, length: int) -> pa.Table:
-    shard = bwt.transform(bytes_of(pieces["text"].combine_chunks()), length)
-    places = pieces.select([*_DOCUMENT, "start", "size"]).to_struct_array().combine_chunks()
+    pieces = pieces.sort_by([("origin", "ascending"), ("start", "ascending")])
+    data, offsets = bytes_of(pieces["text"].combine_chunks())
+    shard = bwt.transform(Lists(data, np.append(offsets[1:] - pieces["size"].to_numpy(), len(data))), length)
+    places = pieces.select([*_TEXT, "size"]).to_struct_array().combine_chunks()
     return pa.table(
         {
             "bucket": pieces["bucket"][:1],
@@ -235,8 +291,8 @@ def _merge_shards(shards: pa.Table, length: int) -> pa.Table:
     runs = np.flatnonzero(differs_from_previous(windows.values) | differs_from_previous(owners))
     sizes = np.diff(runs, append=len(owners))[windows.values[runs]] + length - 1
     runs = runs[windows.values[runs]]
-    starts = (places["start"].to_numpy() - windows.offsets[:-1])[owners[runs]] + runs
-    return pa.table([*places.select(_DOCUMENT).take(owners[runs]).columns, starts, sizes], places.column_names)
+    columns = [*places.select(_TEXT).take(owners[runs]).columns, runs - windows.offsets[owners[runs]], sizes]
+    return pa.table(columns, [*_TEXT, "start", "size"])
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -244,7 +300,7 @@ def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     spans, kept = [], []
     for text, own_starts, own_ends in zip(texts.fill_null(""), starts, ends):
         data, cuts = text.as_buffer().to_pybytes(), []
-        if own_starts.is_valid:
+        if own_starts.is_valid and len(own_starts):
             opened, closed = np.sort(own_starts.values.to_numpy()), np.sort(own_ends.values.to_numpy())
             is_gap = opened[1:] > closed[:-1]
             cuts = list(zip(opened[np.append(True, is_gap)].tolist(), closed[np.append(is_gap, True)].tolist()))

@@ -35,6 +35,14 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list[dic
     return results
 
 
+def repeat_passages(texts: list[str], n_words: int) -> list[bool]:
+    """Whether each text has a run of words that occurs twice, by counting every run."""
+    split = [text.encode().lower().split() for text in texts]
+    runs = [[hash(tuple(words[at : at + n_words])) for at in range(len(words) - n_words + 1)] for words in split]
+    counts = Counter(run for own in runs for run in own)
+    return [any(counts[run] > 1 for run in own) for own in runs]
+
+
 @pytest.mark.parametrize(("length", "pieces_per_anchor"), [(400, 4096), (26, 3)])
 def test_removal_equals_brute_force(spark, as_if_large, length, pieces_per_anchor):
     chance = Random(length)
@@ -56,10 +64,12 @@ def test_removal_equals_brute_force(spark, as_if_large, length, pieces_per_ancho
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     docs = table_rows(sample_dir, "documents")
-    expected = {}
-    for doc, (spans, kept) in zip(docs, without_repeats([doc["text"] for doc in docs], 400)):
+    expected, texts = {}, [doc["text"] for doc in docs]
+    for doc, (spans, kept), has_passage in zip(docs, without_repeats(texts, 400), repeat_passages(texts, 51)):
         n_bytes = len(doc["text"].encode())
         expected[doc["doc_id"]] = [n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest()]
+        expected[doc["doc_id"]] += [bool(spans) or has_passage, kept.decode(errors="replace")]
+    assert any(has_repeat and not n_spans for _, _, n_spans, _, has_repeat, _ in expected.values())
     assert {doc_id: rest for doc_id, *rest in queries.deduplicated_spans(spark, sample_dir).collect()} == expected
 
 
