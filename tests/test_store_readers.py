@@ -1,7 +1,5 @@
 """Readers see exactly the finished changes of a store, and changes write no more than they must."""
 
-import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from operator import itemgetter
@@ -131,10 +129,6 @@ def test_all_readers_see_each_change(spark, odd_dir):
     def local_text(row: dict) -> str:
         return f"{row['created_at'].astimezone(ZoneInfo('America/Sao_Paulo')):%F %T}" if row["created_at"] else ""
 
-    def company_key(name: str) -> str:
-        bare = re.sub(r" (ltda\.?|s/a|s\.a\.)$", "", brute_force.fold(name))
-        return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", bare))
-
     def is_hit(row: dict) -> bool:
         return any("sênior".encode() in row[name].encode().lower() for name in ("title", "company"))
 
@@ -152,7 +146,7 @@ def test_all_readers_see_each_change(spark, odd_dir):
                 "latest_ids": [row["id"] for row in listed[:10]],
                 "n_hits": sum(is_hit(row) for row in jobs if row["source"] == "Mural Anil"),
                 "n_known": sum(card["job_hash"] in hashes for card in cards),
-                "n_companies": len(set(map(company_key, companies)) - {""}),
+                "n_companies": len(set(map(brute_force.fold, companies))),
                 "n_exported": len(jobs),
             }
         )
