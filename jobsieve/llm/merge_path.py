@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-STEPS_PER_PIECE = 32
+STEPS_PER_PIECE = 96
 
 
 class Alignment(NamedTuple):

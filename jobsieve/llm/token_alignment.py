@@ -62,12 +62,12 @@ def align_corpus(
     pairs that tie for the highest count are best. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    files = read_tokenizer_file(spark, a_path), read_tokenizer_file(spark, b_path)
-    packing = _Packing(token_lengths(ByteLevelTokenizer(files[0])), token_lengths(PieceTokenizer(files[1])))
+    a, b = ByteLevelTokenizer(read_tokenizer_file(spark, a_path)), PieceTokenizer(read_tokenizer_file(spark, b_path))
+    packing = _Packing(token_lengths(a), token_lengths(b))
     if packing.n_ids > 1 << _BITS:
         raise ValueError(f"vocabularies may have at most {1 << _BITS} ids")
     with small_arrow_batches(spark):
-        tokens = materialize(_packed_tokens(docs, files, packing))
+        tokens = materialize(_packed_tokens(docs, a, b, packing))
         counts = _pair_counts(tokens, packing)
         agreement = _agreement(tokens, packing, counts, max_broadcast_pairs)
     a_id, b_id = F.shiftright("pair", _BITS).cast("int"), F.col("pair").bitwiseAND(_MASK).cast("int")
@@ -157,12 +157,11 @@ class _Packing(NamedTuple):
         return np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
 
 
-def _packed_tokens(docs: DataFrame, files: tuple[bytes, bytes], packing: _Packing) -> DataFrame:
+def _packed_tokens(docs: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer, packing: _Packing) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = ByteLevelTokenizer(files[0]), PieceTokenizer(files[1])
         for chunk in chunks(small_batches(batches), CHUNK_BYTES, lambda batch: batch.nbytes):
-            a_ids, b_ids = encode_both(a, b, chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "a": packing.pack(a_ids), "b": packing.pack(b_ids)})
+            for rows, *ids in encode_both(a, b, chunk["text"]):
+                yield pa.record_batch([chunk["doc_id"][rows], *map(packing.pack, ids)], ["doc_id", "a", "b"])
 
     encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id bigint, a binary, b binary")
     return encoded.withColumn("row", F.monotonically_increasing_id())

@@ -6,6 +6,7 @@ is encoded once, and every text's ids are gathered from those of its words.
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain, count, pairwise
 
 import numpy as np
@@ -15,12 +16,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from jobsieve.functions.text import WHITE_SPACE
-from jobsieve.llm.arrays import Lists, binary_array, bytes_of, lists_of, offsets_of
+from jobsieve.llm.arrays import Lists, binary_array, bytes_of, lists_of, offsets_of, text_slices
 from jobsieve.llm.piece_codec import WORD_MARK
 
 _SPACE = ord(" ")
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [char.encode()[0] for char in WHITE_SPACE])
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
+_RUN_BYTES = 1 << 19
 
 
 class ByteLevelTokenizer:
@@ -40,11 +42,11 @@ class ByteLevelTokenizer:
             raise ValueError("the vocabulary must have a token for every byte")
         entries = {number: bytes(byte_of.get(char, 0) for char in entry) for entry, number in vocabulary.items()}
         self.token_bytes = pa.array([entries.get(number, b"") for number in range(max(entries) + 1)], pa.large_binary())
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def encode(self, words: list[str]) -> Lists:
         """The ids of words that each start with a space. Many go into one call, if they cannot run together."""
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         breaks = [at for at, word in enumerate(words) if at % _WORDS_PER_CALL == 0 or not word[1:2].strip()]
         runs = ["".join(words[start:end]) for start, end in pairwise([*breaks, len(words)])]
         encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
@@ -80,16 +82,31 @@ def token_lengths(tokenizer: ByteLevelTokenizer | PieceTokenizer) -> np.ndarray:
     return bytes_of(tokenizer.token_bytes).lengths
 
 
-def encode_both(a: ByteLevelTokenizer, b: PieceTokenizer, texts: pa.Array) -> tuple[Lists, Lists]:
-    """The ids that A and B give a space and each text. A text that is empty, or that either changes, gets none."""
-    words, uses = _distinct_words(texts)
-    readable = [word.decode(errors="replace") for word in words.to_pylist()]
-    word_ids = a.encode(readable), b.encode(readable)
-    is_changed = ~(_spell(a, word_ids[0], words) & _spell(b, word_ids[1], words))
-    has_tokens = (uses.where(is_changed[uses.values]).lengths == 0) & (bytes_of(texts).lengths > 0)
-    uses = uses.where(has_tokens[uses.owners])
-    gathered = (lists_of(ids.to_arrow().take(uses.values)) for ids in word_ids)
-    return tuple(Lists(ids.values, ids.offsets[uses.offsets]) for ids in gathered)
+def encode_both(a: ByteLevelTokenizer, b: PieceTokenizer, texts: pa.Array) -> Iterator[tuple[slice, Lists, Lists]]:
+    """The ids that A and B give a space and each text, for one run of rows after the other.
+
+    A text that is empty, or that either tokenizer changes, gets none.
+    """
+    runs = list(text_slices(texts, _RUN_BYTES))
+    distinct, uses = zip(*(_distinct_words(texts[rows]) for rows in runs))
+    vocabulary = pa.concat_arrays(distinct).dictionary_encode()
+    places = Lists(vocabulary.indices.to_numpy(), offsets_of([len(words) for words in distinct]))
+    words = vocabulary.dictionary
+    encoded = pa.concat_batches([_encode_words(a, b, words[some]) for some in text_slices(words, _RUN_BYTES // 8)])
+    is_changed = np.asarray(encoded["is_changed"])
+    for number, (rows, used) in enumerate(zip(runs, uses)):
+        used = Lists(places.at(number)[used.values], used.offsets)
+        has_tokens = (used.where(is_changed[used.values]).lengths == 0) & (bytes_of(texts[rows]).lengths > 0)
+        used = used.where(has_tokens[used.owners])
+        gathered = (lists_of(encoded[side].take(used.values)) for side in "ab")
+        yield rows, *(Lists(ids.values, ids.offsets[used.offsets]) for ids in gathered)
+
+
+def _encode_words(a: ByteLevelTokenizer, b: PieceTokenizer, words: pa.Array) -> pa.RecordBatch:
+    readable = [word.decode(errors="replace") for word in np.asarray(words)]
+    a_ids, b_ids = a.encode(readable), b.encode(readable)
+    is_changed = ~(_spell(a, a_ids, words) & _spell(b, b_ids, words))
+    return pa.record_batch({"a": a_ids.to_arrow(), "b": b_ids.to_arrow(), "is_changed": is_changed})
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, Lists]:

@@ -139,7 +139,7 @@ def own_tokenizers() -> tuple:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("   \n\n\t\r\x1c\x85\u00a0\u180e\u2003\u3000▁ast'é1.«—日", max_size=12), min_size=1, max_size=9))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    a, b = tokenizer_pair.encode_both(*own_tokenizers(), pa.array(texts))
+    [(_, a, b)] = tokenizer_pair.encode_both(*own_tokenizers(), pa.array(texts))
     for number, text in enumerate(texts):
         expected = [[token_id for token_id, _ in tokens] for tokens in plain_tokens(text)]
         assert [a.at(number).tolist(), b.at(number).tolist()] == expected
@@ -147,7 +147,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 
 def test_a_text_that_is_not_utf8_has_no_tokens_and_spoils_no_other():
     # The Latin-1 byte is made up for the test.
-    a, _ = tokenizer_pair.encode_both(*own_tokenizers(), pa.array([b"caf\xe9 noir", b"noir"]))
+    [(_, a, _)] = tokenizer_pair.encode_both(*own_tokenizers(), pa.array([b"caf\xe9 noir", b"noir"]))
     assert [a.at(0).tolist(), a.at(1).tolist()] == [[], [token_id for token_id, _ in plain_tokens("noir")[0]]]
 
 
