@@ -2,17 +2,17 @@
 
 A line's quote level is the number of `>` that it starts with, or within a fenced block of code that of the
 fence. The passages of each level are normalised and hashed, and joined to the earlier messages of the
-conversation that have them as their own words. That gives a tree of replies, which is put in depth-first order
-by pointer jumping along its Euler tour. No step holds a whole conversation, so one may be as long as it likes.
-Texts are read once, and quotes are never shuffled.
+conversation that have them as their own words. That gives a tree of replies, which is put in depth-first order.
+An ordinary conversation is handled within one partition (`short_threads`), and a long one is spread over many
+(`long_threads`), with the same result. Texts are read once, and only the hashes of quotes are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import folded, trimmed
+from jobsieve.llm import long_threads, short_threads
 from jobsieve.operators.joins import lookup_join
-from jobsieve.operators.ordering import number_rows, running_total
 from jobsieve.sources.scratch import leaves_only_result, materialize
 
 # The ChatML layout of one message, from its role and its body.
@@ -21,9 +21,6 @@ UNKNOWN_ROLE = "unknown"
 MIN_PASSAGE_LENGTH = 10
 MESSAGES_PER_PART = 256
 
-# The steps of a tour are handled in blocks of two to this power.
-_BLOCK_BITS = 8
-_COUNTS = ["n_entries", "n_exits"]
 _QUOTE_MARKS = " \t>"
 # A fenced block of code behind the quote marks filled in. One that is not closed goes on as far as those marks do.
 _FENCED = (
@@ -33,11 +30,12 @@ _FENCED = (
 _FENCED_OR_LINE = "(?md)" + _FENCED % r"(?:[ \t]*+>)*+" + "|^.*+"
 # A quoted line, or a line such as "On Monday, Ana wrote:" that introduces one. The first group passes over code.
 _QUOTATION = f"(?md)({_FENCED % ''})" + r"|^(?:[ \t]*+>.*\n?|.*wrote:[ \t\r]*+\n(?=\s*+>))"
-_PASSAGE = ["conversation", "passage"]
 
 
 @leaves_only_result
-def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -> DataFrame:
+def thread_messages(
+    messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH, short_limit: int = short_threads.MAX_MESSAGES
+) -> DataFrame:
     """Per message: `conv_id`, `turn`, `role`, its `body` without quotes, and its place among the replies.
 
     `reply_to` is the turn of the earlier message that it quotes at the lowest `quote_level`, so a reply to
@@ -48,14 +46,16 @@ def thread_messages(messages: DataFrame, min_length: int = MIN_PASSAGE_LENGTH) -
     else to the latest. `n_unmatched` counts the quoted lines of the levels in which nothing was found.
 
     `position`, from 0, puts each message after the one it answers and replies in turn order; `depth` is 0 for a
-    message that quotes nothing known. A conversation without quotes thus keeps its turn order.
+    message that quotes nothing known. A conversation without quotes thus keeps its turn order. One of more than
+    `short_limit` rows is spread over tasks, which changes the cost and never the result.
 
     Messages without a `conv_id` form one conversation, null turns come last, and equal turns are ordered
     by role and a hash of the text. Repeated rows count once. A null text has an empty body, and texts of
     any length are read whole. Other columns are ignored, and no rows give no rows.
     """
-    parsed = materialize(_parsed(messages, min_length))
-    placed = parsed.drop("passages").dropDuplicates(["key"]).join(_places(parsed), "key")
+    if not 0 <= short_limit <= short_threads.MAX_MESSAGES:
+        raise ValueError(f"short_limit must be between 0 and {short_threads.MAX_MESSAGES}")
+    placed = _placed(materialize(_parsed(messages, min_length)), short_limit)
     unmatched = F.filter("quoted_lines", lambda level: ~F.array_contains(F.coalesce("found_levels", F.array()), level))
     places = ["key.conv_id", "position", "depth", "key.turn", "reply_to", "quote_level"]
     return placed.select(*places, "key.role", "body", F.size(unmatched).alias("n_unmatched"))
@@ -83,6 +83,16 @@ def format_chats(
     )
 
 
+def _placed(parsed: DataFrame, short_limit: int) -> DataFrame:
+    parsed = parsed.withColumn("conversation", F.struct("key.conv_id"))
+    long = materialize(parsed.groupBy("conversation").count().where(F.col("count") > short_limit))
+    if long.isEmpty():
+        return short_threads.place_messages(parsed)
+    marked, is_long = lookup_join(parsed, long, ["conversation"], "left"), F.col("count").isNotNull()
+    in_short = short_threads.place_messages(marked.where(~is_long))
+    return in_short.unionByName(long_threads.place_messages(marked.where(is_long)))
+
+
 def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
     """Each message's `key`, `body`, the levels of its `quoted_lines`, and its `passages` with `level` and `length`.
 
@@ -142,138 +152,3 @@ def _parsed(messages: DataFrame, min_length: int) -> DataFrame:
     quoted_lines = F.filter("lines", lambda line: (line["level"] > 0) & (line["words"] != ""))["level"]
     found = F.flatten(F.transform(F.transform(F.array_distinct("lines.level"), with_lines), passages))
     return split.select("key", "body", quoted_lines.alias("quoted_lines"), found.alias("passages"))
-
-
-@leaves_only_result
-def _places(parsed: DataFrame) -> DataFrame:
-    """Per `key`, what the message replies to and where that puts it."""
-    order = ["key.conv_id", F.asc_nulls_last("key.turn"), "key.role", "key.text_hash"]
-    numbered = number_rows(parsed.select("key").distinct(), order, "message", start=0).rows
-    passages = (
-        parsed.select("key", "passages")
-        .dropDuplicates(["key"])
-        .join(numbered, "key")
-        .select("message", "key.turn", F.xxhash64("key.conv_id").alias("conversation"), F.inline("passages"))
-    )
-    links = materialize(numbered.join(_quoted_messages(materialize(passages)), "message", "left"))
-    return links.join(_depth_first(links.select("message", "key.conv_id", "parent")), "message")
-
-
-def _quoted_messages(passages: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one: that `parent`, its turn and the level of the quote."""
-    holders = passages.where(F.col("level") == 0).select(*_PASSAGE, "message", "turn")
-    originals = holders.groupBy(_PASSAGE).agg(
-        F.min("message").alias("parent"), F.min("turn").alias("reply_to"), (F.count("*") > 1).alias("is_ambiguous")
-    )
-    quotes = lookup_join(passages.where(F.col("level") > 0).drop("turn"), originals, _PASSAGE)
-    quotes = materialize(quotes.where(F.col("parent") < F.col("message")))
-    if quotes.where("is_ambiguous").isEmpty():
-        return _most_quoted(quotes)
-    return _most_quoted_in_context(quotes.where("not is_ambiguous"), quotes.where("is_ambiguous"), holders)
-
-
-def _most_quoted_in_context(sure: DataFrame, ambiguous: DataFrame, holders: DataFrame) -> DataFrame:
-    """A first reading credits each ambiguous quote to its latest holder, and so tells what every message answers.
-
-    The second prefers the holders that answer the quote's `context`, the message that is nested in it.
-    """
-    rivals = materialize(lookup_join(holders, materialize(ambiguous.select(_PASSAGE).distinct()), _PASSAGE))
-    latest = _with_latest_holder(ambiguous, rivals, _PASSAGE)
-    latest = materialize(latest.where(~F.col("is_short") | (F.col("n_holders") == 1)).select(sure.columns))
-    first_reading = materialize(_most_quoted(sure.union(latest)))
-    nested = first_reading.where(F.col("context").isNotNull()).selectExpr("message", "quote_level AS level", "context")
-    doubtful = materialize(latest.join(nested, ["message", "level"]))
-    if doubtful.isEmpty():
-        return first_reading
-    answering = rivals.join(first_reading.selectExpr("message", "parent AS context"), "message")
-    fitting = _with_latest_holder(doubtful, answering, [*_PASSAGE, "context"]).select(sure.columns)
-    others = sure.unionByName(latest.join(nested, ["message", "level"], "left_anti"))
-    second_reading = _most_quoted(others.join(doubtful, "message", "left_semi").unionByName(fitting))
-    return first_reading.join(doubtful, "message", "left_anti").union(second_reading)
-
-
-def _with_latest_holder(quotes: DataFrame, holders: DataFrame, key: list[str]) -> DataFrame:
-    """Credit quotes to the latest of the `n_holders` with their key that come before them, if there are any.
-
-    Counting the holders along each key finds it, so quotes and holders are never paired.
-    """
-    asking = quotes.select(*key, "message", F.lit(0).alias("holds")).distinct()
-    events = asking.unionByName(holders.withColumn("holds", F.lit(1)), allowMissingColumns=True)
-    counted = running_total(events, key, ["message", "holds"], "holds", "n_holders")
-    ranked = counted.where("holds = 1").select(*key, "n_holders", F.struct("message", "turn").alias("holder"))
-    found = lookup_join(counted.where("holds = 0").select(*key, "message", "n_holders"), ranked, [*key, "n_holders"])
-    so_far = F.struct(F.col("parent").alias("message"), F.col("reply_to").alias("turn"))
-    joined = quotes.join(found, [*key, "message"], "left").withColumn("holder", F.coalesce("holder", so_far))
-    return joined.withColumns({"parent": F.col("holder.message"), "reply_to": F.col("holder.turn")})
-
-
-def _most_quoted(quotes: DataFrame) -> DataFrame:
-    """Per message: the winner of its lowest level, that of the next as its `context`, and all `found_levels`."""
-    votes = quotes.groupBy("message", F.col("level").alias("quote_level"), "parent", "reply_to").agg(
-        F.bool_or("fills_level").alias("fills_level"), F.sum("length").alias("length")
-    )
-    best = F.max_by(F.struct("quote_level", "parent", "reply_to"), F.struct("fills_level", "length", "parent"))
-    winners = votes.groupBy("message", "quote_level").agg(best.alias("best"))
-    levels = winners.groupBy("message").agg(F.sort_array(F.collect_list("best")).alias("levels"))
-    return levels.select(
-        "message",
-        *(F.col("levels")[0][name].alias(name) for name in ("parent", "reply_to", "quote_level")),
-        F.get("levels.parent", 1).alias("context"),
-        F.col("levels.quote_level").alias("found_levels"),
-    )
-
-
-def _depth_first(links: DataFrame) -> DataFrame:
-    """`position` and `depth` of each message, from the numbers of entries and exits up to it on the tour.
-
-    Replies mostly stay near what they answer, so only the few steps at which the tour leaves a block are
-    shuffled pass after pass. One more jump from there finishes all others.
-    """
-    steps = materialize(_jumped_within_blocks(_euler_tour(links)))
-    leaving = materialize(steps.join(steps.select(F.col("before").alias("step")).distinct(), "step", "left_semi"))
-    while not leaving.where(F.col("before").isNotNull()).isEmpty():
-        leaving = materialize(_jumped(leaving, leaving))
-    return _jumped(steps.where(F.col("step") % 2 == 0), leaving).select(
-        F.shiftright("step", 1).alias("message"),
-        (F.col("n_entries") - 1).alias("position"),
-        (F.col("n_entries") - F.col("n_exits") - 1).alias("depth"),
-    )
-
-
-def _jumped(steps: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each step takes over the counts of the one `before` it, and points where that one points."""
-    jumped = steps.join(earlier.toDF("before", "further", "more_entries", "more_exits"), "before").select(
-        "step", "further", F.col("n_entries") + F.col("more_entries"), F.col("n_exits") + F.col("more_exits")
-    )
-    return steps.where(F.col("before").isNull()).union(jumped)
-
-
-def _jumped_within_blocks(steps: DataFrame) -> DataFrame:
-    """The steps after all the jumps that stay within their block, which take one shuffle together."""
-
-    def jump_all(block: Column, _: Column) -> Column:
-        def jump(step: Column) -> Column:
-            earlier = F.get(block, (step["before"] % (1 << _BLOCK_BITS)).cast("int"))
-            counts = ((step[name] + earlier[name]).alias(name) for name in _COUNTS)
-            jumped = F.struct(step["step"].alias("step"), earlier["before"].alias("before"), *counts)
-            return F.when(F.shiftright(step["before"], _BLOCK_BITS) == F.col("block"), jumped).otherwise(step)
-
-        return F.transform(block, jump)
-
-    in_order = F.sort_array(F.collect_list(F.struct(*steps.columns))).alias("steps")
-    blocks = steps.groupBy(F.shiftright("step", _BLOCK_BITS).alias("block")).agg(in_order)
-    return blocks.select(F.inline_outer(F.aggregate(F.lit([*range(_BLOCK_BITS)]), F.col("steps"), jump_all)))
-
-
-def _euler_tour(links: DataFrame) -> DataFrame:
-    """The walk around each reply tree: each `step` with the one `before`. 2m enters message m; 2m + 1 leaves it."""
-    siblings = number_rows(links, ["conv_id", "parent", "message"], "rank").rows
-    siblings = siblings.withColumn("family", F.struct("conv_id", "parent"))
-    elders = siblings.select("family", (F.col("rank") + 1).alias("rank"), F.col("message").alias("elder"))
-    youngest = links.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("last_reply"))
-    entry, one, none = 2 * F.col("message"), F.lit(1).cast("long"), F.lit(0).cast("long")
-    before_entry = F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent"))
-    before_exit = F.coalesce(2 * F.col("last_reply") + 1, entry)
-    entries = siblings.join(elders, ["family", "rank"], "left").select(entry, before_entry, one, none)
-    exits = links.join(youngest, "message", "left").select(entry + 1, before_exit, none, one)
-    return entries.union(exits).toDF("step", "before", *_COUNTS)

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm import queries
 from jobsieve.llm.chat_threads import format_chats, thread_messages
+from jobsieve.llm.short_threads import MAX_MESSAGES
 from tests.support import rows_of, table_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
+whole_and_spread = pytest.mark.parametrize("short_limit", [MAX_MESSAGES, 0], ids=["whole", "spread"])
 
-def test_replies_follow_what_they_quote(spark):
+
+def thread_rows(spark, rows: list[tuple], short_limit: int):
+    return thread_messages(spark.createDataFrame(rows, SCHEMA), short_limit=short_limit)
+
+
+@whole_and_spread
+def test_replies_follow_what_they_quote(spark, short_limit):
     rows = [
         (1, 0, "user", "How do I boil an egg? It keeps cracking on me.\nAlso tell me about toast"),
         (1, 1, "assistant", "On Monday, Ana wrote:\r\n> HOW do I\r\n>   boil an egg?\r\n\r\nUse cold water first."),
@@ -26,7 +34,7 @@ def test_replies_follow_what_they_quote(spark):
         (1, 6, "user", "Words from the future.\nok"),
         (2, 0, "user", "> Use cold water first.\nAnother conversation."),
     ]
-    threaded = thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "position")
+    threaded = thread_rows(spark, rows, short_limit).orderBy("conv_id", "position")
     found = threaded.select("turn", "position", "depth", "reply_to", "quote_level", "body")
     assert list(map(tuple, found.collect())) == [
         (0, 0, 0, None, None, rows[0][3]),
@@ -43,7 +51,8 @@ def test_replies_follow_what_they_quote(spark):
     assert part["chat"] == "[user] Thanks, that worked.\n[user] She wrote:\nnothing\n"
 
 
-def test_short_and_repeated_texts_are_credited_to_the_right_message(spark):
+@whole_and_spread
+def test_short_and_repeated_texts_are_credited_to_the_right_message(spark, short_limit):
     # Made-up conversations, each with the turns that its messages answer.
     ask, long = "Shall we skip the eggs?", "Thanks a lot for this. It worked very well."
     yes, other = "Yes, please go ahead.", "Shall I drop the old table?"
@@ -69,17 +78,18 @@ def test_short_and_repeated_texts_are_credited_to_the_right_message(spark):
     ]
     rows = [(n, turn, "user", text) for n, (texts, _) in enumerate(conversations) for turn, text in enumerate(texts)]
     found = [[] for _ in conversations]
-    for row in thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("turn").collect():
+    for row in thread_rows(spark, rows, short_limit).orderBy("turn").collect():
         found[row.conv_id].append(row.reply_to)
     assert found == [answered for _, answered in conversations]
 
 
-def test_code_in_fences_is_no_quotation_and_lost_quotes_are_counted(spark):
+@whole_and_spread
+def test_code_in_fences_is_no_quotation_and_lost_quotes_are_counted(spark, short_limit):
     code = "Try it:\n```python\n>>> 1 + 1\n\n2\n```"
     quoted = "\n".join(f"> {line}".strip() for line in code.split("\n"))
     texts = [code, f"{quoted}\nIt works.", "~~~\n> out\n~~~\n> Lost.\n>\n> Lost too.\nHm.", "```a``` b\n> It works."]
     rows = [(1, turn, "user", text) for turn, text in enumerate([*texts, "```\n> never closed"])]
-    threaded = thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("turn")
+    threaded = thread_rows(spark, rows, short_limit).orderBy("turn")
     assert [(row.body, row.reply_to, row.n_unmatched) for row in threaded.collect()] == [
         (code, None, 0),
         ("It works.", 0, 0),
@@ -114,7 +124,8 @@ def plain_parents(thread: list[dict[int, list[str]]]) -> list[int | None]:
     return parents
 
 
-def test_links_equal_a_plain_version_on_repeated_partial_and_rewrapped_quotes(spark):
+@whole_and_spread
+def test_links_equal_a_plain_version_on_repeated_partial_and_rewrapped_quotes(spark, short_limit):
     chance, rows, expected = Random(5), [], []
     sentences = ["Ok.", "Why not?", "Yes, please go ahead.", *(f"This is point number {n} of mine." for n in range(9))]
     for conv_id in range(40):
@@ -131,11 +142,11 @@ def test_links_equal_a_plain_version_on_repeated_partial_and_rewrapped_quotes(sp
             text = "\n".join("> " * level + line for level in reversed(levels) for line in levels[level])
             rows.append((conv_id, turn, "user", text))
         expected += plain_parents(thread)
-    threaded = thread_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id", "turn")
+    threaded = thread_rows(spark, rows, short_limit).orderBy("conv_id", "turn")
     assert [row.reply_to for row in threaded.collect()] == expected
 
 
-@pytest.mark.parametrize("n_turns", [120, 400])
+@pytest.mark.parametrize("n_turns", [MAX_MESSAGES, 120, 400])
 def test_a_large_tree_is_walked_depth_first(spark, as_if_large, n_turns):
     chance, replies = Random(0), defaultdict(list)
     parents = {turn: chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, n_turns)}
@@ -150,16 +161,31 @@ def test_a_large_tree_is_walked_depth_first(spark, as_if_large, n_turns):
     assert [(row.turn, row.depth) for row in threaded.collect()] == expected
 
 
-def test_odd_rows(spark):
+@whole_and_spread
+def test_odd_rows(spark, short_limit):
     long = "\n".join(f"Line number {number} of many." for number in range(30_000))
     rows = [(None, None, None, None), (None, 0, "user", ""), (1, 0, "user", long), (1, 0, "user", long)]
     rows += [(1, 0, "assistant", ">" * 20_000), (1, 1, "user", "> Line number 29999 of many.")]
     messages = spark.createDataFrame(rows, SCHEMA).withColumns({"message": F.lit("mine"), "body": F.lit(0)})
-    chats = {row["conv_id"]: row for row in rows_of(format_chats(thread_messages(messages), "%s:%s;"))}
+    threaded = thread_messages(messages, short_limit=short_limit)
+    chats = {row["conv_id"]: row for row in rows_of(format_chats(threaded, "%s:%s;"))}
     assert (chats[None]["turns"], chats[None]["chat"]) == ([0, None], "user:;unknown:;")
     assert (chats[1]["replies_to"], chats[1]["chat"]) == ([None, None, 0], f"assistant:;user:{long};user:;")
 
 
+def test_chains_on_both_sides_of_the_limit_share_a_table(spark):
+    turns = [(length, turn) for length in (1, MAX_MESSAGES, MAX_MESSAGES + 1) for turn in range(length)]
+    rows = [(length, turn, "user", f"> This is turn {turn - 1}.\nThis is turn {turn}.") for length, turn in turns]
+    found = thread_rows(spark, rows, MAX_MESSAGES).select("conv_id", "turn", "position", "depth", "reply_to")
+    expected = [(length, turn, turn, turn, turn - 1 if turn else None) for length, turn in turns]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_limit_beyond_one_bit_per_message_is_refused(spark):
+    with pytest.raises(ValueError, match="short_limit"):
+        thread_rows(spark, [], MAX_MESSAGES + 1)
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_chats(thread_messages(spark.createDataFrame([], SCHEMA))).collect() == []
 
