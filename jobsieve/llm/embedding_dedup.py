@@ -70,8 +70,7 @@ def embedding_classes(
     if not (0 < min_cosine <= 1 and 0 < settings.trial_recall <= 1):
         raise ValueError("min_cosine and trial_recall must be above 0 and at most 1")
     members, nodes = _members_and_nodes(vectors)
-    pivots, spare = _fit_pivots(nodes, min_cosine, settings)
-    settings = _calibrated(settings, pivots, spare, min_cosine)
+    pivots, settings = _fit_index(nodes, min_cosine, settings)
     described = materialize(_described(nodes, pivots, min_cosine, settings.signature_length))
     entries = described.withColumn("pivot", F.explode(F.slice("signature", 1, settings.lists_per_vector)))
     compare = partial(_linked_pairs, min_cosine=min_cosine, settings=settings)
@@ -114,14 +113,27 @@ def _members_and_nodes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, nodes.select("node", "n_copies", "content.*")
 
 
-def _fit_pivots(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
+def _fit_index(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[np.ndarray, IndexSettings]:
+    """Pivots, and the settings calibrated for them. Where vectors need more lists, more pivots keep the lists short."""
+    largest_kind = nodes.groupBy(_KIND).count().agg(F.max("count")).first()[0] or 0
+
+    def n_wanted(chosen: IndexSettings) -> int:
+        n_lists = largest_kind * chosen.lists_per_vector // chosen.list_length
+        return min(max(n_lists, chosen.min_pivots), chosen.max_pivots)
+
+    while True:
+        n_drawn = n_wanted(settings)
+        pivots, spare = _fit_pivots(nodes, min_cosine, n_drawn)
+        settings = _calibrated(settings, pivots, spare, min_cosine)
+        if n_wanted(settings) == n_drawn:
+            return pivots, settings
+
+
+def _fit_pivots(nodes: DataFrame, min_cosine: float, n_drawn: int) -> tuple[np.ndarray, np.ndarray]:
     """Sampled directions as pivots, and some more for trials.
 
     Pivots lie at least twice the allowed cosine distance apart: among closer ones, noise would decide the order.
     """
-    largest_kind = nodes.groupBy(_KIND).count().agg(F.max("count")).first()[0] or 0
-    wanted = largest_kind * settings.lists_per_vector // settings.list_length
-    n_drawn = min(max(wanted, settings.min_pivots), settings.max_pivots)
     sample = nodes.orderBy(F.xxhash64("node")).limit(n_drawn + _N_TRIALS)
     directions = _directions(sample.select("embedding").toArrow()["embedding"])
     n_kept = 0

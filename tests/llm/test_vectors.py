@@ -88,16 +88,33 @@ def test_recall_is_high_at_the_very_threshold_and_no_link_is_false(spark):
     assert measure_recall(frame, classes, n_probes=3000) == sum(found.values()) / 2000
 
 
-def test_the_query_stays_selective_in_a_narrow_cone(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def list_sizes(monkeypatch) -> list[int]:
+    """Fills with the lengths of the inverted lists that a test builds."""
+
     def counted(entries, bucket, *arguments):
-        list_sizes.extend(row["count"] for row in entries.groupBy(bucket).count().collect())
+        sizes.extend(row["count"] for row in entries.groupBy(bucket).count().collect())
         return compare_in_tiles(entries, bucket, *arguments)
 
-    chance, list_sizes = np.random.default_rng(2), []
+    sizes = []
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counted)
+    return sizes
+
+
+def test_lists_keep_their_length_where_vectors_need_more_of_them(spark, list_sizes):
+    chance = np.random.default_rng(3)
+    vectors = turned(chance, np.tile(directions(chance, 1), (2000, 1)), 0.6**0.5)
+    frame = embeddings(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())])
+    embedding_classes(frame, settings=IndexSettings(lists_per_vector=2, list_length=50, min_pivots=1))
+    assert sum(list_sizes) > 2 * len(vectors)
+    assert np.mean(list_sizes) == pytest.approx(50, rel=0.1)
+
+
+def test_the_query_stays_selective_in_a_narrow_cone(spark, tmp_path, list_sizes):
+    chance = np.random.default_rng(2)
     bases = turned(chance, np.tile(directions(chance, 1), (2000, 1)), 0.8**0.5)
     vectors = np.vstack([bases, turned(chance, bases[:500], 0.9301)])
     rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
-    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counted)
     found = rows_of(near_duplicate_vectors(spark, write_tables(tmp_path, embeddings=table(EMBEDDINGS, rows))))
     expected = true_classes(vectors, np.ones(len(vectors)))
     assert all(row["n_links"] <= expected[row["vec_id"]][1] for row in found)
