@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.sources.lookups import not_stored, with_taken_ids
 from jobsieve.sources.schemas import JOB_COLUMNS
 from jobsieve.sources.scratch import materialize
 
@@ -27,14 +28,12 @@ def admit(offered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     that applies, or else 'stored'. A refused row blocks no later one. Of different rows with one id, only
     the smallest is tried.
     """
-    per_id = materialize(
-        offered.groupBy("id", (F.col("id").isNotNull() & has_required_texts()).alias("is_whole"))
-        .agg(F.min(F.struct(*JOB_COLUMNS)).alias("job"), F.count("*").alias("n_rows"))
-        .join(stored.select("id", F.lit(True).alias("is_taken")), "id", "left")
-    )
+    by_id = offered.groupBy("id", (F.col("id").isNotNull() & has_required_texts()).alias("is_whole"))
+    smallest = by_id.agg(F.min(F.struct(*JOB_COLUMNS)).alias("job"), F.count("*").alias("n_rows"))
+    per_id = materialize(with_taken_ids(smallest, stored))
     tried = per_id.where(F.col("is_whole") & F.col("is_taken").isNull())
     firsts = tried.groupBy("job.job_hash").agg(F.min("job").alias("job"))
-    accepted = materialize(firsts.join(stored.select("job_hash"), "job_hash", "left_anti").select("job.*"))
+    accepted = materialize(not_stored(firsts, stored).select("job.*"))
     saved = accepted.select("id", F.lit(True).alias("is_whole"), F.lit(1).cast("long").alias("n_stored"))
     has_lost_id = F.col("is_taken") | F.col("n_stored").isNotNull()
     reason = F.when(~F.col("is_whole"), "null_field").when(has_lost_id, "id_taken").otherwise("hash_taken")

@@ -5,7 +5,8 @@
 In an organised store, each of those folders has one sorted file per bucket of `job_hash`. A question about one
 source or period then reads only its folders, a lookup of one hash reads only its bucket, and a join on the hash
 does not shuffle the store. Sources are hashed into a fixed number of groups, because they can be any text.
-A store that is not organised keeps each batch in the one folder for mixed sources and months.
+A store that is not organised keeps each batch in the one folder for mixed sources and months. In either
+kind, Parquet's Bloom filters on `job_hash` let a lookup of a few hashes pass over the row groups that lack them.
 """
 
 import uuid
@@ -36,6 +37,14 @@ FILE_KEY = """CASE
     WHEN contains(_metadata.file_name, '%') THEN url_decode(replace(_metadata.file_name, '+', '%2B'))
     ELSE _metadata.file_name END"""
 
+# Parquet keeps the smallest of these candidates, each half the size of the one before, that fits a row group.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#job_hash": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+    "parquet.bloom.filter.candidates.number#job_hash": 12,
+}
+
 
 class Selection(NamedTuple):
     """The jobs of exactly one `source` that were created at or after `since` and `before` a time. None means any."""
@@ -76,12 +85,12 @@ def write_batch(jobs: DataFrame, batch: Location, n_buckets: int | None) -> None
     jobs = jobs.select(JOB_COLUMNS)
     require_jobs_schema(jobs.schema)
     if n_buckets is None:
-        jobs.write.parquet((batch / MIXED_FOLDER).path)
+        jobs.write.options(**_BLOOM_FILTER).parquet((batch / MIXED_FOLDER).path)
         return
     places = {"source_group": F.expr(SOURCE_GROUP.format("source")), "month": _month(F.col("created_at"))}
     # One task per bucket gives one file per folder and bucket.
     dealt = jobs.repartitionById(n_buckets, F.pmod(F.hash("job_hash"), n_buckets))
-    writer = dealt.withColumns(places).write.partitionBy(*places)
+    writer = dealt.withColumns(places).write.options(**_BLOOM_FILTER).partitionBy(*places)
     # Spark writes buckets only for a table. This one is external, so dropping its name leaves the files.
     table = f"jobsieve_batch_{uuid.uuid4().hex}"
     try:

@@ -1,4 +1,4 @@
-"""Finding job hashes among the stored jobs, without shuffling the store."""
+"""Finding job hashes and ids among the stored jobs, without shuffling the store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +39,17 @@ def stored_among(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         # Unlike a semi join, this one is not pushed below the shuffle.
         return spread_out(stored, "job_hash").join(wanted, "job_hash").select(stored.columns)
     return stored.join(wanted, "job_hash", "left_semi")
+
+
+def with_taken_ids(jobs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `is_taken`, which is true if the store has a job's `id`, and else null.
+
+    Of a large store only the ids in the range of the jobs' are looked at. A load that goes on from the stored ids
+    is thus answered from Parquet's statistics, and a small one is broadcast to the store's scan.
+    """
+    ids = stored.select("id")
+    if not fits_broadcast(ids):
+        jobs = materialize(jobs)
+        bounds = map(F.lit, jobs.agg(F.min("id"), F.max("id")).first())
+        ids = ids.where(F.col("id").between(*bounds)).join(jobs.select("id"), "id", "left_semi")
+    return jobs.join(ids.withColumn("is_taken", F.lit(True)), "id", "left")
