@@ -13,6 +13,7 @@ from jobsieve import api
 from jobsieve.functions.times import LOCAL_ZONE
 from jobsieve.operators import exports, requests, views
 from jobsieve.session import build_session
+from jobsieve.sources import upkeep
 from jobsieve.sources.csv_files import ExportError
 from jobsieve.sources.files import Location
 from jobsieve.sources.schemas import INPUT_TABLES
@@ -156,6 +157,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{args.store} now has {store.version.n_buckets} buckets"
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> str:
+    """merge the store's small batches or lay it out anew, but only if that is due; meant to run on a schedule"""
+    store = JobStore.open(spark, args.store)
+    found = upkeep.assess(store) if args.dry_run else upkeep.keep_up(store)
+    state = f"{found.n_jobs} jobs, {found.n_bytes} bytes, {found.n_batches} batches, {found.n_buckets or 'no'} buckets"
+    return f"found {state}; {'due' if args.dry_run else 'done'}: {found.due}"
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a folder of tables"""
     with using_store(args.store):
@@ -188,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {"type": datetime.fromisoformat, "help": "only jobs stored at or after this UTC time"},
         "--before": {"type": datetime.fromisoformat, "help": "only jobs stored before this UTC time"},
         "--buckets": {"type": int, "help": "number of hash buckets; by default it follows the number of jobs"},
+        "--dry-run": {"action": "store_true", "help": "only tell what is due"},
         "--input": {"help": "folder of input tables, which the statement can use under their names"},
         "--limit": {"type": int, "default": api.LATEST_JOBS, "help": "number of jobs; 0 for all"},
         "--zone": {"default": LOCAL_ZONE, "help": "time zone of the times shown"},
@@ -214,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         "export": (_export, ["store", "folder"]),
         "report": (_report, ["store", "folder", "--zone"]),
         "compact": (_compact, ["store", "--buckets"]),
+        "maintain": (_maintain, ["store", "--dry-run"]),
         "clear": (_clear, ["store"]),
         "query": (_query, ["query", "input", "--store", *table]),
     }

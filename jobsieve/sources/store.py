@@ -109,6 +109,11 @@ class JobStore:
         """The number of jobs, counted straight from the files."""
         return JobStore(self._root, self._version._replace(n_buckets=None)).read().count()
 
+    def batch_bytes(self) -> dict[str, int]:
+        """The size on disk of each batch of this version."""
+        paths = zip(self._version.batches, self._paths(self._version.batches))
+        return {batch: Location(self.spark, path).size() for batch, path in paths}
+
     def retrying(self, change: Callable[[], Result]) -> Result:
         """Run a change that reads and writes through this handle, anew on the newest version if it is overtaken."""
         for attempt in range(1, self.max_attempts):
@@ -185,8 +190,7 @@ class JobStore:
         """Rewrite the small batches that frequent appends leave behind as one. Large ones stay."""
 
         def attempt() -> None:
-            paths = zip(self._version.batches, self._paths(self._version.batches))
-            small = [batch for batch, path in paths if Location(self.spark, path).size() < small_bytes]
+            small = [batch for batch, n_bytes in self.batch_bytes().items() if n_bytes < small_bytes]
             if len(small) > 1:
                 self._merge(small, self._version.n_buckets)
 
@@ -195,7 +199,7 @@ class JobStore:
     def reorganize(self, n_buckets: int | None = None) -> None:
         """Rewrite the whole store by source, month and bucket of hashes (`layout`). Later changes keep that layout.
 
-        By default the number of buckets follows that of the jobs, so do this again when the store has doubled.
+        By default the number of buckets follows that of the jobs. `upkeep` tells when this is due.
         """
         self.retrying(lambda: self._merge(self._version.batches, n_buckets or bucket_count(self.count())))
 

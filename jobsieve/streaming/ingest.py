@@ -15,6 +15,7 @@ from jobsieve.operators.views import count_by
 from jobsieve.sources.scratch import materialize, temporary_scratch
 from jobsieve.sources.store import JobStore, read_jobs
 from jobsieve.sources.tables import Tables
+from jobsieve.sources.upkeep import keep_up
 from jobsieve.streaming.batch_log import BatchLog, Totals
 from jobsieve.streaming.runner import resumable
 
@@ -83,10 +84,10 @@ def insert_counters(spark: SparkSession, store_location: str, location: str) ->
 
 
 def _store_for(batch_id: int, spark: SparkSession, location: str) -> JobStore:
-    """The store as it is now. Every batch adds files to it, so it is compacted now and then."""
+    """The store as it is now. Every batch makes it grow, so now and then it is compacted or reorganized."""
     store = JobStore.create(spark, location)
     if batch_id and batch_id % COMPACT_EVERY == 0:
-        store.compact()
+        keep_up(store)
     return store
 
 
