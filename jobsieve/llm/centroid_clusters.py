@@ -4,6 +4,9 @@ The centroids are literal arrays in each round's plan. `zip_with` and `aggregate
 each, `array_min` over structs of distance and number picks the nearest, and one column sum per component moves
 the centroids. So a round is one scan without Python, whose shuffle holds one row per task and cluster however
 uneven the clusters are. All arithmetic is on integers, so no order of rows or tasks can change the result.
+
+The squared distance is taken as |x|² + |c|² - 2 x·c. That needs one operation per component in `zip_with`, which
+Spark interprets, instead of three. |x|² is the same for all centroids, so it is added only to the winner.
 """
 
 from collections.abc import Sequence
@@ -67,17 +70,20 @@ def integer_vectors(embeddings: DataFrame, width: int, scale: int) -> DataFrame:
 def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """Add to the result of `integer_vectors` the nearest `cluster` and the squared `distance` to its centroid."""
     candidates = [
-        F.struct(_squared_distance(centroid).alias("distance"), F.lit(number).alias("cluster"))
+        F.struct(_distance_beyond_length(centroid).alias("beyond"), F.lit(number).alias("cluster"))
         for number, centroid in enumerate(centroids)
     ]
-    nearest = F.array_min(F.array(*candidates).cast("array<struct<distance: bigint, cluster: int>>"))
-    return vectors.withColumn("nearest", nearest).select("vec_id", "vector", "nearest.cluster", "nearest.distance")
+    nearest = F.array_min(F.array(*candidates).cast("array<struct<beyond: bigint, cluster: int>>"))
+    distance = F.aggregate("vector", F.col("nearest.beyond"), lambda total, x: total + x * x).alias("distance")
+    return vectors.withColumn("nearest", nearest).select("vec_id", "vector", "nearest.cluster", distance)
 
 
-def _squared_distance(centroid: Sequence[int]) -> Column:
-    literal = F.expr(f"array({', '.join(f'{component}L' for component in centroid)})")
-    squares = F.zip_with("vector", literal, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
+def _distance_beyond_length(centroid: Sequence[int]) -> Column:
+    """A vector's squared distance to the centroid, less its own squared length."""
+    literal = F.expr(f"array({', '.join(f'{-2 * component}L' for component in centroid)})")
+    squared_length = F.lit(sum(component * component for component in centroid)).cast("long")
+    products = F.zip_with("vector", literal, lambda x, y: x * y)
+    return F.aggregate(products, squared_length, lambda total, product: total + product)
 
 
 def _first_centroids(vectors: DataFrame, n_clusters: int, seed: int) -> Centroids:

@@ -67,6 +67,12 @@ def test_huge_vectors_are_left_out_and_a_sum_that_overflows_is_null(spark):
     assert sorted(map(tuple, members.collect())) == [(key, 0, 2**60, None, None) for key in range(20)]
 
 
+def test_opposite_vectors_of_nearly_the_greatest_length_have_their_exact_distance(spark):
+    rows = [(1, [1_035_000.0, -1_035_000.0]), (2, [-1_035_000.0, 1_035_000.0])]
+    _, members = cluster_embeddings(embeddings(spark, rows), 1, 2, n_rounds=0)
+    assert sorted(row.distance for row in members.collect()) == [0, 2 * (2 * 1024 * 1_035_000) ** 2]
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert queries.embedding_clusters(spark, write_tables(tmp_path, embeddings=table(EMBEDDINGS, []))).collect() == []
 
