@@ -9,7 +9,7 @@ The squared distance is taken as |x|² + |c|² - 2 x·c. That needs one operatio
 Spark interprets, instead of three. |x|² is the same for all centroids, so it is added only to the winner.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -69,21 +69,22 @@ def integer_vectors(embeddings: DataFrame, width: int, scale: int) -> DataFrame:
 
 def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
     """Add to the result of `integer_vectors` the nearest `cluster` and the squared `distance` to its centroid."""
-    candidates = [
-        F.struct(_distance_beyond_length(centroid).alias("beyond"), F.lit(number).alias("cluster"))
-        for number, centroid in enumerate(centroids)
-    ]
-    nearest = F.array_min(F.array(*candidates).cast("array<struct<beyond: bigint, cluster: int>>"))
+    # Planned anew for each round, and text reaches the JVM in one call where columns would take thousands.
+    candidates = (f"struct({_distance_beyond_length(centroid)}, {number})" for number, centroid in enumerate(centroids))
+    nearest = F.array_min(F.expr(_array(candidates)).cast("array<struct<beyond: bigint, cluster: int>>"))
     distance = F.aggregate("vector", F.col("nearest.beyond"), lambda total, x: total + x * x).alias("distance")
     return vectors.withColumn("nearest", nearest).select("vec_id", "vector", "nearest.cluster", distance)
 
 
-def _distance_beyond_length(centroid: Sequence[int]) -> Column:
-    """A vector's squared distance to the centroid, less its own squared length."""
-    literal = F.expr(f"array({', '.join(f'{-2 * component}L' for component in centroid)})")
-    squared_length = F.lit(sum(component * component for component in centroid)).cast("long")
-    products = F.zip_with("vector", literal, lambda x, y: x * y)
-    return F.aggregate(products, squared_length, lambda total, product: total + product)
+def _distance_beyond_length(centroid: Sequence[int]) -> str:
+    """SQL for a vector's squared distance to the centroid, less its own squared length."""
+    products = f"zip_with(vector, {_array(f'{-2 * component}L' for component in centroid)}, (x, y) -> x * y)"
+    squared_length = sum(component * component for component in centroid)
+    return f"aggregate({products}, {squared_length}L, (total, product) -> total + product)"
+
+
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
 def _first_centroids(vectors: DataFrame, n_clusters: int, seed: int) -> Centroids:
@@ -95,9 +96,9 @@ def _first_centroids(vectors: DataFrame, n_clusters: int, seed: int) -> Centroid
 
 def _moved(centroids: Centroids, vectors: DataFrame) -> Centroids:
     """Each centroid at the mean of its vectors, rounded down."""
-    sums = (F.expr(f"sum(vector[{index}])") for index in range(len(centroids[0])))
-    totals = assign_clusters(vectors, centroids).groupBy("cluster").agg(F.count("*"), *sums)
-    means = {cluster: [total // count for total in components] for cluster, count, *components in totals.collect()}
+    sums = F.expr(_array(f"sum(vector[{index}])" for index in range(len(centroids[0]))))
+    totals = assign_clusters(vectors, centroids).groupBy("cluster").agg(F.count("*"), sums)
+    means = {cluster: [total // count for total in components] for cluster, count, components in totals.collect()}
     return [means.get(cluster, centroid) for cluster, centroid in enumerate(centroids)]
 
 
