@@ -24,6 +24,12 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int, weigh: Callable = len)
         yield pa.concat_batches(held)
 
 
+def slices(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive parts that, without their first row, weigh less than `limit`."""
+    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit, prepend=-1)).tolist()
+    return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
 def stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Replace edges from `a` to `b` by one edge from each node to the best-ranked that it reaches."""
     ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.markup import CardLayout
 from jobsieve.functions.times import day_of
-from jobsieve.operators.extraction import JOB_CARD_LAYOUT, page_failed, parse_pages
+from jobsieve.operators.extraction import JOB_CARD_LAYOUT, materialize_parsed, page_failed, parse_pages
 from jobsieve.operators.ordering import stretches
 
 MIN_OUTAGE_PAGES = 3
@@ -26,7 +26,8 @@ def health_daily(pages: DataFrame, layout: CardLayout = JOB_CARD_LAYOUT) -> Data
         _cards_without("company_raw").alias("n_no_company"),
     )
     return (
-        per_page.distinct()
+        materialize_parsed(per_page)
+        .distinct()
         .groupBy("source", "day")
         .agg(
             F.count("*").alias("n_pages"),

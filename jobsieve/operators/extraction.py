@@ -7,12 +7,20 @@ a shuffle. Pages delivered twice are dropped afterwards, when only their cards a
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from jobsieve.functions.markup import CardLayout, Field, Page, Selector
 from jobsieve.functions.text import cleaned
+from jobsieve.functions.vectorized import slices
+from jobsieve.session import changed_setting
+from jobsieve.sources.scratch import materialize
+
+# A task holds the cards of about this much HTML at a time. No result depends on it.
+HTML_BYTES_PER_BATCH = 1 << 20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The tags and classes with which the job boards mark up a result card.
 JOB_CARD_LAYOUT = CardLayout(
@@ -44,7 +52,7 @@ def find_cards(pages: DataFrame, layouts: Mapping[str, CardLayout]) -> DataFrame
     layouts = dict(layouts)
     kept = [field for field in pages.schema if field.name != "html"]
     schema = StructType(kept + [StructField(name, ArrayType(card_type(layout))) for name, layout in layouts.items()])
-    names = schema.fieldNames()
+    names, limit = schema.fieldNames(), HTML_BYTES_PER_BATCH
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [
@@ -52,18 +60,29 @@ def find_cards(pages: DataFrame, layouts: Mapping[str, CardLayout]) -> DataFrame
             for layout in layouts.values()
         ]
         for batch in batches:
-            *columns, contents = batch.columns
-            found = [[] for _ in layouts]
-            for content in contents:
-                page = Page((content.as_py() or b"").decode(errors="replace"))
-                for cards, layout in zip(found, layouts.values()):
-                    cards.append(page.cards(layout))
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, found, types)], names)
+            for part in slices(batch, pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy(), limit):
+                *columns, contents = part.columns
+                found = [[] for _ in layouts]
+                for content in contents:
+                    page = Page((content.as_py() or b"").decode(errors="replace"))
+                    for cards, layout in zip(found, layouts.values()):
+                        cards.append(page.cards(layout))
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, found, types)], names)
 
     # As bytes, so that a page which is not valid UTF-8 cannot fail its batch.
     return pages.select(*(field.name for field in kept), F.col("html").cast("binary")).mapInArrow(parse, schema)
 
 
+def materialize_parsed(parsed: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """`materialize` a frame that parses pages, with Spark handing Python only a little HTML at a time.
+
+    By default it hands over 10,000 pages or 64 MB at once. A size that the session has chosen stays.
+    """
+    size = parsed.sparkSession.conf.get(_BATCH_SIZE_SETTING, None) or str(HTML_BYTES_PER_BATCH)
+    with changed_setting(parsed.sparkSession, _BATCH_SIZE_SETTING, size):
+        return materialize(parsed, spark)
+
+
 def parse_pages(pages: DataFrame, *columns: str, layout: CardLayout = JOB_CARD_LAYOUT) -> DataFrame:
     """Per delivered page: the given columns, `failed`, and `cards`. A failed page has no cards."""
     usable_html = F.when(~page_failed(), F.col("html"))

@@ -1,16 +1,19 @@
 """The queries that parse pages, against a plain Python ingest that builds whole trees."""
 
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from jobsieve import api
-from jobsieve.operators import extraction
+from jobsieve.operators import crawl_health, extraction
 from jobsieve.plans import crawl, ingest, streams
 from jobsieve.sources.store import JobStore, read_jobs
 from tests import brute_force
 from tests.brute_force import clean
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import assert_same_rows, at, frame, rows_of, table_rows
 
 
 def pages_in(data_dir):
@@ -142,3 +145,49 @@ def test_a_page_that_is_not_utf8_does_not_fail_the_job(spark):
     content = b'<div class="informacoes-header"><a class="link-detalhes-vaga">S\xeanior</a>'
     pages = frame(spark, "listing_pages", [{"page_id": 1}]).withColumn("html", F.lit(content).cast("string"))
     assert extraction.extract_cards(pages).first().title == "S\N{REPLACEMENT CHARACTER}nior"
+
+
+def made_up_pages(spark, n_pages):
+    """Made up for the tests: pages of 100 kB with one card each, all in one task."""
+    card = '<div class="informacoes-header"><a class="link-detalhes-vaga">dados {}</a><span class="emprVaga">c</span>'
+    page = {"run_id": 1, "source": "s", "status": 200, "fetched_at": at("2019-03-01")}
+    rows = [{**page, "page_id": key, "html": card.format(key) + "x" * 100_000} for key in range(n_pages)]
+    return frame(spark, "listing_pages", rows).coalesce(1)
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """The most pages that the parser was `given`, and that it `returned`, in one batch."""
+
+    class Greatest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, first, second):
+            return max(first, second)
+
+    given, returned = (spark.sparkContext.accumulator(0, Greatest()) for _ in range(2))
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def noted(batches, greatest):
+        for batch in batches:
+            greatest.add(len(batch))
+            yield batch
+
+    def watched(pages, parse, schema):
+        return map_in_arrow(pages, lambda batches: noted(parse(noted(batches, given)), returned), schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", watched)
+    return SimpleNamespace(given=given, returned=returned)
+
+
+def test_a_large_batch_of_pages_is_parsed_a_few_at_a_time(spark, batch_sizes):
+    cards = extraction.extract_cards(made_up_pages(spark, 60)).collect()
+    assert sorted((card.page_id, card.title) for card in cards) == [(key, f"dados {key}") for key in range(60)]
+    assert 0 < batch_sizes.returned.value <= 12
+
+
+def test_the_health_report_hands_python_few_pages_at_a_time(spark, batch_sizes):
+    (day,) = crawl_health.health_daily(made_up_pages(spark, 60)).collect()
+    assert (day.n_pages, day.n_cards, day.n_no_title) == (60, 60, 0)
+    assert 0 < batch_sizes.given.value <= 12
