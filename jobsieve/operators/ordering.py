@@ -9,17 +9,20 @@ Every `order` must be total: no two rows of a group may tie in it.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.bits import row_in_partition
-from jobsieve.operators.joins import hot_keys
+from jobsieve.operators.joins import task_count
 from jobsieve.sources.scratch import materialize
 
 # Up to this many top rows are brought together in one task. For more, all rows are numbered in slices.
 MAX_GATHERED_ROWS = 100_000
+# Spark sizes tasks by compressed bytes, which says little about the memory that sorting repetitive rows takes.
+ROWS_PER_TASK = 200_000
 
 
 class Numbered(NamedTuple):
@@ -87,7 +90,7 @@ def stretches(
     Rows are ordered by `time`, then `tie_breaker`; none of these columns may be null, and exact copies
     count once. The result has `by`, `stretch_no` (from 1 in each group), `value`, `n_rows`,
     `started_at`, `ended_at`, `followed_at` (the next stretch's start, if any) and the aggregates.
-    Groups that fit a task take one shuffle, and only the others are sliced.
+    Groups that fit a task take one shuffle, and only the others are sliced. More rows get more tasks, not larger ones.
     """
 
     def marked(rows: DataFrame, part: Sequence[str]) -> DataFrame:
@@ -106,13 +109,18 @@ def stretches(
             *aggregates,
         )
 
-    hot = list(hot_keys(frame, by))
-    is_hot = F.xxhash64(*by).isin(hot)
-    whole_groups = summed(marked(frame.where(~is_hot).repartition(*by).distinct(), by))
+    sizes = materialize(frame.groupBy(F.xxhash64(*by).alias("key")).count())
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    n_tasks = _tasks_for(frame, n_rows)
+    # There are fewer of these than tasks.
+    hot = dict(sizes.where(F.col("count") > n_rows / n_tasks).collect())
+    is_hot = F.xxhash64(*by).isin(list(hot))
+    whole_groups = summed(marked(frame.where(~is_hot).repartition(n_tasks, *by).distinct(), by))
     if not hot:
         return whole_groups
-    part = [*by, "_slice"]
-    rows = materialize(marked(_sliced(frame.where(is_hot).distinct(), [*by, time, tie_breaker]), part))
+    part, order, n_slices = [*by, "_slice"], [*by, time, tie_breaker], _tasks_for(frame, sum(hot.values()))
+    sliced = _sliced(frame.where(is_hot).repartition(n_slices, *order).distinct(), order, n_slices)
+    rows = materialize(marked(sliced.repartitionById(n_slices, "_slice"), part))
     # Only a slice's first and last group can reach beyond it, so there are two seams per slice at most.
     stitched = rows.join(F.broadcast(_seams(rows, by, time, value)), part, "left").withColumns(
         {
@@ -147,6 +155,11 @@ def _seams(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFra
     )
 
 
-def _sliced(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _tasks_for(frame: DataFrame, n_rows: int) -> int:
+    return max(task_count(frame), ceil(n_rows / ROWS_PER_TASK))
+
+
+def _sliced(frame: DataFrame, order: Sequence[Column | str], n_slices: int | None = None) -> DataFrame:
     """Rows with their `_slice`. Each execution picks new ranges, so callers materialize the result."""
-    return frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    ranges = frame.repartitionByRange(n_slices, *order) if n_slices else frame.repartitionByRange(*order)
+    return ranges.withColumn("_slice", F.spark_partition_id())

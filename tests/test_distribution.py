@@ -55,6 +55,21 @@ def test_stretches_reach_across_slices(skewed, as_if_large):
     assert sorted(map(tuple, ordering.stretches(skewed, ["key"], "time", "id", "value").collect())) == expected
 
 
+def test_stretches_of_more_rows_take_more_tasks_and_not_larger_ones(skewed, monkeypatch):
+    expected, written = rows_of(ordering.stretches(skewed, ["key"], "time", "id", "value")), []
+
+    def recorded(rows):
+        written.append(scratch.materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(ordering, "materialize", recorded)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 500)
+    assert_same_rows(rows_of(ordering.stretches(skewed, ["key"], "time", "id", "value")), expected)
+    assert max(size for _, size in written[-1].groupBy("_slice").count().collect()) < 1000
+    small_groups = ordering.stretches(skewed.withColumn("key", F.col("id") % 1000), ["key"], "time", "id", "value")
+    assert max(size for _, size in small_groups.groupBy(F.spark_partition_id()).sum("n_rows").collect()) < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed, as_if_large, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(1)))
