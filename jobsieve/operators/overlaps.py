@@ -6,6 +6,7 @@ and a join back do that in linear time, however many sets share a subset.
 
 The rare sets that have too many such subsets are compared with those that share several of their rarest
 words (prefix filtering with longer prefixes; Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+Rarity is judged among those long sets alone: their boilerplate is rare in the whole table, yet all of them share it.
 """
 
 from fractions import Fraction
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.bits import one_bit
 from jobsieve.functions.vectorized import chunks, count_subsets, promising_subsets
-from jobsieve.operators.joins import lookup_join, spread_out
+from jobsieve.operators.joins import lookup_join, measured, spread_out
 from jobsieve.sources.scratch import materialize
 
 # Results depend on none of these. A set with more subsets goes the way of prefix filtering.
@@ -47,10 +48,9 @@ def offers_to_cores(cores: DataFrame, threshold: Fraction, max_subsets: int) ->
     return (
         own.unionByName(_by_subsets(cores, threshold, largest))
         .unionByName(_by_rare_words(cores, threshold, largest))
-        .groupBy(*CORE_KEY, "shared", "partner_size")
-        .agg(F.max("size").alias("size"), *best_owners())
         .where(reaches(F.col("shared"), F.col("size") + F.col("partner_size") - F.col("shared"), threshold))
-        .drop("size")
+        .groupBy(*CORE_KEY, "shared", "partner_size")
+        .agg(*best_owners())
     )
 
 
@@ -130,7 +130,7 @@ def _by_rare_words(cores: DataFrame, threshold: Fraction, largest: int) -> DataF
     sets of one size with equal rests are one *stub* there. Few sets meet under a head of rare words, and
     under one of boilerplate their rests are boilerplate too, so that a crowd of them has few stubs.
     """
-    listed = materialize(_shared_heads(cores, threshold, largest))
+    listed = materialize(_shared_heads(_ranked_among_long(cores, threshold, largest), threshold, largest))
     stubs = materialize(listed.groupBy(*_SUBSET_KEY, "size", "rest", "left", "is_long").agg(*best_owners()))
     both_sizes = F.col("size") + F.col("partner_size")
     surely_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
@@ -146,6 +146,20 @@ def _by_rare_words(cores: DataFrame, threshold: Fraction, largest: int) -> DataF
     return lookup_join(listed.select(*CORE_KEY, *_SUBSET_KEY), materialize(offers), _SUBSET_KEY).select(_OFFER)
 
 
+def _ranked_among_long(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
+    """The cores that may be similar to a long set, cut to the words that long sets have, the rarest there first."""
+    size, owner = F.col("size"), [*CORE_KEY, "size", *OWNERS]
+    is_enough = reaches(F.size("core"), F.greatest(size, F.lit(largest + 1)), threshold)
+    words = cores.where(is_enough).select(*owner, F.explode("core").alias("word"))
+    counts = measured(words.where(size > largest).groupBy("word").count())
+    return materialize(
+        lookup_join(words, counts, ["word"])
+        .groupBy(*owner)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("core"))
+        .where(is_enough)
+    )
+
+
 def _shared_heads(cores: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
     """The `_heads` under which a set can meet a partner, if one of the two has over `largest` words.
 
@@ -156,10 +170,10 @@ def _shared_heads(cores: DataFrame, threshold: Fraction, largest: int) -> DataFr
     longest_partner = F.floor(size * threshold.denominator / threshold.numerator)
     own_length = _head_length(F.greatest(size, F.lit(largest + 1)), threshold, fewest_shared)
     lengths = F.sequence(_head_length(longest_partner, threshold, fewest_shared), own_length)
-    long_enough = cores.where(F.size("core") >= fewest_shared).withColumn("n_head_words", F.explode(lengths))
     heads = (
-        _heads(long_enough, threshold, LONG_HEAD_WORDS)
+        _heads(cores.withColumn("n_head_words", F.explode(lengths)), threshold, LONG_HEAD_WORDS)
         .withColumnRenamed("shared", "left")
+        .where((size > largest) | reaches(left, size + (largest + 1) - left, threshold))
         .withColumn("is_long", (size > largest) & (F.col("n_head_words") == own_length))
     )
     meetings = materialize(

@@ -104,6 +104,24 @@ def test_long_titles_from_one_template_are_not_compared_in_all_pairs(spark, monk
     assert counts[0] < 10 * len(jobs)
 
 
+def test_boilerplate_that_only_long_titles_have_does_not_pair_them_all(spark, monkeypatch):
+    random, candidate_pairs, counts = Random(8), overlaps._candidate_pairs, []
+    boilerplate, words = [f"b{number}" for number in range(40)], [f"w{number}" for number in range(50)]
+    n_long = 80
+    # The short titles make each ordinary word commoner than the boilerplate.
+    titles = [random.sample(words, 8) + boilerplate * (key < n_long) for key in range(1000)]
+    jobs = [job(key, " ".join(title), f"company {key % 7}") for key, title in enumerate(titles)]
+
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlaps, "_candidate_pairs", counted)
+    assert_best_recommendations(rows_of(similarity.similar_jobs(frame(spark, "jobs", jobs))), jobs)
+    assert counts[0] < 150 * n_long
+
+
 def test_recommendations_do_not_depend_on_chunks_or_salts(spark, variants, as_if_large, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(overlaps, "SUBSETS_PER_CHUNK", 1)
