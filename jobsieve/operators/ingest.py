@@ -16,10 +16,9 @@ from jobsieve.functions.markup import CardLayout
 from jobsieve.functions.text import job_hash
 from jobsieve.functions.times import whole_seconds
 from jobsieve.operators.cards import screen_cards, screened_as, with_links
-from jobsieve.operators.extraction import JOB_CARD_LAYOUT, cards_of_pages
+from jobsieve.operators.extraction import JOB_CARD_LAYOUT, cards_of_pages, materialize_parsed
 from jobsieve.operators.ordering import running_total
 from jobsieve.sources.inserts import PendingInsert
-from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import JobStore
 
 # The columns that identify a card, and give the crawl order that decides which sighting is stored.
@@ -114,7 +113,7 @@ def save_pages(
 ) -> DataFrame:
     """`save_cards` for the cards on captured result pages."""
     candidates = _screen_pages(pages, runs, layout).where(screened_as("candidate"))
-    return _prepare_candidates(store, materialize(candidates, store.spark), boards, PAGE_CARD_ORDER).commit()
+    return _prepare_candidates(store, materialize_parsed(candidates, store.spark), boards, PAGE_CARD_ORDER).commit()
 
 
 def ingest_pages(
@@ -170,7 +169,7 @@ def _screen_pages(pages: DataFrame, runs: DataFrame, layout: CardLayout) -> Data
 def _prepare_and_account(store: JobStore, screened: DataFrame, boards: DataFrame, key: Sequence[str]) -> PendingIngest:
     """Cards other than candidates are only counted, so they are written down without their values."""
     narrowed = screened.withColumns({name: F.when(screened_as("candidate"), F.col(name)) for name in _JOB_VALUES})
-    screened = materialize(narrowed, store.spark)
+    screened = materialize_parsed(narrowed, store.spark)
     return PendingIngest(screened, _prepare_candidates(store, screened, boards, key), key)
 
 

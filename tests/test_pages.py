@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsieve import api
 from jobsieve.operators import crawl_health, extraction
+from jobsieve.operators.ingest import ingest_pages, save_pages
 from jobsieve.plans import crawl, ingest, streams
 from jobsieve.sources.store import JobStore, read_jobs
 from tests import brute_force
@@ -191,3 +192,12 @@ def test_the_health_report_hands_python_few_pages_at_a_time(spark, batch_sizes):
     (day,) = crawl_health.health_daily(made_up_pages(spark, 60)).collect()
     assert (day.n_pages, day.n_cards, day.n_no_title) == (60, 60, 0)
     assert 0 < batch_sizes.given.value <= 12
+
+
+@pytest.mark.parametrize("save", [ingest_pages, save_pages])
+def test_an_ingest_hands_python_few_pages_at_a_time(spark, tmp_path, batch_sizes, save):
+    store = JobStore.create(spark, tmp_path)
+    runs = frame(spark, "crawl_runs", [{"run_id": 1, "source": "s", "keywords": ["dados"]}])
+    save(store, made_up_pages(spark, 60), runs, frame(spark, "boards", [{"source": "s", "base_url": "b"}]))
+    assert store.count() == 60
+    assert 0 < batch_sizes.given.value <= 12
