@@ -55,6 +55,11 @@ def job_hash(source: Column | str, title: Column | str, company: Column | str) -
     return hash_of_folded(source, folded(title), folded(company))
 
 
+def packed_hash(digest: str) -> Column:
+    """The 16 bytes that a job hash spells, which are half as much to shuffle. Null for any other text."""
+    return F.when(F.col(digest).rlike(r"\A[0-9a-f]{32}\z"), F.unhex(digest))
+
+
 def words(text: Column | str) -> Column:
     """The longest runs of word characters, in order and with repeats."""
     return F.regexp_extract_all(text, F.lit(f"{WORD_CHAR}+"), 0)

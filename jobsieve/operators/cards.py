@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches_any, matching_keywords, usable_keywords
 from jobsieve.functions.links import absolute_link
-from jobsieve.functions.text import WHITE_SPACE_CLASS, cleaned, hash_of_folded
+from jobsieve.functions.text import WHITE_SPACE_CLASS, cleaned, hash_of_folded, packed_hash
 from jobsieve.operators.joins import fits_broadcast, lookup_join
 from jobsieve.operators.ordering import first_per_group, top_rows
-from jobsieve.sources.lookups import not_stored, stored_among
+from jobsieve.sources.lookups import is_bulk, not_stored, stored_among
 from jobsieve.sources.scratch import materialize
 
 # Placeholders for a missing title and a missing company. A card that shows one is incomplete.
@@ -110,12 +110,14 @@ def find_in_store(cards: DataFrame, stored: DataFrame) -> DataFrame:
     """For each complete card, whether its job is stored, and under which id."""
     hashed = complete_cards(cards).select("seq", "job_hash")
     ids = stored.select("job_hash", F.col("id").alias("job_id"))
-    if not fits_broadcast(ids):
+    if not fits_broadcast(ids) and not is_bulk(cards, ids):
         # The store is asked for each hash once, so a job on a great many cards does not weigh on its bucket.
         hashed = materialize(hashed)
         ids = materialize(stored_among(ids, materialize(hashed.select("job_hash").distinct())))
-    found = lookup_join(hashed.distinct(), ids, ["job_hash"], "left", count_on=hashed)
-    return found.select("seq", "job_hash", F.col("job_id").isNotNull().alias("is_stored"), "job_id")
+    asked = hashed.withColumn("job_hash", F.unhex("job_hash"))
+    found = lookup_join(asked, ids.withColumn("job_hash", packed_hash("job_hash")), ["job_hash"], "left", distinct=True)
+    spelled = F.lower(F.hex("job_hash")).alias("job_hash")
+    return found.select("seq", spelled, F.col("job_id").isNotNull().alias("is_stored"), "job_id")
 
 
 def card_outcomes(cards: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def prepare_submissions(
     offers = submissions.where(is_valid_submission()).select(
         key, "source", "title", "company", "link", time, job_hash("source", "title", "company").alias("job_hash")
     )
-    return store.prepare_insert(with_insert_times(offers, time), [key])
+    return store.prepare_insert(with_insert_times(offers, time), [key], count_on=submissions)
 
 
 def with_insert_times(jobs: DataFrame, time: Column | str) -> DataFrame:
@@ -170,9 +170,13 @@ def _prepare_and_account(store: JobStore, screened: DataFrame, boards: DataFrame
     """Cards other than candidates are only counted, so they are written down without their values."""
     narrowed = screened.withColumns({name: F.when(screened_as("candidate"), F.col(name)) for name in _JOB_VALUES})
     screened = materialize_parsed(narrowed, store.spark)
-    return PendingIngest(screened, _prepare_candidates(store, screened, boards, key), key)
+    candidates = screened.where(screened_as("candidate"))
+    return PendingIngest(screened, _prepare_candidates(store, screened, boards, key, candidates), key)
 
 
-def _prepare_candidates(store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str]) -> PendingInsert:
+def _prepare_candidates(
+    store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str], count_on: DataFrame | None = None
+) -> PendingInsert:
     candidates = with_links(screened.where(screened_as("candidate")), boards)
-    return store.prepare_insert(with_insert_times(candidates, "fetched_at").drop("screen", "fetched_at"), order)
+    offers = with_insert_times(candidates, "fetched_at").drop("screen", "fetched_at")
+    return store.prepare_insert(offers, order, count_on)

@@ -35,25 +35,28 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     count_on: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Inner or left join of `rows`, where keys may be hot, to a table with few rows per key.
 
     Spark broadcasts a lookup table that is small. Otherwise the keys are counted first. A key with
     more rows than an average task is dealt over as many tasks as it needs, and only its lookup rows
     are repeated. If `rows` is costly to compute, `count_on` is a cheap frame with the same keys.
+    With `distinct`, copies among the rows are dropped in the join's own shuffle.
     """
     keys = list(keys)
     loads = {} if fits_broadcast(lookup) else hot_keys(rows if count_on is None else count_on, keys)
     if not loads:
-        return rows.join(lookup, keys, how)
+        return (_distinct_by(rows, keys) if distinct else rows).join(lookup, keys, how)
     salts = F.broadcast(_salts(rows.sparkSession, loads))
     is_hot, n_salts = F.xxhash64(*keys) == F.col("_hot_key"), F.coalesce("_n_salts", F.lit(1))
     # Unlike a random number, this salt is the same when a lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    salt = F.pmod(F.hash(F.lit(0) if distinct else F.spark_partition_id(), *rows.columns), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     dealt = rows.join(salts, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
     repeated = lookup.join(salts, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    keys.append("_salt")
+    return (_distinct_by(dealt, keys) if distinct else dealt).join(repeated, keys, how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
@@ -74,6 +77,10 @@ def task_count(frame: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def _distinct_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(*keys).distinct()
+
+
 def _salts(spark: SparkSession, loads: dict[int, float]) -> DataFrame:
     """Hot keys are cut into quarters of a task, since hashing may put several parts into one."""
     entries = json.dumps([{"_hot_key": key, "_n_salts": int(4 * load)} for key, load in loads.items()])

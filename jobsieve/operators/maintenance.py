@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.text import cleaned, folded, hash_of_folded
 from jobsieve.functions.times import whole_seconds
 from jobsieve.operators.cards import complete_cards, with_links
-from jobsieve.operators.joins import lookup_join
+from jobsieve.operators.joins import lookup_join, measured
 from jobsieve.operators.vocabulary import match_vocabulary, vocabulary
 from jobsieve.sources.lookups import not_stored
 from jobsieve.sources.schemas import JOB_COLUMNS, require_jobs_schema
@@ -43,9 +43,9 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     changes = materialize(
         peer.withColumnRenamed("id", "peer_id").join(known, "job_hash", "left").where(is_added | is_earlier)
     )
-    added = store.prepare_insert(changes.where(is_added).drop("id", "own_time"), ["peer_id"])
+    added = store.prepare_insert(changes.where(is_added).drop("id", "own_time"), ["peer_id"], count_on=changes)
     replaced = changes.where(~is_added).select(JOB_COLUMNS)
-    outdated = replaced.select("id")
+    outdated = measured(replaced.select("id"))
     store.rewrite(outdated, lambda jobs: jobs.join(outdated, "id", "left_anti").unionByName(replaced), added)
     actions = changes.select("job_hash", F.when(is_added, "added").otherwise("replaced").alias("action"))
     return store.read().join(actions, "job_hash", "left").fillna("kept", "action").select(*JOB_COLUMNS, "action")

@@ -7,13 +7,14 @@ then corrected from a summary whose size depends on the number of slices, not of
 Every `order` must be total: no two rows of a group may tie in it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobsieve.functions.bits import row_in_partition
 from jobsieve.operators.joins import task_count
@@ -41,6 +42,32 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, star
     return Numbered(sliced.select((slice_start + F.col("_row")).alias(name), *frame.columns), sum(sizes.values()))
 
 
+def number_lazily(frame: DataFrame, descending: Mapping[str, bool], name: str) -> DataFrame:
+    """`number_rows` from 1 without writing the rows down, so that each reader sorts only the columns it uses.
+
+    The frame must give the same rows each time it is read. `descending` names the columns of the order,
+    which hold texts or whole numbers, and tells the direction of each. Null is the smallest value.
+    """
+    order = [F.desc(key) if is_descending else F.asc(key) for key, is_descending in descending.items()]
+    keys = frame.select(*descending)
+    first_key = F.max(F.when(F.col("_row") == 0, F.to_json(F.struct(*descending)))).alias("first")
+    sliced = _sliced(keys, order, _tasks_for(frame, frame.count())).sortWithinPartitions(*order)
+    summary = sliced.withColumn("_row", row_in_partition()).groupBy("_slice").agg(first_key, F.count("*").alias("size"))
+    slices = sorted(summary.collect())
+    bounds = F.from_json(F.lit(f"[{','.join(row.first for row in slices)}]"), ArrayType(keys.schema))
+    offsets = F.expr(f"array({', '.join(f'{n}L' for n in accumulate((row.size for row in slices), initial=0))})")
+    # A binary search for the last slice that does not start after the row.
+    rows, found = frame.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for power in reversed(range(len(slices[1:]).bit_length())):
+        tried = found + (1 << power)
+        bound = F.get(bounds, tried)
+        sides = [(F.col(key), bound[key]) if descending[key] else (bound[key], F.col(key)) for key in descending]
+        low, high = (F.struct(*(value.alias(key) for value, key in zip(side, descending))) for side in zip(*sides))
+        rows = rows.withColumn("_slice", F.when((tried < len(slices)) & (low <= high), tried).otherwise(found))
+    number = offsets[found] + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return rows.repartitionById(max(len(slices), 1), "_slice").select(number.alias(name), *frame.columns)
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows, with their `place` from 1."""
     if limit > MAX_GATHERED_ROWS:

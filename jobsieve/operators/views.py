@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.links import shown_link
 from jobsieve.functions.search import contains_text
 from jobsieve.functions.times import LOCAL_ZONE, instant, one_day_before, time_text
-from jobsieve.operators.ordering import Numbered, number_rows, top_rows
+from jobsieve.operators.ordering import Numbered, number_lazily, number_rows, top_rows
 from jobsieve.sources.layout import Selection
 
 TOP_COMPANIES = 10
@@ -39,10 +39,9 @@ def list_jobs(jobs: DataFrame, limit: int | None = None, zone: str = LOCAL_ZONE)
     A missing, zero or negative limit means all jobs.
     """
     listing = listing_view(jobs, zone).withColumn("link", shown_link(F.col("link")))
-    order = newest_first("created_local")
     if limit is None or limit <= 0:
-        return number_rows(listing, order, "place").rows
-    return top_rows(listing, order, limit).withColumn("place", F.col("place").cast("long"))
+        return number_lazily(listing, {"created_local": True, "id": False}, "place")
+    return top_rows(listing, newest_first("created_local"), limit).withColumn("place", F.col("place").cast("long"))
 
 
 def preview(jobs: DataFrame, limit: int = PREVIEW_ROWS, zone: str = LOCAL_ZONE) -> DataFrame:

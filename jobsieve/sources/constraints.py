@@ -17,7 +17,7 @@ def has_required_texts() -> Column:
 
 def keeps_keys(changed: DataFrame, before: DataFrame) -> bool:
     """Whether each changed row is a different one of the rows before it, and has lost no required text."""
-    after, earlier = (rows.select("id", "job_hash", has_required_texts()) for rows in (changed, before))
+    after, earlier = (rows.select("id", F.xxhash64("job_hash"), has_required_texts()) for rows in (changed, before))
     return after.exceptAll(earlier).isEmpty()
 
 

@@ -20,13 +20,13 @@ class PendingInsert:
 
     `rows` are those `count` jobs with the ids that they are to get, and `stored_before` the jobs that they are new
     to. `order` tells which offer came first, and ids count up in that order without gaps. A job whose first offer
-    lacks a source, title, company or hash is left out.
+    lacks a source, title, company or hash is left out. For `count_on`, see `not_stored`.
     """
 
-    def __init__(self, store: JobStore, offers: DataFrame, order: Sequence[str]):
+    def __init__(self, store: JobStore, offers: DataFrame, order: Sequence[str], count_on: DataFrame | None = None):
         self.store, self._order = store, order
         self._firsts = first_per_group(offers, "job_hash", order)
-        self._check(self._firsts)
+        self._check(self._firsts, count_on=count_on)
 
     @property
     def rows(self) -> DataFrame:
@@ -54,8 +54,8 @@ class PendingInsert:
             added = self.store.added_since(self._base)
             self._check(self.rows.drop("id") if added else self._firsts, added)
 
-    def _check(self, offers: DataFrame, unchecked: DataFrame | None = None) -> None:
+    def _check(self, offers: DataFrame, unchecked: DataFrame | None = None, count_on: DataFrame | None = None) -> None:
         stored = self.store.read()
-        new_jobs = not_stored(offers, unchecked or stored).where(has_required_texts())
+        new_jobs = not_stored(offers, unchecked or stored, count_on).where(has_required_texts())
         self._new_jobs = number_rows(new_jobs, self._order, "id", start=self.store.last_id + 1)
         self._base, self.stored_before = self.store.version, stored

@@ -44,6 +44,8 @@ _BLOOM_FILTER = {
     "parquet.bloom.filter.max.bytes": 2 << 20,
     "parquet.bloom.filter.candidates.number#job_hash": 12,
 }
+# Unlike Spark's default codec, Zstandard halves the hexadecimal hashes.
+_FILE_OPTIONS = {"compression": "zstd", **_BLOOM_FILTER}
 
 
 class Selection(NamedTuple):
@@ -85,12 +87,12 @@ def write_batch(jobs: DataFrame, batch: Location, n_buckets: int | None) -> None
     jobs = jobs.select(JOB_COLUMNS)
     require_jobs_schema(jobs.schema)
     if n_buckets is None:
-        jobs.write.options(**_BLOOM_FILTER).parquet((batch / MIXED_FOLDER).path)
+        jobs.write.options(**_FILE_OPTIONS).parquet((batch / MIXED_FOLDER).path)
         return
     places = {"source_group": F.expr(SOURCE_GROUP.format("source")), "month": _month(F.col("created_at"))}
     # One task per bucket gives one file per folder and bucket.
     dealt = jobs.repartitionById(n_buckets, F.pmod(F.hash("job_hash"), n_buckets))
-    writer = dealt.withColumns(places).write.options(**_BLOOM_FILTER).partitionBy(*places)
+    writer = dealt.withColumns(places).write.options(**_FILE_OPTIONS).partitionBy(*places)
     # Spark writes buckets only for a table. This one is external, so dropping its name leaves the files.
     table = f"jobsieve_batch_{uuid.uuid4().hex}"
     try:

@@ -1,4 +1,4 @@
-"""Finding job hashes and ids among the stored jobs, without shuffling the store."""
+"""Finding job hashes and ids among the stored jobs, without shuffling the store for a small batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,15 +7,25 @@ from jobsieve.operators.joins import estimated_bytes, fits_broadcast, spread_out
 from jobsieve.sources.scratch import materialize
 
 MAX_LISTED_HASHES = 1000
+# From this share of the store on, setting a batch aside to look it up moves more than the store's hashes weigh.
+BULK_SHARE = 1 / 16
 
 # A batch whose hashes take up to this much is no burden for the tasks of even the fewest buckets.
 _LIGHT_BATCH_BYTES = 256 << 20
 
 
-def not_stored(jobs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of jobs that each have their own `job_hash`, those whose hash the store lacks."""
+def is_bulk(batch: DataFrame, stored: DataFrame) -> bool:
+    """Whether a batch has so many rows that it is best joined with the store directly."""
+    return batch.count() >= BULK_SHARE * stored.count()
+
+
+def not_stored(jobs: DataFrame, stored: DataFrame, count_on: DataFrame | None = None) -> DataFrame:
+    """Of jobs that each have their own `job_hash`, those whose hash the store lacks.
+
+    `count_on` is a frame of about as many rows that is cheap to count, by which a bulk load is recognised.
+    """
     hashes = stored.select("job_hash")
-    if not fits_broadcast(hashes):
+    if not fits_broadcast(hashes) and (count_on is None or not is_bulk(count_on, hashes)):
         jobs = materialize(jobs)
         hashes = stored_among(hashes, jobs)
     # An anti join would be pushed below the hashing, which would then be done twice.

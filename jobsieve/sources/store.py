@@ -123,9 +123,11 @@ class JobStore:
             self._version = versions.read_version(self._root)
         return change()
 
-    def prepare_insert(self, offers: DataFrame, order: Sequence[str]) -> PendingInsert:
+    def prepare_insert(
+        self, offers: DataFrame, order: Sequence[str], count_on: DataFrame | None = None
+    ) -> PendingInsert:
         """Find and number the new jobs among offers that have all stored columns but `id`, and any others."""
-        return PendingInsert(self, offers, order)
+        return PendingInsert(self, offers, order, count_on)
 
     def added_since(self, earlier: Version) -> DataFrame | None:
         """The jobs that have come since an earlier version, or None if the store has changed in any other way."""
@@ -216,9 +218,9 @@ class JobStore:
         """Write the changed rows of these files, and return what stays of this version."""
         stored, is_replaced = self._scan(self._version.batches), F.col("file").isin(files)
         rows = stored.where(is_replaced).drop("file")
-        if not keeps_keys(changed := change(rows), rows):
+        written = draft.write("rewritten", change(rows), self._version.n_buckets)
+        if not keeps_keys(scan_batches(self._root, [written.path], None), rows):
             raise StoreError("a rewrite may not repeat jobs, change their keys or empty a required field")
-        draft.write("rewritten", changed, self._version.n_buckets)
         in_use = set(map(versions.batch_of_file, _file_keys(stored.where(~is_replaced))))
         spent = [batch for batch in self._version.batches if versions.batch_name(batch) not in in_use]
         return self._version._replace(replaced_files=[*self._version.replaced_files, *files]).without(spent)

@@ -76,10 +76,11 @@ class Draft:
     def __init__(self, root: Location, folder: OwnFolder):
         self._root, self._folder, self._names = root, folder, []
 
-    def write(self, kind: str, jobs: DataFrame, n_buckets: int | None) -> None:
-        """Add a batch. Followers of the store get the jobs of the kind 'added', and no others."""
+    def write(self, kind: str, jobs: DataFrame, n_buckets: int | None) -> Location:
+        """Add a batch and return its folder. Followers of the store get the jobs of the kind 'added', and no others."""
         self._names.append(f"batch={kind}-{uuid.uuid4().hex}")
         write_batch(jobs, self._folder / self._names[-1], n_buckets)
+        return self._folder / self._names[-1]
 
     def publish(self, kept: Version, receipt: tuple[str, int] | None = None) -> Version:
         """Follow the version `kept` with one that also has these batches. Raises `FileExistsError` if overtaken."""

@@ -40,6 +40,16 @@ def test_numbering_equals_one_global_window(skewed, as_if_large):
     assert_same_rows(rows_of(numbered.rows), rows_of(skewed.select(number.alias("n"), "*")))
 
 
+@pytest.mark.parametrize("is_descending", [True, False])
+def test_lazy_numbering_equals_one_global_window(skewed, as_if_large, monkeypatch, is_descending):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1500)
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)).cast("string"))
+    numbered = ordering.number_lazily(rows, {"key": is_descending, "id": False}, "n")
+    number = F.row_number().over(Window.orderBy(F.desc("key") if is_descending else "key", "id"))
+    assert_same_rows(rows_of(numbered), rows_of(rows.select(number.alias("n"), "*")))
+    assert largest_task_share(numbered) < 0.15
+
+
 def test_running_totals_equal_one_window_per_key(skewed, as_if_large):
     expected = skewed.withColumn("total", F.sum("time").over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(rows_of(ordering.running_total(skewed, ["key"], ["id"], "time", "total")), rows_of(expected))
@@ -79,6 +89,13 @@ def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed,
     assert largest_task_share(joined) < 0.3 < 0.5 <= largest_task_share(plain)
 
 
+def test_copies_of_a_hot_key_are_dropped_in_the_join(spark, skewed, as_if_large):
+    lookup = spark.range(80).select(F.col("id").alias("key"), F.col("id").alias("found"))
+    joined = joins.lookup_join(skewed.union(skewed), lookup, ["key"], "left", distinct=True)
+    assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", "left")))
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_small_batch_does_not_shuffle_a_large_store(spark, large_sample_dir, set_conf):
     stored = Tables(spark, large_sample_dir).read("jobs")
     batch = spark.createDataFrame([(stored.first().job_hash,), ("new",)], "job_hash string")
