@@ -44,8 +44,11 @@ def insert_jobs(spark: SparkSession, store_location: str, submissions: DataFrame
     return ingest.insert_jobs(JobStore.create(spark, store_location), submissions)
 
 
-def jobs_exist(spark: SparkSession, store_location: str, raw_cards: DataFrame) -> DataFrame:
-    """For each complete card, whether its job is in the store, and under which id."""
+def jobs_exist(spark: SparkSession, store_location: str, raw_cards: DataFrame | cards.HashedCards) -> DataFrame:
+    """For each complete card, whether its job is in the store, and under which id.
+
+    To ask about the same cards more than once, pass them through `cards.hash_cards` first.
+    """
     return cards.find_in_store(raw_cards, read_jobs(spark, store_location))
 
 

@@ -5,7 +5,9 @@ Functions that add columns keep such copies, and each result drops them only if
 cards, after narrowing the rows to what it needs.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import matches_any, matching_keywords, usable_keywords
@@ -21,6 +23,13 @@ MISSING_TITLE = "Não encontrado"
 MISSING_COMPANY = "Não informado"
 
 
+class HashedCards(NamedTuple):
+    """The `seq` and `job_hash` of complete cards, and how many there are."""
+
+    rows: DataFrame
+    count: int
+
+
 def is_complete() -> Column:
     """Whether a raw card was read without error and has a title and a company, even empty ones."""
     has_fields = _is_present("title_raw", MISSING_TITLE) & _is_present("company_raw", MISSING_COMPANY)
@@ -106,11 +115,18 @@ def first_sightings(cards: DataFrame) -> DataFrame:
     return first.select(*sightings.columns, "n_cards")
 
 
-def find_in_store(cards: DataFrame, stored: DataFrame) -> DataFrame:
+def hash_cards(cards: DataFrame) -> HashedCards:
+    """Clean, hash and count raw cards once, for looking them up in several stores or versions."""
+    written = Observation()
+    rows = materialize(_hashes(cards).observe(written, F.count("*").alias("n_cards")))
+    return HashedCards(rows, written.get["n_cards"])
+
+
+def find_in_store(cards: DataFrame | HashedCards, stored: DataFrame) -> DataFrame:
     """For each complete card, whether its job is stored, and under which id."""
-    hashed = complete_cards(cards).select("seq", "job_hash")
+    hashed, count_on = cards if isinstance(cards, HashedCards) else (_hashes(cards), cards)
     ids = stored.select("job_hash", F.col("id").alias("job_id"))
-    if not fits_broadcast(ids) and not is_bulk(cards, ids):
+    if not fits_broadcast(ids) and not is_bulk(count_on, ids):
         # The store is asked for each hash once, so a job on a great many cards does not weigh on its bucket.
         hashed = materialize(hashed)
         ids = materialize(stored_among(ids, materialize(hashed.select("job_hash").distinct())))
@@ -142,6 +158,10 @@ def top_hiring_companies(cards: DataFrame, runs: DataFrame, limit: int = 10) ->
     return top_rows(counts, [F.desc("n_jobs"), "company"], limit)
 
 
+def _hashes(cards: DataFrame) -> DataFrame:
+    return complete_cards(cards).select("seq", "job_hash")
+
+
 def _is_present(raw: str, placeholder: str) -> Column:
     """Whether a raw text is neither null nor, once cleaned, the placeholder."""
     parts, space = placeholder.split(), WHITE_SPACE_CLASS

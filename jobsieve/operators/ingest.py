@@ -8,7 +8,7 @@ that two of them find is saved by one and a duplicate for the other.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobsieve.functions.keywords import usable_keywords
@@ -169,14 +169,15 @@ def _screen_pages(pages: DataFrame, runs: DataFrame, layout: CardLayout) -> Data
 def _prepare_and_account(store: JobStore, screened: DataFrame, boards: DataFrame, key: Sequence[str]) -> PendingIngest:
     """Cards other than candidates are only counted, so they are written down without their values."""
     narrowed = screened.withColumns({name: F.when(screened_as("candidate"), F.col(name)) for name in _JOB_VALUES})
-    screened = materialize_parsed(narrowed, store.spark)
-    candidates = screened.where(screened_as("candidate"))
-    return PendingIngest(screened, _prepare_candidates(store, screened, boards, key, candidates), key)
+    written = Observation()
+    counted = narrowed.observe(written, F.count_if(screened_as("candidate")).alias("n_candidates"))
+    screened = materialize_parsed(counted, store.spark)
+    return PendingIngest(screened, _prepare_candidates(store, screened, boards, key, written.get["n_candidates"]), key)
 
 
 def _prepare_candidates(
-    store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str], count_on: DataFrame | None = None
+    store: JobStore, screened: DataFrame, boards: DataFrame, order: Sequence[str], n_candidates: int | None = None
 ) -> PendingInsert:
     candidates = with_links(screened.where(screened_as("candidate")), boards)
     offers = with_insert_times(candidates, "fetched_at").drop("screen", "fetched_at")
-    return store.prepare_insert(offers, order, count_on)
+    return store.prepare_insert(offers, order, n_candidates)

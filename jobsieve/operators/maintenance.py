@@ -37,6 +37,8 @@ def merge_stores(store: JobStore, peer: DataFrame) -> DataFrame:
     peer's earlier sighting under its old id, or 'kept'. A null time counts as later than any other.
     """
     require_jobs_schema(peer.schema)
+    # A merge worked out on an outdated version could not be published, and would be done all over again.
+    store.move_on()
     known = store.read().select("job_hash", "id", F.col("created_at").alias("own_time"))
     is_added = F.col("id").isNull()
     is_earlier = F.coalesce(F.col("created_at") < F.col("own_time"), F.col("created_at").isNotNull())

@@ -3,11 +3,12 @@
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve import api
 from jobsieve.operators import companies, exports, maintenance
+from jobsieve.operators.cards import HashedCards, hash_cards
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.scratch import leaves_only_result, scratch_path
 from jobsieve.sources.store import JobStore, read_jobs
@@ -27,35 +28,38 @@ def crawl_and_browse(spark: SparkSession, data_dir: str) -> DataFrame:
         "merged": lambda: maintenance.merge_stores(JobStore.open(spark, location), tables.read("peer_jobs")),
         "cleared": lambda: JobStore.open(spark, location).clear(),
     }
-    overviews = []
+    cards, overviews = hash_cards(tables.spread("job_cards")), []
     for stage, change in changes.items():
         change()
-        seen = _overview(spark, location, tables.spread("job_cards"), scratch_path(spark, "export"))
+        seen = _overview(spark, location, cards, scratch_path(spark, "export"))
         overviews.append(seen.select(F.lit(stage).alias("stage"), "*"))
     return reduce(DataFrame.union, overviews)
 
 
 @leaves_only_result
-def _overview(spark: SparkSession, location: str, cards: DataFrame, export_folder: str) -> DataFrame:
+def _overview(spark: SparkSession, location: str, cards: HashedCards, export_folder: str) -> DataFrame:
     api.export_csv(spark, location, export_folder)
     summary, listing = api.summary(spark, location, REPORT_TIME), api.latest_jobs(spark, location, limit=None)
 
-    def leading(section: str, column: str) -> DataFrame:
-        return summary.where((F.col("section") == section) & (F.col("place") == 1)).agg(F.max(column))
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count("*"))
-
-    answers = {
-        "n_jobs": leading("total", "n_jobs"),
-        "n_last_24h": leading("last_24h", "n_jobs"),
-        "top_company": leading("company", "label"),
-        "n_listed": counted(listing),
-        "latest_ids": listing.where("place <= 10").agg(F.sort_array(F.collect_list(F.struct("place", "id")))["id"]),
-        "n_hits": counted(api.search_jobs(spark, location, **SEARCH)),
-        "n_known": counted(api.jobs_exist(spark, location, cards).where("is_stored")),
-        "n_companies": counted(companies.company_spellings(read_jobs(spark, location))),
-        "n_exported": counted(exports.read_export(spark, export_folder)),
-    }
-    rows = reduce(lambda a, b: a.unionByName(b, True), (answer.toDF(name) for name, answer in answers.items()))
-    return rows.agg(*(F.max(name).alias(name) for name in answers))
+    def leading(section: str, column: str) -> Column:
+        return F.max(F.when((F.col("section") == section) & (F.col("place") == 1), F.col(column)))
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.agg(F.count("*").alias(name))
+
+    latest = F.sort_array(F.collect_list(F.when(F.col("place") <= 10, F.struct("place", "id"))))
+    # Each reader's rows go through one aggregate, since every further one would read the store again.
+    answers = [
+        summary.where(F.col("section").isin("total", "last_24h", "company")).agg(
+            leading("total", "n_jobs").alias("n_jobs"),
+            leading("last_24h", "n_jobs").alias("n_last_24h"),
+            leading("company", "label").alias("top_company"),
+        ),
+        listing.agg(F.count("*").alias("n_listed"), latest["id"].alias("latest_ids")),
+        counted(api.search_jobs(spark, location, **SEARCH), "n_hits"),
+        counted(api.jobs_exist(spark, location, cards).where("is_stored"), "n_known"),
+        counted(companies.company_spellings(read_jobs(spark, location)), "n_companies"),
+        counted(exports.read_export(spark, export_folder), "n_exported"),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, True), answers)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))

@@ -54,12 +54,20 @@ def ingest_restart(spark: SparkSession, data_dir: str, interrupted_at: datetime
         store = JobStore.open(spark, location)
         outcome = ingest.ingest_cards(store, handled, tables.read("crawl_runs"), tables.read("boards"))
         stored = store.read().groupBy("source").agg(F.count("*").alias("total"), F.max("id").alias("max_id"))
-        reports.append(outcome.counters("source").join(stored, "source", "full").withColumn("attempt", F.lit(attempt)))
-    attempts = F.explode(F.sequence(F.lit(1), F.lit(len(reports)))).alias("attempt")
-    lines = tables.read("job_cards").select("source").distinct().select(attempts, "source")
+        report = outcome.counters("source").join(stored, "source", "full")
+        reports.append(report.withColumn("reported_by", F.lit(attempt)))
+    # A source with cards in any attempt has a line in all of them. Nothing is counted for a null source.
+    attempts = F.explode(F.sequence(F.lit(1), F.lit(len(reports))))
+    is_own = (F.col("reported_by") == F.col("attempt")) & F.col("source").isNotNull()
     counters = ["saved", "duplicates", "filtered", "errors", "total"]
-    report = lines.join(reduce(DataFrame.unionByName, reports), ["attempt", "source"], "left")
-    return report.fillna(0, counters).select("attempt", "source", *counters, "max_id")
+    figures = (F.max(F.when(is_own, F.col(name))).alias(name) for name in [*counters, "max_id"])
+    lines = (
+        reduce(DataFrame.unionByName, reports)
+        .withColumn("attempt", attempts)
+        .groupBy("attempt", "source")
+        .agg(F.bool_or(F.col("saved").isNotNull()).alias("has_cards"), *figures)
+    )
+    return lines.where("has_cards").fillna(0, counters).select("attempt", "source", *counters, "max_id")
 
 
 def insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

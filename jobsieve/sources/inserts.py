@@ -23,7 +23,9 @@ class PendingInsert:
     lacks a source, title, company or hash is left out. For `count_on`, see `not_stored`.
     """
 
-    def __init__(self, store: JobStore, offers: DataFrame, order: Sequence[str], count_on: DataFrame | None = None):
+    def __init__(
+        self, store: JobStore, offers: DataFrame, order: Sequence[str], count_on: DataFrame | int | None = None
+    ):
         self.store, self._order = store, order
         self._firsts = first_per_group(offers, "job_hash", order)
         self._check(self._firsts, count_on=count_on)
@@ -54,7 +56,9 @@ class PendingInsert:
             added = self.store.added_since(self._base)
             self._check(self.rows.drop("id") if added else self._firsts, added)
 
-    def _check(self, offers: DataFrame, unchecked: DataFrame | None = None, count_on: DataFrame | None = None) -> None:
+    def _check(
+        self, offers: DataFrame, unchecked: DataFrame | None = None, count_on: DataFrame | int | None = None
+    ) -> None:
         stored = self.store.read()
         new_jobs = not_stored(offers, unchecked or stored, count_on).where(has_required_texts())
         self._new_jobs = number_rows(new_jobs, self._order, "id", start=self.store.last_id + 1)

@@ -12,17 +12,22 @@ BULK_SHARE = 1 / 16
 
 # A batch whose hashes take up to this much is no burden for the tasks of even the fewest buckets.
 _LIGHT_BATCH_BYTES = 256 << 20
+_BYTES_PER_HASH = 32
 
 
-def is_bulk(batch: DataFrame, stored: DataFrame) -> bool:
-    """Whether a batch has so many rows that it is best joined with the store directly."""
-    return batch.count() >= BULK_SHARE * stored.count()
+def is_bulk(batch: DataFrame | int, stored: DataFrame) -> bool:
+    """Whether a batch, or one of so many rows, is best joined with the store's hashes directly.
+
+    Hashes hardly compress, so the store need not be counted if the batch's outweigh what Spark expects of its own.
+    """
+    n_rows = batch if isinstance(batch, int) else batch.count()
+    return n_rows * _BYTES_PER_HASH >= estimated_bytes(stored) or n_rows >= BULK_SHARE * stored.count()
 
 
-def not_stored(jobs: DataFrame, stored: DataFrame, count_on: DataFrame | None = None) -> DataFrame:
+def not_stored(jobs: DataFrame, stored: DataFrame, count_on: DataFrame | int | None = None) -> DataFrame:
     """Of jobs that each have their own `job_hash`, those whose hash the store lacks.
 
-    `count_on` is a frame of about as many rows that is cheap to count, by which a bulk load is recognised.
+    A bulk load is recognised by `count_on`: a frame of about as many rows that is cheap to count, or their number.
     """
     hashes = stored.select("job_hash")
     if not fits_broadcast(hashes) and (count_on is None or not is_bulk(count_on, hashes)):

@@ -114,6 +114,11 @@ class JobStore:
         paths = zip(self._version.batches, self._paths(self._version.batches))
         return {batch: Location(self.spark, path).size() for batch, path in paths}
 
+    def move_on(self) -> None:
+        """Go on to the newest version. A handle that may not try again stays, and so fails if it was overtaken."""
+        if self.max_attempts > 1 and (newest := versions.read_version(self._root)).number > self._version.number:
+            self._version = newest
+
     def retrying(self, change: Callable[[], Result]) -> Result:
         """Run a change that reads and writes through this handle, anew on the newest version if it is overtaken."""
         for attempt in range(1, self.max_attempts):
@@ -124,7 +129,7 @@ class JobStore:
         return change()
 
     def prepare_insert(
-        self, offers: DataFrame, order: Sequence[str], count_on: DataFrame | None = None
+        self, offers: DataFrame, order: Sequence[str], count_on: DataFrame | int | None = None
     ) -> PendingInsert:
         """Find and number the new jobs among offers that have all stored columns but `id`, and any others."""
         return PendingInsert(self, offers, order, count_on)

@@ -8,7 +8,7 @@ import pytest
 from jobsieve.operators import ingest, maintenance
 from jobsieve.plans.workspace import own_store
 from jobsieve.sources.files import Location
-from jobsieve.sources.store import JobStore
+from jobsieve.sources.store import ConcurrentWriteError, JobStore
 from jobsieve.sources.tables import Tables
 from jobsieve.sources.versions import Draft, Version, new_draft, read_version
 from tests.support import assert_same_rows, at, frame, job, rows_of, submissions, submit, titles_by_id
@@ -88,6 +88,38 @@ def test_loads_merges_and_clearings_start_again_when_overtaken(spark, tmp_path):
     assert titles_by_id(spark, tmp_path) == {5: "e"}
 
 
+def test_a_merge_through_an_outdated_handle_is_written_once(spark, tmp_path, monkeypatch):
+    first, second = two_handles(spark, tmp_path)
+    first.append(frame(spark, "jobs", [job(1, "a"), job(2, "b", created_at=None)]))
+    write, kinds = Draft.write, []
+    monkeypatch.setattr(Draft, "write", lambda draft, kind, *rest: kinds.append(kind) or write(draft, kind, *rest))
+    peer = [job(1, "A", created_at=None), job(2, "B"), job(3, "c"), job(3, "c"), job(4, "d", job_hash=None)]
+    maintenance.merge_stores(second, frame(spark, "jobs", peer))
+    assert titles_by_id(spark, tmp_path) == {1: "a", 2: "B", 3: "c"}
+    assert kinds == ["rewritten", "added"]
+
+
+def test_a_merge_that_is_overtaken_while_it_writes_starts_again(spark, tmp_path, monkeypatch):
+    first, second = two_handles(spark, tmp_path)
+    write = Draft.write
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(Draft, "write", write)
+        submit(first, "a")
+        return write(*arguments)
+
+    monkeypatch.setattr(Draft, "write", overtaken)
+    maintenance.merge_stores(second, frame(spark, "jobs", [job(1, "b")]))
+    assert titles_by_id(spark, tmp_path) == {1: "a", 2: "b"}
+
+
+def test_an_overtaken_merge_with_a_single_attempt_is_refused(spark, tmp_path):
+    first, second = JobStore.create(spark, tmp_path), JobStore.open(spark, tmp_path, max_attempts=1)
+    first.clear()
+    with pytest.raises(ConcurrentWriteError):
+        maintenance.merge_stores(second, frame(spark, "jobs", [job(1, "a")]))
+
+
 def test_compacting_keeps_its_work_and_the_jobs_that_were_added_meanwhile(spark, tmp_path, monkeypatch):
     writer, write, written = JobStore.create(spark, tmp_path), Draft.write, []
 

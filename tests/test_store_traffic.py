@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.operators import cards, views
+from jobsieve.plans.browsing import crawl_and_browse
 from jobsieve.sources import scratch
 from jobsieve.sources.store import JobStore
-from tests.support import frame, job, plan_of, submit
+from tests import odd_tables
+from tests.support import assert_same_rows, frame, job, plan_of, rows_of, submit
 
 JOBS = [job(key, f"t{key}") for key in range(20)]
 
@@ -43,6 +45,34 @@ def test_many_cards_are_looked_up_in_one_shuffle(spark, as_if_large, written):
     ]
 
 
+@pytest.mark.parametrize("n_stored", [0, 20, 400])
+def test_cards_hashed_beforehand_get_the_same_answers(spark, as_if_large, n_stored):
+    card = {"seq": 1, "source": "Mural Anil", "title_raw": " T1", "company_raw": "acme"}
+    oddities = [{"source": None}, {"title_raw": None}, {"title_raw": ""}, {"error": "timeout"}]
+    odd = [{**card, "seq": key, **values} for key, values in enumerate(oddities, 2)]
+    raw = frame(spark, "job_cards", [card, card, {**card, "title_raw": "t2"}, {**card, "seq": None}, *odd])
+    stored = frame(spark, "jobs", [job(key, f"t{key}") for key in range(n_stored)])
+    hashed = cards.hash_cards(raw)
+    assert hashed.count == 6
+    assert_same_rows(rows_of(cards.find_in_store(hashed, stored)), rows_of(cards.find_in_store(raw, stored)))
+
+
+def test_browsing_hashes_the_cards_once_and_lists_each_version_once(spark, tmp_path, monkeypatch):
+    plans, write = [], scratch._written
+
+    def recorded(rows, *arguments):
+        plans.append((rows.columns, rows.inputFiles(), rows._jdf.queryExecution().optimizedPlan().toString()))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_written", recorded)
+    card = {"seq": 1, "source": "Mural Anil", "title_raw": "T1", "company_raw": "acme"}
+    stages = crawl_and_browse(spark, odd_tables.write(tmp_path, {"jobs": JOBS, "job_cards": [card] * 2})).collect()
+    assert [(row.n_listed, row.n_known) for row in stages] == [(20, 1)] * 3 + [(0, 0)]
+    assert sum(any("job_cards.parquet" in path for path in files) for _, files, _ in plans) == 1
+    listings = [plan.count("direct_shuffle_partition_id") for columns, _, plan in plans if "n_listed" in columns]
+    assert listings == [1, 1, 1, 0]
+
+
 def test_a_bulk_insert_sets_its_jobs_aside_once(spark, tmp_path, as_if_large, written):
     frame(spark, "jobs", [job(key, f"t{key}", "c", "s") for key in range(20)]).write.parquet(str(tmp_path / "jobs"))
     outcomes = submit(JobStore.open(spark, tmp_path / "jobs"), "t1", "new", "NEW", "other")
