@@ -49,25 +49,37 @@ def ingest_restart(spark: SparkSession, data_dir: str, interrupted_at: datetime
     """
     tables = Tables(spark, data_dir)
     location, cards = own_store(tables).location, tables.spread("job_cards")
-    reports = []
+    reports, last_ids = [], []
     for attempt, handled in enumerate([cards.where(F.col("fetched_at") < interrupted_at), cards, cards], start=1):
         store = JobStore.open(spark, location)
         outcome = ingest.ingest_cards(store, handled, tables.read("crawl_runs"), tables.read("boards"))
-        stored = store.read().groupBy("source").agg(F.count("*").alias("total"), F.max("id").alias("max_id"))
-        report = outcome.counters("source").join(stored, "source", "full")
-        reports.append(report.withColumn("reported_by", F.lit(attempt)))
+        reports.append(outcome.counters("source").withColumn("reported_by", F.lit(attempt)))
+        last_ids.append(store.last_id)
+    # Ids only count up, so they tell which attempt first held a job, and one scan gives the totals of all attempts.
+    held_from = sum(F.when(F.col("id") > last_id, 1).otherwise(0) for last_id in last_ids) + 1
+    growth = (
+        store.read()
+        .groupBy("source", held_from.alias("reported_by"))
+        .agg(F.count("*").alias("n_jobs"), F.max("id").alias("max_id"))
+    )
     # A source with cards in any attempt has a line in all of them. Nothing is counted for a null source.
     attempts = F.explode(F.sequence(F.lit(1), F.lit(len(reports))))
     is_own = (F.col("reported_by") == F.col("attempt")) & F.col("source").isNotNull()
-    counters = ["saved", "duplicates", "filtered", "errors", "total"]
-    figures = (F.max(F.when(is_own, F.col(name))).alias(name) for name in [*counters, "max_id"])
+    is_held = (F.col("reported_by") <= F.col("attempt")) & F.col("source").isNotNull()
+    counters = ["saved", "duplicates", "filtered", "errors"]
     lines = (
         reduce(DataFrame.unionByName, reports)
+        .unionByName(growth, allowMissingColumns=True)
         .withColumn("attempt", attempts)
         .groupBy("attempt", "source")
-        .agg(F.bool_or(F.col("saved").isNotNull()).alias("has_cards"), *figures)
+        .agg(
+            F.bool_or(F.col("saved").isNotNull()).alias("has_cards"),
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in counters),
+            F.sum(F.when(is_held, F.col("n_jobs"))).alias("total"),
+            F.max(F.when(is_held, F.col("max_id"))).alias("max_id"),
+        )
     )
-    return lines.where("has_cards").fillna(0, counters).select("attempt", "source", *counters, "max_id")
+    return lines.where("has_cards").drop("has_cards").fillna(0, [*counters, "total"])
 
 
 def insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

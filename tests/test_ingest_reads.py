@@ -63,3 +63,14 @@ def test_a_restart_reports_every_source_of_the_cards_without_reading_them_again(
     }
     lines = [(attempt, source, *line) for source in expected for attempt, line in enumerate(expected[source], 1)]
     assert sorted(map(tuple, report.collect()), key=repr) == sorted(lines, key=repr)
+
+
+def test_a_restart_draws_the_totals_of_all_attempts_from_one_scan_of_the_store(spark, tmp_path):
+    cards = [card(1, "a", "dados 1"), card(2, "a", "dados 2", "2019-05-01")]
+    old = job(5, "x", source="a")
+    jobs = [old, old, {**job(6, "y", source="a"), "id": None}, {**job(7, "z"), "source": None}]
+    report = ingest_restart(spark, odd_tables.write(tmp_path, {"job_cards": cards, "crawl_runs": RUNS, "jobs": jobs}))
+    totals = sorted((row.attempt, row.saved, row.total, row.max_id) for row in report.collect())
+    assert totals == [(1, 1, 4, 8), (2, 1, 5, 9), (3, 0, 5, 9)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("max(id#"), plan.count("Join")) == (1, 0)
